@@ -40,14 +40,12 @@ def raw_charge(rate: Column) -> Column:
     return round_to_cents(F.col("consumption") * rate / 100)
 
 
-def bounded(raw: Column, cap: Column, floor: Column) -> Column:
-    """``raw`` lowered to any cap, then raised to any floor. A null ``raw`` gives the floor, never the cap."""
-    return F.greatest(F.when(raw > cap, cap).otherwise(raw), floor)
-
-
 def billed(raw: Column, cap: Column, floor: Column) -> Column:
-    """The billing rule, before rounding: :func:`bounded` if there is a floor, else ``raw`` as it is."""
-    return F.when(floor.isNull(), raw).otherwise(bounded(raw, cap, floor))
+    """The billing rule: ``raw`` as it is if there is no floor, else lowered to any cap and raised to the floor.
+
+    ``least`` and ``greatest`` pass over nulls. Naming ``raw`` once keeps the code small where Spark inlines it.
+    """
+    return F.greatest(F.least(F.coalesce(raw, floor), F.when(floor.isNotNull(), cap)), floor)
 
 
 def lowest_billed(raw: Column) -> Column:
@@ -55,8 +53,7 @@ def lowest_billed(raw: Column) -> Column:
 
     A charge never falls when its cap or floor rises, so the combinations need not be listed.
     """
-    cap, floor = F.col("lowest_cap"), F.col("lowest_floor")
-    return round_to_cents(F.least(billed(raw, cap, floor), F.when(F.col("floor_is_missing"), raw)))
+    return F.least(billed(raw, F.col("lowest_cap"), F.col("lowest_floor")), F.when(F.col("floor_is_missing"), raw))
 
 
 def price(records: DataFrame, rules: Rules) -> DataFrame:
@@ -78,7 +75,7 @@ def price(records: DataFrame, rules: Rules) -> DataFrame:
     return (
         rules.attach_all(describe(records))
         .withColumn("raw_charge", raw_charge(F.col("rate")))
-        .withColumns({"calculated_rate": round_to_cents(billed(raw, cap, floor)), "outcome": outcome})
+        .withColumns({"calculated_rate": billed(raw, F.col("cap_money"), F.col("floor_money")), "outcome": outcome})
     )
 
 
@@ -88,7 +85,7 @@ def with_exact_charge(priced: DataFrame) -> DataFrame:
     return (
         priced.withColumn("exact_consumption", F.col("consumption").try_cast(MONEY))
         .withColumn("exact_raw", (F.col("exact_consumption") * F.col("exact_rate") * hundredth).try_cast(MONEY))
-        .withColumn("exact_charge", billed(F.col("exact_raw"), F.col("exact_cap_amount"), F.col("exact_floor_amount")))
+        .withColumn("exact_charge", billed(F.col("exact_raw"), F.col("exact_cap"), F.col("exact_floor")))
     )
 
 
@@ -106,11 +103,11 @@ def charge_exactly(records: DataFrame, rules: Rules, sectors: DataFrame) -> Data
 
 def charge_keeping_caps(records: DataFrame, rules: Rules, sectors: DataFrame) -> DataFrame:
     """:func:`charge` with caps that also hold without a floor; ``cap_restored`` marks the rows this changes."""
-    capped = bounded(F.col("raw_charge"), F.col("cap_amount"), F.col("floor_amount"))
+    restored = F.col("outcome") == "cap_ignored"
     return (
         with_sector(price(records, rules), sectors)
-        .withColumn("calculated_rate", round_to_cents(capped))
-        .select(*CHARGE.names, (F.col("outcome") == "cap_ignored").alias("cap_restored"))
+        .withColumn("calculated_rate", F.when(restored, F.col("cap_money")).otherwise(F.col("calculated_rate")))
+        .select(*CHARGE.names, restored.alias("cap_restored"))
     )
 
 
@@ -122,10 +119,9 @@ def charge_once(records: DataFrame, rules: Rules, sectors: DataFrame) -> DataFra
 
     items = describe(records).withColumn("category", canonical("category"))
     matched = Rules(rules.rows.withColumn("category", canonical("category"))).attach_summary(items)
-    amount = billed(F.col("raw_charge"), F.col("lowest_cap"), F.col("lowest_floor"))
     return (
         with_sector(matched, sectors.withColumn("sector_name", canonical("sector_name")))
         .withColumns({"rate": F.col("lowest_rate"), "raw_charge": raw_charge(F.col("lowest_rate"))})
-        .withColumn("calculated_rate", round_to_cents(amount))
+        .withColumn("calculated_rate", billed(F.col("raw_charge"), F.col("lowest_cap"), F.col("lowest_floor")))
         .select(*CHARGE.names)
     )

@@ -74,28 +74,29 @@ class Rules:
         return self.rows.where(F.col("rule_kind") == kind)
 
     def attach_all(self, items: DataFrame) -> DataFrame:
-        """One row per item and combination of its matches, with ``rate``, ``cap_amount`` and ``floor_amount``.
+        """One row per item (a ``charge_year``, ``category`` and ``stratum``) and combination of its matches.
 
-        Each amount is a double, null without a match, and comes with a decimal twin named ``exact_<amount>``.
-        Items have ``charge_year``, ``category`` and ``stratum``.
+        Adds ``rate``, ``cap_amount`` and ``floor_amount`` as doubles; ``cap_money`` and ``floor_money``, the
+        same rounded to cents; and the decimals ``exact_rate``, ``exact_cap`` and ``exact_floor``.
         """
+        amount, exact = F.col("amount").cast("double"), F.col("exact_amount")
+        money = F.round(amount, 2)
 
-        def amounts(name: str) -> list[Column]:
-            return [F.col("amount").cast("double").alias(name), F.col("exact_amount").alias(f"exact_{name}")]
+        def bounds(kind: str, *key: str) -> DataFrame:
+            forms = [amount.alias(f"{kind}_amount"), money.alias(f"{kind}_money"), exact.alias(f"exact_{kind}")]
+            return self.of_kind(kind).select(*key, *forms)
 
-        return self._attach(
-            items,
-            _by_tariff_key(self.of_kind("tariff")).select("tariff_key", *amounts("rate")),
-            self.of_kind("cap").select("charge_year", "category", *amounts("cap_amount")),
-            self.of_kind("floor").select("charge_year", *amounts("floor_amount")),
-        )
+        tariffs = _by_tariff_key(self.of_kind("tariff"))
+        tariffs = tariffs.select("tariff_key", amount.alias("rate"), exact.alias("exact_rate"))
+        return self._attach(items, tariffs, bounds("cap", "charge_year", "category"), bounds("floor", "charge_year"))
 
     def attach_summary(self, items: DataFrame) -> DataFrame:
         """Exactly one row per item, with the number of its matches of each kind and their extreme amounts.
 
-        ``floor_is_missing`` tells whether some row of :meth:`attach_all` would have no floor amount.
+        ``lowest_cap`` and ``lowest_floor`` are rounded to cents. ``floor_is_missing`` tells whether some row of
+        :meth:`attach_all` would have no floor amount.
         """
-        lowest = F.min("amount").cast("double")
+        lowest = F.round(F.min("amount").cast("double"), 2)
         caps = self.of_kind("cap").groupBy("charge_year", "category")
         floors = self.of_kind("floor").groupBy("charge_year")
         summarised = self._attach(

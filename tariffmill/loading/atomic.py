@@ -16,6 +16,7 @@ from tariffmill.loading.batches import (
 )
 from tariffmill.loading.incremental import append_facts
 from tariffmill.operators.first_come import refused_requests
+from tariffmill.operators.hot_keys import drop_single_keys
 from tariffmill.storage.scratch import materialise, scratch_scope
 from tariffmill.warehouse.constraints import is_accepted, is_invalid
 from tariffmill.warehouse.store import Warehouse
@@ -66,12 +67,16 @@ def stored_by_batch(warehouse: Warehouse) -> DataFrame:
 
 
 def _outcomes(charged: DataFrame) -> DataFrame:
-    faults = {"invalid_row": F.bool_or(is_invalid()), "repeated_id": F.count_distinct("id") < F.count("*")}
-    batches = charged.groupBy(*BATCH_KEY).agg(first_label(faults).alias("fault"), F.count("*").alias("rows_offered"))
-    batches = materialise(batches)
-
-    claims = charged.join(batches.where(F.col("fault").isNull()), BATCH_KEY, "left_semi")
-    refused = refused_requests(claims, BATCH_KEY, "id").withColumn("clash", F.lit("already_stored"))
-    return batches.join(refused, BATCH_KEY, "left").select(
-        *BATCH_KEY, F.coalesce("fault", "clash", F.lit("committed")).alias("outcome"), "rows_offered"
+    batches = materialise(
+        charged.groupBy(*BATCH_KEY).agg(F.bool_or(is_invalid()).alias("is_invalid"), F.count("*").alias("rows_offered"))
     )
+    # Among the valid batches only ids that occur more than once can do harm, within a batch or across batches.
+    valid = charged.select(*BATCH_KEY, "id").join(batches.where(~F.col("is_invalid")), BATCH_KEY, "left_semi")
+    contested = materialise(drop_single_keys(valid, "id").groupBy(*BATCH_KEY, "id").count())
+    repeating = contested.where(F.col("count") > 1).select(*BATCH_KEY).distinct()
+    refused = refused_requests(contested.join(repeating, BATCH_KEY, "left_anti"), BATCH_KEY, "id")
+
+    clashes = repeating.withColumn("clash", F.lit("repeated_id"))
+    clashes = clashes.union(refused.withColumn("clash", F.lit("already_stored")))
+    outcome = F.when(F.col("is_invalid"), "invalid_row").otherwise(F.coalesce("clash", F.lit("committed")))
+    return batches.join(clashes, BATCH_KEY, "left").select(*BATCH_KEY, outcome.alias("outcome"), "rows_offered")

@@ -9,17 +9,15 @@ from tariffmill.functions.money import round_to_cents
 from tariffmill.functions.text import first_label
 from tariffmill.operators.lookups import broadcast_if_small
 from tariffmill.schemas import FACT, POSITION
-from tariffmill.storage.scratch import materialise, scratch_scope
-from tariffmill.warehouse.constraints import is_accepted, is_invalid, screen
+from tariffmill.warehouse.constraints import is_invalid
 from tariffmill.warehouse.store import Warehouse, fact_partition, year_partition
 
 
 def append_facts(charged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append each new id's first valid row, leaving stored facts untouched; return the rows as screened."""
-    screened = screen(charged, stored=warehouse.facts.read())
-    warehouse.rejects.replace(screened.where(~is_accepted()))
-    warehouse.facts.append(screened.where(is_accepted()))
-    return screened
+    """Append each new id's first valid row, leaving stored facts untouched; return all rows with their ``reasons``."""
+    draft = warehouse.stage_facts(charged, stored=warehouse.facts.read())
+    warehouse.facts.append(draft)
+    return draft.kept.union(draft.set_aside)
 
 
 def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
@@ -28,40 +26,36 @@ def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
     Only the year's partition is rewritten; of the others, just the ids are read.
     """
     of_year, partition = F.col("charge_year").eqNullSafe(year), [year_partition(year)]
-    with scratch_scope(warehouse.spark):
-        screened = screen(charged.where(of_year), stored=warehouse.facts.read().where(~of_year))
-        warehouse.rejects.replace(screened.where(~is_accepted()))
-        neighbours = warehouse.facts.read(partition, with_lineage=True).where(~of_year)
-        reloaded = neighbours.unionByName(screened.where(is_accepted()), allowMissingColumns=True)
-        warehouse.facts.replace_partitions(partition, reloaded)
+    reloaded = warehouse.stage_facts(charged.where(of_year), stored=warehouse.facts.read().where(~of_year))
+    neighbours = warehouse.facts.read(partition, with_lineage=True).where(~of_year)
+    warehouse.facts.replace_partitions(partition, reloaded, neighbours)
 
 
-def merge_corrections(charged: DataFrame, warehouse: Warehouse) -> DataFrame:
+def merge_corrections(charged: DataFrame, warehouse: Warehouse) -> None:
     """Give every id its latest valid row of ``charged``, unless its stored fact came from a still later line.
 
-    Only partitions that lose a fact are rewritten. Returns the ``id`` and ``action`` of the rows written:
+    Only partitions that lose a fact are rewritten. The lineage of a merged fact has its ``merge_action``:
     ``inserted``, ``updated``, or ``unchanged`` if a later line only confirmed the stored values.
     """
     latest = F.struct("file_no", "line_no", -F.col("rate"), -F.col("calculated_rate"))
-    winners = charged.where(~is_invalid()).groupBy("id").agg(F.max_by(F.struct(*charged.drop("id").columns), latest))
-    winners = winners.toDF("id", "winner").select("id", "winner.*")
+    winner = F.max_by(F.struct(*charged.drop("id").columns), latest).alias("winner")
+    winners = charged.where(~is_invalid()).groupBy("id").agg(winner).select("id", "winner.*")
 
     values, position = F.struct(*FACT.names[1:]), F.struct(*POSITION.names)
     stored = warehouse.facts.read(with_lineage=True).select(
         "id", values.alias("old_values"), position.alias("old_position"), fact_partition().alias("old_partition")
     )
     is_new, differs = F.col("old_partition").isNull(), values != F.col("old_values")
-    changes = materialise(
+    changes = warehouse.facts.stage(
         winners.join(stored, "id", "left")
         .where(is_new | (position > F.col("old_position")) | ((position == F.col("old_position")) & differs))
-        .withColumn("action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
+        .withColumn("merge_action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
         .drop("old_values", "old_position")
     )
 
-    touched = changes.agg(F.collect_set("old_partition")).first()[0]
-    kept = warehouse.facts.read(touched, with_lineage=True).join(changes.where(~is_new), "id", "left_anti")
-    warehouse.facts.replace_partitions(touched, kept.unionByName(changes, allowMissingColumns=True))
-    return changes.select("id", "action")
+    touched = changes.kept.agg(F.collect_set("old_partition")).first()[0]
+    others = warehouse.facts.read(touched, with_lineage=True).join(changes.kept.where(~is_new), "id", "left_anti")
+    warehouse.facts.replace_partitions(touched, changes, others)
 
 
 def rerate(facts: DataFrame, rules: Rules, sectors: DataFrame) -> DataFrame:

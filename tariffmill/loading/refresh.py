@@ -6,8 +6,9 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.charging.charges import charge
+from tariffmill.charging.charges import charge, price
 from tariffmill.charging.rules import Rules
+from tariffmill.concurrency import together
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, with_batches
 from tariffmill.loading.ledger import add_up_by_file, ledger_by_batch, ledger_by_file
@@ -15,8 +16,8 @@ from tariffmill.reports.summary import final_report, metric_lines, write_report_
 from tariffmill.sources.deliveries import DEFAULT_PATTERN, read_deliveries
 from tariffmill.sources.records import ParsedLines, parse_lines
 from tariffmill.sources.sheets import read_sheets
-from tariffmill.storage.scratch import scratch_scope
-from tariffmill.storage.table import Table
+from tariffmill.storage.scratch import materialise, scratch_scope
+from tariffmill.storage.table import Draft, Table
 from tariffmill.warehouse.constraints import is_accepted, screen
 from tariffmill.warehouse.database import Database
 from tariffmill.warehouse.store import Warehouse
@@ -31,22 +32,20 @@ def ingest(inbox: str, warehouse: Warehouse, pattern: str = DEFAULT_PATTERN) ->
     return parsed
 
 
-def replace_facts(charged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Make the acceptable rows of ``charged`` the fact table and all others the rejects; return them as screened.
+def replace_facts(charged: DataFrame, warehouse: Warehouse) -> None:
+    """Make the acceptable rows of ``charged`` the fact table, and all others the rejects.
 
     The facts change last and in one step, so a failed write raises and leaves the old ones in place.
     """
-    screened = screen(charged)
-    warehouse.rejects.replace(screened.where(~is_accepted()))
+    draft = warehouse.stage_facts(charged)
     warehouse.forget_batches()
-    warehouse.facts.replace(screened.where(is_accepted()))
-    return screened
+    warehouse.facts.replace(draft)
 
 
 def refresh_database(records: DataFrame, rules: Rules, database: Database, rejects: Table) -> DataFrame:
     """Replace the facts of a created ``database`` with the charged ``records``, and return its own report."""
     with scratch_scope(database.spark):
-        screened = screen(charge(records, rules, database.sectors()))
+        screened = materialise(screen(charge(records, rules, database.sectors())))
         rejects.replace(screened.where(~is_accepted()))
         database.replace_facts(screened.where(is_accepted()))
     return database.report()
@@ -66,32 +65,44 @@ def full_refresh(
     """
     spark = warehouse.spark
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    rules = rules or Rules.parse(read_sheets(spark, inbox))
-    warehouse.create()
     with scratch_scope(spark):
-        parsed = ingest(inbox, warehouse, pattern)
-        records = with_batches(parsed.records(), batch_size)
-        charged = charge(records, rules, warehouse.sectors.read(), keep=["file_index", "batch_start"])
-        screened = replace_facts(charged, warehouse)
-
-        warehouse.batch_ledger.replace(ledger_by_batch(screened, batch_size))
-        warehouse.file_ledger.replace(ledger_by_file(add_up_by_file(warehouse.batch_ledger.read()), batch_size))
-
-        counts = _run_counts(parsed, screened)
-        log.info("run %s: %s", run_id, counts)
-        figures = {name: F.lit(value) for name, value in {"run_id": run_id, **counts}.items()}
-        warehouse.runs.append(final_report(warehouse.facts.read()).withColumns(figures))
-
-    run = warehouse.runs.read().where(F.col("run_id") == run_id)
-    write_report_file(metric_lines(run), warehouse.folder / "reports", f"{run_id}.txt")
-    return run
-
-
-def _run_counts(parsed: ParsedLines, screened: DataFrame) -> dict[str, int]:
-    read = parsed.receipts().agg(
+        parsed, rules, _ = together(
+            spark,
+            lambda: ingest(inbox, warehouse, pattern),
+            lambda: rules or Rules.parse(read_sheets(spark, inbox)),
+            warehouse.create,
+        )
+        _, (batch_ledger, file_ledger), counts = together(
+            spark,
+            lambda: replace_facts(charge(parsed.records(), rules, warehouse.sectors.read()), warehouse),
+            lambda: _stage_ledgers(parsed.records(), rules, warehouse, batch_size),
+            lambda: _count_lines(parsed),
+        )
+        # Ledgers appear only once the facts that they account for are stored.
+        warehouse.batch_ledger.replace(batch_ledger)
+        warehouse.file_ledger.replace(file_ledger)
+
+    log.info("run %s read %s", run_id, counts)
+    figures = {
+        **{name: F.lit(value) for name, value in {"run_id": run_id, **counts}.items()},
+        "rows_charged": warehouse.file_ledger.read().agg(sum_or_zero("rows_charged")).scalar(),
+        "rows_rejected": warehouse.rejects.read().agg(F.count("*")).scalar(),
+    }
+    run = warehouse.runs.stage(final_report(warehouse.facts.read()).withColumns(figures))
+    warehouse.runs.append(run)
+    write_report_file(metric_lines(run.kept), warehouse.folder / "reports", f"{run_id}.txt")
+    return run.kept.select(*warehouse.runs.schema.names)
+
+
+def _stage_ledgers(records: DataFrame, rules: Rules, warehouse: Warehouse, batch_size: int) -> tuple[Draft, Draft]:
+    by_batch = warehouse.batch_ledger.stage(ledger_by_batch(price(with_batches(records, batch_size), rules), batch_size))
+    return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept), batch_size))
+
+
+def _count_lines(parsed: ParsedLines) -> dict[str, int]:
+    counts = parsed.receipts().agg(
         F.count("*").alias("files"),
         sum_or_zero("malformed_lines").alias("malformed_lines"),
         sum_or_zero("records").alias("records_read"),
     )
-    loaded = screened.agg(F.count("*").alias("rows_charged"), F.count("reasons").alias("rows_rejected"))
-    return read.first().asDict() | loaded.first().asDict()
+    return counts.first().asDict()

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
+from tariffmill.concurrency import together
 from tariffmill.functions.numbers import quotient, quotient_up
 from tariffmill.loading.atomic import stored_by_batch
-from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, with_run_numbers
+from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, with_batches
+from tariffmill.operators.lookups import as_lookup
+from tariffmill.operators.running import with_running
+from tariffmill.storage.scratch import materialise
 from tariffmill.warehouse.constraints import is_accepted, screen
 from tariffmill.warehouse.store import Warehouse
 
@@ -47,19 +51,20 @@ class ResumableLoad:
         warehouse.facts.withdraw(is_unrecorded)
         warehouse.rejects.withdraw(is_unrecorded)
 
-        pending = with_run_numbers(records, batch_size).join(progress, BATCH_KEY, "left_anti")
-        share = quotient((F.col("run_batch") - 1) * waves, _count_batches(records, batch_size) or 1)
-        pending = pending.withColumn("wave", last_wave + 1 + share)
+        pending = _pending_records(records, progress, batch_size, last_wave + 1, waves)
         charged = charge(pending, rules, warehouse.sectors.read(), keep=["batch_start", "wave"])
-        self._rows = screen(charged, stored=warehouse.facts.read(), partition_by="wave")
+        self._rows = materialise(screen(charged, stored=warehouse.facts.read()), partition_by="wave")
         self._batch_size = batch_size
         self.pending_waves: list[int] = sorted(self._rows.agg(F.collect_set("wave")).first()[0])
 
     def store_next(self) -> None:
         """Write the facts and rejects of the next wave. Doing so twice leaves them once."""
         rows, label = self._next_rows(), f"{_LABEL_PREFIX}{self.pending_waves[0]}"
-        self.warehouse.rejects.append(rows.where(~is_accepted()), label)
-        self.warehouse.facts.append(rows.where(is_accepted()), label)
+        together(
+            rows.sparkSession,
+            lambda: self.warehouse.facts.append(rows.where(is_accepted()), label),
+            lambda: self.warehouse.rejects.append(rows.where(~is_accepted()), label),
+        )
 
     def commit_next(self) -> None:
         """Store the next wave, and only then record its batches as done."""
@@ -87,5 +92,22 @@ def progress_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _count_batches(records: DataFrame, batch_size: int) -> int | None:
-    return records.groupBy("file_no").count().agg(F.sum(quotient_up(F.col("count"), batch_size))).first()[0]
+def _pending_records(records: DataFrame, progress: DataFrame, batch_size: int, first_wave: int, waves: int) -> DataFrame:
+    """The records of the unrecorded batches, dealt in order into waves. Finished files are not even numbered."""
+    recorded = progress.groupBy("file_no").agg(F.count("*").alias("recorded"))
+    unfinished = (
+        records.groupBy("file_no")
+        .agg(quotient_up(F.count("*"), batch_size).alias("batches"))
+        .join(recorded, "file_no", "left")
+        .withColumn("pending", F.col("batches") - F.zeroifnull("recorded"))
+        .where(F.col("pending") > 0)
+    )
+    files = as_lookup(with_running(unfinished, {"pending_through": "pending"}, ["file_no"]))
+    total = files.agg(F.sum("pending")).first()[0] or 1
+
+    pending_before = F.col("pending_through") - F.col("batches") + quotient(F.col("batch_start"), batch_size)
+    return (
+        with_batches(records.join(files, "file_no"), batch_size)
+        .where(F.col("batch_start") >= F.zeroifnull("recorded") * batch_size)
+        .withColumn("wave", first_wave + quotient(pending_before * waves, total))
+    )

@@ -3,9 +3,9 @@
 A request is refused if an earlier *granted* request holds one of its keys. Refused requests block nothing,
 so one verdict can hang on a long chain of earlier ones.
 
-Only keys with several claimants matter. Their claims are cut into consecutive blocks of bounded size, and in
-each pass all blocks are worked through in parallel as far as they do not depend on an undecided request of
-an earlier block. A chain thus costs one pass per block that it crosses, not one per link.
+The claims are cut into consecutive blocks of bounded size. In each pass all blocks are worked through in
+parallel, as far as they do not depend on an undecided request of an earlier block. A chain thus costs one
+pass per block that it crosses, not one per link.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.numbers import quotient
-from tariffmill.operators.hot_keys import drop_single_keys
 from tariffmill.operators.lookups import as_lookup
 from tariffmill.operators.running import with_running
 from tariffmill.storage.scratch import materialise
@@ -28,17 +27,15 @@ def refused_requests(
 ) -> DataFrame:
     """The refused requests. ``claims`` has one row per request and key; the ``request`` columns give the order.
 
-    A block holds at most ``claims_per_block`` claims plus those of one request.
+    Keys with a single claimant may be left out. A block holds at most ``claims_per_block`` claims plus those
+    of one request.
     """
-    contested = materialise(drop_single_keys(claims.select(*request, F.col(key).alias("key")), "key"))
-    if contested.isEmpty():
-        return contested.select(*request)
-
-    turns = with_running(contested.groupBy(*request).count(), {"turn": "count"}, request).drop("count")
-    state = contested.join(turns, list(request)).withColumns(
-        {"block": quotient(F.col("turn"), claims_per_block), "verdict": F.lit("open")}
+    turns = with_running(claims.groupBy(*request).count(), {"turn": "count"}, request).drop("count")
+    block = quotient(F.col("turn"), claims_per_block)
+    state = claims.join(turns, list(request)).select(
+        *request, F.col(key).alias("key"), "turn", block.alias("block"), F.lit("open").alias("verdict")
     )
-    state, refused = materialise(state), []
+    state, refused = materialise(state), [claims.select(*request).where(F.lit(False))]
     while not state.where(F.col("verdict") == "open").isEmpty():
         state = materialise(_settle_blocks(state))
         refused.append(state.where(F.col("verdict") == "refused").select(*request))

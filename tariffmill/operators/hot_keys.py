@@ -17,23 +17,9 @@ _MAX_HOT_KEYS = 10_000
 FIRST, TAKEN, REPEAT = "first", "taken", "repeat"
 
 
-def _sighted(rows: DataFrame, key: Column, *aggregates: Column) -> DataFrame:
-    """At most 10,000 keys. Any other has under about 10,000 rows, or under a 10,000th of all rows."""
-    fraction = float(rows.sparkSession.conf.get(SAMPLE_SETTING, str(_DEFAULT_FRACTION)))
-    return (
-        rows.sample(fraction, seed=0)
-        .groupBy(key)
-        .agg(F.count("*").alias("_sightings"), *aggregates)
-        .where(F.col("_sightings") >= _MIN_SIGHTINGS)
-        .orderBy(F.desc("_sightings"))
-        .limit(_MAX_HOT_KEYS)
-        .drop("_sightings")
-    )
-
-
 def split_hot_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows whose key is safe to gather in one task, and the rest (None if no key is hot)."""
-    digests = [digest for (digest,) in _sighted(rows, F.xxhash64(key)).collect()]
+    digests = [digest for (digest,) in _hot_digests(rows.sample(_sample_fraction(rows), seed=0), key).collect()]
     if not digests:
         return rows, None
     is_hot = F.xxhash64(key).isin(digests)
@@ -48,35 +34,58 @@ def drop_single_keys(rows: DataFrame, key: str) -> DataFrame:
     return repeated if hot is None else repeated.unionByName(hot)
 
 
-def with_standing(rows: DataFrame, key: Column, order_by: Sequence[str], taken: DataFrame | None = None) -> DataFrame:
-    """Add ``standing``: ``first`` for one earliest row of each key and ``repeat`` for all its other rows.
+def with_standing(
+    rows: DataFrame,
+    key: str,
+    competes: Column,
+    place: Sequence[str],
+    tie_breaks: Sequence[str] = (),
+    taken: DataFrame | None = None,
+) -> DataFrame:
+    """Add ``standing``: ``first`` for one earliest competing row of each key, ``repeat`` for its other competing rows.
 
-    ``taken`` has a single column of keys that are already in use; their earliest row is ``taken`` instead.
-    A row with a null key has no standing. Keys must be short, and their rows have no nulls in ``order_by``.
+    Rows are ordered by ``place``, which few of them share, and then by ``tie_breaks``. For a key that occurs in
+    ``taken``, the earliest row is ``taken`` instead. Competing rows have a short key and no nulls in their place.
     """
-    keyed = rows.withColumns({"_key": key, "_is_holder": F.lit(False)})
-    has_key = F.col("_key").isNotNull()
-    place = F.struct(*order_by)
+    keyed = rows.withColumns({"_competes": competes, "_is_holder": F.lit(False)})
+    lane = F.xxhash64(*place)
 
+    # Sampling by a hash of the place lets Spark thin the rows out at the scan, before anything is computed.
+    sampled = keyed.where(F.abs(lane / 2.0**63) <= _sample_fraction(rows)).where("_competes")
+    hot = _hot_digests(sampled, key, F.min(F.struct(F.struct(*place).alias("place"), key)).alias("_sampled"))
     # A row that follows a sampled row of its key is a repeat for certain, so it may go to any task.
-    hot = _sighted(keyed, F.col("_key"), F.min(place).alias("_sampled_place"))
-    settled = ~has_key | (place > F.col("_sampled_place"))
+    follows_sampled = (F.col(key) == F.col("_sampled")[key]) & (F.struct(*place) > F.col("_sampled.place"))
     spread = (
-        keyed.join(F.broadcast(hot), "_key", "left")
-        .withColumn("_lane", F.when(settled, F.xxhash64(*order_by)))
-        .drop("_sampled_place")
+        keyed.join(F.broadcast(hot), F.xxhash64(key) == F.col("_digest"), "left")
+        .withColumn("_lane", F.when(~F.col("_competes") | follows_sampled, lane))
+        .drop("_digest", "_sampled")
     )
     if taken is not None:
-        holders = taken.toDF("_key").withColumn("_is_holder", F.lit(True))
-        spread = spread.unionByName(holders, allowMissingColumns=True)
+        spread = spread.unionByName(taken.select(key, F.lit(True).alias("_is_holder")), allowMissingColumns=True)
 
-    # Holders have nulls in ``order_by`` and so sort before the rows of their key.
-    follows_holder = F.lag("_is_holder").over(Window.partitionBy("_key", "_lane").orderBy(*order_by))
+    # Holders have no place and so sort before the rows of their key.
+    follows_holder = F.lag("_is_holder").over(Window.partitionBy(key, "_lane").orderBy(*place, *tie_breaks))
     standing = (
-        F.when(~has_key, None)
+        F.when(~F.col("_competes"), None)
         .when(F.col("_lane").isNotNull(), REPEAT)
         .when(follows_holder.isNull(), FIRST)
         .when(follows_holder, TAKEN)
         .otherwise(REPEAT)
     )
     return spread.withColumn("standing", standing).where(~F.col("_is_holder")).select(*rows.columns, "standing")
+
+
+def _sample_fraction(rows: DataFrame) -> float:
+    return float(rows.sparkSession.conf.get(SAMPLE_SETTING, str(_DEFAULT_FRACTION)))
+
+
+def _hot_digests(sampled: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """The hashes of at most 10,000 keys. Any other has under about 10,000 rows, or under a 10,000th of all rows."""
+    return (
+        sampled.groupBy(F.xxhash64(key).alias("_digest"))
+        .agg(F.count("*").alias("_sightings"), *aggregates)
+        .where(F.col("_sightings") >= _MIN_SIGHTINGS)
+        .orderBy(F.desc("_sightings"))
+        .limit(_MAX_HOT_KEYS)
+        .drop("_sightings")
+    )

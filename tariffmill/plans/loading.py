@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import price
+from tariffmill.concurrency import together
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
 from tariffmill.loading.batches import with_batches, with_run_numbers
 from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, rerate_facts
@@ -25,9 +26,13 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on the inbox: read files and sheets, charge, refresh the facts, keep ledgers and report."""
     data = Sandbox(spark, data_dir)
     inbox = data.folder / "inbox"
-    write_deliveries(data.inbox_lines(), inbox)
-    write_sheets(data.sheets(), inbox.path)
-    return full_refresh(inbox.path, data.warehouse(with_sectors=True, with_facts=True)).drop("run_id")
+    warehouse, *_ = together(
+        spark,
+        lambda: data.warehouse(with_sectors=True, with_facts=True),
+        lambda: write_deliveries(data.inbox_lines(), inbox / "deliveries"),
+        lambda: write_sheets(data.sheets(), inbox.path),
+    )
+    return full_refresh(inbox.path, warehouse).drop("run_id")
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +53,7 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the fact table with the charged records, keeping its key, length and not-null constraints."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
-    with scratch_scope(spark):
-        replace_facts(data.charged(), warehouse)
+    replace_facts(data.charged(), warehouse)
     return warehouse.facts.read()
 
 
@@ -57,8 +61,7 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store acceptable and unacceptable charged rows apart, and list the rejects with all their reasons."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse()
-    with scratch_scope(spark):
-        replace_facts(data.charged(), warehouse)
+    replace_facts(data.charged(), warehouse)
     return warehouse.rejects.read()
 
 
@@ -109,17 +112,17 @@ def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_lost_batches(data.consumptions(), data.rules, warehouse)
 
 
-def resume_stopped_load(spark: SparkSession, data_dir: str, waves: int = 3) -> DataFrame:
+def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: stop a load between storing batches and recording them, then let a new one finish."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_sectors=True)
     with scratch_scope(spark):
-        stopped = ResumableLoad(data.consumptions(), data.rules, warehouse, waves=waves)
+        stopped = ResumableLoad(data.consumptions(), data.rules, warehouse, waves=2)
         if len(stopped.pending_waves) > 1:
             stopped.commit_next()
             stopped.store_next()
     with scratch_scope(spark):
-        ResumableLoad(data.consumptions(), data.rules, warehouse, waves=waves).finish()
+        ResumableLoad(data.consumptions(), data.rules, warehouse, waves=1).finish()
     return progress_report(warehouse)
 
 
@@ -127,8 +130,7 @@ def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the newly delivered ids to the existing fact table, leaving stored facts as they are."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
-    with scratch_scope(spark):
-        append_facts(data.charged(), warehouse)
+    append_facts(data.charged(), warehouse)
     # The copied facts have no lineage, which tells them apart without a join.
     origin = F.when(F.col("file_no").isNull(), "stored").otherwise("appended")
     return warehouse.facts.read(with_lineage=True).select(*FACT.names, origin.alias("origin"))
@@ -138,8 +140,9 @@ def upsert_corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the existing fact table, so that each id carries its latest valid correction."""
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
-    actions = merge_corrections(data.charged(), warehouse)
-    return warehouse.facts.read().join(actions, "id", "left").fillna({"action": "unchanged"})
+    merge_corrections(data.charged(), warehouse)
+    action = F.coalesce("merge_action", F.lit("unchanged"))
+    return warehouse.facts.read(with_lineage=True).select(*FACT.names, action.alias("action"))
 
 
 def reload_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
@@ -168,8 +171,7 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, then check by year that the stored facts and the stored rejects add up to what was processed."""
     data = Sandbox(spark, data_dir)
     warehouse, charged = data.warehouse(), data.charged()
-    with scratch_scope(spark):
-        replace_facts(charged, warehouse)
+    replace_facts(charged, warehouse)
     return balance_by_year(charged, warehouse.facts.read(), warehouse.rejects.read())
 
 

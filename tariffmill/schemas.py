@@ -38,7 +38,7 @@ SECTOR = schema_of(sector_id=LONG, sector_name=TEXT)
 FACT = schema_of(
     id=TEXT, charge_year=INT, sector_id=LONG, stratum=INT, consumption=DOUBLE, rate=DOUBLE, calculated_rate=DOUBLE
 )
-LINEAGE = schema_of(POSITION, batch_start=LONG)
+LINEAGE = schema_of(POSITION, batch_start=LONG, merge_action=TEXT)
 CHARGE = schema_of(POSITION, FACT)
 REJECT = schema_of(CHARGE, reasons=TEXT)
 QUARANTINE = schema_of(LINE, reason=TEXT)

@@ -7,6 +7,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Spark passes over names that start with a dot or an underscore.
+_VISIBLE = "[!._]*"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -34,11 +37,17 @@ class Folder:
         self._file_system.mkdirs(self._location)
         return self
 
-    def names(self) -> list[str]:
-        """Sorted names of the entries, leaving out those that Spark treats as hidden."""
-        entries = self._file_system.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith((".", "_")))
+    def names(self, pattern: str = _VISIBLE) -> list[str]:
+        """The sorted names of the entries that match the glob ``pattern``."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
+
+    def last_name(self, pattern: str = _VISIBLE) -> str | None:
+        """The last of :meth:`names`, without fetching all the others."""
+        entries = self._entries(pattern)
+        return entries[-1].getPath().getName() if entries else None
+
+    def _entries(self, pattern: str):
+        return self._file_system.globStatus((self / pattern)._location) or []
 
     def move_to(self, target: Folder) -> None:
         """Rename in one step. An existing target is never replaced."""

@@ -7,8 +7,9 @@ A table takes one writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Callable, Collection
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass, field
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -18,22 +19,31 @@ from pyspark.sql.types import StructType
 from tariffmill.schemas import schema_of
 from tariffmill.storage.folder import Folder
 
+_SET_ASIDE = -1
 
-@dataclass(frozen=True)
-class _Part:
+
+class _Part(NamedTuple):
     """The folder that holds one write's rows of one partition."""
 
     path: str
-    partition: str | None
-    label: str | None
+    partition: int | None = None
+    label: str | None = None
+
+
+class Draft(NamedTuple):
+    """What :meth:`Table.stage` wrote: the rows ``kept`` for the table, those ``set_aside``, and the former's folders."""
+
+    kept: DataFrame
+    set_aside: DataFrame
+    parts: list[_Part]
 
 
 @dataclass(frozen=True)
 class Table:
     """A table in ``folder``.
 
-    ``partition_of`` gives the name of a row's partition; there should be few of them. ``lineage`` declares
-    optional columns that are stored when a writer supplies them and read only on request.
+    ``partition_of`` gives a row's partition as one of a few numbers from 0 up. ``lineage`` declares optional
+    columns that are stored when a writer supplies them and read only on request.
     """
 
     folder: Folder
@@ -44,14 +54,28 @@ class Table:
     def exists(self) -> bool:
         return self._current()[0] > 0
 
-    def read(self, partitions: Collection[str] | None = None, with_lineage: bool = False) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None, with_lineage: bool = False) -> DataFrame:
         """The rows as they are now, whatever is written later. A table that does not exist has none."""
-        spark = self.folder.spark
-        schema = schema_of(self.schema, self.lineage) if with_lineage else self.schema
         parts = [part for part in self._current()[1] if partitions is None or part.partition in partitions]
-        if not parts:
-            return spark.createDataFrame([], schema).limit(0)
-        return spark.read.schema(schema).parquet(*((self.folder / part.path).path for part in parts))
+        return self._scan(parts, schema_of(self.schema, self.lineage) if with_lineage else self.schema)
+
+    def stage(self, rows: DataFrame, keep: Column | None = None) -> Draft:
+        """Write ``rows`` with all their columns, without changing the table yet. Any change takes the draft as it is.
+
+        The same pass sets aside the rows for which ``keep`` does not hold, so a costly split is computed once.
+        """
+        declared = [*self.schema, *(column for column in self.lineage if column.name in rows.columns)]
+        rows = rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in declared})
+        path = f"data/{uuid4().hex}"
+        if self.partition_of is None and keep is None:
+            rows.write.parquet((self.folder / path).path)
+        else:
+            part = self.partition_of() if self.partition_of else F.lit(0)
+            part = part if keep is None else F.when(keep, part).otherwise(_SET_ASIDE)
+            rows.withColumn("part", part).write.parquet((self.folder / path).path, partitionBy="part")
+        parts = self._parts_of(path)
+        kept, aside = ([part for part in parts if (part.partition == _SET_ASIDE) == flag] for flag in (False, True))
+        return Draft(self._scan(kept, rows.schema), self._scan(aside, rows.schema), kept)
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -59,22 +83,22 @@ class Table:
             self.truncate()
 
     def truncate(self) -> None:
-        self._change(None, drop=lambda part: True)
+        self._change([], drop=lambda part: True)
 
-    def replace(self, rows: DataFrame) -> None:
-        self._change(rows, drop=lambda part: True)
+    def replace(self, rows: DataFrame | Draft) -> None:
+        self._change([rows], drop=lambda part: True)
 
-    def replace_partitions(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace_partitions(self, partitions: Collection[int], *rows: DataFrame | Draft) -> None:
         """Drop the named partitions and add ``rows``, which may also belong to others."""
         self._change(rows, drop=lambda part: part.partition in partitions)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
+    def append(self, rows: DataFrame | Draft, label: str | None = None) -> None:
         """Add ``rows``. They take the place of any earlier ones with the same ``label``, so a retry is harmless."""
-        self._change(rows, drop=lambda part: label is not None and part.label == label, label=label)
+        self._change([rows], drop=lambda part: label is not None and part.label == label, label=label)
 
     def withdraw(self, is_void: Callable[[str], bool]) -> None:
         """Drop the rows that were appended under a label for which ``is_void`` holds."""
-        self._change(None, drop=lambda part: part.label is not None and is_void(part.label))
+        self._change([], drop=lambda part: part.label is not None and is_void(part.label))
 
     def unused_folders(self) -> list[str]:
         """Folders left by superseded or failed writes, for the owner to clear while no job is running."""
@@ -84,32 +108,30 @@ class Table:
 
     def _current(self) -> tuple[int, list[_Part]]:
         versions = self.folder / "versions"
-        newest = max(versions.names(), default=None)
+        newest = versions.last_name("*.json")
         if newest is None:
             return 0, []
         return int(newest.removesuffix(".json")), [_Part(**part) for part in json.loads(versions.read_text(newest))]
 
-    def _change(self, rows: DataFrame | None, drop: Callable[[_Part], bool], label: str | None = None) -> None:
+    def _change(
+        self, additions: Sequence[DataFrame | Draft], drop: Callable[[_Part], bool], label: str | None = None
+    ) -> None:
         version, parts = self._current()
         parts = [part for part in parts if not drop(part)]
-        if rows is not None:
-            parts += self._write(rows, label)
-        versions, draft = self.folder / "versions", f"_{uuid4().hex}"
-        versions.write_text(draft, json.dumps([asdict(part) for part in parts]))
-        (versions / draft).move_to(versions / f"{version + 1:010d}.json")
-
-    def _write(self, rows: DataFrame, label: str | None) -> list[_Part]:
-        path = f"data/{uuid4().hex}"
-        fields = [*self.schema, *(column for column in self.lineage if column.name in rows.columns)]
-        rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in fields))
-        if self.partition_of is None:
-            rows.write.parquet((self.folder / path).path)
-        else:
-            rows.withColumn("part", self.partition_of()).write.parquet((self.folder / path).path, partitionBy="part")
-        return self._parts_of(path, label)
-
-    def _parts_of(self, path: str, label: str | None = None) -> list[_Part]:
-        names = (self.folder / path).names() if self.partition_of else []
-        return [_Part(f"{path}/{name}", name.removeprefix("part="), label) for name in names] or [
-            _Part(path, None, label)
-        ]
+        for rows in additions:
+            if not isinstance(rows, Draft):
+                rows = self.stage(rows.select(*self.schema.names, *filter(rows.columns.count, self.lineage.names)))
+            parts += [part._replace(label=label) for part in rows.parts]
+        versions, unfinished = self.folder / "versions", f"_{uuid4().hex}"
+        versions.write_text(unfinished, json.dumps([part._asdict() for part in parts]))
+        (versions / unfinished).move_to(versions / f"{version + 1:010d}.json")
+
+    def _parts_of(self, path: str) -> list[_Part]:
+        names = (self.folder / path).names("part=*")
+        return [_Part(f"{path}/{name}", int(name.removeprefix("part="))) for name in names] or [_Part(path)]
+
+    def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
+        spark = self.folder.spark
+        if not parts:
+            return spark.createDataFrame([], schema).limit(0)
+        return spark.read.schema(schema).parquet(*((self.folder / part.path).path for part in parts))

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tariffmill.charging.charges import charge
 from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules
+from tariffmill.concurrency import together
 from tariffmill.loading.incremental import merge_corrections
 from tariffmill.schemas import CHARGE, INT, RECORD, TEXT, schema_of
 from tariffmill.sources.deliveries import DEFAULT_PATTERN, number_lines, scan_text
@@ -33,8 +34,11 @@ def charge_new_files(
 
     def apply(text: DataFrame, label: str) -> None:
         parsed = parse_lines(number_lines(text))
-        quarantine.append(parsed.malformed(), label)
-        charges.append(charge(parsed.records(), rules, sectors), label)
+        together(
+            text.sparkSession,
+            lambda: charges.append(charge(parsed.records(), rules, sectors), label),
+            lambda: quarantine.append(parsed.malformed(), label),
+        )
 
     lines = scan_text(sectors.sparkSession.readStream, inbox, pattern)
     return start(each_increment(lines, "append", apply), charges.folder, interval)
@@ -60,8 +64,11 @@ def keep_facts_current(
 
     def apply(increment: DataFrame, label: str) -> None:
         charged = charge(increment, rules, warehouse.sectors.read())
-        warehouse.rejects.append(invalid_rows(charged), label)
-        merge_corrections(charged, warehouse)
+        together(
+            increment.sparkSession,
+            lambda: merge_corrections(charged, warehouse),
+            lambda: warehouse.rejects.append(invalid_rows(charged), label),
+        )
 
     return start(each_increment(records, "append", apply), warehouse.facts.folder, interval)
 

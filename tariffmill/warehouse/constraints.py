@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.text import all_labels
 from tariffmill.operators.hot_keys import REPEAT, TAKEN, with_standing
-from tariffmill.storage.scratch import materialise
+from tariffmill.schemas import POSITION
 
 MAX_TEXT_LENGTH = 255
 
 # Of the valid rows of an id, the first in this order is loaded.
-LOAD_ORDER = ["file_no", "line_no", "rate", "calculated_rate"]
+_TIE_BREAKS = ["rate", "calculated_rate"]
+LOAD_ORDER = [*POSITION.names, *_TIE_BREAKS]
 
 
 def row_faults() -> dict[str, Column]:
@@ -46,13 +47,11 @@ def is_accepted() -> Column:
     return F.col("reasons").isNull()
 
 
-def screen(charged: DataFrame, stored: DataFrame | None = None, partition_by: str | None = None) -> DataFrame:
+def screen(charged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
     """Add every row's ``reasons`` for rejection, null if it may be loaded next to the ``stored`` facts.
 
-    An invalid row never blocks a later valid one. The result is computed once, for facts and rejects alike.
+    An invalid row never blocks a later valid one.
     """
-    taken = None if stored is None else stored.select("id")
-    ranked = with_standing(charged, F.when(~is_invalid(), F.col("id")), LOAD_ORDER, taken)
+    ranked = with_standing(charged, "id", ~is_invalid(), POSITION.names, _TIE_BREAKS, taken=stored)
     key_faults = {"repeated_id": F.col("standing") == REPEAT, "already_stored": F.col("standing") == TAKEN}
-    screened = ranked.withColumn("reasons", all_labels(row_faults() | key_faults)).drop("standing")
-    return materialise(screened, partition_by)
+    return ranked.withColumn("reasons", all_labels(row_faults() | key_faults)).drop("standing")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tariffmill import schemas
 from tariffmill.storage.folder import Folder
-from tariffmill.storage.table import Table
+from tariffmill.storage.table import Draft, Table
+from tariffmill.warehouse.constraints import is_accepted, screen
 
 # The sectors that an empty dimension is seeded with.
 STANDARD_SECTORS = [
@@ -18,18 +19,18 @@ STANDARD_SECTORS = [
 ]
 
 # Missing and mistyped years share one partition, so that dirt cannot scatter the table over countless folders.
-_FIRST_YEAR, _LAST_YEAR, _OTHER_YEARS = 1990, 2099, "other"
+_FIRST_YEAR, _LAST_YEAR, _OTHER_YEARS = 1990, 2099, 0
 
 
-def year_partition(year: int) -> str:
+def year_partition(year: int) -> int:
     """The partition of the fact table that holds ``year``."""
-    return str(year) if _FIRST_YEAR <= year <= _LAST_YEAR else _OTHER_YEARS
+    return year if _FIRST_YEAR <= year <= _LAST_YEAR else _OTHER_YEARS
 
 
 def fact_partition() -> Column:
     """:func:`year_partition` of a row's ``charge_year``."""
     year = F.col("charge_year")
-    return F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year.cast("string")).otherwise(_OTHER_YEARS)
+    return F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year).otherwise(_OTHER_YEARS)
 
 
 def standard_sectors(spark: SparkSession) -> DataFrame:
@@ -40,7 +41,8 @@ def standard_sectors(spark: SparkSession) -> DataFrame:
 class Warehouse:
     """The tables under ``path``: the star schema, and what loads record about themselves.
 
-    Facts are partitioned by year and remember the file, line and batch that they came from.
+    Facts are partitioned by year, and their lineage tells where they came from. Rejects and quarantine are
+    those of the latest load.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -73,6 +75,12 @@ class Warehouse:
         self.rejects.truncate()
         self.facts.truncate()
 
+    def stage_facts(self, charged: DataFrame, stored: DataFrame | None = None) -> Draft:
+        """Draft the rows of ``charged`` that may stand next to the ``stored`` facts; the others become the rejects."""
+        draft = self.facts.stage(screen(charged, stored), keep=is_accepted())
+        self.rejects.replace(draft.set_aside)
+        return draft
+
     def forget_batches(self) -> None:
         """Drop what is recorded about stored batches. Call it before the facts that they describe go."""
         for record in (self.load_progress, self.batch_outcomes):

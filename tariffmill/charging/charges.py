@@ -16,6 +16,9 @@ from tariffmill.functions.text import first_label, loose_name
 from tariffmill.operators.lookups import fits_broadcast
 from tariffmill.schemas import CHARGE
 
+# Records that agree in these columns match the same rules.
+PEER_GROUP = ["charge_year", "category", "stratum"]
+
 
 def describe(records: DataFrame) -> DataFrame:
     """Add a delivered record's values under their warehouse names. Only outer spaces leave the category."""

@@ -3,21 +3,28 @@
 Spark's CSV parser quietly repairs stray and unclosed quotes, but a sender has to be told about them.
 """
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Possessive throughout, so that matching takes linear time and no stack however long the line is.
-_FIELD = r'(?>"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
-_RECORD = rf"^{_FIELD}(?:,{_FIELD})*+\z"
-
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, separator: str = ",") -> Column:
     """The fields of ``line`` as written, quotes included; null if a quote is stray or unclosed."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    gap = re.escape(separator)
+    # Possessive throughout, so that matching takes linear time and no stack however long the line is.
+    field = rf'(?>"[^"]*+(?:""[^"]*+)*+"|[^"{gap}]*+)'
+    is_well_formed = line.rlike(rf"^{field}(?:{gap}{field})*+\z")
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(separator)), F.lit(f"({field}){gap}"), 1)
+    return F.when(~line.contains('"'), F.split(line, gap)).when(is_well_formed, quoted_fields)
 
 
 def unquote(field: Column) -> Column:
     """The text of one well-formed field: outer quotes removed and doubled quotes undone."""
     inside = field.substr(F.lit(2), F.length(field) - 2)
     return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
+def field_value(field: Column) -> Column:
+    """:func:`unquote`, but null for an empty field, quoted or not."""
+    return F.when(~field.isin("", '""'), unquote(field))

@@ -6,15 +6,9 @@ from pyspark.sql import functions as F
 from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import sum_or_zero
-from tariffmill.functions.text import first_label
-from tariffmill.loading.batches import (
-    BATCH_KEY,
-    DEFAULT_BATCH_SIZE,
-    recorded_batch_size,
-    records_of_batches,
-    with_batches,
-)
+from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, Batching
 from tariffmill.loading.incremental import append_facts
+from tariffmill.loading.ledger import stored_by_batch
 from tariffmill.operators.first_come import refused_requests
 from tariffmill.operators.hot_keys import drop_single_keys
 from tariffmill.storage.scratch import materialise, scratch_scope
@@ -31,8 +25,8 @@ def load_whole_batches(
     shares an id with an earlier committed batch. All outcomes are worked out together, not one by one.
     """
     with scratch_scope(warehouse.spark):
-        charged = charge(with_batches(records, batch_size), rules, warehouse.sectors.read(), keep=["batch_start"])
-        charged = materialise(charged)
+        numbered = Batching(records, batch_size).numbered()
+        charged = materialise(charge(numbered, rules, warehouse.sectors.read(), keep=["batch_start"]))
         outcomes = materialise(_outcomes(charged))
         warehouse.forget_batches()
         warehouse.facts.replace(charged.join(outcomes.where(F.col("outcome") == "committed"), BATCH_KEY, "left_semi"))
@@ -47,8 +41,8 @@ def load_whole_batches(
 def replay_lost_batches(records: DataFrame, rules: Rules, warehouse: Warehouse) -> DataFrame:
     """Offer the batches that :func:`load_whole_batches` lost once more, row by row; return what each recovered."""
     outcomes = warehouse.batch_outcomes.read()
-    lost = outcomes.where(F.col("outcome") != "committed")
-    retried = records_of_batches(records, lost, recorded_batch_size(outcomes) or DEFAULT_BATCH_SIZE)
+    (batch_size,) = outcomes.select("batch_size").first() or [DEFAULT_BATCH_SIZE]
+    retried = Batching(records, batch_size).records_of(outcomes.where(F.col("outcome") != "committed"))
     screened = append_facts(charge(retried, rules, warehouse.sectors.read(), keep=["batch_start"]), warehouse)
     return screened.groupBy(*BATCH_KEY).agg(
         F.count_if(is_accepted()).alias("rows_recovered"),
@@ -57,15 +51,6 @@ def replay_lost_batches(records: DataFrame, rules: Rules, warehouse: Warehouse)
     )
 
 
-def stored_by_batch(warehouse: Warehouse) -> DataFrame:
-    """``rows_stored`` and ``stored_sum`` of each batch that the fact table holds anything from."""
-    return (
-        warehouse.facts.read(with_lineage=True)
-        .groupBy(*BATCH_KEY)
-        .agg(F.count("*").alias("rows_stored"), F.sum("calculated_rate").alias("stored_sum"))
-    )
-
-
 def _outcomes(charged: DataFrame) -> DataFrame:
     batches = materialise(
         charged.groupBy(*BATCH_KEY).agg(F.bool_or(is_invalid()).alias("is_invalid"), F.count("*").alias("rows_offered"))

@@ -1,75 +1,96 @@
 """Number records and cut each file into batches, the unit in which loads are recorded and repeated.
 
-One file may hold much of the data, so files are numbered in *blocks* of consecutive line numbers. A file has
-each line number once, which bounds the size of a block. Blocks are numbered independently and shifted by a
-running total over the block sizes, so the records themselves are shuffled once.
+One file may hold much of the data, so no file is ever sorted. Its line numbers are gathered into *blocks* of
+64, each a bitmap of the lines that occur. A running total over the blocks tells how many records come before
+each, and a record's place within its block is a count of bits.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from dataclasses import dataclass
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.numbers import quotient, quotient_up
 from tariffmill.operators.running import with_running
+from tariffmill.storage.scratch import materialise
 
 DEFAULT_BATCH_SIZE = 1000
 BATCH_KEY = ["file_no", "batch_start"]
 
 _BLOCK_KEY = ["file_no", "_block"]
-_BLOCK_BITS = 14
-
-
-def with_batches(records: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """Add ``file_index``, a record's gap-free number in its file, and the ``batch_start`` of its batch."""
-    return _number(records, _blocks(records), batch_size).select(*records.columns, "file_index", "batch_start")
-
-
-def with_run_numbers(records: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """:func:`with_batches`, plus ``run_index`` and ``run_batch``, which number records and batches across files."""
-
-    def batches_begun(file_index: Column) -> Column:
-        return quotient_up(file_index, batch_size)
-
-    through = F.col("_file_through")
-    blocks = _blocks(records).withColumn("_batches", batches_begun(through) - batches_begun(through - F.col("_size")))
-    blocks = with_running(blocks, {"_run_through": "_size", "_run_batches": "_batches"}, _BLOCK_KEY)
-    return _number(records, blocks, batch_size).select(
-        *records.columns,
-        "file_index",
-        (F.col("_run_through") - through + F.col("file_index")).alias("run_index"),
-        "batch_start",
-        (F.col("_run_batches") - batches_begun(through) + batches_begun(F.col("file_index"))).alias("run_batch"),
-    )
-
-
-def records_of_batches(records: DataFrame, batches: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """:func:`with_batches` for just the given ``batches``. Files without one of them are not even numbered."""
-    in_their_files = records.join(batches.select("file_no").distinct(), "file_no", "left_semi")
-    return with_batches(in_their_files, batch_size).join(batches, BATCH_KEY, "left_semi")
-
-
-def recorded_batch_size(record: DataFrame) -> int | None:
-    """The batch size that the batches of a stored ``record`` were cut with; None if it has none."""
-    row = record.select("batch_size").first()
-    return row and row.batch_size
-
-
-def _with_block(records: DataFrame) -> DataFrame:
-    return records.withColumn("_block", F.shiftright("line_no", _BLOCK_BITS))
-
-
-def _blocks(records: DataFrame) -> DataFrame:
-    sizes = _with_block(records).groupBy(*_BLOCK_KEY).agg(F.count("*").alias("_size"))
-    return with_running(sizes, {"_file_through": "_size"}, ["_block"], partition_by=["file_no"])
-
-
-def _number(records: DataFrame, blocks: DataFrame, batch_size: int) -> DataFrame:
-    if batch_size < 1:
-        raise ValueError("the batch size must be at least 1")
-    place = F.row_number().over(Window.partitionBy(*_BLOCK_KEY).orderBy("line_no"))
-    return (
-        _with_block(records)
-        .withColumn("_place", place)
-        .join(blocks, _BLOCK_KEY, "left")
-        .withColumn("file_index", F.col("_file_through") - F.col("_size") + F.col("_place"))
-        .withColumn("batch_start", quotient(F.col("file_index") - 1, batch_size) * batch_size)
-    )
+_BLOCK_OF_LINE = "shiftright(line_no, 6)"
+_BIT_OF_LINE = "shiftleft(1L, int(line_no & 63))"
+_PLACE_IN_BLOCK = "bit_count(shiftleft(_lines, 63 - int(line_no & 63)))"
+
+
+@dataclass(frozen=True)
+class Batching:
+    """The batches of ``records``, in which ``file_no`` and ``line_no`` identify a row. No batch spans two files."""
+
+    records: DataFrame
+    size: int = DEFAULT_BATCH_SIZE
+
+    def __post_init__(self):
+        if self.size < 1:
+            raise ValueError("the batch size must be at least 1")
+
+    def numbered(self) -> DataFrame:
+        """The records with ``file_index``, their gap-free number in their file, and their ``batch_start``."""
+        return self._place(self._blocks).select(*self.records.columns, "file_index", "batch_start")
+
+    def numbered_across_files(self) -> DataFrame:
+        """:meth:`numbered`, plus ``run_index`` and ``run_batch``, which number all records and all batches."""
+
+        def batches_begun(records: str) -> Column:
+            return quotient_up(F.col(records), self.size)
+
+        blocks = self._blocks.withColumns(
+            {"_records": F.bit_count("_lines"), "_batches": batches_begun("_through") - batches_begun("_before")}
+        )
+        blocks = with_running(blocks, {"_records": "_records", "_batches": "_batches"}, _BLOCK_KEY)
+        return self._place(materialise(blocks)).select(
+            *self.records.columns,
+            "file_index",
+            (F.col("_records") - F.col("_through") + F.col("file_index")).alias("run_index"),
+            "batch_start",
+            (F.col("_batches") - batches_begun("_through") + batches_begun("file_index")).alias("run_batch"),
+        )
+
+    def batches(self) -> DataFrame:
+        """``file_no`` and ``batch_start`` of every batch."""
+        return self._blocks_by_batch().where(F.col("batch_start") >= F.col("_before")).select(*BATCH_KEY)
+
+    def records_of(self, batches: DataFrame) -> DataFrame:
+        """:meth:`numbered` for just the given ``batches``. They are picked among the blocks, not the records."""
+        blocks = self._blocks_by_batch().join(batches, BATCH_KEY, "left_semi")
+        placed = self._place(materialise(blocks.withColumnRenamed("batch_start", "_wanted")))
+        wanted = placed.where(F.col("file_index").between(F.col("_wanted") + 1, F.col("_wanted") + self.size))
+        return wanted.select(*self.records.columns, "file_index", "batch_start")
+
+    @cached_property
+    def _blocks(self) -> DataFrame:
+        """Each block's bitmap of ``_lines`` and the number of its file's records ``_before`` and ``_through`` it."""
+        blocks = (
+            self.records.groupBy("file_no", F.expr(_BLOCK_OF_LINE).alias("_block"))
+            .agg(F.bit_or(F.expr(_BIT_OF_LINE)).alias("_lines"))
+            .withColumn("_size", F.bit_count("_lines"))
+        )
+        blocks = with_running(blocks, {"_through": "_size"}, ["_block"], partition_by=["file_no"])
+        return materialise(blocks.withColumn("_before", F.col("_through") - F.col("_size")).drop("_size"))
+
+    def _blocks_by_batch(self) -> DataFrame:
+        """Each block once for every batch that it has records of."""
+        first, last = self._batch_start(F.col("_before") + 1), self._batch_start(F.col("_through"))
+        return self._blocks.withColumn("batch_start", F.explode(F.sequence(first, last, F.lit(self.size))))
+
+    def _place(self, blocks: DataFrame) -> DataFrame:
+        return (
+            self.records.withColumn("_block", F.expr(_BLOCK_OF_LINE))
+            .join(blocks, _BLOCK_KEY)
+            .withColumn("file_index", F.col("_before") + F.expr(_PLACE_IN_BLOCK))
+            .withColumn("batch_start", self._batch_start(F.col("file_index")))
+        )
+
+    def _batch_start(self, file_index: Column) -> Column:
+        return quotient(file_index - 1, self.size) * self.size

@@ -7,17 +7,18 @@ from tariffmill.charging.charges import lowest_billed, raw_charge
 from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import round_to_cents
 from tariffmill.functions.text import first_label
-from tariffmill.operators.lookups import broadcast_if_small
+from tariffmill.operators.lookups import broadcast_if_small, narrow_down
 from tariffmill.schemas import FACT, POSITION
 from tariffmill.warehouse.constraints import is_invalid
 from tariffmill.warehouse.store import Warehouse, fact_partition, year_partition
 
 
 def append_facts(charged: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Append each new id's first valid row, leaving stored facts untouched; return all rows with their ``reasons``."""
+    """Append each new id's first valid row, leaving stored facts untouched; return all rows with any ``reasons``."""
     draft = warehouse.stage_facts(charged, stored=warehouse.facts.read())
+    warehouse.rejects.replace(draft.set_aside)
     warehouse.facts.append(draft)
-    return draft.kept.union(draft.set_aside)
+    return draft.all_rows()
 
 
 def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
@@ -27,6 +28,7 @@ def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
     """
     of_year, partition = F.col("charge_year").eqNullSafe(year), [year_partition(year)]
     reloaded = warehouse.stage_facts(charged.where(of_year), stored=warehouse.facts.read().where(~of_year))
+    warehouse.rejects.replace(reloaded.set_aside)
     neighbours = warehouse.facts.read(partition, with_lineage=True).where(~of_year)
     warehouse.facts.replace_partitions(partition, reloaded, neighbours)
 
@@ -42,7 +44,7 @@ def merge_corrections(charged: DataFrame, warehouse: Warehouse) -> None:
     winners = charged.where(~is_invalid()).groupBy("id").agg(winner).select("id", "winner.*")
 
     values, position = F.struct(*FACT.names[1:]), F.struct(*POSITION.names)
-    stored = warehouse.facts.read(with_lineage=True).select(
+    stored = narrow_down(warehouse.facts.read(with_lineage=True), charged, "id").select(
         "id", values.alias("old_values"), position.alias("old_position"), fact_partition().alias("old_partition")
     )
     is_new, differs = F.col("old_partition").isNull(), values != F.col("old_values")

@@ -10,7 +10,7 @@ from tariffmill.charging.charges import charge, price
 from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.functions.money import sum_or_zero
-from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, with_batches
+from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, Batching
 from tariffmill.loading.ledger import add_up_by_file, ledger_by_batch, ledger_by_file
 from tariffmill.reports.summary import final_report, metric_lines, write_report_file
 from tariffmill.sources.deliveries import DEFAULT_PATTERN, read_deliveries
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def ingest(inbox: str, warehouse: Warehouse, pattern: str = DEFAULT_PATTERN) -> ParsedLines:
     """Parse the deliveries under ``inbox``. Their malformed lines become the warehouse's quarantine."""
-    parsed = parse_lines(read_deliveries(warehouse.spark, inbox, pattern))
+    parsed = parse_lines(read_deliveries(warehouse.spark, inbox, pattern)).stored()
     warehouse.quarantine.replace(parsed.malformed())
     return parsed
 
@@ -38,6 +38,7 @@ def replace_facts(charged: DataFrame, warehouse: Warehouse) -> None:
     The facts change last and in one step, so a failed write raises and leaves the old ones in place.
     """
     draft = warehouse.stage_facts(charged)
+    warehouse.rejects.replace(draft.set_aside)
     warehouse.forget_batches()
     warehouse.facts.replace(draft)
 
@@ -57,46 +58,53 @@ def full_refresh(
     batch_size: int = DEFAULT_BATCH_SIZE,
     rules: Rules | None = None,
     pattern: str = DEFAULT_PATTERN,
+    database: Database | None = None,
 ) -> DataFrame:
     """The whole job: read the deliveries, charge them, replace the facts, write the ledgers and report.
 
-    The rule sheets are read from ``inbox`` too, unless ``rules`` are given. Returns the run's row of the
-    ``runs`` table; its report is also written to ``reports/<run_id>.txt`` in the warehouse.
+    The rule sheets are read from ``inbox`` too, unless ``rules`` are given. With a ``database``, its dimension
+    decides the sectors, the facts are stored there as well, and the report comes from there.
+
+    Returns the run's row of the ``runs`` table; the report is also written to ``reports/<run_id>.txt``.
     """
     spark = warehouse.spark
     run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    log.info("run %s reads %s", run_id, inbox)
     with scratch_scope(spark):
         parsed, rules, _ = together(
             spark,
             lambda: ingest(inbox, warehouse, pattern),
             lambda: rules or Rules.parse(read_sheets(spark, inbox)),
-            warehouse.create,
+            lambda: _create_tables(warehouse, database),
         )
+        records = parsed.records()
         _, (batch_ledger, file_ledger), counts = together(
             spark,
-            lambda: replace_facts(charge(parsed.records(), rules, warehouse.sectors.read()), warehouse),
-            lambda: _stage_ledgers(parsed.records(), rules, warehouse, batch_size),
+            lambda: replace_facts(charge(records, rules, warehouse.sectors.read()), warehouse),
+            lambda: _stage_ledgers(Batching(records, batch_size), rules, warehouse),
             lambda: _count_lines(parsed),
         )
+        log.info("run %s has read %s", run_id, counts)
+        if database:
+            database.replace_facts(warehouse.facts.read())
+
         # Ledgers appear only once the facts that they account for are stored.
         warehouse.batch_ledger.replace(batch_ledger)
         warehouse.file_ledger.replace(file_ledger)
+        report = database.report() if database else final_report(warehouse.facts.read())
+        return _record_run(run_id, counts, report, warehouse)
 
-    log.info("run %s read %s", run_id, counts)
-    figures = {
-        **{name: F.lit(value) for name, value in {"run_id": run_id, **counts}.items()},
-        "rows_charged": warehouse.file_ledger.read().agg(sum_or_zero("rows_charged")).scalar(),
-        "rows_rejected": warehouse.rejects.read().agg(F.count("*")).scalar(),
-    }
-    run = warehouse.runs.stage(final_report(warehouse.facts.read()).withColumns(figures))
-    warehouse.runs.append(run)
-    write_report_file(metric_lines(run.kept), warehouse.folder / "reports", f"{run_id}.txt")
-    return run.kept.select(*warehouse.runs.schema.names)
+
+def _create_tables(warehouse: Warehouse, database: Database | None) -> None:
+    warehouse.create()
+    if database:
+        database.create(warehouse.sectors.read())
+        warehouse.sectors.replace(database.sectors())
 
 
-def _stage_ledgers(records: DataFrame, rules: Rules, warehouse: Warehouse, batch_size: int) -> tuple[Draft, Draft]:
-    by_batch = warehouse.batch_ledger.stage(ledger_by_batch(price(with_batches(records, batch_size), rules), batch_size))
-    return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept), batch_size))
+def _stage_ledgers(batching: Batching, rules: Rules, warehouse: Warehouse) -> tuple[Draft, Draft]:
+    by_batch = warehouse.batch_ledger.stage(ledger_by_batch(price(batching.numbered(), rules), batching.size))
+    return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept), batching.size))
 
 
 def _count_lines(parsed: ParsedLines) -> dict[str, int]:
@@ -106,3 +114,15 @@ def _count_lines(parsed: ParsedLines) -> dict[str, int]:
         sum_or_zero("records").alias("records_read"),
     )
     return counts.first().asDict()
+
+
+def _record_run(run_id: str, counts: dict[str, int], report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    figures = {
+        **{name: F.lit(value) for name, value in {"run_id": run_id, **counts}.items()},
+        "rows_charged": warehouse.file_ledger.read().agg(sum_or_zero("rows_charged")).scalar(),
+        "rows_rejected": warehouse.rejects.read().agg(F.count("*")).scalar(),
+    }
+    run = warehouse.runs.stage(report.withColumns(figures))
+    warehouse.runs.append(run)
+    write_report_file(metric_lines(run.kept), warehouse.folder / "reports", f"{run_id}.txt")
+    return run.kept.select(*warehouse.runs.schema.names)

@@ -1,34 +1,31 @@
 """A load that can stop at any point and go on later without losing, doubling or redoing rows."""
 
 import logging
+from collections import deque
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
-from tariffmill.concurrency import together
-from tariffmill.functions.numbers import quotient, quotient_up
-from tariffmill.loading.atomic import stored_by_batch
-from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, with_batches
-from tariffmill.operators.lookups import as_lookup
-from tariffmill.operators.running import with_running
-from tariffmill.storage.scratch import materialise
-from tariffmill.warehouse.constraints import is_accepted, screen
+from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, Batching
+from tariffmill.loading.ledger import stored_by_batch
 from tariffmill.warehouse.store import Warehouse
 
 log = logging.getLogger(__name__)
 
-DEFAULT_WAVES = 8
+DEFAULT_WAVES = 4
 
-_LABEL_PREFIX = "wave-"
+_BATCHES_SAMPLED_PER_WAVE = 100
 
 
 class ResumableLoad:
     """What is left to do of loading ``records``, worked out from them and the warehouse's progress record alone.
 
-    Consecutive batches are committed together in at most ``waves`` parallel writes. A wave is first stored and
-    then recorded; whatever an earlier attempt stored without recording it is withdrawn before going on.
+    Consecutive batches are charged and committed together in at most ``waves`` parallel jobs, so a stop costs
+    the work of one wave. A wave is first stored and then recorded; whatever an earlier attempt stored without
+    recording it is withdrawn before going on.
     """
 
     def __init__(
@@ -39,47 +36,46 @@ class ResumableLoad:
         batch_size: int = DEFAULT_BATCH_SIZE,
         waves: int = DEFAULT_WAVES,
     ):
-        self.warehouse = warehouse
+        if waves < 1:
+            raise ValueError("a load takes at least one wave")
         progress = warehouse.load_progress.read()
-        last_wave, recorded_size = progress.agg(F.coalesce(F.max("wave"), F.lit(0)), F.max("batch_size")).first()
+        last_wave, recorded_size = progress.agg(F.zeroifnull(F.max("wave")), F.max("batch_size")).first()
         if recorded_size not in (None, batch_size):
             raise ValueError(f"the stopped load used batches of {recorded_size} records, not {batch_size}")
 
-        def is_unrecorded(label: str) -> bool:
-            return label.startswith(_LABEL_PREFIX) and int(label.removeprefix(_LABEL_PREFIX)) > last_wave
-
-        warehouse.facts.withdraw(is_unrecorded)
-        warehouse.rejects.withdraw(is_unrecorded)
-
-        pending = _pending_records(records, progress, batch_size, last_wave + 1, waves)
-        charged = charge(pending, rules, warehouse.sectors.read(), keep=["batch_start", "wave"])
-        self._rows = materialise(screen(charged, stored=warehouse.facts.read()), partition_by="wave")
-        self._batch_size = batch_size
-        self.pending_waves: list[int] = sorted(self._rows.agg(F.collect_set("wave")).first()[0])
-
-    def store_next(self) -> None:
-        """Write the facts and rejects of the next wave. Doing so twice leaves them once."""
-        rows, label = self._next_rows(), f"{_LABEL_PREFIX}{self.pending_waves[0]}"
-        together(
-            rows.sparkSession,
-            lambda: self.warehouse.facts.append(rows.where(is_accepted()), label),
-            lambda: self.warehouse.rejects.append(rows.where(~is_accepted()), label),
-        )
+        self._warehouse, self._batch_size, self._wave = warehouse, batch_size, last_wave + 1
+        batching = Batching(records, batch_size)
+        unrecorded = batching.batches().join(progress, BATCH_KEY, "left_anti")
+        pending = batching.records_of(unrecorded) if last_wave else batching.numbered()
+        charged = charge(pending, rules, warehouse.sectors.read(), keep=["batch_start"])
+        self._pending = deque(charged.where(is_in_wave) for is_in_wave in _cut_into_waves(unrecorded, waves))
+
+    @property
+    def waves_left(self) -> int:
+        return len(self._pending)
+
+    def store_next(self) -> DataFrame:
+        """Write the facts and rejects of the next wave, and return them all. Doing so twice leaves them once."""
+        warehouse, label = self._warehouse, f"wave-{self._wave}"
+        warehouse.facts.withdraw(label)
+        draft = warehouse.stage_facts(self._pending[0], stored=warehouse.facts.read())
+        warehouse.rejects.append(draft.set_aside, label)
+        warehouse.facts.append(draft, label)
+        return draft.all_rows()
 
     def commit_next(self) -> None:
         """Store the next wave, and only then record its batches as done."""
-        self.store_next()
-        batches = self._next_rows().groupBy(*BATCH_KEY, "wave").agg(F.count("*").alias("rows_offered"))
-        self.warehouse.load_progress.append(batches.withColumn("batch_size", F.lit(self._batch_size)))
-        log.info("committed wave %d", self.pending_waves.pop(0))
+        batches = self.store_next().groupBy(*BATCH_KEY).agg(F.count("*").alias("rows_offered"))
+        stamps = {"wave": F.lit(self._wave), "batch_size": F.lit(self._batch_size)}
+        self._warehouse.load_progress.append(batches.withColumns(stamps))
+        log.info("committed wave %d", self._wave)
+        self._pending.popleft()
+        self._wave += 1
 
     def finish(self) -> None:
-        while self.pending_waves:
+        while self._pending:
             self.commit_next()
 
-    def _next_rows(self) -> DataFrame:
-        return self._rows.where(F.col("wave") == self.pending_waves[0])
-
 
 def progress_report(warehouse: Warehouse) -> DataFrame:
     """For each recorded batch, what the fact table holds from it and how many of its rows were rejected."""
@@ -92,22 +88,17 @@ def progress_report(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def _pending_records(records: DataFrame, progress: DataFrame, batch_size: int, first_wave: int, waves: int) -> DataFrame:
-    """The records of the unrecorded batches, dealt in order into waves. Finished files are not even numbered."""
-    recorded = progress.groupBy("file_no").agg(F.count("*").alias("recorded"))
-    unfinished = (
-        records.groupBy("file_no")
-        .agg(quotient_up(F.count("*"), batch_size).alias("batches"))
-        .join(recorded, "file_no", "left")
-        .withColumn("pending", F.col("batches") - F.zeroifnull("recorded"))
-        .where(F.col("pending") > 0)
-    )
-    files = as_lookup(with_running(unfinished, {"pending_through": "pending"}, ["file_no"]))
-    total = files.agg(F.sum("pending")).first()[0] or 1
-
-    pending_before = F.col("pending_through") - F.col("batches") + quotient(F.col("batch_start"), batch_size)
-    return (
-        with_batches(records.join(files, "file_no"), batch_size)
-        .where(F.col("batch_start") >= F.zeroifnull("recorded") * batch_size)
-        .withColumn("wave", first_wave + quotient(pending_before * waves, total))
-    )
+def _cut_into_waves(batches: DataFrame, waves: int) -> list[Column]:
+    """Conditions that part ``batches`` into at most ``waves`` consecutive, non-empty ranges of similar size."""
+    sample = sorted(batches.orderBy(F.xxhash64(*BATCH_KEY)).take(waves * _BATCHES_SAMPLED_PER_WAVE))
+    if not sample:
+        return []
+    starts = sorted({sample[len(sample) * wave // waves] for wave in range(waves)})
+    edges = [F.lit(True), *map(_is_from, starts[1:]), F.lit(False)]
+    return [has_begun & ~has_ended for has_begun, has_ended in pairwise(edges)]
+
+
+def _is_from(batch: Row) -> Column:
+    """Whether a row belongs to ``batch`` or a later one, in a form whose file bound reaches the scan."""
+    file_no = F.col("file_no")
+    return (file_no > batch.file_no) | ((file_no == batch.file_no) & (F.col("batch_start") >= batch.batch_start))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import billed
-from tariffmill.operators.lookups import as_lookup
+from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.operators.running import with_running
 
 _GRID_CELLS = 4096
@@ -25,7 +25,7 @@ def factor_for_target(priced: DataFrame, target_ratio: float = 1.05, max_factor:
     years = as_lookup(_years_with_deciding_cell(bends, target_ratio, max_factor))
 
     in_cell = (
-        bends.join(years, ["charge_year", "cell"])
+        join_groups(bends, years, ["charge_year", "cell"])
         .groupBy("charge_year", "shortfall", "slope_before", "moment_before", "next_bend", "bend")
         .agg(F.sum("slope").alias("slope"), F.sum("moment").alias("moment"))
     )

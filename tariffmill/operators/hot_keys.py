@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tariffmill.operators.lookups import as_lookup, join_groups
+
 SAMPLE_SETTING = "spark.tariffmill.hotKeySampleFraction"
 _DEFAULT_FRACTION = 0.001
 _MIN_SIGHTINGS = 10
@@ -34,6 +36,15 @@ def drop_single_keys(rows: DataFrame, key: str) -> DataFrame:
     return repeated if hot is None else repeated.unionByName(hot)
 
 
+def with_lowest(rows: DataFrame, key: str, value: Column | str) -> DataFrame:
+    """Add ``lowest``, the least ``value`` among the rows of each row's key."""
+    ordinary, hot = split_hot_keys(rows, key)
+    marked = ordinary.withColumn("lowest", F.min(value).over(Window.partitionBy(key)))
+    if hot is None:
+        return marked
+    return marked.unionByName(join_groups(hot, as_lookup(hot.groupBy(key).agg(F.min(value).alias("lowest"))), [key]))
+
+
 def with_standing(
     rows: DataFrame,
     key: str,
@@ -42,7 +53,7 @@ def with_standing(
     tie_breaks: Sequence[str] = (),
     taken: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``standing``: ``first`` for one earliest competing row of each key, ``repeat`` for its other competing rows.
+    """Add ``standing``: ``first`` for one earliest competing row of each key, ``repeat`` for its other such rows.
 
     Rows are ordered by ``place``, which few of them share, and then by ``tie_breaks``. For a key that occurs in
     ``taken``, the earliest row is ``taken`` instead. Competing rows have a short key and no nulls in their place.

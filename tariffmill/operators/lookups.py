@@ -12,22 +12,16 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _CELL_BYTES = 16
 
 
-def fits_broadcast(*tables: DataFrame) -> bool:
-    """Measure whether the flat ``tables`` together stay within ``spark.tariffmill.broadcastBytes`` in memory."""
-    sizes = None
-    for table in tables:
-        texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind == "string"]
-        size = table.select(sum(texts, F.lit(_CELL_BYTES * len(table.columns)).cast("long")).alias("bytes"))
-        sizes = size if sizes is None else sizes.union(size)
-    limit = int(sizes.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-    return (sizes.agg(F.sum("bytes")).first()[0] or 0) <= limit
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure whether the flat ``table`` stays within ``spark.tariffmill.broadcastBytes`` in memory."""
+    texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
+    rows, *text_bytes = table.agg(F.count("*"), *texts).first()
+    size = rows * len(table.columns) * _CELL_BYTES + sum(filter(None, text_bytes))
+    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a stored ``table`` for broadcast if it measures small enough.
-
-    Otherwise it is joined by shuffle, where adaptive execution splits the partitions of hot keys.
-    """
+    """Mark a stored ``table`` for broadcast if it measures small enough. Otherwise it is joined by shuffle."""
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
@@ -37,7 +31,23 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
 
 def join_groups(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on ``keys`` the way ``groupBy`` compares them, null equal to null, keeping the keys of ``rows``."""
+    """Join on ``keys`` the way ``groupBy`` compares them, null equal to null, keeping the keys of ``rows``.
+
+    This is also the join for keys that can be hot. Adaptive execution splits a skewed join only if no later
+    step counts on its partitioning, and none can count on that of a null-safe join.
+    """
     aliases = {key: f"_lookup_{key}" for key in keys}
     same_group = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(lookup.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def narrow_down(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
+    """Spare a large ``stored`` table a shuffle for the sake of few ``incoming`` rows.
+
+    Every stored row whose ``key`` is among theirs is kept. If they are too many to broadcast, all are.
+    """
+    digest = F.xxhash64(key)
+    wanted = incoming.select(digest.alias("_digest"))
+    if fits_broadcast(stored.select(digest)) or not fits_broadcast(wanted):
+        return stored
+    return stored.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")

@@ -6,7 +6,9 @@ from tariffmill.charging.rules import RULE_KEY, Rules
 from tariffmill.loading.refresh import ingest
 from tariffmill.plans.sandbox import Sandbox
 from tariffmill.sources.dataset import Dataset
-from tariffmill.sources.records import infer_column_types, parse_lines
+from tariffmill.sources.headers import with_headers
+from tariffmill.sources.inference import infer_column_types
+from tariffmill.sources.records import parse_lines, parse_spreadsheet_exports
 from tariffmill.sources.replay import with_stored_line_numbers, write_deliveries
 from tariffmill.sources.sheets import read_sheets, write_sheets
 
@@ -23,18 +25,23 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every unreadable line with its place and reason, so that its sender can repair it."""
     data = Sandbox(spark, data_dir)
     quarantine = data.warehouse().quarantine
-    quarantine.replace(parse_lines(data.inbox_lines()).malformed())
+    quarantine.replace(parse_lines(with_headers(data.inbox_lines())).malformed())
     return quarantine.read()
 
 
 def recover_locale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the quarantined records whose only fault is a consumption in Spanish number format."""
-    return parse_lines(Dataset(spark, data_dir).inbox_lines()).recovered()
+    return parse_lines(with_headers(Dataset(spark, data_dir).inbox_lines())).recovered()
+
+
+def recover_semicolon_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recover the records of files that are quarantined whole because a spreadsheet wrote them with semicolons."""
+    return parse_spreadsheet_exports(Dataset(spark, data_dir).inbox_lines()).records()
 
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell each file's sender how many of its lines were skipped, read, malformed and recoverable."""
-    return parse_lines(Dataset(spark, data_dir).inbox_lines()).receipts()
+    return parse_lines(with_headers(Dataset(spark, data_dir).inbox_lines())).receipts()
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:

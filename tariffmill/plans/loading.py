@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tariffmill.charging.charges import price
 from tariffmill.concurrency import together
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
-from tariffmill.loading.batches import with_batches, with_run_numbers
+from tariffmill.loading.batches import Batching
 from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, rerate_facts
 from tariffmill.loading.ledger import file_totals, ledger_by_batch, ledger_by_file
 from tariffmill.loading.reconcile import balance_by_year, differing_facts
@@ -79,14 +79,14 @@ def load_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record a stable, gap-free number in its file and in the whole run, and assign its batch."""
-    return with_run_numbers(Dataset(spark, data_dir).consumptions().select("file_no", "line_no", "id"))
+    return Batching(Dataset(spark, data_dir).consumptions().select("file_no", "line_no", "id")).numbered_across_files()
 
 
 def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit ledger: rows and charges of every batch of every file, with running totals."""
     data = Sandbox(spark, data_dir)
     ledger = data.warehouse().batch_ledger
-    ledger.replace(ledger_by_batch(price(with_batches(data.consumptions()), data.rules)))
+    ledger.replace(ledger_by_batch(price(Batching(data.consumptions()).numbered(), data.rules)))
     return ledger.read()
 
 
@@ -117,8 +117,8 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_sectors=True)
     with scratch_scope(spark):
-        stopped = ResumableLoad(data.consumptions(), data.rules, warehouse, waves=2)
-        if len(stopped.pending_waves) > 1:
+        stopped = ResumableLoad(data.consumptions(), data.rules, warehouse)
+        if stopped.waves_left > 1:
             stopped.commit_next()
             stopped.store_next()
     with scratch_scope(spark):

@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.plans.sandbox import Sandbox
-from tariffmill.quality.files import find_resends, gate_files, group_linked_files
+from tariffmill.quality.files import find_resends, gate_files, group_linked_files, trace_redeliveries
 from tariffmill.quality.history import version_history
+from tariffmill.quality.readings import flat_readings, outlying_readings
 from tariffmill.quality.records import (
     categories_without_sector,
     count_violations,
-    outlying_readings,
     profile_columns,
     repeated_ids,
+    respelled_ids,
 )
 from tariffmill.quality.rules import multiplied_records, rule_problems, uncovered_records
 from tariffmill.sources.dataset import Dataset
@@ -33,6 +34,11 @@ def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeated_ids(Dataset(spark, data_dir).consumptions())
 
 
+def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find ids that differ only in case or padding, so that the primary key would let them be billed twice."""
+    return respelled_ids(Dataset(spark, data_dir).consumptions())
+
+
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the repeated deliveries of each id into its history of versions, and mark the current one."""
     return version_history(Dataset(spark, data_dir).consumptions())
@@ -54,11 +60,21 @@ def consumption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlying_readings(Dataset(spark, data_dir).consumptions())
 
 
+def flat_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the amounts that senders report so often that they must be flat estimates and not meter readings."""
+    return flat_readings(Dataset(spark, data_dir).consumptions())
+
+
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect whole files that were delivered again under another number, so that they are not loaded twice."""
     return find_resends(Dataset(spark, data_dir).consumptions())
 
 
+def file_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which earlier files each file repeats or corrects, to spot repaired resends and correction runs."""
+    return trace_redeliveries(Dataset(spark, data_dir).consumptions())
+
+
 def linked_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the files tied together by shared ids, which must be reloaded or withdrawn together."""
     return group_linked_files(Dataset(spark, data_dir).consumptions())

@@ -12,7 +12,7 @@ from tariffmill.reports.distribution import (
     sketched_quantiles,
 )
 from tariffmill.reports.pricing import compare_proposals, drift_from_exact, effects_of_bounds
-from tariffmill.reports.revenue import burden_by_stratum, rolled_up_totals, yearly_growth
+from tariffmill.reports.revenue import burden_by_stratum, growth_by_cause, rolled_up_totals, yearly_growth
 from tariffmill.reports.summary import final_report, metric_lines, sector_report, write_report_file
 from tariffmill.sources.dataset import Dataset
 from tariffmill.storage.scratch import materialise
@@ -47,6 +47,11 @@ def yearly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_growth(Dataset(spark, data_dir).facts())
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each sector's yearly change in charges by more facts, higher consumption and higher prices."""
+    return growth_by_cause(Dataset(spark, data_dir).facts())
+
+
 def stratum_burden(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what homes of each stratum really pay per unit consumed, and so how floors weigh on low strata."""
     data = Dataset(spark, data_dir)

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules, proposal_names
 from tariffmill.plans.sandbox import Sandbox
-from tariffmill.schemas import CHARGE, FACT, POSITION, RECORD
+from tariffmill.schemas import FACT, POSITION, RECORD
 from tariffmill.sources.replay import deliver_files, deliver_records, with_stored_line_numbers
 from tariffmill.storage.table import Table
 from tariffmill.streaming.charging import (
@@ -39,11 +39,10 @@ RECORD_INCREMENTS = 3
 def stream_charge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder and charge each newly delivered file exactly once, also across restarts."""
     data = Sandbox(spark, data_dir)
-    inbox, charges = data.folder / "inbox", Table(data.folder / "charges", CHARGE)
-    quarantine = data.warehouse().quarantine
+    inbox, warehouse = data.folder / "inbox", data.warehouse(with_sectors=True)
     for _ in deliver_files(data.inbox_lines(), inbox, FILE_INCREMENTS):
-        charge_new_files(inbox.path, data.rules, data.sectors(), charges, quarantine).awaitTermination()
-    return with_stored_line_numbers(charges.read(), data.inbox_lines())
+        charge_new_files(inbox.path, data.rules, warehouse).awaitTermination()
+    return with_stored_line_numbers(warehouse.charges.read(), data.inbox_lines())
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

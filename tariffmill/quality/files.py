@@ -1,14 +1,15 @@
 """Checks of delivered files as a whole."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import describe, lowest_billed, raw_charge, with_sector
 from tariffmill.charging.rules import Rules
+from tariffmill.functions.money import sum_or_zero
 from tariffmill.operators.components import component_roots
-from tariffmill.operators.hot_keys import split_hot_keys
-from tariffmill.operators.lookups import as_lookup
-from tariffmill.schemas import RECORD
+from tariffmill.operators.hot_keys import with_lowest
+from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.schemas import POSITION, READING, RECORD
 from tariffmill.storage.scratch import materialise
 from tariffmill.warehouse.constraints import is_invalid
 
@@ -56,12 +57,7 @@ def find_resends(records: DataFrame) -> DataFrame:
 def group_linked_files(records: DataFrame) -> DataFrame:
     """Group the files that are tied together by shared ids, directly or through other files."""
     # Linking each holder of an id to its lowest holder connects the same files as linking all pairs would.
-    ordinary, hot = split_hot_keys(records.select("id", "file_no").dropna(subset="id"), "id")
-    links = ordinary.select("file_no", F.min("file_no").over(Window.partitionBy("id")).alias("lowest"))
-    if hot is not None:
-        lowest_holders = as_lookup(hot.groupBy("id").agg(F.min("file_no").alias("lowest")))
-        links = links.union(hot.join(lowest_holders, "id").select("file_no", "lowest"))
-
+    links = with_lowest(records.select("id", "file_no").dropna(subset="id"), "id", "file_no").drop("id")
     roots = component_roots(links).toDF("file_no", "root")
     files = materialise(
         records.groupBy("file_no")
@@ -75,6 +71,26 @@ def group_linked_files(records: DataFrame) -> DataFrame:
     return files.join(as_lookup(groups), "group_file_no").select("file_no", *groups.columns)
 
 
+def trace_redeliveries(records: DataFrame) -> DataFrame:
+    """For each file and each earlier file that first delivered some of its ids: what it repeats and corrects.
+
+    This shows what :func:`find_resends` cannot, such as a file that was sent again with a few lines repaired.
+    Every record is compared with the first record of its id alone, so no pairs of files are listed.
+    """
+    sent = records.dropna(subset="id").select("id", F.struct(*POSITION.names, *READING.names).alias("this"))
+    is_same = F.col("this").dropFields(*POSITION.names) == F.col("lowest").dropFields(*POSITION.names)
+    return (
+        with_lowest(sent, "id", "this")
+        .where(F.col("this.file_no") > F.col("lowest.file_no"))
+        .groupBy(F.col("this.file_no").alias("file_no"), F.col("lowest.file_no").alias("origin_file_no"))
+        .agg(
+            F.count_if(is_same).alias("repeated_records"),
+            F.count_if(~is_same).alias("corrected_records"),
+            sum_or_zero(F.col("this.consumo") - F.col("lowest.consumo")).alias("consumption_change"),
+        )
+    )
+
+
 def _group_by_fingerprint(records: DataFrame, seed: int) -> DataFrame:
     # The hash passes over nulls, so where they are is hashed as well.
     digest = F.xxhash64(F.lit(seed), *RECORD.names, *(F.isnull(name) for name in RECORD.names))
@@ -93,7 +109,7 @@ def _groups_are_alike(records: DataFrame, files: DataFrame) -> bool:
     suspects = as_lookup(files.where(F.col("copies") > 1).select("file_no", "original_file_no", "copies"))
     record_of_group = ["original_file_no", "copies", *RECORD.names]
     return (
-        records.join(suspects, "file_no")
+        join_groups(records, suspects, ["file_no"])
         .groupBy(*record_of_group, "file_no")
         .count()
         .groupBy(*record_of_group)

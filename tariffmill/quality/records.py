@@ -10,12 +10,9 @@ from tariffmill.charging.charges import describe, with_sector
 from tariffmill.functions.text import first_label, loose_name
 from tariffmill.operators.hot_keys import drop_single_keys
 from tariffmill.operators.lookups import as_lookup, broadcast_if_small, join_groups
-from tariffmill.operators.ranks import nearest_rank, values_at
 from tariffmill.schemas import READING, RECORD, TEXT
 from tariffmill.warehouse.constraints import MAX_TEXT_LENGTH, row_faults
 
-PEER_GROUP = ["charge_year", "category", "stratum"]
-
 
 def count_violations(fact_sets: Mapping[str, DataFrame], sectors: DataFrame) -> DataFrame:
     """One row per warehouse constraint for each named set of fact rows and for the dimension.
@@ -54,6 +51,26 @@ def repeated_ids(records: DataFrame) -> DataFrame:
     )
 
 
+def respelled_ids(records: DataFrame) -> DataFrame:
+    """Ids that were sent in several ``spellings`` of case or padding, which the key lets through to be billed twice.
+
+    One of two spellings must differ from the plain form. Those are found first, so other ids are not shuffled.
+    """
+    ids = records.select("id", "file_no", loose_name("id").alias("plain_id")).dropna(subset="id")
+    suspects = as_lookup(ids.where(F.col("id") != F.col("plain_id")).select("plain_id").distinct())
+    return (
+        join_groups(ids, suspects, ["plain_id"], "left_semi")
+        .groupBy("plain_id")
+        .agg(
+            F.count_distinct("id").alias("spellings"),
+            F.count("*").alias("records"),
+            F.min("file_no").alias("first_file_no"),
+            F.max("file_no").alias("last_file_no"),
+        )
+        .where(F.col("spellings") > 1)
+    )
+
+
 def categories_without_sector(records: DataFrame, sectors: DataFrame) -> DataFrame:
     """Delivered categories that name no sector, their volume, and the sector they name but for case and padding."""
     orphans = (
@@ -105,22 +122,6 @@ def profile_columns(records: DataFrame) -> DataFrame:
     )
 
 
-def outlying_readings(records: DataFrame, spreads: float = 3.0, min_peers: int = 20) -> DataFrame:
-    """Readings more than ``spreads`` interquartile ranges outside the exact quartiles of their peers.
-
-    Peers share year, category and stratum. Groups of fewer than ``min_peers`` readings are not judged.
-    """
-    readings = describe(records).dropna(subset="consumo")
-    quartiles = values_at(readings, PEER_GROUP, "consumo", {"q1": nearest_rank(25), "q3": nearest_rank(75)})
-    value, reach = F.col("consumo"), spreads * (F.col("q3") - F.col("q1"))
-    side = first_label({"high": value > F.col("q3") + reach, "low": value < F.col("q1") - reach})
-    return (
-        join_groups(readings, as_lookup(quartiles.where(F.col("row_count") >= min_peers)), PEER_GROUP)
-        .select("file_no", "line_no", "id", *PEER_GROUP, "consumo", "q1", "q3", side.alias("side"))
-        .where(F.col("side").isNotNull())
-    )
-
-
 def _violations(subject: str, rows: DataFrame, key: str, faults: Mapping[str, Column]) -> DataFrame:
     counts = {name: F.count_if(fault) for name, fault in faults.items()}
     counts["repeated_id"] = F.count(key) - F.count_distinct(key)

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.charging.charges import describe
+from tariffmill.charging.charges import PEER_GROUP, describe
 from tariffmill.charging.rules import RESIDENTIAL, RULE_KEY, Rules
-from tariffmill.quality.records import PEER_GROUP
 
 _MATCH_COUNTS = ["tariff_matches", "cap_matches", "floor_matches"]
 

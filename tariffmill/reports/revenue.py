@@ -1,6 +1,6 @@
 """Where the revenue comes from: years, sectors and strata."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tariffmill.charging.rules import RESIDENTIAL
@@ -24,7 +24,9 @@ def rolled_up_totals(facts: DataFrame) -> DataFrame:
     # Rolling up the finest totals, not the facts, spares multiplying every fact by the number of grains.
     finest = materialise(
         facts.groupBy(*keys).agg(
-            F.count("*").alias("facts"), F.sum("consumption").alias("consumed"), F.sum("calculated_rate").alias("charged")
+            F.count("*").alias("facts"),
+            F.sum("consumption").alias("consumed"),
+            F.sum("calculated_rate").alias("charged"),
         )
     )
     figures = [
@@ -39,27 +41,46 @@ def rolled_up_totals(facts: DataFrame) -> DataFrame:
     return totals.select("grain", *keys, "row_count", "consumption_sum", "charge_sum")
 
 
-def yearly_sums(facts: DataFrame) -> DataFrame:
-    """``row_count`` and ``charge_sum`` of each sector and year. Facts without a year are left out."""
+def yearly_sums(facts: DataFrame, *figures: Column) -> DataFrame:
+    """``row_count``, ``charge_sum`` and any further ``figures`` of each sector and year, if the year is known."""
     return (
         facts.where(F.col("charge_year").isNotNull())
         .groupBy("sector_id", "charge_year")
-        .agg(F.count("*").alias("row_count"), F.sum("calculated_rate").alias("charge_sum"))
+        .agg(F.count("*").alias("row_count"), F.sum("calculated_rate").alias("charge_sum"), *figures)
     )
 
 
 def yearly_growth(facts: DataFrame) -> DataFrame:
     """Each sector's yearly charges against exactly the year before, and their running total."""
-    by_year = Window.partitionBy("sector_id").orderBy("charge_year")
-    follows_directly = F.lag("charge_year").over(by_year) + 1 == F.col("charge_year")
     return (
         yearly_sums(facts)
-        .withColumn("previous_sum", F.when(follows_directly, F.lag("charge_sum").over(by_year)))
+        .withColumn("previous_sum", _year_before("charge_sum"))
         .withColumn("growth_factor", ratio_to(F.col("charge_sum"), F.col("previous_sum")))
-        .withColumn("running_sum", F.sum("charge_sum").over(by_year))
+        .withColumn("running_sum", F.sum("charge_sum").over(_years_of_sector()))
     )
 
 
+def growth_by_cause(facts: DataFrame) -> DataFrame:
+    """Split each sector's change in charges since the year before into three parts that add up to it.
+
+    ``volume_change`` comes from the number of facts, ``usage_change`` from the consumption per fact, and
+    ``price_change`` from the charge per unit consumed. Only facts with a positive consumption count.
+    """
+    years = yearly_sums(facts.where(F.col("consumption") > 0), F.sum("consumption").alias("consumed"))
+    before, now = _year_before("charge_sum"), F.col("charge_sum")
+    at_new_volume = before * F.col("row_count") / _year_before("row_count")
+    at_new_usage = before * F.col("consumed") / _year_before("consumed")
+    return years.select(
+        "sector_id",
+        "charge_year",
+        before.alias("previous_sum"),
+        (at_new_volume - before).alias("volume_change"),
+        (at_new_usage - at_new_volume).alias("usage_change"),
+        (now - at_new_usage).alias("price_change"),
+        "charge_sum",
+    ).dropna(subset="previous_sum")
+
+
 def burden_by_stratum(facts: DataFrame, sectors: DataFrame) -> DataFrame:
     """What homes pay per unit consumed, overall and at the exact median, against their nominal tariff."""
     keys = ["charge_year", "stratum"]
@@ -78,3 +99,13 @@ def burden_by_stratum(facts: DataFrame, sectors: DataFrame) -> DataFrame:
     medians = values_at(own_rates, keys, "own_rate", middle)
     medians = medians.select(*keys, ((F.col("lower") + F.col("upper")) / 2).alias("median_rate"))
     return join_groups(totals, medians, keys)
+
+
+def _years_of_sector() -> WindowSpec:
+    return Window.partitionBy("sector_id").orderBy("charge_year")
+
+
+def _year_before(figure: str) -> Column:
+    """A ``figure`` of :func:`yearly_sums` in exactly the year before; an earlier year does not stand in."""
+    follows_directly = F.lag("charge_year").over(_years_of_sector()) + 1 == F.col("charge_year")
+    return F.when(follows_directly, F.lag(figure).over(_years_of_sector()))

@@ -1,26 +1,28 @@
 """The report that closes a run."""
 
 import logging
+from collections.abc import Mapping
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffmill.schemas import REPORT
 from tariffmill.storage.folder import Folder
+from tariffmill.storage.table import Table
 
 log = logging.getLogger(__name__)
 
 
-def run_report_script(script: str, **tables: DataFrame) -> DataFrame:
-    """Run a SQL query in which ``{name}`` stands for the table passed as ``name``."""
-    return next(iter(tables.values())).sparkSession.sql(script, **tables)
+def run_report_script(spark: SparkSession, script: str, tables: Mapping[str, Table]) -> DataFrame:
+    """Run a SQL query in which ``{name}`` stands for that one of the ``tables``."""
+    return spark.sql(script, **{name: table.read() for name, table in tables.items() if f"{{{name}}}" in script})
 
 
 def final_report(facts: DataFrame) -> DataFrame:
     """Count, mean, sum, lowest and highest charge of ``facts`` as one row, from the stored SQL script."""
     script = files(__package__).joinpath("sql/final_report.sql").read_text(encoding="utf-8")
-    return run_report_script(script, facts=facts)
+    return facts.sparkSession.sql(script, facts=facts)
 
 
 def report_figures() -> list[Column]:

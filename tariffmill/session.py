@@ -2,10 +2,19 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    # A load is many short steps. These keep Spark from describing, tracing and compiling each of them anew.
+    "spark.sql.ui.explainMode": "simple",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start or join a session. Without ``master``, whatever ``spark-submit`` was given applies."""
-    builder = SparkSession.builder.appName("tariffmill").config(
-        map={"spark.ui.enabled": "false", "spark.sql.session.timeZone": "UTC", **(settings or {})}
-    )
+    builder = SparkSession.builder.appName("tariffmill").config(map=_DEFAULTS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

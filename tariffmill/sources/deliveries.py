@@ -2,7 +2,7 @@
 
 A delivery is a UTF-8 file whose name ends in its number, such as ``readings-12.txt``. It may also be a folder
 so named, whose ``part-*`` files are read as one text in the order of their names. Large files are read in
-parallel splits, and no line is shuffled to learn its number.
+parallel splits, and no line is sorted to learn its number.
 """
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tariffmill.operators.lookups import as_lookup
+from tariffmill.sources.headers import first_content, with_content, with_layout
 from tariffmill.storage.scratch import materialise
 
 DEFAULT_PATTERN = "*.txt"
 
+_SPLIT = ["path", "split_start"]
 _PART_FILE = r"/part-\d{5}[^/]*\z"
 _LAST_NUMBER = r"((?<==)-\d+|\d+)[^/\d]*\z"
 
@@ -28,33 +30,34 @@ def scan_text(reader: DataFrameReader | DataStreamReader, inbox: str, pattern: s
     )
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Turn :func:`scan_text` into ``file_no``, ``line_no`` (from 1) and ``line_text``.
+def place_lines(text: DataFrame) -> DataFrame:
+    """Give each ``line_text`` of :func:`scan_text` its ``file_no``, its ``line_no`` from 1, and its file's layout.
 
     A line's number is its place in its split plus the lengths of the file's earlier splits. The scan is
     stored first, because Spark may split files differently the next time, for instance after losing executors.
     """
     scanned = materialise(text.withColumn("sequence", F.monotonically_increasing_id()))
-    splits = scanned.groupBy("path", "split_start").agg(F.count("*").alias("lines"), F.min("sequence").alias("first"))
-
-    delivery = F.regexp_replace(F.url_decode("path"), _PART_FILE, "")
-    splits = splits.withColumns(
-        {"delivery": delivery, "number": F.regexp_extract(delivery, _LAST_NUMBER, 1).try_cast("long")}
+    splits = (
+        with_content(scanned)
+        .groupBy(*_SPLIT)
+        .agg(F.count("*").alias("lines"), F.min("sequence").alias("first"), first_content("sequence").alias("opening"))
+        .withColumn("delivery", F.regexp_replace(F.url_decode("path"), _PART_FILE, ""))
+        .withColumn("number", F.regexp_extract("delivery", _LAST_NUMBER, 1).try_cast("long"))
     )
-    in_file = Window.partitionBy("number").orderBy(F.length("path"), "path", "split_start")
+    # The window runs over one row per split.
+    in_file = Window.partitionBy("number").orderBy(F.length("path"), *_SPLIT)
     has_own_number = F.col("number").isNotNull() & (F.first("delivery").over(in_file) == F.col("delivery"))
     complaint = F.raise_error(F.concat(F.lit("a delivery needs a number of its own in its name: "), "delivery"))
     starts = splits.select(
-        "path",
-        "split_start",
+        *_SPLIT,
         F.when(has_own_number, F.col("number")).otherwise(complaint).alias("file_no"),
         (F.sum("lines").over(in_file) - F.col("lines") + 1 - F.col("first")).alias("shift"),
+        F.first("opening", ignorenulls=True).over(in_file).alias("header"),
     )
-    return scanned.join(as_lookup(starts), ["path", "split_start"]).select(
-        "file_no", (F.col("sequence") + F.col("shift")).alias("line_no"), "line_text"
-    )
+    placed = scanned.join(as_lookup(with_layout(starts)), _SPLIT)
+    return placed.withColumn("line_no", F.col("sequence") + F.col("shift")).drop(*_SPLIT, "sequence", "shift")
 
 
 def read_deliveries(spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """``file_no``, ``line_no`` and ``line_text`` of every delivery under ``inbox``."""
-    return number_lines(scan_text(spark.read, inbox, pattern))
+    """The lines of every delivery under ``inbox``, ready to be parsed."""
+    return place_lines(scan_text(spark.read, inbox, pattern))

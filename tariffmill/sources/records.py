@@ -1,34 +1,36 @@
 """Turn the lines of deliveries into typed records, and say what is wrong with the others.
 
-A file's first non-blank line is its header, which names the five columns in any order and case. Every line
-ends up as exactly one of: skipped (blank, or equal to the header), a record, or malformed with a reason.
+Every line ends up as exactly one of: skipped (blank, or equal to its file's header), a record, or malformed
+with a reason.
 """
 
+from __future__ import annotations
+
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.functions.delimited import split_fields, unquote
+from tariffmill.functions.delimited import field_value, split_fields
 from tariffmill.functions.numbers import to_integer, to_number, to_spanish_number
 from tariffmill.functions.text import first_label
-from tariffmill.operators.lookups import as_lookup
+from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.schemas import POSITION, QUARANTINE, RECORD
+from tariffmill.sources.headers import HEADER_NAMES, file_headers, with_content, with_layout
 from tariffmill.storage.scratch import materialise
 
-# Each record column and its name in a header.
-HEADER_NAMES = {"id": "id", "anio": "año", "destino": "destino", "estrato": "estrato", "consumo": "consumo"}
-
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-_TYPES_NARROW_TO_WIDE = ["int", "bigint", "double", "string"]
-
 
 @dataclass(frozen=True)
 class ParsedLines:
-    """The stored outcome of :func:`parse_lines`, one row per line, and its views."""
+    """The outcome of :func:`parse_lines`, one row per line, and its views."""
 
     lines: DataFrame
 
+    def stored(self) -> ParsedLines:
+        """Parse now and keep the outcome, for jobs that read more than one view."""
+        return ParsedLines(materialise(self.lines))
+
     def records(self) -> DataFrame:
         """The good lines as typed records that know their file and line."""
         return self.lines.where(~F.col("skipped") & F.col("reason").isNull()).select(*POSITION.names, *RECORD.names)
@@ -39,47 +41,33 @@ class ParsedLines:
 
     def recovered(self) -> DataFrame:
         """Records from the malformed lines whose only fault is an amount written the Spanish way."""
-        amounts = self.lines.where(F.col("reason") == "bad_amount")
-        amounts = amounts.withColumn("consumo", to_spanish_number(F.col("amount_text")))
+        amounts = self.lines.withColumn("consumo", to_spanish_number(F.col("bad_amount")))
         return amounts.where(F.col("consumo").isNotNull()).select(*POSITION.names, *RECORD.names)
 
     def receipts(self) -> DataFrame:
         """One row per file that tells its sender what became of its lines."""
-        recoverable = (F.col("reason") == "bad_amount") & to_spanish_number(F.col("amount_text")).isNotNull()
         return self.lines.groupBy("file_no").agg(
             F.count("*").alias("lines"),
             F.count_if("skipped").alias("skipped_lines"),
             F.count_if(~F.col("skipped") & F.col("reason").isNull()).alias("records"),
             F.count("reason").alias("malformed_lines"),
-            F.count_if(recoverable).alias("recoverable_lines"),
+            F.count(to_spanish_number(F.col("bad_amount"))).alias("recoverable_lines"),
         )
 
 
-def parse_lines(lines: DataFrame) -> ParsedLines:
-    """Parse ``file_no``, ``line_no`` and ``line_text`` once. Empty fields are null and text stays untrimmed."""
-    names = F.transform(split_fields(F.col("header")), lambda name: F.lower(unquote(name)))
-    layouts = _headers(lines).withColumns(
-        {
-            "header_fits": F.array_sort(names).eqNullSafe(F.lit(sorted(HEADER_NAMES.values()))),
-            **{f"{column}_at": F.array_position(names, name).cast("int") - 1 for column, name in HEADER_NAMES.items()},
-        }
-    )
+def parse_lines(lines: DataFrame, separator: str = ",", to_amount: Callable[[Column], Column] = to_number) -> ParsedLines:
+    """Parse lines that carry their file's layout, as those of ``read_deliveries`` and ``with_headers`` do.
+
+    Empty fields are null and text stays untrimmed.
+    """
+    content = F.col("content")
     texts = {column: F.col(f"{column}_text") for column in HEADER_NAMES}
-    typed = (
-        _split_lines(lines, layouts)
-        .withColumns({f"{column}_text": F.get("fields", f"{column}_at") for column in texts})
-        .withColumns({f"{column}_text": _value(text) for column, text in texts.items()})
-        .withColumns(
-            {
-                "id": texts["id"],
-                "anio": to_integer(texts["anio"]),
-                "destino": texts["destino"],
-                "estrato": to_integer(texts["estrato"]),
-                "consumo": to_number(texts["consumo"]),
-            }
-        )
-    )
-    unreadable = {column: text.isNotNull() & F.col(column).isNull() for column, text in texts.items()}
+    numbers = {
+        "anio": to_integer(texts["anio"]),
+        "estrato": to_integer(texts["estrato"]),
+        "consumo": to_amount(texts["consumo"]),
+    }
+    unreadable = {column: texts[column].isNotNull() & F.col(column).isNull() for column in numbers}
     fault = first_label(
         {
             "bad_header": ~F.col("header_fits"),
@@ -89,81 +77,31 @@ def parse_lines(lines: DataFrame) -> ParsedLines:
             "bad_amount": unreadable["consumo"],
         }
     )
-    is_malformed = F.col("reason").isNotNull()
-    outcomes = typed.withColumn("reason", F.when(~F.col("skipped"), fault)).select(
-        *POSITION.names,
+    outcome = F.struct(
         *RECORD.names,
         "skipped",
         "reason",
-        F.when(is_malformed, F.col("line_text")).alias("line_text"),
-        F.when(is_malformed, texts["consumo"]).alias("amount_text"),
+        F.when(F.col("reason").isNotNull(), F.col("line_text")).alias("line_text"),
+        F.when(F.col("reason") == "bad_amount", texts["consumo"]).alias("bad_amount"),
     )
-    return ParsedLines(materialise(outcomes))
-
-
-def infer_column_types(lines: DataFrame) -> DataFrame:
-    """For each file and header field, the narrowest type that holds all its values and whether that ``fits``."""
-    layouts = _headers(lines).withColumn("width", F.array_size(split_fields(F.col("header"))))
-    layouts = materialise(layouts)
-
-    value = F.col("value")
-    type_no = (
-        F.when(value.isNull(), None)
-        .when(to_number(value).isNull(), 3)
-        .when(to_integer(value, "bigint").isNull(), 2)
-        .when(to_integer(value).isNull(), 1)
-        .otherwise(0)
-    )
-    observed = (
-        _split_lines(lines, layouts)
-        .withColumn("fields", F.when(~F.col("skipped") & (F.array_size("fields") == F.col("width")), F.col("fields")))
-        .select("file_no", F.posexplode_outer("fields").alias("at", "field"))
-        .withColumn("value", _value(F.col("field")))
-        .groupBy("file_no", "at")
-        .agg(F.count("value").alias("filled"), F.max(type_no).alias("type_no"))
-    )
-    columns = layouts.select("file_no", F.posexplode(split_fields(F.col("header"))).alias("at", "name"))
-    inferred = columns.join(observed, ["file_no", "at"], "left").select(
-        "file_no",
-        (F.col("at") + 1).alias("column_no"),
-        unquote(F.col("name")).alias("column_name"),
-        F.coalesce("filled", F.lit(0)).alias("filled"),
-        F.coalesce(F.get(F.lit(_TYPES_NARROW_TO_WIDE), "type_no"), F.lit("string")).alias("inferred_type"),
-    )
-    name, kind, is_empty = F.lower("column_name"), F.col("inferred_type"), F.col("filled") == 0
-    return inferred.withColumn(
-        "fits",
-        name.isin("id", "destino")
-        | (name.isin("año", "estrato") & (is_empty | (kind == "int")))
-        | ((name == "consumo") & (is_empty | (kind != "string"))),
-    )
-
-
-def _with_content(lines: DataFrame) -> DataFrame:
-    """Add ``content``, the line without a leading byte-order mark and a trailing carriage return; null if blank."""
-    text, content = F.col("line_text"), F.col("content")
-    return (
-        lines.withColumn("content", F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text))
-        .withColumn("content", F.when(content.endswith("\r"), F.left(content, F.length(content) - 1)).otherwise(content))
-        .withColumn("content", F.when(F.trim(content) != "", content))
+    return ParsedLines(
+        with_content(lines)
+        .withColumn("skipped", content.isNull() | (content == F.col("header")))
+        .withColumn("fields", split_fields(content, separator))
+        .withColumns({f"{column}_text": F.get("fields", f"{column}_at") for column in texts})
+        .withColumns({f"{column}_text": field_value(text) for column, text in texts.items()})
+        .withColumns(texts | numbers)
+        .withColumn("reason", F.when(~F.col("skipped"), fault))
+        # Filters cannot pass a generator. Pushed any further down, they would split a line anew for every field.
+        .select(*POSITION.names, F.inline(F.array(outcome)))
     )
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    """One row per file with its ``header``, which is null if all its lines are blank."""
-    place = F.when(F.col("content").isNotNull(), F.col("line_no"))
-    return _with_content(lines).groupBy("file_no").agg(F.min_by("content", place).alias("header"))
-
-
-def _split_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Every line with its file's layout, its ``fields`` and whether it is ``skipped``."""
-    content = F.col("content")
-    return (
-        _with_content(lines)
-        .join(as_lookup(layouts), "file_no")
-        .withColumns({"skipped": content.isNull() | (content == F.col("header")), "fields": split_fields(content)})
-    )
-
+def parse_spreadsheet_exports(lines: DataFrame) -> ParsedLines:
+    """Parse just the files whose header is separated by semicolons, as Spanish spreadsheets export them.
 
-def _value(field: Column) -> Column:
-    return F.when(~field.isin("", '""'), unquote(field))
+    An amount is read the Spanish way if it can be, so ``1.234`` is over a thousand; else with a decimal point.
+    """
+    exports = as_lookup(with_layout(file_headers(lines), ";").where("header_fits"))
+    headed = join_groups(lines, exports, ["file_no"])
+    return parse_lines(headed, ";", lambda text: F.coalesce(to_spanish_number(text), to_number(text)))

@@ -5,12 +5,12 @@ from collections.abc import Iterator
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.loading.batches import with_batches
+from tariffmill.loading.batches import Batching
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import new_folder
 
-# A file of more than 2**20 lines may be written in several parts, so that no task has to write all of it.
-_PART_BITS = 20
+# A file of more than 2**16 lines may be written in several parts, so that no task has to write all of it.
+_PART_BITS = 16
 
 
 def write_deliveries(lines: DataFrame, inbox: Folder, *subfolders: str) -> None:
@@ -33,7 +33,7 @@ def with_stored_line_numbers(rows: DataFrame, lines: DataFrame) -> DataFrame:
     counts_from_one = (F.min("line_no") == 1) & (F.max("line_no") == F.count("*"))
     if lines.groupBy("file_no").agg(counts_from_one.alias("agrees")).where(~F.col("agrees")).isEmpty():
         return rows
-    stored = with_batches(lines.select("file_no", "line_no"))
+    stored = Batching(lines.select("file_no", "line_no")).numbered()
     return rows.withColumnRenamed("line_no", "file_index").join(stored, ["file_no", "file_index"]).select(*rows.columns)
 
 

@@ -31,12 +31,15 @@ class _Part(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """What :meth:`Table.stage` wrote: the rows ``kept`` for the table, those ``set_aside``, and the former's folders."""
+    """What :meth:`Table.stage` wrote: the rows ``kept`` for the table, in ``parts``, and those ``set_aside``."""
 
     kept: DataFrame
     set_aside: DataFrame
     parts: list[_Part]
 
+    def all_rows(self) -> DataFrame:
+        return self.kept.union(self.set_aside)
+
 
 @dataclass(frozen=True)
 class Table:
@@ -96,9 +99,9 @@ class Table:
         """Add ``rows``. They take the place of any earlier ones with the same ``label``, so a retry is harmless."""
         self._change([rows], drop=lambda part: label is not None and part.label == label, label=label)
 
-    def withdraw(self, is_void: Callable[[str], bool]) -> None:
-        """Drop the rows that were appended under a label for which ``is_void`` holds."""
-        self._change([], drop=lambda part: part.label is not None and is_void(part.label))
+    def withdraw(self, label: str) -> None:
+        """Drop the rows that were appended under ``label``."""
+        self._change([], drop=lambda part: part.label == label)
 
     def unused_folders(self) -> list[str]:
         """Folders left by superseded or failed writes, for the owner to clear while no job is running."""
@@ -133,5 +136,5 @@ class Table:
     def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
         spark = self.folder.spark
         if not parts:
-            return spark.createDataFrame([], schema).limit(0)
+            return spark.range(0).select().to(schema).limit(0)
         return spark.read.schema(schema).parquet(*((self.folder / part.path).path for part in parts))

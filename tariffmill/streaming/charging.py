@@ -10,11 +10,11 @@ from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.loading.incremental import merge_corrections
 from tariffmill.schemas import CHARGE, INT, RECORD, TEXT, schema_of
-from tariffmill.sources.deliveries import DEFAULT_PATTERN, number_lines, scan_text
+from tariffmill.sources.deliveries import DEFAULT_PATTERN, place_lines, scan_text
 from tariffmill.sources.records import parse_lines
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.table import Table
-from tariffmill.streaming.runner import each_increment, start
+from tariffmill.streaming.runner import each_increment, start, watch_files
 from tariffmill.warehouse.constraints import invalid_rows
 from tariffmill.warehouse.store import Warehouse
 
@@ -22,26 +22,23 @@ EDITION_CHARGE = schema_of(CHARGE, edition_no=INT, edition=TEXT)
 
 
 def charge_new_files(
-    inbox: str,
-    rules: Rules,
-    sectors: DataFrame,
-    charges: Table,
-    quarantine: Table,
-    interval: str | None = None,
-    pattern: str = DEFAULT_PATTERN,
+    inbox: str, rules: Rules, warehouse: Warehouse, interval: str | None = None, pattern: str = DEFAULT_PATTERN
 ) -> StreamingQuery:
-    """Charge each delivery that appears under ``inbox`` exactly once. Deliveries must appear whole, by a rename."""
+    """Append each delivery that appears under ``inbox`` to the warehouse's charges and quarantine, exactly once.
+
+    Deliveries must appear whole, by a rename.
+    """
 
     def apply(text: DataFrame, label: str) -> None:
-        parsed = parse_lines(number_lines(text))
+        parsed = parse_lines(place_lines(text)).stored()
         together(
             text.sparkSession,
-            lambda: charges.append(charge(parsed.records(), rules, sectors), label),
-            lambda: quarantine.append(parsed.malformed(), label),
+            lambda: warehouse.charges.append(charge(parsed.records(), rules, warehouse.sectors.read()), label),
+            lambda: warehouse.quarantine.append(parsed.malformed(), label),
         )
 
-    lines = scan_text(sectors.sparkSession.readStream, inbox, pattern)
-    return start(each_increment(lines, "append", apply), charges.folder, interval)
+    lines = scan_text(watch_files(warehouse.spark), inbox, pattern)
+    return start(each_increment(lines, "append", apply), warehouse.charges.folder, interval)
 
 
 def charge_with_current_rules(

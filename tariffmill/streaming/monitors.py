@@ -28,8 +28,7 @@ def keep_file_ledger(records: DataFrame, rules: Rules, ledger: Table, interval:
     def publish(totals: DataFrame, _label: str) -> None:
         ledger.replace(ledger_by_file(materialise(totals)))
 
-    writer = each_increment(file_totals(records, rules), "complete", publish)
-    return start(writer, ledger.folder, interval, large_state=True)
+    return start(each_increment(file_totals(records, rules), "complete", publish), ledger.folder, interval)
 
 
 def keep_running_report(

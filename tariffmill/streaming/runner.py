@@ -3,19 +3,28 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tariffmill.schemas import CONSUMPTION
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import scratch_scope
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_LARGE_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the keys for a metric would cost another read for every write.
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+
+def watch_files(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark passes over those a week older than the newest."""
+    return spark.readStream.option("maxFileAge", "100000d")
 
 
 def record_stream(spark: SparkSession, landing: str, max_bytes_per_increment: int | None = None) -> DataFrame:
     """Typed records from the Parquet files that appear anywhere under ``landing``."""
-    reader = spark.readStream.schema(CONSUMPTION).option("recursiveFileLookup", True)
+    reader = watch_files(spark).schema(CONSUMPTION).option("recursiveFileLookup", True)
     if max_bytes_per_increment:
         reader = reader.option("maxBytesPerTrigger", max_bytes_per_increment)
     return reader.parquet(landing)
@@ -40,11 +49,12 @@ def start(writer: DataStreamWriter, output: Folder, interval: str | None, large_
     writer = writer.option("checkpointLocation", (output / "_progress").path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = output.spark.conf
-    if not large_state or settings.get(_STATE_STORE_SETTING, None):
-        return writer.start()
+    lent = [name for name in _LARGE_STATE if large_state and settings.get(name, None) is None]
     # A query copies the session's settings when it starts.
-    settings.set(_STATE_STORE_SETTING, _ROCKSDB)
+    for name in lent:
+        settings.set(name, _LARGE_STATE[name])
     try:
         return writer.start()
     finally:
-        settings.unset(_STATE_STORE_SETTING)
+        for name in lent:
+            settings.unset(name)

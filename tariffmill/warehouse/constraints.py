@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.text import all_labels
 from tariffmill.operators.hot_keys import REPEAT, TAKEN, with_standing
+from tariffmill.operators.lookups import narrow_down
 from tariffmill.schemas import POSITION
 
 MAX_TEXT_LENGTH = 255
@@ -52,6 +53,7 @@ def screen(charged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
 
     An invalid row never blocks a later valid one.
     """
-    ranked = with_standing(charged, "id", ~is_invalid(), POSITION.names, _TIE_BREAKS, taken=stored)
+    taken = None if stored is None else narrow_down(stored, charged, "id")
+    ranked = with_standing(charged, "id", ~is_invalid(), POSITION.names, _TIE_BREAKS, taken)
     key_faults = {"repeated_id": F.col("standing") == REPEAT, "already_stored": F.col("standing") == TAKEN}
     return ranked.withColumn("reasons", all_labels(row_faults() | key_faults)).drop("standing")

@@ -51,16 +51,16 @@ class DatabaseConfig:
         return self.url.removeprefix("jdbc:").partition(":")[0]
 
     @classmethod
-    def from_settings(cls, settings: Mapping[str, str], **defaults: str | int) -> DatabaseConfig:
-        """Take each field from the setting ``spark.tariffmill.database.<field>``, or else from ``defaults``."""
+    def from_settings(cls, settings: Mapping[str, str], **overrides: str | None) -> DatabaseConfig:
+        """Take each field from ``overrides``, or else from the setting ``spark.tariffmill.database.<field>``."""
         given = {
-            option.name: type(option.default)(value) if isinstance(option.default, int) else value
+            option.name: int(value) if isinstance(option.default, int) else value
             for option in fields(cls)
-            if (value := settings.get(SETTING_PREFIX + option.name)) is not None
+            if (value := overrides.get(option.name) or settings.get(SETTING_PREFIX + option.name))
         }
-        if "url" not in defaults | given:
+        if "url" not in given:
             raise ValueError(f"set {SETTING_PREFIX}url to the JDBC URL of the database")
-        return cls(**defaults | given)
+        return cls(**given)
 
 
 class Database:
@@ -165,9 +165,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     java = spark._jvm.java
     java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid4().hex}"
-    settings = spark.conf.getAll | {f"{SETTING_PREFIX}url": f"{url};create=true"}
     try:
-        yield Database(spark, DatabaseConfig.from_settings(settings))
+        yield Database(spark, DatabaseConfig.from_settings(spark.conf.getAll, url=f"{url};create=true"))
     finally:
         # Derby reports a successful drop as an exception.
         with suppress(Py4JJavaError):

@@ -50,6 +50,7 @@ class Warehouse:
         self.folder = folder = Folder(spark, path)
         self.sectors = Table(folder / "dim_sectors", schemas.SECTOR)
         self.facts = Table(folder / "fact_consumptions", schemas.FACT, fact_partition, schemas.LINEAGE)
+        self.charges = Table(folder / "charges", schemas.CHARGE)
         self.rejects = Table(folder / "rejects", schemas.REJECT)
         self.quarantine = Table(folder / "quarantine", schemas.QUARANTINE)
         self.batch_ledger = Table(folder / "batch_ledger", schemas.BATCH_LEDGER)
@@ -76,10 +77,8 @@ class Warehouse:
         self.facts.truncate()
 
     def stage_facts(self, charged: DataFrame, stored: DataFrame | None = None) -> Draft:
-        """Draft the rows of ``charged`` that may stand next to the ``stored`` facts; the others become the rejects."""
-        draft = self.facts.stage(screen(charged, stored), keep=is_accepted())
-        self.rejects.replace(draft.set_aside)
-        return draft
+        """Draft the rows of ``charged`` that may stand next to the ``stored`` facts, and set the rejects aside."""
+        return self.facts.stage(screen(charged, stored), keep=is_accepted())
 
     def forget_batches(self) -> None:
         """Drop what is recorded about stored batches. Call it before the facts that they describe go."""

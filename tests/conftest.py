@@ -6,11 +6,13 @@ from tariffmill.operators.hot_keys import SAMPLE_SETTING
 from tariffmill.operators.lookups import BROADCAST_SETTING
 from tariffmill.session import build_session
 from tariffmill.storage.folder import Folder
-from tests.support import settings
+from tariffmill.warehouse.store import Warehouse
+from tests import awkward, examples
+from tests.support import write_dataset
 
 # Makes small inputs take the ways that large ones do: many partitions, keys that count as hot, no broadcasts.
 LARGE_SCALE = {
-    "spark.sql.shuffle.partitions": "5",
+    "spark.sql.shuffle.partitions": "4",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.files.maxPartitionBytes": "32768",
@@ -21,12 +23,13 @@ LARGE_SCALE = {
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = build_session(
         "local[*]",
         {
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
+            # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },
@@ -36,22 +39,42 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def large_scale(spark):
-    with settings(spark, LARGE_SCALE):
-        yield
+    """A second session that behaves as if its inputs were large."""
+    session = spark.newSession()
+    for name, value in LARGE_SCALE.items():
+        session.conf.set(name, value)
+    return session
 
 
 @pytest.fixture(scope="session")
-def tiny_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+def sample_data():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+def awkward_data(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("awkward"), **awkward.tables())
+
+
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def rules(spark):
+    return examples.rules(spark)
 
 
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
+
+
+@pytest.fixture
+def warehouse(spark, tmp_path):
+    created = Warehouse(spark, str(tmp_path / "warehouse"))
+    created.create()
+    return created

@@ -136,5 +136,6 @@ class Table:
     def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
         spark = self.folder.spark
         if not parts:
-            return spark.range(0).select().to(schema).limit(0)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+            return spark.range(0).select(*nulls).limit(0)
         return spark.read.schema(schema).parquet(*((self.folder / part.path).path for part in parts))

@@ -17,6 +17,7 @@ from tariffmill.functions.money import MONEY
 from tariffmill.functions.numbers import plain_amount, plain_percent, to_integer, to_number
 from tariffmill.operators.lookups import fits_broadcast
 from tariffmill.sources.sheets import RuleSheets
+from tariffmill.storage.scratch import materialise
 
 # The category of homes, the only one whose tariff depends on the stratum.
 RESIDENTIAL = "Residencial"
@@ -58,7 +59,7 @@ def summarise_tariffs(tariffs: DataFrame, *by: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class Rules:
-    """All rules as one table: ``RULE_KEY``, the 32-bit ``amount`` used for billing and the decimal ``exact_amount``."""
+    """All rules as one table: ``RULE_KEY``, the 32-bit ``amount`` that billing uses and the ``exact_amount``."""
 
     rows: DataFrame
 
@@ -70,6 +71,10 @@ class Rules:
         floors = _rule_columns("floor", plain_amount(F.col("minimo")), charge_year=year)
         return cls(parse_tariffs(sheets.tariffs).union(sheets.caps.select(caps)).union(sheets.floors.select(floors)))
 
+    def stored(self) -> Rules:
+        """A snapshot, so that a job with several steps is not affected by a sheet that is saved while it runs."""
+        return Rules(materialise(self.rows))
+
     def of_kind(self, kind: str) -> DataFrame:
         return self.rows.where(F.col("rule_kind") == kind)
 

@@ -1,232 +1,127 @@
 """Charge, load and audit consumption records."""
 
 import logging
-import os
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser
 from collections.abc import Callable, Sequence
-from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
-
-from tariffmill.charging.charges import charge, charge_keeping_caps, charge_once
-from tariffmill.charging.rules import Rules
-from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
+from tariffmill import commands
 from tariffmill.loading.batches import DEFAULT_BATCH_SIZE
-from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, rerate_facts
-from tariffmill.loading.refresh import full_refresh, ingest
-from tariffmill.loading.resumable import DEFAULT_WAVES, ResumableLoad, progress_report
+from tariffmill.loading.resumable import DEFAULT_WAVES
 from tariffmill.plans.catalogue import all_plans
-from tariffmill.reports.summary import final_report, run_report_script
+from tariffmill.quality.files import DEFAULT_TOLERATED_PERCENT
 from tariffmill.session import build_session
 from tariffmill.sources.deliveries import DEFAULT_PATTERN
-from tariffmill.sources.sheets import SHEET_FILES, read_sheets
-from tariffmill.storage.folder import Folder
+from tariffmill.sources.sheets import SHEET_FILES
 from tariffmill.storage.scratch import scratch_scope
-from tariffmill.streaming.charging import charge_new_files
-from tariffmill.warehouse.constraints import invalid_rows
-from tariffmill.warehouse.database import Database, DatabaseConfig
-from tariffmill.warehouse.publication import publish_by_year, published_years
-from tariffmill.warehouse.store import Warehouse
-
-PASSWORD_VARIABLE = "TARIFFMILL_DATABASE_PASSWORD"
-
-_PRICINGS = {"billing": charge, "keep-caps": charge_keeping_caps, "normalised": charge_once}
-
-
-def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run the whole job: replace the facts with the charged deliveries, write the ledgers and report."""
-    database = None
-    if options.database:
-        login = {"url": options.database, "password": os.environ.get(PASSWORD_VARIABLE)}
-        database = Database(spark, DatabaseConfig.from_settings(spark.conf.getAll, **login))
-    warehouse = Warehouse(spark, options.warehouse)
-    return full_refresh(options.inbox, warehouse, options.batch_size, _rules(spark, options), options.pattern, database)
-
-
-def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Create the missing tables, seed an empty dimension and empty the fact table."""
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.prepare()
-    return warehouse.sectors.read()
-
-
-def append(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Add the delivered ids that the fact table lacks."""
-    warehouse = _created_warehouse(spark, options)
-    append_facts(_charged(warehouse, options), warehouse)
-    return final_report(warehouse.facts.read())
-
-
-def merge(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Give every delivered id its latest valid correction."""
-    warehouse = _created_warehouse(spark, options)
-    charged = _charged(warehouse, options)
-    warehouse.rejects.replace(invalid_rows(charged))
-    merge_corrections(charged, warehouse)
-    return final_report(warehouse.facts.read())
-
-
-def reload_year(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Replace the facts of one year and leave all others as they are."""
-    warehouse = _created_warehouse(spark, options)
-    replace_year(_charged(warehouse, options), warehouse, options.year)
-    return final_report(warehouse.facts.read())
-
-
-def load_batches(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Replace the facts with the batches that can be stored whole."""
-    warehouse = _created_warehouse(spark, options)
-    return load_whole_batches(_records(warehouse, options), _rules(spark, options), warehouse, options.batch_size)
 
 
-def replay(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Recover the good rows of the batches that load-batches lost."""
-    warehouse = _existing_warehouse(spark, options)
-    return replay_lost_batches(_records(warehouse, options), _rules(spark, options), warehouse)
-
-
-def resume(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Load the batches that are not yet recorded as done. Run it again after a stop."""
-    warehouse = _created_warehouse(spark, options)
-    records, rules = _records(warehouse, options), _rules(spark, options)
-    ResumableLoad(records, rules, warehouse, options.batch_size, options.waves).finish()
-    return progress_report(warehouse)
-
-
-def watch(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Charge each new delivery exactly once, into the table of charges."""
-    warehouse = _created_warehouse(spark, options)
-    rules = _rules(spark, options)
-    charge_new_files(options.inbox, rules, warehouse, options.interval, options.pattern).awaitTermination()
-    return final_report(warehouse.charges.read())
-
-
-def rerate(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Charge the stored facts again under the inbox's rule sheets, and list the adjustments."""
-    return rerate_facts(_existing_warehouse(spark, options), _rules(spark, options))
-
+def main(arguments: Sequence[str] | None = None) -> None:
+    options = build_parser().parse_args(arguments)
+    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    spark = build_session(options.master, dict(options.conf))
+    with scratch_scope(spark):
+        result = options.command(spark, options)
+        if result is not None and options.output:
+            result.write.parquet(options.output)
+        elif result is not None:
+            result.show(options.rows, truncate=False)
 
-def publish(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Publish the facts with their sector names as plain Parquet, one subfolder per year."""
-    warehouse, target = _existing_warehouse(spark, options), Folder(spark, options.target)
-    publish_by_year(warehouse.facts.read(), warehouse.sectors.read(), target)
-    return published_years(target)
 
+def build_parser() -> ArgumentParser:
+    parser = ArgumentParser(prog=__package__, description=__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
 
-def report(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Give the final report, or run a SQL script that names tables as {facts}, {rejects} and so on."""
-    warehouse = _existing_warehouse(spark, options)
-    if not options.script:
-        return final_report(warehouse.facts.read())
-    return run_report_script(spark, options.script.read_text(encoding="utf-8"), warehouse.tables())
+    def add(command: Callable, *option_groups: Callable[[ArgumentParser], None]) -> ArgumentParser:
+        name, purpose = command.__name__.replace("_", "-"), command.__doc__
+        own = subparsers.add_parser(name, help=purpose, description=purpose)
+        own.set_defaults(command=command)
+        for add_options in option_groups:
+            add_options(own)
+        return own
 
+    load, upkeep = (_inbox, _warehouse, _common), (_warehouse, _common)
+    add(commands.refresh, *load, _batches).add_argument("--database", metavar="JDBC_URL", help="store facts there too")
+    add(commands.prepare, *upkeep)
+    add(commands.append, *load, _pricing)
+    add(commands.admit, *load, _gate)
+    add(commands.merge, *load, _pricing)
+    add(commands.reload_year, *load, _pricing).add_argument("year", type=int)
+    add(commands.withdraw, *load, _pricing).add_argument("files", type=int, nargs="+", help="numbers of the files")
+    add(commands.rerate, *load)
+    add(commands.load_batches, *load, _batches)
+    add(commands.replay, *load)
+    add(commands.resume, *load, _batches, _waves)
+    add(commands.watch, *load, _stream)
+    add(commands.publish_rules, *load).add_argument("edition", help="a name for the edition")
+    add(commands.follow, _landing, *upkeep, _stream).add_argument("table", choices=commands.FOLLOWED_TABLES)
+    add(commands.publish, *upkeep).add_argument("target", help="folder to publish in")
+    add(commands.report, *upkeep).add_argument("--script", help="file with one SQL query")
+    add(commands.show, *upkeep).add_argument("table")
+    add(commands.compact, *upkeep)
+    add(commands.unused, *upkeep)
+    add(commands.snapshot, *load, _dataset).add_argument("--proposals", metavar="CSV", help="draft tariff sheets")
+    add(commands.plan, _plans)
+    return parser
 
-def show(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Show a table, such as facts, rejects, quarantine, batch_ledger or runs."""
-    tables = _existing_warehouse(spark, options).tables()
-    if options.table not in tables:
-        raise SystemExit(f"the tables are: {', '.join(tables)}")
-    return tables[options.table].read()
 
+def _common(parser: ArgumentParser) -> None:
+    parser.add_argument("--master", help="Spark master, unless spark-submit has set one")
+    parser.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a setting")
+    parser.add_argument("--log-file", help="write the run log here instead of to the console")
+    parser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    parser.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output (%(default)s)")
 
-def unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table needs any more. Clear them only while no job is running."""
-    for table in _existing_warehouse(spark, options).tables().values():
-        for path in table.unused_folders():
-            print(path)
 
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
 
-def plan(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Run a named check, report, model or dry run over a folder of Parquet tables."""
-    return all_plans()[options.name](spark, options.data_dir)
 
+def _inbox(parser: ArgumentParser) -> None:
+    parser.add_argument("inbox", help="folder of the deliveries and rule sheets")
+    parser.add_argument("--pattern", default=DEFAULT_PATTERN, help="names of the deliveries (%(default)s)")
+    for sheet, name in SHEET_FILES.items():
+        parser.add_argument(f"--{sheet}", metavar="CSV", help=f"the sheet of {sheet}, if it is not INBOX/{name}")
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(filename=options.log_file, format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger(__package__).setLevel(logging.INFO)
-    spark = build_session(options.master, dict(options.conf))
-    with scratch_scope(spark):
-        result = options.command(spark, options)
-        if result is not None and options.output:
-            result.write.parquet(options.output)
-        elif result is not None:
-            result.show(options.rows, truncate=False)
 
+def _landing(parser: ArgumentParser) -> None:
+    parser.add_argument("landing", help="folder in which typed records arrive as Parquet files")
 
-def _created_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse)
-    warehouse.create()
-    return warehouse
 
+def _warehouse(parser: ArgumentParser) -> None:
+    parser.add_argument("warehouse", help="folder of the warehouse")
 
-def _existing_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    warehouse = Warehouse(spark, options.warehouse)
-    if not warehouse.facts.exists():
-        raise SystemExit(f"there is no warehouse in {options.warehouse}")
-    return warehouse
 
+def _dataset(parser: ArgumentParser) -> None:
+    parser.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
 
-def _rules(spark: SparkSession, options: Namespace) -> Rules:
-    elsewhere = {sheet: path for sheet in SHEET_FILES if (path := getattr(options, sheet))}
-    return Rules.parse(read_sheets(spark, options.inbox, **elsewhere))
 
+def _batches(parser: ArgumentParser) -> None:
+    parser.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="records per batch (%(default)s)")
 
-def _records(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return ingest(options.inbox, warehouse, options.pattern).records()
 
+def _waves(parser: ArgumentParser) -> None:
+    parser.add_argument("--waves", type=int, default=DEFAULT_WAVES, help="how often to commit (%(default)s)")
 
-def _charged(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    rules = _rules(warehouse.spark, options)
-    return _PRICINGS[options.pricing](_records(warehouse, options), rules, warehouse.sectors.read())
 
+def _pricing(parser: ArgumentParser) -> None:
+    parser.add_argument("--pricing", choices=commands.PRICINGS, default="billing", help="how to charge (%(default)s)")
 
-def _setting(text: str) -> tuple[str, str]:
-    name, value = text.split("=", 1)
-    return name, value
 
+def _gate(parser: ArgumentParser) -> None:
+    purpose = "share of bad records above which a file is held (%(default)s)"
+    parser.add_argument("--tolerated-percent", type=float, default=DEFAULT_TOLERATED_PERCENT, help=purpose)
 
-def _parser() -> ArgumentParser:
-    common, inbox, warehouse, batches, pricing = (ArgumentParser(add_help=False) for _ in range(5))
-    common.add_argument("--master", help="Spark master, unless spark-submit has set one")
-    common.add_argument("--conf", action="append", default=[], type=_setting, metavar="NAME=VALUE", help="a setting")
-    common.add_argument("--log-file", help="write the run log here instead of to the console")
-    common.add_argument("--output", help="write the whole result to this new Parquet folder")
-    common.add_argument("--rows", type=int, default=20, help="rows to print if there is no --output (%(default)s)")
-    inbox.add_argument("inbox", help="folder of the deliveries and rule sheets")
-    inbox.add_argument("--pattern", default=DEFAULT_PATTERN, help="names of the deliveries (%(default)s)")
-    for sheet, name in SHEET_FILES.items():
-        inbox.add_argument(f"--{sheet}", metavar="CSV", help=f"the sheet of {sheet}, if it is not INBOX/{name}")
-    warehouse.add_argument("warehouse", help="folder of the warehouse")
-    batches.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="records per batch (%(default)s)")
-    pricing.add_argument("--pricing", choices=_PRICINGS, default="billing", help="how to charge (%(default)s)")
 
-    parser = ArgumentParser(prog=__package__, description=__doc__)
-    commands = parser.add_subparsers(required=True, metavar="command")
+def _stream(parser: ArgumentParser) -> None:
+    parser.add_argument("--interval", help="keep watching and look this often, such as '5 minutes'")
+    parser.add_argument("--max-bytes", type=int, help="work a backlog off in increments of about this size")
 
-    def add(command: Callable, *groups: ArgumentParser) -> ArgumentParser:
-        name, purpose = command.__name__.replace("_", "-"), command.__doc__
-        own = commands.add_parser(name, parents=groups, help=purpose, description=purpose)
-        own.set_defaults(command=command)
-        return own
 
-    load = [inbox, warehouse, common]
-    add(refresh, *load, batches).add_argument("--database", metavar="JDBC_URL", help="store the facts there too")
-    add(prepare, warehouse, common)
-    add(append, *load, pricing)
-    add(merge, *load, pricing)
-    add(reload_year, *load, pricing).add_argument("year", type=int)
-    add(load_batches, *load, batches)
-    add(replay, *load)
-    add(resume, *load, batches).add_argument("--waves", type=int, default=DEFAULT_WAVES, help="commits (%(default)s)")
-    add(watch, *load).add_argument("--interval", help="keep watching and look this often, such as '5 minutes'")
-    add(rerate, *load)
-    add(publish, warehouse, common).add_argument("target", help="folder to publish in")
-    add(report, warehouse, common).add_argument("--script", type=Path, help="file with one SQL query")
-    add(show, warehouse, common).add_argument("table")
-    add(unused, warehouse, common)
-    plans = add(plan).add_subparsers(required=True, dest="name", metavar="name")
+def _plans(parser: ArgumentParser) -> None:
+    plans = parser.add_subparsers(required=True, dest="name", metavar="name")
     for name, job in all_plans().items():
-        named = plans.add_parser(name, parents=[common], help=job.__doc__.splitlines()[0], description=job.__doc__)
-        named.add_argument("data_dir", help="folder that holds the input tables as <name>.parquet")
-    return parser
+        named = plans.add_parser(name, help=job.__doc__.splitlines()[0], description=job.__doc__)
+        _dataset(named)
+        _common(named)

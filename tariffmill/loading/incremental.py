@@ -3,20 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.charging.charges import lowest_billed, raw_charge
-from tariffmill.charging.rules import Rules
-from tariffmill.functions.money import round_to_cents
 from tariffmill.functions.text import first_label
-from tariffmill.operators.lookups import broadcast_if_small, narrow_down
+from tariffmill.operators.lookups import as_lookup, join_groups, narrow_down
 from tariffmill.schemas import FACT, POSITION
-from tariffmill.warehouse.constraints import is_invalid
+from tariffmill.storage.scratch import materialise
+from tariffmill.warehouse.constraints import first_valid_rows, latest_valid_rows
 from tariffmill.warehouse.store import Warehouse, fact_partition, year_partition
 
 
 def append_facts(charged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append each new id's first valid row, leaving stored facts untouched; return all rows with any ``reasons``."""
     draft = warehouse.stage_facts(charged, stored=warehouse.facts.read())
-    warehouse.rejects.replace(draft.set_aside)
+    warehouse.rejects.replace(draft.set_aside())
     warehouse.facts.append(draft)
     return draft.all_rows()
 
@@ -28,7 +26,7 @@ def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
     """
     of_year, partition = F.col("charge_year").eqNullSafe(year), [year_partition(year)]
     reloaded = warehouse.stage_facts(charged.where(of_year), stored=warehouse.facts.read().where(~of_year))
-    warehouse.rejects.replace(reloaded.set_aside)
+    warehouse.rejects.replace(reloaded.set_aside())
     neighbours = warehouse.facts.read(partition, with_lineage=True).where(~of_year)
     warehouse.facts.replace_partitions(partition, reloaded, neighbours)
 
@@ -39,56 +37,50 @@ def merge_corrections(charged: DataFrame, warehouse: Warehouse) -> None:
     Only partitions that lose a fact are rewritten. The lineage of a merged fact has its ``merge_action``:
     ``inserted``, ``updated``, or ``unchanged`` if a later line only confirmed the stored values.
     """
-    latest = F.struct("file_no", "line_no", -F.col("rate"), -F.col("calculated_rate"))
-    winner = F.max_by(F.struct(*charged.drop("id").columns), latest).alias("winner")
-    winners = charged.where(~is_invalid()).groupBy("id").agg(winner).select("id", "winner.*")
-
     values, position = F.struct(*FACT.names[1:]), F.struct(*POSITION.names)
     stored = narrow_down(warehouse.facts.read(with_lineage=True), charged, "id").select(
         "id", values.alias("old_values"), position.alias("old_position"), fact_partition().alias("old_partition")
     )
     is_new, differs = F.col("old_partition").isNull(), values != F.col("old_values")
     changes = warehouse.facts.stage(
-        winners.join(stored, "id", "left")
+        latest_valid_rows(charged)
+        .join(stored, "id", "left")
         .where(is_new | (position > F.col("old_position")) | ((position == F.col("old_position")) & differs))
         .withColumn("merge_action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
         .drop("old_values", "old_position")
     )
 
-    touched = changes.kept.agg(F.collect_set("old_partition")).first()[0]
-    others = warehouse.facts.read(touched, with_lineage=True).join(changes.kept.where(~is_new), "id", "left_anti")
+    replaced = changes.kept().where(~is_new)
+    touched = _old_partitions(replaced)
+    others = warehouse.facts.read(touched, with_lineage=True).join(replaced, "id", "left_anti")
     warehouse.facts.replace_partitions(touched, changes, others)
 
 
-def rerate(facts: DataFrame, rules: Rules, sectors: DataFrame) -> DataFrame:
-    """Charge stored ``facts`` again under ``rules``, adding the ``ADJUSTMENT`` columns. Nothing is shuffled.
+def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Remove the facts that came from the ``file_no`` of ``files``, and return one row for each of them.
 
-    Of several matching rules the lowest rate wins, then the lowest charge. An ``unratable`` fact, for which
-    the rules give no rate or no charge, keeps its values.
+    A removed id is succeeded by its first valid row among the other files of ``charged``, if there is one.
+    Only partitions that lose a fact are rewritten, and the removals are stored before any fact changes.
     """
-    named = facts.join(broadcast_if_small(sectors), "sector_id", "left").withColumn("category", F.trim("sector_name"))
-    rate, offer, old_charge = F.col("lowest_rate"), F.col("offer"), F.col("calculated_rate")
-    statuses = {"unratable": offer.isNull(), "raised": offer > old_charge, "lowered": offer < old_charge}
-    new_charge = F.coalesce(offer, old_charge)
-    return (
-        rules.attach_summary(named)
-        .withColumn("raw_charge", raw_charge(rate))
-        .withColumn("offer", F.when(rate.isNotNull(), lowest_billed(F.col("raw_charge"))))
-        .select(
-            *facts.columns,
-            first_label(statuses, otherwise="same").alias("status"),
-            F.col("rate").alias("old_rate"),
-            F.when(offer.isNotNull(), rate).otherwise(F.col("rate")).alias("new_rate"),
-            old_charge.alias("old_charge"),
-            new_charge.alias("new_charge"),
-            round_to_cents(new_charge - old_charge).alias("adjustment"),
+    files = as_lookup(files.select("file_no").distinct())
+    removed = materialise(
+        join_groups(warehouse.facts.read(with_lineage=True), files, ["file_no"], "left_semi").select(
+            "id", "file_no", F.col("calculated_rate").alias("old_charge"), fact_partition().alias("old_partition")
         )
     )
+    candidates = narrow_down(join_groups(charged, files, ["file_no"], "left_anti"), removed, "id")
+    successors = warehouse.facts.stage(first_valid_rows(candidates).join(removed, "id", "left_semi"))
+    succession = successors.kept().select(
+        "id", F.col("file_no").alias("successor_file_no"), F.col("calculated_rate").alias("new_charge")
+    )
+    warehouse.withdrawals.replace(removed.join(succession, "id", "left"))
+
+    touched = _old_partitions(removed)
+    others = join_groups(warehouse.facts.read(touched, with_lineage=True), files, ["file_no"], "left_anti")
+    warehouse.facts.replace_partitions(touched, successors, others)
+    return warehouse.withdrawals.read()
 
 
-def rerate_facts(warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """Bring the stored facts up to ``rules``; return the adjustments, which are stored before any fact changes."""
-    rerated = rerate(warehouse.facts.read(with_lineage=True), rules, warehouse.sectors.read())
-    warehouse.adjustments.replace(rerated)
-    warehouse.facts.replace(rerated.withColumns({"rate": F.col("new_rate"), "calculated_rate": F.col("new_charge")}))
-    return warehouse.adjustments.read()
+def _old_partitions(rows: DataFrame) -> list[int]:
+    """The partitions that ``rows`` come from. The fact table has about a hundred at most."""
+    return rows.agg(F.collect_set("old_partition")).first()[0]

@@ -1,11 +1,11 @@
 """Check what the fact table holds against what was processed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.text import all_labels, first_label
-from tariffmill.warehouse.constraints import LOAD_ORDER, is_invalid
+from tariffmill.warehouse.constraints import first_valid_rows
 
 # Sums of doubles depend on the order of adding, so they may differ by a cent plus this share of their volume.
 _ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE = 0.01, 1e-9
@@ -42,10 +42,10 @@ def balance_by_year(processed: DataFrame, stored: DataFrame, rejected: DataFrame
 def differing_facts(charged: DataFrame, stored: DataFrame) -> DataFrame:
     """Every id on which ``stored`` differs from what a fresh load of ``charged`` would hold, and how."""
     values = F.struct(*_RECORD_COLUMNS, *_CHARGE_COLUMNS)
-    expected = charged.where(~is_invalid()).groupBy("id").agg(F.min_by(values, F.struct(*LOAD_ORDER)).alias("expected"))
+    expected = first_valid_rows(charged).select("id", values.alias("expected"))
     paired = expected.join(stored.select("id", values.alias("stored")), "id", "full")
 
-    def differences(columns: list[str]):
+    def differences(columns: list[str]) -> Column:
         return all_labels({name: ~F.col(f"expected.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in columns})
 
     status = first_label(

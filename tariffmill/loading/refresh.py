@@ -38,7 +38,7 @@ def replace_facts(charged: DataFrame, warehouse: Warehouse) -> None:
     The facts change last and in one step, so a failed write raises and leaves the old ones in place.
     """
     draft = warehouse.stage_facts(charged)
-    warehouse.rejects.replace(draft.set_aside)
+    warehouse.rejects.replace(draft.set_aside())
     warehouse.forget_batches()
     warehouse.facts.replace(draft)
 
@@ -74,7 +74,7 @@ def full_refresh(
         parsed, rules, _ = together(
             spark,
             lambda: ingest(inbox, warehouse, pattern),
-            lambda: rules or Rules.parse(read_sheets(spark, inbox)),
+            lambda: rules or Rules.parse(read_sheets(spark, inbox)).stored(),
             lambda: _create_tables(warehouse, database),
         )
         records = parsed.records()
@@ -104,7 +104,7 @@ def _create_tables(warehouse: Warehouse, database: Database | None) -> None:
 
 def _stage_ledgers(batching: Batching, rules: Rules, warehouse: Warehouse) -> tuple[Draft, Draft]:
     by_batch = warehouse.batch_ledger.stage(ledger_by_batch(price(batching.numbered(), rules), batching.size))
-    return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept), batching.size))
+    return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept()), batching.size))
 
 
 def _count_lines(parsed: ParsedLines) -> dict[str, int]:
@@ -117,12 +117,18 @@ def _count_lines(parsed: ParsedLines) -> dict[str, int]:
 
 
 def _record_run(run_id: str, counts: dict[str, int], report: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Close the run with figures read back from what it wrote. They must account for every charged row."""
     figures = {
         **{name: F.lit(value) for name, value in {"run_id": run_id, **counts}.items()},
         "rows_charged": warehouse.file_ledger.read().agg(sum_or_zero("rows_charged")).scalar(),
         "rows_rejected": warehouse.rejects.read().agg(F.count("*")).scalar(),
     }
-    run = warehouse.runs.stage(report.withColumns(figures))
-    warehouse.runs.append(run)
-    write_report_file(metric_lines(run.kept), warehouse.folder / "reports", f"{run_id}.txt")
-    return run.kept.select(*warehouse.runs.schema.names)
+    draft = warehouse.runs.stage(report.withColumns(figures).select(*warehouse.runs.schema.names))
+    run = draft.kept()
+    totals = run.first()
+    if totals.rows_charged != totals.row_count + totals.rows_rejected:
+        raise RuntimeError(f"the stored and the rejected rows do not add up to the charged ones: {totals}")
+    log.info("run %s has charged %d rows and rejected %d", run_id, totals.rows_charged, totals.rows_rejected)
+    write_report_file(metric_lines(run), warehouse.folder / "reports", f"{run_id}.txt")
+    warehouse.runs.append(draft)
+    return run

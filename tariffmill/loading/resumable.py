@@ -59,7 +59,8 @@ class ResumableLoad:
         warehouse, label = self._warehouse, f"wave-{self._wave}"
         warehouse.facts.withdraw(label)
         draft = warehouse.stage_facts(self._pending[0], stored=warehouse.facts.read())
-        warehouse.rejects.append(draft.set_aside, label)
+        # An id from an earlier wave is a repeat like any other, so reasons do not depend on where waves are cut.
+        warehouse.rejects.append(draft.set_aside().replace("already_stored", "repeated_id", "reasons"), label)
         warehouse.facts.append(draft, label)
         return draft.all_rows()
 

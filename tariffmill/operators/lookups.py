@@ -11,13 +11,18 @@ BROADCAST_SETTING = "spark.tariffmill.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _CELL_BYTES = 16
 
+# Files this many times smaller than the limit, such as the rule sheets, are not worth a job to measure them.
+_NEGLIGIBLE = 256
+
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Measure whether the flat ``table`` stays within ``spark.tariffmill.broadcastBytes`` in memory."""
+    """Check whether the flat ``table`` stays within ``spark.tariffmill.broadcastBytes`` in memory."""
+    limit = _broadcast_limit(table)
+    if _stored_bytes(table) * _NEGLIGIBLE < limit:
+        return True
     texts = [F.sum(F.octet_length(name)) for name, kind in table.dtypes if kind in ("string", "binary")]
     rows, *text_bytes = table.agg(F.count("*"), *texts).first()
-    size = rows * len(table.columns) * _CELL_BYTES + sum(filter(None, text_bytes))
-    return size <= int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+    return rows * len(table.columns) * _CELL_BYTES + sum(filter(None, text_bytes)) <= limit
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -41,13 +46,23 @@ def join_groups(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
-def narrow_down(stored: DataFrame, incoming: DataFrame, key: str) -> DataFrame:
-    """Spare a large ``stored`` table a shuffle for the sake of few ``incoming`` rows.
+def narrow_down(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """Spare ``many`` rows a shuffle for the sake of a join with ``few``.
 
-    Every stored row whose ``key`` is among theirs is kept. If they are too many to broadcast, all are.
+    Every row whose ``key`` is among the few is kept. All are, if they are cheap to shuffle anyway or if the
+    few turn out too many to broadcast.
     """
     digest = F.xxhash64(key)
-    wanted = incoming.select(digest.alias("_digest"))
-    if fits_broadcast(stored.select(digest)) or not fits_broadcast(wanted):
-        return stored
-    return stored.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
+    wanted = few.select(digest.alias("_digest"))
+    if _stored_bytes(many) < _broadcast_limit(many) or not fits_broadcast(wanted):
+        return many
+    return many.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
+
+
+def _stored_bytes(table: DataFrame) -> int:
+    """The size that Spark itself goes by when it picks a join, taken from the lengths of the table's files."""
+    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes())

@@ -1,5 +1,5 @@
 """Named jobs over a folder of input tables. Each takes ``(spark, data_dir)`` and returns a DataFrame.
 
 Plans never change their input: those that load or stream do so into a warehouse of their own in the shared
-scratch folder, which makes them dry runs of the real jobs. ``python -m tariffmill plans`` lists them.
+scratch folder, which makes them dry runs of the real jobs. ``python -m tariffmill plan --help`` lists them.
 """

@@ -5,14 +5,17 @@ from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import price
 from tariffmill.concurrency import together
+from tariffmill.loading.admission import admit_files
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
 from tariffmill.loading.batches import Batching
-from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, rerate_facts
+from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, withdraw_files
 from tariffmill.loading.ledger import file_totals, ledger_by_batch, ledger_by_file
 from tariffmill.loading.reconcile import balance_by_year, differing_facts
 from tariffmill.loading.refresh import full_refresh, refresh_database, replace_facts
+from tariffmill.loading.rerating import rerate_facts
 from tariffmill.loading.resumable import ResumableLoad, progress_report
 from tariffmill.plans.sandbox import Sandbox
+from tariffmill.quality.files import gate_files
 from tariffmill.schemas import FACT
 from tariffmill.sources.dataset import Dataset
 from tariffmill.sources.replay import write_deliveries
@@ -136,6 +139,21 @@ def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts.read(with_lineage=True).select(*FACT.names, origin.alias("origin"))
 
 
+def load_admitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load only the files that are neither resent nor held by the quality gate, and show each file's fate."""
+    data = Sandbox(spark, data_dir)
+    return admit_files(data.consumptions(), data.rules, data.warehouse(with_sectors=True))
+
+
+def withdraw_held_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After loading everything, take the files that fail the quality gate out again and list the facts removed."""
+    data = Sandbox(spark, data_dir)
+    warehouse, charged = data.warehouse(), data.charged()
+    replace_facts(charged, warehouse)
+    held = gate_files(data.consumptions(), data.rules, data.sectors()).where(F.col("verdict") == "hold")
+    return withdraw_files(held, charged, warehouse)
+
+
 def upsert_corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the deliveries into the existing fact table, so that each id carries its latest valid correction."""
     data = Sandbox(spark, data_dir)

@@ -13,24 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules, proposal_names
 from tariffmill.plans.sandbox import Sandbox
-from tariffmill.schemas import FACT, POSITION, RECORD
+from tariffmill.schemas import FACT, POSITION
+from tariffmill.sources.arriving import line_stream, record_stream
 from tariffmill.sources.replay import deliver_files, deliver_records, with_stored_line_numbers
-from tariffmill.storage.table import Table
 from tariffmill.streaming.charging import (
-    EDITION_CHARGE,
     charge_new_files,
     charge_with_current_rules,
     keep_facts_current,
     pass_first_occurrences,
 )
-from tariffmill.streaming.monitors import (
-    DAILY_INTAKE,
-    RUNNING_REPORT,
-    keep_daily_intake,
-    keep_file_ledger,
-    keep_running_report,
-)
-from tariffmill.streaming.runner import record_stream
+from tariffmill.streaming.monitors import keep_daily_intake, keep_file_ledger, keep_running_report
 
 FILE_INCREMENTS = 2
 RECORD_INCREMENTS = 3
@@ -41,7 +33,7 @@ def stream_charge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Sandbox(spark, data_dir)
     inbox, warehouse = data.folder / "inbox", data.warehouse(with_sectors=True)
     for _ in deliver_files(data.inbox_lines(), inbox, FILE_INCREMENTS):
-        charge_new_files(inbox.path, data.rules, warehouse).awaitTermination()
+        charge_new_files(line_stream(spark, inbox.path), data.rules, warehouse).awaitTermination()
     return with_stored_line_numbers(warehouse.charges.read(), data.inbox_lines())
 
 
@@ -64,7 +56,7 @@ def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the charge report of each year and sector up to date as records arrive."""
     data = Sandbox(spark, data_dir)
-    report = Table(data.folder / "running_report", RUNNING_REPORT)
+    report = data.warehouse().running_report
     _replay(data, lambda records: keep_running_report(records, data.rules, data.sectors(), report))
     return report.read()
 
@@ -72,7 +64,7 @@ def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor intake by day of arrival: rows charged, rows that the warehouse would refuse, and money."""
     data = Sandbox(spark, data_dir)
-    intake = Table(data.folder / "daily_intake", DAILY_INTAKE)
+    intake = data.warehouse().daily_intake
     _replay(data, lambda records: keep_daily_intake(records, data.rules, data.sectors(), intake))
     return intake.read()
 
@@ -80,9 +72,9 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each record on once, dropping doubled lines and resent files from the stream but not corrections."""
     data = Sandbox(spark, data_dir)
-    output = data.folder / "first_occurrences"
+    output = data.warehouse().distinct_records
     _replay(data, lambda records: pass_first_occurrences(records, output))
-    return spark.read.schema(RECORD).parquet(output.path)
+    return output.read()
 
 
 def stream_charge_changing_rules(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +87,7 @@ def stream_charge_changing_rules(spark: SparkSession, data_dir: str) -> DataFram
         (name, data.sheets()._replace(tariffs=data.proposals().where(F.col("proposal") == name)))
         for name in proposal_names(data.proposals())
     ]
-    book, charges = RuleBook(data.folder / "rules"), Table(data.folder / "charges", EDITION_CHARGE)
+    book, charges = RuleBook(data.folder / "rules"), data.warehouse().edition_charges
     landing = data.folder / "landing"
     for increment in deliver_records(data.consumptions(), landing, len(editions)):
         name, sheets = editions[increment]

@@ -13,10 +13,14 @@ from tariffmill.schemas import POSITION, READING, RECORD
 from tariffmill.storage.scratch import materialise
 from tariffmill.warehouse.constraints import is_invalid
 
+DEFAULT_TOLERATED_PERCENT = 5
+
 _FINGERPRINT_SEEDS = range(3)
 
 
-def gate_files(records: DataFrame, rules: Rules, sectors: DataFrame, tolerated_percent: float = 5) -> DataFrame:
+def gate_files(
+    records: DataFrame, rules: Rules, sectors: DataFrame, tolerated_percent: float = DEFAULT_TOLERATED_PERCENT
+) -> DataFrame:
     """``accept`` or ``hold`` each file by its share of bad records, whatever the other files hold.
 
     A record is bad if it would be charged more than once, would break a constraint on its own, or repeats

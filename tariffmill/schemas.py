@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     DataType,
+    DateType,
     DoubleType,
     IntegerType,
     LongType,
@@ -50,11 +51,20 @@ BATCH_LEDGER = schema_of(schema_of(BATCH, batch_end=LONG, records=LONG), _LEDGER
 FILE_LEDGER = schema_of(schema_of(file_no=LONG, records=LONG, batches=LONG), _LEDGER_FIGURES)
 BATCH_OUTCOME = schema_of(BATCH, outcome=TEXT, rows_offered=LONG, rows_stored=LONG, stored_sum=DOUBLE, batch_size=INT)
 LOAD_PROGRESS = schema_of(BATCH, wave=LONG, rows_offered=LONG, batch_size=INT)
+FILE_DECISION = schema_of(file_no=LONG, decision=TEXT, records=LONG, bad_records=LONG, original_file_no=LONG)
 ADJUSTMENT = schema_of(
     id=TEXT, status=TEXT, old_rate=DOUBLE, new_rate=DOUBLE, old_charge=DOUBLE, new_charge=DOUBLE, adjustment=DOUBLE
 )
+WITHDRAWAL = schema_of(id=TEXT, file_no=LONG, old_charge=DOUBLE, successor_file_no=LONG, new_charge=DOUBLE)
 REPORT = schema_of(row_count=LONG, charge_avg=DOUBLE, charge_sum=DOUBLE, charge_min=DOUBLE, charge_max=DOUBLE)
 RUN = schema_of(
     schema_of(run_id=TEXT, files=LONG, malformed_lines=LONG, records_read=LONG, rows_charged=LONG, rows_rejected=LONG),
     REPORT,
 )
+
+# What streams keep up to date.
+EDITION_CHARGE = schema_of(CHARGE, edition_no=INT, edition=TEXT)
+RUNNING_REPORT = schema_of(schema_of(charge_year=INT, sector_id=LONG), REPORT)
+DAILY_INTAKE = schema_of(
+    received_day=DateType(), rows_charged=LONG, invalid_rows=LONG, prior_year_rows=LONG, charge_sum=DOUBLE
+)

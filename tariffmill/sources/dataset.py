@@ -3,11 +3,21 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from tariffmill import schemas
 from tariffmill.sources.sheets import RuleSheets
 
+TABLES = {
+    "consumptions": schemas.CONSUMPTION,
+    "inbox_lines": schemas.LINE,
+    "fact_consumptions": schemas.FACT,
+    "dim_sectors": schemas.SECTOR,
+    "tariff_rates": schemas.TARIFF_SHEET,
+    "charge_caps": schemas.CAP_SHEET,
+    "charge_floors": schemas.FLOOR_SHEET,
+    "tariff_proposals": schemas.PROPOSAL_SHEET,
+}
+
 
 @dataclass(frozen=True)
 class Dataset:
@@ -18,29 +28,32 @@ class Dataset:
 
     def consumptions(self) -> DataFrame:
         """Delivered records: typed, but neither cleaned nor checked. File and line identify one."""
-        return self._read("consumptions", schemas.CONSUMPTION)
+        return self.read("consumptions")
 
     def inbox_lines(self) -> DataFrame:
-        """The raw lines of files that nobody has read yet."""
-        return self._read("inbox_lines", schemas.LINE)
+        """The raw lines of delivered files."""
+        return self.read("inbox_lines")
 
     def facts(self) -> DataFrame:
         """The fact table as earlier loads left it."""
-        return self._read("fact_consumptions", schemas.FACT)
+        return self.read("fact_consumptions")
 
     def sectors(self) -> DataFrame:
-        return self._read("dim_sectors", schemas.SECTOR)
+        return self.read("dim_sectors")
 
     def sheets(self) -> RuleSheets:
-        return RuleSheets(
-            tariffs=self._read("tariff_rates", schemas.TARIFF_SHEET),
-            caps=self._read("charge_caps", schemas.CAP_SHEET),
-            floors=self._read("charge_floors", schemas.FLOOR_SHEET),
-        )
+        return RuleSheets(self.read("tariff_rates"), self.read("charge_caps"), self.read("charge_floors"))
 
     def proposals(self) -> DataFrame:
         """Draft tariff sheets, each meant to replace the current one as a whole."""
-        return self._read("tariff_proposals", schemas.PROPOSAL_SHEET)
+        return self.read("tariff_proposals")
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(TABLES[name]).parquet(self._path_of(name))
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Add a table. An existing one is never replaced."""
+        rows.select(*TABLES[name].names).to(TABLES[name]).write.parquet(self._path_of(name))
 
-    def _read(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}.parquet")
+    def _path_of(self, name: str) -> str:
+        return f"{self.path}/{name}.parquet"

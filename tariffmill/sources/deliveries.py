@@ -21,11 +21,12 @@ _LAST_NUMBER = r"((?<==)-\d+|\d+)[^/\d]*\z"
 
 
 def scan_text(reader: DataFrameReader | DataStreamReader, inbox: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """The lines of all matching files under ``inbox`` with the split they came from, in batch or as a stream."""
+    """The lines of all matching files under ``inbox``, in batch or as a stream, with their split and file time."""
     text = reader.text(inbox, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
     return text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("split_start"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("value").alias("line_text"),
     )
 
@@ -44,15 +45,16 @@ def place_lines(text: DataFrame) -> DataFrame:
         .withColumn("delivery", F.regexp_replace(F.url_decode("path"), _PART_FILE, ""))
         .withColumn("number", F.regexp_extract("delivery", _LAST_NUMBER, 1).try_cast("long"))
     )
-    # The window runs over one row per split.
+    # The windows run over one row per split.
     in_file = Window.partitionBy("number").orderBy(F.length("path"), *_SPLIT)
+    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     has_own_number = F.col("number").isNotNull() & (F.first("delivery").over(in_file) == F.col("delivery"))
     complaint = F.raise_error(F.concat(F.lit("a delivery needs a number of its own in its name: "), "delivery"))
     starts = splits.select(
         *_SPLIT,
         F.when(has_own_number, F.col("number")).otherwise(complaint).alias("file_no"),
         (F.sum("lines").over(in_file) - F.col("lines") + 1 - F.col("first")).alias("shift"),
-        F.first("opening", ignorenulls=True).over(in_file).alias("header"),
+        F.first("opening", ignorenulls=True).over(whole_file).alias("header"),
     )
     placed = scanned.join(as_lookup(with_layout(starts)), _SPLIT)
     return placed.withColumn("line_no", F.col("sequence") + F.col("shift")).drop(*_SPLIT, "sequence", "shift")

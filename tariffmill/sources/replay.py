@@ -9,8 +9,8 @@ from tariffmill.loading.batches import Batching
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import new_folder
 
-# A file of more than 2**16 lines may be written in several parts, so that no task has to write all of it.
-_PART_BITS = 16
+# A file of more than 2**14 lines may be written in several parts, so that no task has to write all of it.
+_PART_BITS = 14
 
 
 def write_deliveries(lines: DataFrame, inbox: Folder, *subfolders: str) -> None:

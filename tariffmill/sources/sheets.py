@@ -1,15 +1,18 @@
 """The three hand-kept rule sheets as comma-separated UTF-8 files with headers."""
 
 import unicodedata
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tariffmill.concurrency import together
 from tariffmill.schemas import CAP_SHEET, FLOOR_SHEET, TARIFF_SHEET
 
 SHEET_FILES = {"tariffs": "tariff_rates.csv", "caps": "charge_caps.csv", "floors": "charge_floors.csv"}
 
+_SHEET_SCHEMAS = {"tariffs": TARIFF_SHEET, "caps": CAP_SHEET, "floors": FLOOR_SHEET}
 _DIALECT = {"header": True, "escape": '"', "encoding": "UTF-8"}
 
 
@@ -25,6 +28,7 @@ def read_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read one sheet, finding each column of ``schema`` by the first word of its heading.
 
     Case and accents of headings are ignored, so ``Máximo`` and ``Tarifa sobre consumo`` are understood.
+    Lines may end in LF or CRLF, and the last one in nothing.
     """
     # With a null marker that no sheet uses, an empty cell is null but a quoted empty cell stays empty text.
     sheet = spark.read.csv(path, multiLine=True, nullValue="\0", **_DIALECT)
@@ -38,19 +42,17 @@ def read_sheet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def read_sheets(spark: SparkSession, folder: str, **paths: str) -> RuleSheets:
     """Read the sheets of ``folder``. Pass ``tariffs=``, ``caps=`` or ``floors=`` for one that lies elsewhere."""
     paths = {sheet: f"{folder}/{name}" for sheet, name in SHEET_FILES.items()} | paths
-    return RuleSheets(
-        tariffs=read_sheet(spark, paths["tariffs"], TARIFF_SHEET),
-        caps=read_sheet(spark, paths["caps"], CAP_SHEET),
-        floors=read_sheet(spark, paths["floors"], FLOOR_SHEET),
-    )
+    readers = (partial(read_sheet, spark, paths[sheet], _SHEET_SCHEMAS[sheet]) for sheet in RuleSheets._fields)
+    return RuleSheets(*together(spark, *readers))
 
 
 def write_sheets(sheets: RuleSheets, folder: str) -> None:
-    """Write ``sheets`` so that :func:`read_sheets` gives the same cells back, padding included."""
-    for sheet, name in SHEET_FILES.items():
-        getattr(sheets, sheet).write.csv(
-            f"{folder}/{name}", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, **_DIALECT
-        )
+    """Write ``sheets`` with CRLF line ends, as spreadsheets do. :func:`read_sheets` gives the same cells back."""
+    options = {**_DIALECT, "lineSep": "\r\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    writers = (
+        partial(rows.write.csv, f"{folder}/{SHEET_FILES[sheet]}", **options) for sheet, rows in sheets._asdict().items()
+    )
+    together(sheets.tariffs.sparkSession, *writers)
 
 
 def _column_name(heading: str) -> str:

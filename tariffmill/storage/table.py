@@ -6,6 +6,8 @@ numbered file under ``versions/`` names the folders that make up the table. Stor
 A table takes one writer at a time and any number of readers.
 """
 
+from __future__ import annotations
+
 import json
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
@@ -22,7 +24,7 @@ from tariffmill.storage.folder import Folder
 _SET_ASIDE = -1
 
 
-class _Part(NamedTuple):
+class Part(NamedTuple):
     """The folder that holds one write's rows of one partition."""
 
     path: str
@@ -30,15 +32,28 @@ class _Part(NamedTuple):
     label: str | None = None
 
 
-class Draft(NamedTuple):
-    """What :meth:`Table.stage` wrote: the rows ``kept`` for the table, in ``parts``, and those ``set_aside``."""
+@dataclass(frozen=True)
+class Draft:
+    """What :meth:`Table.stage` has written under a table's ``folder``, before any reader of the table sees it."""
+
+    folder: Folder
+    schema: StructType
+    parts: list[Part]
+
+    @property
+    def kept_parts(self) -> list[Part]:
+        return [part for part in self.parts if part.partition != _SET_ASIDE]
 
-    kept: DataFrame
-    set_aside: DataFrame
-    parts: list[_Part]
+    def kept(self) -> DataFrame:
+        """The rows that the table takes."""
+        return _scan(self.folder, self.kept_parts, self.schema)
+
+    def set_aside(self) -> DataFrame:
+        """The rows that the table does not take."""
+        return _scan(self.folder, [part for part in self.parts if part.partition == _SET_ASIDE], self.schema)
 
     def all_rows(self) -> DataFrame:
-        return self.kept.union(self.set_aside)
+        return _scan(self.folder, self.parts, self.schema)
 
 
 @dataclass(frozen=True)
@@ -60,25 +75,20 @@ class Table:
     def read(self, partitions: Collection[int] | None = None, with_lineage: bool = False) -> DataFrame:
         """The rows as they are now, whatever is written later. A table that does not exist has none."""
         parts = [part for part in self._current()[1] if partitions is None or part.partition in partitions]
-        return self._scan(parts, schema_of(self.schema, self.lineage) if with_lineage else self.schema)
+        return _scan(self.folder, parts, self._all_columns() if with_lineage else self.schema)
 
     def stage(self, rows: DataFrame, keep: Column | None = None) -> Draft:
         """Write ``rows`` with all their columns, without changing the table yet. Any change takes the draft as it is.
 
         The same pass sets aside the rows for which ``keep`` does not hold, so a costly split is computed once.
         """
-        declared = [*self.schema, *(column for column in self.lineage if column.name in rows.columns)]
-        rows = rows.withColumns({column.name: F.col(column.name).cast(column.dataType) for column in declared})
-        path = f"data/{uuid4().hex}"
+        rows, path = self._with_declared_types(rows), f"data/{uuid4().hex}"
         if self.partition_of is None and keep is None:
             rows.write.parquet((self.folder / path).path)
         else:
-            part = self.partition_of() if self.partition_of else F.lit(0)
-            part = part if keep is None else F.when(keep, part).otherwise(_SET_ASIDE)
+            part = self._partition() if keep is None else F.when(keep, self._partition()).otherwise(_SET_ASIDE)
             rows.withColumn("part", part).write.parquet((self.folder / path).path, partitionBy="part")
-        parts = self._parts_of(path)
-        kept, aside = ([part for part in parts if (part.partition == _SET_ASIDE) == flag] for flag in (False, True))
-        return Draft(self._scan(kept, rows.schema), self._scan(aside, rows.schema), kept)
+        return Draft(self.folder, rows.schema, self._parts_of(path))
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -103,39 +113,73 @@ class Table:
         """Drop the rows that were appended under ``label``."""
         self._change([], drop=lambda part: part.label == label)
 
+    def compact(self) -> None:
+        """Rewrite many small appends as well-sized files. The last labelled one stays apart, as it may be retried."""
+        parts = self._current()[1]
+        open_labels = [part.label for part in parts if part.label][-1:]
+        settled = [part for part in parts if part.label not in open_labels]
+        if len(settled) > len({part.partition for part in settled}):
+            rows = _scan(self.folder, settled, self._all_columns()).withColumn("part", self._partition())
+            evened = rows.hint("rebalance", "part") if self.partition_of else rows.hint("rebalance")
+            self._change([evened], drop=set(settled).__contains__)
+
     def unused_folders(self) -> list[str]:
         """Folders left by superseded or failed writes, for the owner to clear while no job is running."""
         used = {part.path for part in self._current()[1]}
         written = (part for name in (self.folder / "data").names() for part in self._parts_of(f"data/{name}"))
         return [(self.folder / part.path).path for part in written if part.path not in used]
 
-    def _current(self) -> tuple[int, list[_Part]]:
+    def _all_columns(self) -> StructType:
+        return schema_of(self.schema, self.lineage)
+
+    def _partition(self) -> Column:
+        return self.partition_of() if self.partition_of else F.lit(0)
+
+    def _with_declared_types(self, rows: DataFrame) -> DataFrame:
+        given = {column.name: column.dataType for column in rows.schema}
+        missing = [name for name in self.schema.names if name not in given]
+        if missing:
+            raise ValueError(f"rows for {self.folder.path} lack the columns: {', '.join(missing)}")
+        casts = {
+            column.name: F.col(column.name).cast(column.dataType)
+            for column in self._all_columns()
+            if given.get(column.name, column.dataType) != column.dataType
+        }
+        return rows.withColumns(casts) if casts else rows
+
+    def _current(self) -> tuple[int, list[Part]]:
+        """The number of the newest version, 0 if there is none, and its parts."""
         versions = self.folder / "versions"
         newest = versions.last_name("*.json")
         if newest is None:
             return 0, []
-        return int(newest.removesuffix(".json")), [_Part(**part) for part in json.loads(versions.read_text(newest))]
+        parts = json.loads(versions.read_text(newest))["parts"]
+        return int(newest.removesuffix(".json")), [Part(**part) for part in parts]
 
     def _change(
-        self, additions: Sequence[DataFrame | Draft], drop: Callable[[_Part], bool], label: str | None = None
+        self, additions: Sequence[DataFrame | Draft], drop: Callable[[Part], bool], label: str | None = None
     ) -> None:
+        """Write the ``additions``, then make the next version. That fails if another writer has made it meanwhile."""
         version, parts = self._current()
         parts = [part for part in parts if not drop(part)]
-        for rows in additions:
-            if not isinstance(rows, Draft):
-                rows = self.stage(rows.select(*self.schema.names, *filter(rows.columns.count, self.lineage.names)))
-            parts += [part._replace(label=label) for part in rows.parts]
+        for addition in additions:
+            if isinstance(addition, DataFrame):
+                declared = [name for name in self._all_columns().names if name in addition.columns]
+                addition = self.stage(addition.selectExpr(*declared))
+            parts += [part._replace(label=label) for part in addition.kept_parts]
+
+        columns = {column.name: column.dataType.simpleString() for column in self.schema}
         versions, unfinished = self.folder / "versions", f"_{uuid4().hex}"
-        versions.write_text(unfinished, json.dumps([part._asdict() for part in parts]))
+        versions.write_text(unfinished, json.dumps({"columns": columns, "parts": [part._asdict() for part in parts]}))
         (versions / unfinished).move_to(versions / f"{version + 1:010d}.json")
 
-    def _parts_of(self, path: str) -> list[_Part]:
+    def _parts_of(self, path: str) -> list[Part]:
         names = (self.folder / path).names("part=*")
-        return [_Part(f"{path}/{name}", int(name.removeprefix("part="))) for name in names] or [_Part(path)]
-
-    def _scan(self, parts: list[_Part], schema: StructType) -> DataFrame:
-        spark = self.folder.spark
-        if not parts:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
-            return spark.range(0).select(*nulls).limit(0)
-        return spark.read.schema(schema).parquet(*((self.folder / part.path).path for part in parts))
+        return [Part(f"{path}/{name}", int(name.removeprefix("part="))) for name in names] or [Part(path)]
+
+
+def _scan(folder: Folder, parts: list[Part], schema: StructType) -> DataFrame:
+    if not parts:
+        nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
+        return folder.spark.range(0).select(*nulls).limit(0)
+    return folder.spark.read.schema(schema).parquet(*((folder / part.path).path for part in parts))

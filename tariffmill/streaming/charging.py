@@ -9,25 +9,19 @@ from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.loading.incremental import merge_corrections
-from tariffmill.schemas import CHARGE, INT, RECORD, TEXT, schema_of
-from tariffmill.sources.deliveries import DEFAULT_PATTERN, place_lines, scan_text
+from tariffmill.schemas import RECORD
+from tariffmill.sources.deliveries import place_lines
 from tariffmill.sources.records import parse_lines
-from tariffmill.storage.folder import Folder
 from tariffmill.storage.table import Table
-from tariffmill.streaming.runner import each_increment, start, watch_files
+from tariffmill.streaming.runner import each_increment, start
 from tariffmill.warehouse.constraints import invalid_rows
 from tariffmill.warehouse.store import Warehouse
 
-EDITION_CHARGE = schema_of(CHARGE, edition_no=INT, edition=TEXT)
-
 
 def charge_new_files(
-    inbox: str, rules: Rules, warehouse: Warehouse, interval: str | None = None, pattern: str = DEFAULT_PATTERN
+    lines: DataFrame, rules: Rules, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each delivery that appears under ``inbox`` to the warehouse's charges and quarantine, exactly once.
-
-    Deliveries must appear whole, by a rename.
-    """
+    """Append each delivery of a ``line_stream`` to the warehouse's charges and quarantine, exactly once."""
 
     def apply(text: DataFrame, label: str) -> None:
         parsed = parse_lines(place_lines(text)).stored()
@@ -37,7 +31,6 @@ def charge_new_files(
             lambda: warehouse.quarantine.append(parsed.malformed(), label),
         )
 
-    lines = scan_text(watch_files(warehouse.spark), inbox, pattern)
     return start(each_increment(lines, "append", apply), warehouse.charges.folder, interval)
 
 
@@ -70,10 +63,19 @@ def keep_facts_current(
     return start(each_increment(records, "append", apply), warehouse.facts.folder, interval)
 
 
-def pass_first_occurrences(records: DataFrame, output: Folder, interval: str | None = None) -> StreamingQuery:
-    """Append each distinct record to the Parquet folder ``output`` once. Records without an id all pass."""
-    # State compares bytes, and adding zero gives -0.0 those of 0.0.
-    values = records.withColumn("consumo", F.col("consumo") + 0.0).select(*RECORD.names)
-    has_id = F.col("id").isNotNull()
-    firsts = values.where(has_id).dropDuplicates().union(values.where(~has_id))
-    return start(firsts.writeStream.format("parquet").option("path", output.path), output, interval, large_state=True)
+def pass_first_occurrences(records: DataFrame, output: Table, interval: str | None = None) -> StreamingQuery:
+    """Append each distinct record to ``output`` once, however late its repeats come. Records without an id all pass.
+
+    ``dropDuplicates`` would send every copy of a record to one task. An aggregate combines the copies before
+    the shuffle: it remembers when each record was first and last seen, and passes those seen in one increment only.
+    """
+    values, has_id = records.select(*RECORD.names), F.col("id").isNotNull()
+    sightings = (
+        values.where(has_id)
+        # In a stream this is the time of the increment, which stays the same if the increment is repeated.
+        .withColumn("seen_at", F.current_timestamp())
+        .groupBy(*RECORD.names)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+    )
+    firsts = sightings.where("is_new").drop("is_new").union(values.where(~has_id))
+    return start(each_increment(firsts, "update", output.append), output.folder, interval, large_state=True)

@@ -3,24 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType
 
 from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.loading.ledger import file_totals, ledger_by_file
 from tariffmill.reports.summary import report_figures
-from tariffmill.schemas import DOUBLE, INT, LONG, REPORT, schema_of
 from tariffmill.storage.scratch import materialise
 from tariffmill.storage.table import Table
 from tariffmill.streaming.runner import each_increment, start
 from tariffmill.warehouse.constraints import is_invalid
 
-RUNNING_REPORT = schema_of(schema_of(charge_year=INT, sector_id=LONG), REPORT)
-DAILY_INTAKE = schema_of(
-    received_day=DateType(), rows_charged=LONG, invalid_rows=LONG, prior_year_rows=LONG, charge_sum=DOUBLE
-)
-
 
 def keep_file_ledger(records: DataFrame, rules: Rules, ledger: Table, interval: str | None = None) -> StreamingQuery:
     """Keep the file ledger. A late file moves the running totals of all files after it, so all are written anew."""

@@ -1,11 +1,10 @@
-"""How the streaming jobs read arriving records and are started."""
+"""How the streaming jobs write their increments and are started."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tariffmill.schemas import CONSUMPTION
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import scratch_scope
 
@@ -17,19 +16,6 @@ _LARGE_STATE = {
 }
 
 
-def watch_files(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark passes over those a week older than the newest."""
-    return spark.readStream.option("maxFileAge", "100000d")
-
-
-def record_stream(spark: SparkSession, landing: str, max_bytes_per_increment: int | None = None) -> DataFrame:
-    """Typed records from the Parquet files that appear anywhere under ``landing``."""
-    reader = watch_files(spark).schema(CONSUMPTION).option("recursiveFileLookup", True)
-    if max_bytes_per_increment:
-        reader = reader.option("maxBytesPerTrigger", max_bytes_per_increment)
-    return reader.parquet(landing)
-
-
 def each_increment(stream: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``apply`` with each increment and a label that stays the same if the increment is repeated."""
 

@@ -17,9 +17,8 @@ from tariffmill.schemas import POSITION
 
 MAX_TEXT_LENGTH = 255
 
-# Of the valid rows of an id, the first in this order is loaded.
+# Rows are loaded in the order of their files and lines. These decide among the rows of one line.
 _TIE_BREAKS = ["rate", "calculated_rate"]
-LOAD_ORDER = [*POSITION.names, *_TIE_BREAKS]
 
 
 def row_faults() -> dict[str, Column]:
@@ -43,6 +42,19 @@ def invalid_rows(charged: DataFrame) -> DataFrame:
     return charged.where(is_invalid()).withColumn("reasons", all_labels(row_faults()))
 
 
+def first_valid_rows(charged: DataFrame) -> DataFrame:
+    """The rows that :func:`screen` accepts for an empty table, for jobs that have no use for the others."""
+    first = F.min_by(F.struct(*charged.drop("id").columns), F.struct(*POSITION.names, *_TIE_BREAKS))
+    return charged.where(~is_invalid()).groupBy("id").agg(first.alias("first")).select("id", "first.*")
+
+
+def latest_valid_rows(charged: DataFrame) -> DataFrame:
+    """Each id's valid row from its latest line. Of several charges for that line, the lowest counts."""
+    lateness = F.struct(*POSITION.names, *(-F.col(name) for name in _TIE_BREAKS))
+    latest = F.max_by(F.struct(*charged.drop("id").columns), lateness)
+    return charged.where(~is_invalid()).groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
+
+
 def is_accepted() -> Column:
     """Whether :func:`screen` let a row through."""
     return F.col("reasons").isNull()

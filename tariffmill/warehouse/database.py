@@ -94,10 +94,12 @@ class Database:
     def replace_facts(self, facts: DataFrame) -> None:
         """Empty the fact table, keeping its constraints, and append ``facts``. A refused write raises.
 
+        Each connection sends its own range of ids in order, so that the key's index is filled page by page.
         An executor that is lost just after its commit has its rows sent again, which the key refuses.
         The load then starts over a few times before it gives up.
         """
         rows = facts.select(*FACT.names).withColumnRenamed("charge_year", "year")
+        rows = rows.repartitionByRange(self.config.connections, "id").sortWithinPartitions("id")
         for attempt in range(1, _LOAD_ATTEMPTS + 1):
             self.execute(f"TRUNCATE TABLE {self.facts}")
             try:

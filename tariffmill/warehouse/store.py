@@ -39,7 +39,7 @@ def standard_sectors(spark: SparkSession) -> DataFrame:
 
 
 class Warehouse:
-    """The tables under ``path``: the star schema, and what loads record about themselves.
+    """The tables under ``path``: the star schema, what loads record about themselves, and what streams keep.
 
     Facts are partitioned by year, and their lineage tells where they came from. Rejects and quarantine are
     those of the latest load.
@@ -50,16 +50,24 @@ class Warehouse:
         self.folder = folder = Folder(spark, path)
         self.sectors = Table(folder / "dim_sectors", schemas.SECTOR)
         self.facts = Table(folder / "fact_consumptions", schemas.FACT, fact_partition, schemas.LINEAGE)
-        self.charges = Table(folder / "charges", schemas.CHARGE)
+
         self.rejects = Table(folder / "rejects", schemas.REJECT)
         self.quarantine = Table(folder / "quarantine", schemas.QUARANTINE)
         self.batch_ledger = Table(folder / "batch_ledger", schemas.BATCH_LEDGER)
         self.file_ledger = Table(folder / "file_ledger", schemas.FILE_LEDGER)
         self.batch_outcomes = Table(folder / "batch_outcomes", schemas.BATCH_OUTCOME)
         self.load_progress = Table(folder / "load_progress", schemas.LOAD_PROGRESS)
+        self.file_decisions = Table(folder / "file_decisions", schemas.FILE_DECISION)
         self.adjustments = Table(folder / "adjustments", schemas.ADJUSTMENT)
+        self.withdrawals = Table(folder / "withdrawals", schemas.WITHDRAWAL)
         self.runs = Table(folder / "runs", schemas.RUN)
 
+        self.charges = Table(folder / "charges", schemas.CHARGE)
+        self.edition_charges = Table(folder / "edition_charges", schemas.EDITION_CHARGE)
+        self.distinct_records = Table(folder / "distinct_records", schemas.RECORD)
+        self.running_report = Table(folder / "running_report", schemas.RUNNING_REPORT)
+        self.daily_intake = Table(folder / "daily_intake", schemas.DAILY_INTAKE)
+
     def tables(self) -> dict[str, Table]:
         return {name: table for name, table in vars(self).items() if isinstance(table, Table)}
 

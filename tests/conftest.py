@@ -23,10 +23,17 @@ LARGE_SCALE = {
 
 
 @pytest.fixture(scope="session")
-def spark():
+def shared_folder(tmp_path_factory):
+    return tmp_path_factory.mktemp("shared")
+
+
+@pytest.fixture(scope="session")
+def spark(shared_folder):
     session = build_session(
-        "local[*]",
+        # Each task gets two attempts, so that tests can make the first one fail.
+        "local[*,2]",
         {
+            "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "4g",
             # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",

@@ -36,6 +36,12 @@ def records(spark: SparkSession, *rows: tuple) -> DataFrame:
     return frame(spark, rows, schemas.CONSUMPTION)
 
 
+def charged(spark: SparkSession, *rows: tuple) -> DataFrame:
+    """What charging makes of :func:`record` rows, for tests of the steps after it."""
+    charges = [(file, line, id, year, 3, None, used, 1.0, used / 100) for id, year, _, _, used, file, line, _ in rows]
+    return frame(spark, charges, schemas.CHARGE)
+
+
 def write_inbox(inbox: Path, deliveries: dict[int, list[str]]) -> str:
     """Add ``deliveries`` to ``inbox``, and the sheets as a spreadsheet saves them: CRLF and no final line end."""
     inbox.mkdir(exist_ok=True)

@@ -1,29 +1,25 @@
 """Helpers for building small inputs and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tariffmill import schemas
-
-TABLES = {
-    "consumptions": schemas.CONSUMPTION,
-    "inbox_lines": schemas.LINE,
-    "fact_consumptions": schemas.FACT,
-    "dim_sectors": schemas.SECTOR,
-    "tariff_rates": schemas.TARIFF_SHEET,
-    "charge_caps": schemas.CAP_SHEET,
-    "charge_floors": schemas.FLOOR_SHEET,
-    "tariff_proposals": schemas.PROPOSAL_SHEET,
-}
+from tariffmill.sources.dataset import TABLES
+from tariffmill.storage.folder import Folder
+from tariffmill.storage.table import Table
 
 # Figures that add many doubles, and so depend on the order of adding in their last digits. All others are exact.
 _SUMMED_ENDINGS = ("_sum", "_avg", "_share", "_revenue", "factor", "_change", "estimated_consumption", "metric_value")
@@ -76,6 +72,45 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan of ``result`` as Spark prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
+def largest_task_share(result: DataFrame) -> float:
+    """The share of the rows of ``result`` that the busiest task of its last stage produces."""
+    tasks = result.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()
+    return max(Counter(tasks).values()) / len(tasks)
+
+
+def failing(rows: DataFrame, column: str) -> DataFrame:
+    """``rows`` that raise an error as soon as a job computes ``column``."""
+    return rows.withColumn(column, F.when(F.rand() < 2, F.raise_error("made-up failure")).otherwise(F.col(column)))
+
+
+@contextmanager
+def stopped_at(table: Table, lets_change_through: bool = False) -> Iterator[None]:
+    """Make the job inside the block stop just before its first change to ``table`` would become visible."""
+    move_to = Folder.move_to
+
+    def move_or_stop(source: Folder, target: Folder) -> None:
+        stops = target.path.startswith(f"{table.folder.path}/")
+        if lets_change_through or not stops:
+            move_to(source, target)
+        if stops:
+            raise OSError("made-up stop")
+
+    with patch.object(Folder, "move_to", move_or_stop), pytest.raises(Exception, match="made-up stop"):
+        yield
+
+
+def stopped_after(table: Table) -> AbstractContextManager[None]:
+    """Make the job inside the block stop just after its first change to ``table``, before it can note that."""
+    return stopped_at(table, lets_change_through=True)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

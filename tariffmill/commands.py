@@ -32,7 +32,6 @@ from tariffmill.streaming.charging import (
     pass_first_occurrences,
 )
 from tariffmill.streaming.monitors import keep_daily_intake, keep_file_ledger, keep_running_report
-from tariffmill.warehouse.constraints import invalid_rows
 from tariffmill.warehouse.database import Database, DatabaseConfig
 from tariffmill.warehouse.publication import publish_by_year, published_years
 from tariffmill.warehouse.store import Warehouse
@@ -67,7 +66,7 @@ def append(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def admit(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Append like append, but leave out resent files and files with too many bad records."""
+    """Add new ids, but leave out resent files and files with too many bad records."""
     warehouse = _created_warehouse(spark, options)
     return admit_files(_records(warehouse, options), _rules(spark, options), warehouse, options.tolerated_percent)
 
@@ -82,9 +81,7 @@ def withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
 def merge(spark: SparkSession, options: Namespace) -> DataFrame:
     """Give every delivered id its latest valid correction."""
     warehouse = _created_warehouse(spark, options)
-    charged = _charged(warehouse, options)
-    warehouse.rejects.replace(invalid_rows(charged))
-    merge_corrections(charged, warehouse)
+    merge_corrections(_charged(warehouse, options), warehouse)
     return final_report(warehouse.facts.read())
 
 

@@ -37,7 +37,11 @@ class Batching:
 
     def numbered(self) -> DataFrame:
         """The records with ``file_index``, their gap-free number in their file, and their ``batch_start``."""
-        return self._place(self._blocks).select(*self.records.columns, "file_index", "batch_start")
+        return self.number(self.records)
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Give ``rows`` that stem from the records, such as their charges, the numbers of their record."""
+        return self._place(rows, self._blocks).select(*rows.columns, "file_index", "batch_start")
 
     def numbered_across_files(self) -> DataFrame:
         """:meth:`numbered`, plus ``run_index`` and ``run_batch``, which number all records and all batches."""
@@ -49,7 +53,7 @@ class Batching:
             {"_records": F.bit_count("_lines"), "_batches": batches_begun("_through") - batches_begun("_before")}
         )
         blocks = with_running(blocks, {"_records": "_records", "_batches": "_batches"}, _BLOCK_KEY)
-        return self._place(materialise(blocks)).select(
+        return self._place(self.records, materialise(blocks)).select(
             *self.records.columns,
             "file_index",
             (F.col("_records") - F.col("_through") + F.col("file_index")).alias("run_index"),
@@ -64,7 +68,7 @@ class Batching:
     def records_of(self, batches: DataFrame) -> DataFrame:
         """:meth:`numbered` for just the given ``batches``. They are picked among the blocks, not the records."""
         blocks = self._blocks_by_batch().join(batches, BATCH_KEY, "left_semi")
-        placed = self._place(materialise(blocks.withColumnRenamed("batch_start", "_wanted")))
+        placed = self._place(self.records, materialise(blocks.withColumnRenamed("batch_start", "_wanted")))
         wanted = placed.where(F.col("file_index").between(F.col("_wanted") + 1, F.col("_wanted") + self.size))
         return wanted.select(*self.records.columns, "file_index", "batch_start")
 
@@ -84,9 +88,9 @@ class Batching:
         first, last = self._batch_start(F.col("_before") + 1), self._batch_start(F.col("_through"))
         return self._blocks.withColumn("batch_start", F.explode(F.sequence(first, last, F.lit(self.size))))
 
-    def _place(self, blocks: DataFrame) -> DataFrame:
+    def _place(self, rows: DataFrame, blocks: DataFrame) -> DataFrame:
         return (
-            self.records.withColumn("_block", F.expr(_BLOCK_OF_LINE))
+            rows.withColumn("_block", F.expr(_BLOCK_OF_LINE))
             .join(blocks, _BLOCK_KEY)
             .withColumn("file_index", F.col("_before") + F.expr(_PLACE_IN_BLOCK))
             .withColumn("batch_start", self._batch_start(F.col("file_index")))

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tariffmill.concurrency import together
 from tariffmill.functions.text import first_label
 from tariffmill.operators.lookups import as_lookup, join_groups, narrow_down
 from tariffmill.schemas import FACT, POSITION
 from tariffmill.storage.scratch import materialise
-from tariffmill.warehouse.constraints import first_valid_rows, latest_valid_rows
+from tariffmill.warehouse.constraints import check_rows, first_per_id, is_accepted, latest_per_id
 from tariffmill.warehouse.store import Warehouse, fact_partition, year_partition
 
 
@@ -31,29 +32,31 @@ def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
     warehouse.facts.replace_partitions(partition, reloaded, neighbours)
 
 
-def merge_corrections(charged: DataFrame, warehouse: Warehouse) -> None:
+def merge_corrections(charged: DataFrame, warehouse: Warehouse, increment: str | None = None) -> None:
     """Give every id its latest valid row of ``charged``, unless its stored fact came from a still later line.
 
     Only partitions that lose a fact are rewritten. The lineage of a merged fact has its ``merge_action``:
     ``inserted``, ``updated``, or ``unchanged`` if a later line only confirmed the stored values.
+    The invalid rows become the rejects, or are added to them if this is one named ``increment`` of many.
     """
-    values, position = F.struct(*FACT.names[1:]), F.struct(*POSITION.names)
-    stored = narrow_down(warehouse.facts.read(with_lineage=True), charged, "id").select(
-        "id", values.alias("old_values"), position.alias("old_position"), fact_partition().alias("old_partition")
-    )
-    is_new, differs = F.col("old_partition").isNull(), values != F.col("old_values")
-    changes = warehouse.facts.stage(
-        latest_valid_rows(charged)
-        .join(stored, "id", "left")
-        .where(is_new | (position > F.col("old_position")) | ((position == F.col("old_position")) & differs))
-        .withColumn("merge_action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
-        .drop("old_values", "old_position")
+    checked = check_rows(charged, warehouse.sectors.read())
+    stored = narrow_down(warehouse.facts.read(with_lineage=True), charged, "id")
+    changes, invalid = together(
+        warehouse.spark,
+        lambda: warehouse.facts.stage(_changes(latest_per_id(_accepted(checked)), stored)),
+        lambda: warehouse.rejects.stage(checked.where(~is_accepted())),
     )
+    if increment:
+        warehouse.rejects.append(invalid, label=increment)
+    else:
+        warehouse.rejects.replace(invalid)
 
-    replaced = changes.kept().where(~is_new)
-    touched = _old_partitions(replaced)
-    others = warehouse.facts.read(touched, with_lineage=True).join(replaced, "id", "left_anti")
-    warehouse.facts.replace_partitions(touched, changes, others)
+    replacing = changes.kept().dropna(subset="old_partition")
+    if touched := _old_partitions(replacing):
+        others = warehouse.facts.read(touched, with_lineage=True).join(replacing, "id", "left_anti")
+        warehouse.facts.replace_partitions(touched, changes, others)
+    else:
+        warehouse.facts.append(changes)
 
 
 def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -69,7 +72,8 @@ def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -
         )
     )
     candidates = narrow_down(join_groups(charged, files, ["file_no"], "left_anti"), removed, "id")
-    successors = warehouse.facts.stage(first_valid_rows(candidates).join(removed, "id", "left_semi"))
+    valid = _accepted(check_rows(candidates, warehouse.sectors.read()))
+    successors = warehouse.facts.stage(first_per_id(valid).join(removed, "id", "left_semi"))
     succession = successors.kept().select(
         "id", F.col("file_no").alias("successor_file_no"), F.col("calculated_rate").alias("new_charge")
     )
@@ -81,6 +85,25 @@ def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -
     return warehouse.withdrawals.read()
 
 
+def _accepted(checked: DataFrame) -> DataFrame:
+    return checked.where(is_accepted()).drop("reasons")
+
+
+def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The ``winners`` that change the ``stored`` facts, with the ``old_partition`` of any fact that they replace."""
+    values, position = F.struct(*FACT.names[1:]), F.struct(*POSITION.names)
+    old = stored.select(
+        "id", values.alias("old_values"), position.alias("old_position"), fact_partition().alias("old_partition")
+    )
+    is_new, differs = F.isnull("old_partition"), values != F.col("old_values")
+    return (
+        winners.join(old, "id", "left")
+        .where(is_new | (position > F.col("old_position")) | ((position == F.col("old_position")) & differs))
+        .withColumn("merge_action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
+        .drop("old_values", "old_position")
+    )
+
+
 def _old_partitions(rows: DataFrame) -> list[int]:
     """The partitions that ``rows`` come from. The fact table has about a hundred at most."""
     return rows.agg(F.collect_set("old_partition")).first()[0]

@@ -10,18 +10,19 @@ from tariffmill.charging.charges import price
 from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.numbers import quotient_up
-from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE
+from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, Batching
 from tariffmill.operators.running import with_running
-from tariffmill.schemas import BATCH_LEDGER, FILE_LEDGER
+from tariffmill.schemas import BATCH_LEDGER, FILE_LEDGER, POSITION
 from tariffmill.warehouse.store import Warehouse
 
 _RUNNING = {"running_rows": "rows_charged", "running_sum": "charge_sum"}
 
 
-def ledger_by_batch(charged: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
-    """One row per batch of ``charged``, whose rows carry their record's ``file_index`` and ``batch_start``."""
+def ledger_by_batch(batching: Batching, rules: Rules) -> DataFrame:
+    """One row per batch. Records are charged before they meet their batch, so just their charges are moved."""
+    charged = batching.number(price(batching.records, rules).select(*POSITION.names, "calculated_rate"))
     totals = charged.groupBy(*BATCH_KEY).agg(
-        (F.col("batch_start") + batch_size).alias("batch_end"),
+        (F.col("batch_start") + batching.size).alias("batch_end"),
         (F.max("file_index") - F.col("batch_start")).alias("records"),
         F.count("*").alias("rows_charged"),
         sum_or_zero("calculated_rate").alias("charge_sum"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.text import all_labels, first_label
-from tariffmill.warehouse.constraints import first_valid_rows
+from tariffmill.warehouse.constraints import first_per_id, is_invalid
 
 # Sums of doubles depend on the order of adding, so they may differ by a cent plus this share of their volume.
 _ABSOLUTE_TOLERANCE, _RELATIVE_TOLERANCE = 0.01, 1e-9
@@ -42,7 +42,7 @@ def balance_by_year(processed: DataFrame, stored: DataFrame, rejected: DataFrame
 def differing_facts(charged: DataFrame, stored: DataFrame) -> DataFrame:
     """Every id on which ``stored`` differs from what a fresh load of ``charged`` would hold, and how."""
     values = F.struct(*_RECORD_COLUMNS, *_CHARGE_COLUMNS)
-    expected = first_valid_rows(charged).select("id", values.alias("expected"))
+    expected = first_per_id(charged.where(~is_invalid())).select("id", values.alias("expected"))
     paired = expected.join(stored.select("id", values.alias("stored")), "id", "full")
 
     def differences(columns: list[str]) -> Column:

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.charging.charges import charge, price
+from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.functions.money import sum_or_zero
@@ -46,7 +46,8 @@ def replace_facts(charged: DataFrame, warehouse: Warehouse) -> None:
 def refresh_database(records: DataFrame, rules: Rules, database: Database, rejects: Table) -> DataFrame:
     """Replace the facts of a created ``database`` with the charged ``records``, and return its own report."""
     with scratch_scope(database.spark):
-        screened = materialise(screen(charge(records, rules, database.sectors())))
+        sectors = database.sectors()
+        screened = materialise(screen(charge(records, rules, sectors), sectors))
         rejects.replace(screened.where(~is_accepted()))
         database.replace_facts(screened.where(is_accepted()))
     return database.report()
@@ -103,7 +104,7 @@ def _create_tables(warehouse: Warehouse, database: Database | None) -> None:
 
 
 def _stage_ledgers(batching: Batching, rules: Rules, warehouse: Warehouse) -> tuple[Draft, Draft]:
-    by_batch = warehouse.batch_ledger.stage(ledger_by_batch(price(batching.numbered(), rules), batching.size))
+    by_batch = warehouse.batch_ledger.stage(ledger_by_batch(batching, rules))
     return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept()), batching.size))
 
 

@@ -18,13 +18,13 @@ def ingest_consumption_files(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Sandbox(spark, data_dir)
     inbox = data.folder / "inbox"
     write_deliveries(data.inbox_lines(), inbox)
-    return with_stored_line_numbers(ingest(inbox.path, data.warehouse()).records(), data.inbox_lines())
+    return with_stored_line_numbers(ingest(inbox.path, data.empty_warehouse()).records(), data.inbox_lines())
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every unreadable line with its place and reason, so that its sender can repair it."""
     data = Sandbox(spark, data_dir)
-    quarantine = data.warehouse().quarantine
+    quarantine = data.empty_warehouse().quarantine
     quarantine.replace(parse_lines(with_headers(data.inbox_lines())).malformed())
     return quarantine.read()
 

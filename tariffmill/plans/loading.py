@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tariffmill.charging.charges import price
 from tariffmill.concurrency import together
 from tariffmill.loading.admission import admit_files
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
@@ -23,6 +22,7 @@ from tariffmill.sources.sheets import write_sheets
 from tariffmill.storage.scratch import scratch_scope
 from tariffmill.warehouse.database import configured_or_embedded_database
 from tariffmill.warehouse.publication import publish_by_year, published_years
+from tariffmill.warehouse.store import Warehouse
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,7 @@ def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = data.folder / "inbox"
     warehouse, *_ = together(
         spark,
-        lambda: data.warehouse(with_sectors=True, with_facts=True),
+        lambda: data.warehouse(with_facts=True),
         lambda: write_deliveries(data.inbox_lines(), inbox / "deliveries"),
         lambda: write_sheets(data.sheets(), inbox.path),
     )
@@ -42,14 +42,18 @@ def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prepare a fresh and an existing warehouse for a run, each twice, and show what they then hold."""
     data = Sandbox(spark, data_dir)
 
-    def prepared(name: str, is_filled: bool) -> DataFrame:
-        warehouse = data.warehouse(name, with_sectors=is_filled, with_facts=is_filled)
+    def prepared(name: str, warehouse: Warehouse) -> DataFrame:
         warehouse.prepare()
         warehouse.prepare()
         fact_rows = F.lit(warehouse.facts.read().count()).cast("long")
         return warehouse.sectors.read().select(F.lit(name).alias("warehouse"), "*", fact_rows.alias("fact_rows"))
 
-    return prepared("fresh", is_filled=False).union(prepared("existing", is_filled=True))
+    fresh, existing = together(
+        spark,
+        lambda: prepared("fresh", data.empty_warehouse("fresh")),
+        lambda: prepared("existing", data.warehouse("existing", with_facts=True)),
+    )
+    return fresh.union(existing)
 
 
 def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +81,7 @@ def load_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Sandbox(spark, data_dir)
     with configured_or_embedded_database(spark) as database:
         database.create(data.sectors())
-        return refresh_database(data.consumptions(), data.rules, database, data.warehouse().rejects)
+        return refresh_database(data.consumptions(), data.rules, database, data.empty_warehouse().rejects)
 
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,15 +92,15 @@ def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the audit ledger: rows and charges of every batch of every file, with running totals."""
     data = Sandbox(spark, data_dir)
-    ledger = data.warehouse().batch_ledger
-    ledger.replace(ledger_by_batch(price(Batching(data.consumptions()).numbered(), data.rules)))
+    ledger = data.empty_warehouse().batch_ledger
+    ledger.replace(ledger_by_batch(Batching(data.consumptions()), data.rules))
     return ledger.read()
 
 
 def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the totals of each file and the run's accumulated totals after it."""
     data = Sandbox(spark, data_dir)
-    ledger = data.warehouse().file_ledger
+    ledger = data.empty_warehouse().file_ledger
     ledger.replace(ledger_by_file(file_totals(data.consumptions(), data.rules)))
     return ledger.read()
 
@@ -104,13 +108,13 @@ def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_atomic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load batch by batch, all or nothing, and show which batches were lost and why."""
     data = Sandbox(spark, data_dir)
-    return load_whole_batches(data.consumptions(), data.rules, data.warehouse(with_sectors=True))
+    return load_whole_batches(data.consumptions(), data.rules, data.warehouse())
 
 
 def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """After an all-or-nothing load, run just the lost batches again and recover their good rows."""
     data = Sandbox(spark, data_dir)
-    warehouse = data.warehouse(with_sectors=True)
+    warehouse = data.warehouse()
     load_whole_batches(data.consumptions(), data.rules, warehouse)
     return replay_lost_batches(data.consumptions(), data.rules, warehouse)
 
@@ -118,7 +122,7 @@ def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a restart: stop a load between storing batches and recording them, then let a new one finish."""
     data = Sandbox(spark, data_dir)
-    warehouse = data.warehouse(with_sectors=True)
+    warehouse = data.warehouse()
     with scratch_scope(spark):
         stopped = ResumableLoad(data.consumptions(), data.rules, warehouse)
         if stopped.waves_left > 1:
@@ -142,7 +146,7 @@ def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_admitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load only the files that are neither resent nor held by the quality gate, and show each file's fate."""
     data = Sandbox(spark, data_dir)
-    return admit_files(data.consumptions(), data.rules, data.warehouse(with_sectors=True))
+    return admit_files(data.consumptions(), data.rules, data.warehouse())
 
 
 def withdraw_held_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +179,7 @@ def reload_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFra
 def rerate_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge the stored facts again under today's rules, update them and list each adjustment."""
     data = Sandbox(spark, data_dir)
-    return rerate_facts(data.warehouse(with_sectors=True, with_facts=True), data.rules)
+    return rerate_facts(data.warehouse(with_facts=True), data.rules)
 
 
 def publish_facts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:

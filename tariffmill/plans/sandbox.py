@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
+from tariffmill.concurrency import together
 from tariffmill.sources.dataset import Dataset
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import new_folder
@@ -27,11 +28,16 @@ class Sandbox(Dataset):
         """All delivered records, charged under the current rules."""
         return charge(self.consumptions(), self.rules, self.sectors())
 
-    def warehouse(self, name: str = "warehouse", with_sectors: bool = False, with_facts: bool = False) -> Warehouse:
-        """A new warehouse, holding copies of the dataset's dimension and facts if asked to."""
-        warehouse = Warehouse(self.spark, (self.folder / name).path)
-        if with_sectors:
-            warehouse.sectors.replace(self.sectors())
-        if with_facts:
-            warehouse.facts.replace(self.facts())
+    def empty_warehouse(self, name: str = "warehouse") -> Warehouse:
+        """A new warehouse without any table."""
+        return Warehouse(self.spark, (self.folder / name).path)
+
+    def warehouse(self, name: str = "warehouse", with_facts: bool = False) -> Warehouse:
+        """A new warehouse that holds a copy of the dataset's dimension and, if asked for, of its facts."""
+        warehouse = self.empty_warehouse(name)
+        together(
+            self.spark,
+            lambda: warehouse.sectors.replace(self.sectors()),
+            lambda: warehouse.facts.replace(self.facts()) if with_facts else warehouse.facts.create(),
+        )
         return warehouse

@@ -20,7 +20,8 @@ findings AS (
     UNION ALL
     SELECT *, 'unknown_category' FROM keyed k
     WHERE category IS NOT NULL AND NOT EXISTS (
-        FROM dim_sectors WHERE k.category = CASE WHEN k.rule_kind = 'tariff' THEN lower(sector_name) ELSE sector_name END
+        FROM dim_sectors
+        WHERE k.category = CASE WHEN k.rule_kind = 'tariff' THEN lower(sector_name) ELSE sector_name END
     )
     UNION ALL
     SELECT *, 'cap_below_floor' FROM keyed k

@@ -19,7 +19,8 @@ levels AS (
 ),
 estimates AS (
     SELECT f.*, n, exp(mean_level + slope * (charge_year - mean_year)) AS estimate
-    FROM fact_consumptions f LEFT JOIN levels l ON l.sector_id = f.sector_id AND l.stratum IS NOT DISTINCT FROM f.stratum
+    FROM fact_consumptions f
+    LEFT JOIN levels l ON l.sector_id = f.sector_id AND l.stratum IS NOT DISTINCT FROM f.stratum
     WHERE consumption IS NULL
 )
 SELECT

@@ -1,6 +1,8 @@
 WITH first_arrivals AS (SELECT file_no, min(received_at) AS received_at FROM consumptions GROUP BY file_no),
 flagged AS (
-    SELECT *, EXISTS (FROM first_arrivals a WHERE a.file_no > c.file_no AND a.received_at < c.received_at) AS is_overtaken
+    SELECT
+        *,
+        EXISTS (FROM first_arrivals a WHERE a.file_no > c.file_no AND a.received_at < c.received_at) AS is_overtaken
     FROM consumptions c
 )
 SELECT

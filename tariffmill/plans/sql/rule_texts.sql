@@ -1,6 +1,7 @@
 -- Every row of the rule sheets with typed keys and its amount as plain number text, null if it is no number.
 WITH sheets AS (
-    SELECT 'tariff' AS rule_kind, NULL AS anio, trim(destino, ' ') AS category, estrato, replace(tarifa, '%', '') AS cell
+    SELECT
+        'tariff' AS rule_kind, NULL AS anio, trim(destino, ' ') AS category, estrato, replace(tarifa, '%', '') AS cell
     FROM tariff_rates
     UNION ALL
     SELECT 'cap', anio, destino, NULL, replace(replace(maximo, '"', ''), '.', '') FROM charge_caps

@@ -31,7 +31,7 @@ RECORD_INCREMENTS = 3
 def stream_charge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Watch a folder and charge each newly delivered file exactly once, also across restarts."""
     data = Sandbox(spark, data_dir)
-    inbox, warehouse = data.folder / "inbox", data.warehouse(with_sectors=True)
+    inbox, warehouse = data.folder / "inbox", data.warehouse()
     for _ in deliver_files(data.inbox_lines(), inbox, FILE_INCREMENTS):
         charge_new_files(line_stream(spark, inbox.path), data.rules, warehouse).awaitTermination()
     return with_stored_line_numbers(warehouse.charges.read(), data.inbox_lines())
@@ -40,7 +40,7 @@ def stream_charge_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a fact table current from a stream of records and corrections that arrive out of order."""
     data = Sandbox(spark, data_dir)
-    warehouse = data.warehouse(with_sectors=True)
+    warehouse = data.warehouse()
     _replay(data, lambda records: keep_facts_current(records, data.rules, warehouse))
     return warehouse.facts.read(with_lineage=True).select(*FACT.names, *POSITION.names)
 
@@ -48,7 +48,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the ledger of rows and charges per file, with running totals, while records stream in."""
     data = Sandbox(spark, data_dir)
-    ledger = data.warehouse().file_ledger
+    ledger = data.empty_warehouse().file_ledger
     _replay(data, lambda records: keep_file_ledger(records, data.rules, ledger))
     return ledger.read().drop("batches")
 
@@ -56,7 +56,7 @@ def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the charge report of each year and sector up to date as records arrive."""
     data = Sandbox(spark, data_dir)
-    report = data.warehouse().running_report
+    report = data.empty_warehouse().running_report
     _replay(data, lambda records: keep_running_report(records, data.rules, data.sectors(), report))
     return report.read()
 
@@ -64,7 +64,7 @@ def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor intake by day of arrival: rows charged, rows that the warehouse would refuse, and money."""
     data = Sandbox(spark, data_dir)
-    intake = data.warehouse().daily_intake
+    intake = data.empty_warehouse().daily_intake
     _replay(data, lambda records: keep_daily_intake(records, data.rules, data.sectors(), intake))
     return intake.read()
 
@@ -72,7 +72,7 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass each record on once, dropping doubled lines and resent files from the stream but not corrections."""
     data = Sandbox(spark, data_dir)
-    output = data.warehouse().distinct_records
+    output = data.empty_warehouse().distinct_records
     _replay(data, lambda records: pass_first_occurrences(records, output))
     return output.read()
 
@@ -87,7 +87,7 @@ def stream_charge_changing_rules(spark: SparkSession, data_dir: str) -> DataFram
         (name, data.sheets()._replace(tariffs=data.proposals().where(F.col("proposal") == name)))
         for name in proposal_names(data.proposals())
     ]
-    book, charges = RuleBook(data.folder / "rules"), data.warehouse().edition_charges
+    book, charges = RuleBook(data.folder / "rules"), data.empty_warehouse().edition_charges
     landing = data.folder / "landing"
     for increment in deliver_records(data.consumptions(), landing, len(editions)):
         name, sheets = editions[increment]

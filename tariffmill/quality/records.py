@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import describe, with_sector
-from tariffmill.functions.text import first_label, loose_name
+from tariffmill.functions.text import loose_name
 from tariffmill.operators.hot_keys import drop_single_keys
-from tariffmill.operators.lookups import as_lookup, broadcast_if_small, join_groups
+from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.schemas import READING, RECORD, TEXT
-from tariffmill.warehouse.constraints import MAX_TEXT_LENGTH, row_faults
+from tariffmill.warehouse.constraints import MAX_TEXT_LENGTH, mark_unknown_sectors, row_faults
 
 
 def count_violations(fact_sets: Mapping[str, DataFrame], sectors: DataFrame) -> DataFrame:
@@ -19,15 +19,14 @@ def count_violations(fact_sets: Mapping[str, DataFrame], sectors: DataFrame) ->
 
     Constraints are counted independently, so one row can break several.
     """
-    known = broadcast_if_small(sectors.select("sector_id", F.lit(True).alias("is_known")).distinct())
-    fact_faults = row_faults() | {"unknown_sector": F.col("sector_id").isNotNull() & F.col("is_known").isNull()}
+    fact_faults = row_faults() | {"unknown_sector": F.col("unknown_sector")}
     sector_faults = {
         "null_id": F.col("sector_id").isNull(),
         "null_name": F.col("sector_name").isNull(),
         "long_name": F.length("sector_name") > MAX_TEXT_LENGTH,
     }
     counts = [
-        _violations(subject, rows.join(known, "sector_id", "left"), "id", fact_faults)
+        _violations(subject, mark_unknown_sectors(rows, sectors), "id", fact_faults)
         for subject, rows in fact_sets.items()
     ]
     counts.append(_violations("dimension", sectors, "sector_id", sector_faults))

@@ -16,7 +16,8 @@ from tariffmill.storage.scratch import materialise
 DEFAULT_PATTERN = "*.txt"
 
 _SPLIT = ["path", "split_start"]
-_PART_FILE = r"/part-\d{5}[^/]*\z"
+# Endings of a path whose digits are not the delivery's number: a part file, or the name of a compression.
+_NUMBERED_ENDING = r"(/part-\d{5}[^/]*|\.bz2|\.lz4)\z"
 _LAST_NUMBER = r"((?<==)-\d+|\d+)[^/\d]*\z"
 
 
@@ -42,7 +43,7 @@ def place_lines(text: DataFrame) -> DataFrame:
         with_content(scanned)
         .groupBy(*_SPLIT)
         .agg(F.count("*").alias("lines"), F.min("sequence").alias("first"), first_content("sequence").alias("opening"))
-        .withColumn("delivery", F.regexp_replace(F.url_decode("path"), _PART_FILE, ""))
+        .withColumn("delivery", F.regexp_replace(F.url_decode("path"), _NUMBERED_ENDING, ""))
         .withColumn("number", F.regexp_extract("delivery", _LAST_NUMBER, 1).try_cast("long"))
     )
     # The windows run over one row per split.

@@ -55,7 +55,9 @@ class ParsedLines:
         )
 
 
-def parse_lines(lines: DataFrame, separator: str = ",", to_amount: Callable[[Column], Column] = to_number) -> ParsedLines:
+def parse_lines(
+    lines: DataFrame, separator: str = ",", to_amount: Callable[[Column], Column] = to_number
+) -> ParsedLines:
     """Parse lines that carry their file's layout, as those of ``read_deliveries`` and ``with_headers`` do.
 
     Empty fields are null and text stays untrimmed.

@@ -14,7 +14,6 @@ from tariffmill.sources.deliveries import place_lines
 from tariffmill.sources.records import parse_lines
 from tariffmill.storage.table import Table
 from tariffmill.streaming.runner import each_increment, start
-from tariffmill.warehouse.constraints import invalid_rows
 from tariffmill.warehouse.store import Warehouse
 
 
@@ -53,12 +52,7 @@ def keep_facts_current(
     """Merge records and corrections into the fact table. Whatever their order, an id ends with its latest line."""
 
     def apply(increment: DataFrame, label: str) -> None:
-        charged = charge(increment, rules, warehouse.sectors.read())
-        together(
-            increment.sparkSession,
-            lambda: merge_corrections(charged, warehouse),
-            lambda: warehouse.rejects.append(invalid_rows(charged), label),
-        )
+        merge_corrections(charge(increment, rules, warehouse.sectors.read()), warehouse, label)
 
     return start(each_increment(records, "append", apply), warehouse.facts.folder, interval)
 

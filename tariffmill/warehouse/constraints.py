@@ -1,7 +1,7 @@
 """The fact table's constraints, checked before anything is written.
 
-An id is unique, present and at most 255 characters; sector, rate and charge are present. Charging takes each
-sector from the target's own dimension, so a category that would break the foreign key shows as a null sector.
+An id is unique, present and at most 255 characters; sector, rate and charge are present; and the sector is
+one of the dimension's. A checked row carries its ``reasons`` for rejection, null if it has none.
 """
 
 from functools import reduce
@@ -10,9 +10,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.functions.text import all_labels
+from tariffmill.functions.text import all_labels, first_label
 from tariffmill.operators.hot_keys import REPEAT, TAKEN, with_standing
-from tariffmill.operators.lookups import narrow_down
+from tariffmill.operators.lookups import broadcast_if_small, narrow_down
 from tariffmill.schemas import POSITION
 
 MAX_TEXT_LENGTH = 255
@@ -24,11 +24,11 @@ _TIE_BREAKS = ["rate", "calculated_rate"]
 def row_faults() -> dict[str, Column]:
     """What can be wrong with one row on its own, by name."""
     return {
-        "null_id": F.col("id").isNull(),
+        "null_id": F.isnull("id"),
         "long_id": F.length("id") > MAX_TEXT_LENGTH,
-        "null_sector": F.col("sector_id").isNull(),
-        "null_rate": F.col("rate").isNull(),
-        "null_charge": F.col("calculated_rate").isNull(),
+        "null_sector": F.isnull("sector_id"),
+        "null_rate": F.isnull("rate"),
+        "null_charge": F.isnull("calculated_rate"),
     }
 
 
@@ -37,35 +37,43 @@ def is_invalid() -> Column:
     return reduce(or_, row_faults().values())
 
 
-def invalid_rows(charged: DataFrame) -> DataFrame:
-    """The rows that are wrong on their own, with their ``reasons``."""
-    return charged.where(is_invalid()).withColumn("reasons", all_labels(row_faults()))
-
-
-def first_valid_rows(charged: DataFrame) -> DataFrame:
-    """The rows that :func:`screen` accepts for an empty table, for jobs that have no use for the others."""
-    first = F.min_by(F.struct(*charged.drop("id").columns), F.struct(*POSITION.names, *_TIE_BREAKS))
-    return charged.where(~is_invalid()).groupBy("id").agg(first.alias("first")).select("id", "first.*")
+def is_accepted() -> Column:
+    """Whether :func:`check_rows` or :func:`screen` let a row through."""
+    return F.isnull("reasons")
 
 
-def latest_valid_rows(charged: DataFrame) -> DataFrame:
-    """Each id's valid row from its latest line. Of several charges for that line, the lowest counts."""
-    lateness = F.struct(*POSITION.names, *(-F.col(name) for name in _TIE_BREAKS))
-    latest = F.max_by(F.struct(*charged.drop("id").columns), lateness)
-    return charged.where(~is_invalid()).groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
+def mark_unknown_sectors(rows: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Add ``unknown_sector``, which is true if a row has a sector that the dimension lacks."""
+    known = broadcast_if_small(sectors.select(F.col("sector_id").alias("_known")).distinct())
+    matched = rows.join(known, F.col("sector_id") == F.col("_known"), "left")
+    return matched.withColumn("unknown_sector", F.isnotnull("sector_id") & F.isnull("_known")).drop("_known")
 
 
-def is_accepted() -> Column:
-    """Whether :func:`screen` let a row through."""
-    return F.col("reasons").isNull()
+def check_rows(charged: DataFrame, sectors: DataFrame) -> DataFrame:
+    """Add the ``reasons`` that do not depend on other rows, which is every constraint but the unique id."""
+    faults = row_faults() | {"unknown_sector": F.col("unknown_sector")}
+    return mark_unknown_sectors(charged, sectors).withColumn("reasons", all_labels(faults)).drop("unknown_sector")
 
 
-def screen(charged: DataFrame, stored: DataFrame | None = None) -> DataFrame:
-    """Add every row's ``reasons`` for rejection, null if it may be loaded next to the ``stored`` facts.
+def screen(charged: DataFrame, sectors: DataFrame, stored: DataFrame | None = None) -> DataFrame:
+    """:func:`check_rows`, and then accept only each id's first valid row, unless the id is among the ``stored``.
 
     An invalid row never blocks a later valid one.
     """
     taken = None if stored is None else narrow_down(stored, charged, "id")
-    ranked = with_standing(charged, "id", ~is_invalid(), POSITION.names, _TIE_BREAKS, taken)
-    key_faults = {"repeated_id": F.col("standing") == REPEAT, "already_stored": F.col("standing") == TAKEN}
-    return ranked.withColumn("reasons", all_labels(row_faults() | key_faults)).drop("standing")
+    ranked = with_standing(check_rows(charged, sectors), "id", is_accepted(), POSITION.names, _TIE_BREAKS, taken)
+    key_fault = first_label({"repeated_id": F.col("standing") == REPEAT, "already_stored": F.col("standing") == TAKEN})
+    return ranked.withColumn("reasons", F.coalesce("reasons", key_fault)).drop("standing")
+
+
+def first_per_id(valid: DataFrame) -> DataFrame:
+    """The rows that :func:`screen` accepts for an empty table, for jobs that have no use for the others."""
+    first = F.min_by(F.struct(*valid.drop("id").columns), F.struct(*POSITION.names, *_TIE_BREAKS))
+    return valid.groupBy("id").agg(first.alias("first")).select("id", "first.*")
+
+
+def latest_per_id(valid: DataFrame) -> DataFrame:
+    """Each id's row from its latest line. Of several charges for that line, the lowest counts."""
+    lateness = F.struct(*POSITION.names, *map(F.negative, _TIE_BREAKS))
+    latest = F.max_by(F.struct(*valid.drop("id").columns), lateness)
+    return valid.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")

@@ -38,7 +38,11 @@ def published_years(folder: Folder) -> DataFrame:
         read_published(folder)
         .withColumn("data_file", F.col("_metadata.file_name"))
         .groupBy("charge_year", "sector_name", "data_file")
-        .agg(F.count("*").alias("facts"), F.sum("consumption").alias("consumed"), F.sum("calculated_rate").alias("charged"))
+        .agg(
+            F.count("*").alias("facts"),
+            F.sum("consumption").alias("consumed"),
+            F.sum("calculated_rate").alias("charged"),
+        )
         .groupBy("charge_year")
         .agg(
             F.sum("facts").alias("row_count"),

@@ -86,7 +86,7 @@ class Warehouse:
 
     def stage_facts(self, charged: DataFrame, stored: DataFrame | None = None) -> Draft:
         """Draft the rows of ``charged`` that may stand next to the ``stored`` facts, and set the rejects aside."""
-        return self.facts.stage(screen(charged, stored), keep=is_accepted())
+        return self.facts.stage(screen(charged, self.sectors.read(), stored), keep=is_accepted())
 
     def forget_batches(self) -> None:
         """Drop what is recorded about stored batches. Call it before the facts that they describe go."""

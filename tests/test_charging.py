@@ -35,7 +35,7 @@ CASES = {
 
 @pytest.fixture(scope="module")
 def records(spark):
-    return examples.records(spark, *((name, *reading, 1, line) for line, (name, (reading, _)) in enumerate(CASES.items())))
+    return examples.records(spark, *((name, *CASES[name][0], 1, line) for line, name in enumerate(CASES)))
 
 
 @pytest.fixture(scope="module")

@@ -65,7 +65,8 @@ def test_a_refreshed_warehouse_is_reported_published_and_emptied(run, inbox, tmp
     assert rows_of(run("report", warehouse)) == [(2, 150.0, 300.0, 100.0, 200.0)]
     script.write_text("SELECT id FROM {rejects} EXCEPT SELECT id FROM {facts}")
     assert rows_of(run("report", warehouse, "--script", script)) == [("c",)]
-    assert rows_of(run("publish", warehouse, tmp_path / "out"), "charge_year", "charge_sum") == [(2023, 200), (2024, 100)]
+    published = run("publish", warehouse, tmp_path / "out")
+    assert rows_of(published, "charge_year", "charge_sum") == [(2023, 200), (2024, 100)]
 
     main(["show", str(warehouse), "rejects"])
     assert "repeated_id" in capsys.readouterr().out

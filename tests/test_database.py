@@ -43,7 +43,8 @@ def test_ids_and_doubles_survive_the_trip(spark, database):
     ids = ["a", "a ", "A", "", "'; --", "é", "e\N{COMBINING ACUTE ACCENT}", "😀" * 255]
     facts = [(id, None, 1, None, 0.1 + 0.2, 1.7000000476837158, -1e300) for id in ids]
     database.replace_facts(frame(spark, facts, schemas.FACT))
-    assert [row[: len(schemas.FACT)] for row in rows_of(database.query("SELECT * FROM billing.facts"))] == in_order(facts)
+    stored = rows_of(database.query("SELECT * FROM billing.facts"))
+    assert [row[: len(schemas.FACT)] for row in stored] == in_order(facts)
 
 
 @pytest.mark.parametrize(("column", "value"), [("id", "same"), ("id", "x" * 256), ("sector_id", 99), ("rate", None)])

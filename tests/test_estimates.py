@@ -37,7 +37,8 @@ def squared_distance(values) -> float:
 
 
 def facts_of(spark, sectors: dict[int, list[float]]):
-    return frame(spark, [("id", 2024, sector, None, used) for sector in sectors for used in sectors[sector]], schemas.FACT)
+    facts = [("id", 2024, sector, None, used) for sector in sectors for used in sectors[sector]]
+    return frame(spark, facts, schemas.FACT)
 
 
 @pytest.mark.parametrize("name", [name for name in all_plans() if not has_cross_check(name)])
@@ -98,21 +99,22 @@ def test_bands_are_the_best_of_all_cuts_even_among_very_close_values(spark):
     for sector, lows in found.items():
         values = sectors[sector]
         places = [at for at in range(1, len(values)) if values[at - 1] < values[at]]
-        best = min(itertools.combinations(places, 3), key=lambda cuts: sum(map(squared_distance, np.split(values, cuts))))
+        all_cuts = itertools.combinations(places, 3)
+        _, best = min((sum(map(squared_distance, np.split(values, cuts))), cuts) for cuts in all_cuts)
         assert lows == [values[at] for at in (0, *best)]
 
 
 def test_suggested_strata_clearly_beat_guessing_the_commonest(spark, sample_data):
     homes = Dataset(spark, sample_data).consumptions().where("trim(destino) = 'Residencial' AND consumo > 0")
     training = homes.where("estrato BETWEEN 1 AND 6 AND line_no % 5 != 0")
-    ((commonest,), _), = Counter(rows_of(training, "estrato")).most_common(1)
+    (commonest,) = training.agg(F.mode("estrato")).first()
     suggestions = models.predict_missing_stratum(spark, sample_data)
     columns = ["file_no", "line_no", "estrato"]
     assert rows_of(suggestions, *columns) == rows_of(homes.exceptAll(training), *columns)
 
     tests = rows_of(suggestions.where("use_case = 'test'"), "estrato", "predicted_stratum")
-    gain = np.mean([actual == predicted for actual, predicted in tests]) - np.mean([row[0] == commonest for row in tests])
-    assert gain >= 0.15
+    accuracy = np.mean([actual == predicted for actual, predicted in tests])
+    assert accuracy >= np.mean([actual == commonest for actual, _ in tests]) + 0.15
 
     actual, predicted = (Counter(side) for side in zip(*tests))
     scores = rows_of(held_out_accuracy(suggestions), "stratum", "test_rows", "predicted_rows", "right_rows")

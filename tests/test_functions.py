@@ -46,7 +46,8 @@ def test_numbers_are_read_strictly(spark, function, readable, unreadable):
 
 def test_rounding_takes_halves_of_the_shortest_decimal_form_away_from_zero(spark):
     chance = random.Random(1)
-    halves = [float(f"{chance.randrange(-(10**size), 10**size)}.{n % 100:02d}5") for size in range(12) for n in range(300)]
+    wholes = [chance.randrange(-(10**digits), 10**digits) for digits in range(12) for _ in range(300)]
+    halves = [float(f"{whole}.{chance.randrange(100):02d}5") for whole in wholes]
     amounts = [1.005, 2.675, 0.0, 5e-324, *halves, *(chance.lognormvariate(8, 5) for _ in range(3000))]
     expected = {amount: float(Decimal(repr(amount)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for amount in amounts}
     assert applied(spark, round_to_cents, amounts, "double") == expected

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from tariffmill import schemas
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
@@ -86,6 +87,14 @@ def test_a_load_survives_tasks_that_die_halfway(spark, warehouse):
     assert reasons_of(warehouse) == [(1, line, "repeated_id") for line in range(50, 200)]
 
 
+@pytest.mark.parametrize("load", [replace_facts, append_facts, merge_corrections])
+def test_a_sector_that_the_dimension_lacks_is_rejected_and_blocks_nothing(spark, warehouse, load):
+    rows = charged(spark, record(1, 1, "a", 30), record(1, 2, "a", 40), record(1, 3, "a", 50))
+    load(rows.withColumn("sector_id", F.when(rows.line_no == 2, rows.sector_id).otherwise(99)), warehouse)
+    assert charges_of(warehouse) == [("a", 40.0)]
+    assert reasons_of(warehouse) == [(1, 1, "unknown_sector"), (1, 3, "unknown_sector")]
+
+
 def test_appending_never_touches_stored_facts_and_adds_nothing_the_second_time(spark, filled):
     rows = charged(spark, record(2, 1, "kept", 99), record(2, 2, "KEPT", 50), record(2, 3, "KEPT", 60))
     stored_files = set(filled.facts.read().inputFiles())
@@ -132,7 +141,8 @@ def test_withdrawing_a_file_leaves_what_a_load_without_it_would(spark, filled):
 def test_rerating_updates_the_facts_so_that_a_second_time_changes_nothing(spark, filled):
     dearer = examples.rules(spark, tariffs=[("Oficial", None, "2%")])
     assert rows_of(rerate_facts(filled, dearer), "status", "adjustment") == [("raised", 30.0), ("raised", 40.0)]
-    assert rows_of(filled.facts.read(with_lineage=True), "rate", "calculated_rate", "line_no") == [(2, 60, 1), (2, 80, 2)]
+    facts = filled.facts.read(with_lineage=True)
+    assert rows_of(facts, "rate", "calculated_rate", "line_no") == [(2, 60, 1), (2, 80, 2)]
     assert rows_of(rerate_facts(filled, dearer), "status") == [("same",)] * 2
 
 
@@ -168,7 +178,8 @@ def test_a_load_that_stops_at_every_step_still_ends_with_each_row_once(spark, ru
 
     assert charges_of(warehouse) == [("a", 30.0), ("b", 31.0), ("c", 33.0), ("d", 34.0), ("e", 36.0)]
     assert reasons_of(warehouse) == [(0, 2, "repeated_id"), (1, 5, "repeated_id")]
-    assert rows_of(progress_report(warehouse)) == [(0, 0, 2, 0, 61), (0, 2, 1, 1, 33), (1, 0, 1, 1, 34), (1, 2, 1, 0, 36)]
+    batches = rows_of(progress_report(warehouse))
+    assert batches == [(0, 0, 2, 0, 61), (0, 2, 1, 1, 33), (1, 0, 1, 1, 34), (1, 2, 1, 0, 36)]
     assert recorded_files < set(warehouse.facts.read().inputFiles())
     assert restarted(waves=4).waves_left == 0
     with pytest.raises(ValueError, match="batches of 2 records"):

@@ -138,8 +138,9 @@ def test_requests_are_served_in_order_and_refused_ones_block_nothing(spark, clai
         else:
             held |= keys
 
-    claims = frame(spark, [(turn, key) for turn, keys in enumerate(requests) for key in keys], "request long, id string")
-    assert rows_of(refused_requests(claims, ["request"], "id", claims_per_block)) == expected
+    claims = [(turn, key) for turn, keys in enumerate(requests) for key in keys]
+    refused = refused_requests(frame(spark, claims, "request long, id string"), ["request"], "id", claims_per_block)
+    assert rows_of(refused) == expected
 
 
 def test_records_are_numbered_and_batched_despite_gaps(large_scale):

@@ -1,6 +1,6 @@
 """Reading deliveries and rule sheets from real files. Their contents, broken lines included, are made up."""
 
-import gzip
+import bz2
 
 import pytest
 
@@ -74,7 +74,7 @@ def test_every_line_is_skipped_read_or_quarantined(spark, tmp_path):
         '"1.234,5",a,2024,1,c': "bad_amount",
     }
     texts = ["\N{BYTE ORDER MARK}" + header + "\r", *good, *bad, "  ", header]
-    (tmp_path / "readings-4.txt.gz").write_bytes(gzip.compress("\n".join(texts).encode()))
+    (tmp_path / "readings-4.txt.bz2").write_bytes(bz2.compress("\n".join(texts).encode()))
     (tmp_path / "readings-5.txt").write_text("id,year\na,2024")
 
     parsed = parse_lines(read_deliveries(spark, str(tmp_path), "*.txt*")).stored()

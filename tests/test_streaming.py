@@ -113,7 +113,8 @@ def test_repeats_are_dropped_across_stops_but_corrections_pass(warehouse, arrivi
     with stop(warehouse.distinct_records):
         run(record(2, 1, "a", -0.0), record(2, 2, "a", 2), record(2, 3, None, 1))
     run(record(3, 1, "a", 2))
-    assert rows_of(warehouse.distinct_records.read(), "id", "consumo") == [(None, 100), (None, 100), ("a", 0), ("a", 200)]
+    passed = rows_of(warehouse.distinct_records.read(), "id", "consumo")
+    assert passed == [(None, 100), (None, 100), ("a", 0), ("a", 200)]
 
 
 def test_new_tariffs_caps_and_floors_take_effect_without_a_restart(spark, rules, warehouse, folder, arriving):

@@ -21,6 +21,7 @@ BATCH_KEY = ["file_no", "batch_start"]
 _BLOCK_KEY = ["file_no", "_block"]
 _BLOCK_OF_LINE = "shiftright(line_no, 6)"
 _BIT_OF_LINE = "shiftleft(1L, int(line_no & 63))"
+# Shifting the bits of all later lines out leaves this line and those before it to be counted.
 _PLACE_IN_BLOCK = "bit_count(shiftleft(_lines, 63 - int(line_no & 63)))"
 
 
@@ -52,13 +53,15 @@ class Batching:
         blocks = self._blocks.withColumns(
             {"_records": F.bit_count("_lines"), "_batches": batches_begun("_through") - batches_begun("_before")}
         )
-        blocks = with_running(blocks, {"_records": "_records", "_batches": "_batches"}, _BLOCK_KEY)
+        blocks = with_running(blocks, {"_run_records": "_records", "_run_batches": "_batches"}, _BLOCK_KEY)
+        records_of_earlier_files = F.col("_run_records") - F.col("_through")
+        batches_of_earlier_files = F.col("_run_batches") - batches_begun("_through")
         return self._place(self.records, materialise(blocks)).select(
             *self.records.columns,
             "file_index",
-            (F.col("_records") - F.col("_through") + F.col("file_index")).alias("run_index"),
+            (records_of_earlier_files + F.col("file_index")).alias("run_index"),
             "batch_start",
-            (F.col("_batches") - batches_begun("_through") + batches_begun("file_index")).alias("run_batch"),
+            (batches_of_earlier_files + batches_begun("file_index")).alias("run_batch"),
         )
 
     def batches(self) -> DataFrame:

@@ -64,6 +64,7 @@ def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -
 
     A removed id is succeeded by its first valid row among the other files of ``charged``, if there is one.
     Only partitions that lose a fact are rewritten, and the removals are stored before any fact changes.
+    Take the files out of the inbox too, or the next load brings them back.
     """
     files = as_lookup(files.select("file_no").distinct())
     removed = materialise(

@@ -5,6 +5,7 @@ best cuts between bins are then found by dynamic programming, one task per secto
 coarse, just those are split by another scan.
 """
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -56,38 +57,44 @@ def _summarise(values: DataFrame) -> DataFrame:
 def _assign_bands(bins: DataFrame, bands: int) -> DataFrame:
     """Add the ``band`` of each bin in the best split of its sector; null if the sector has too few bins."""
 
-    # Nested, so that it travels with the job and executors do not need this package.
-    def assign(sector):
-        import numpy as np
+    # The helpers are nested, so that they travel with the job and executors do not need this package.
+    def add_band(scores, weight, level, used):
+        """From the best ``scores`` of each first so many bins in ``used`` bands, those in one more, and its cuts.
+
+        A later end never has an earlier last cut, so every search halves the range of the next ones.
+        """
+        size = len(scores) - 1
+        new_scores, last_cuts = np.zeros(size + 1), np.zeros(size + 1, dtype=int)
+        searches = [(size if used == bands - 1 else used + 1, size, used, size - 1)]
+        while searches:
+            first_end, last_end, first_cut, last_cut = searches.pop()
+            if first_end <= last_end:
+                end = (first_end + last_end) // 2
+                tried = slice(first_cut, min(last_cut + 1, end))
+                offers = scores[tried] + (level[end] - level[tried]) ** 2 / (weight[end] - weight[tried])
+                cut = first_cut + offers.argmax()
+                new_scores[end], last_cuts[end] = offers[cut - first_cut], cut
+                searches += [(first_end, end - 1, first_cut, cut), (end + 1, last_end, cut, last_cut)]
+        return new_scores, last_cuts
+
+    def best_ends(weight, level):
+        """Where each band ends. The least squared distance is the most (summed level)**2 / weight over the bands."""
+        scores, cuts = level**2 / np.maximum(weight, 1), []
+        for used in range(1, bands):
+            scores, last_cuts = add_band(scores, weight, level, used)
+            cuts.append(last_cuts)
+        ends = [len(scores) - 1]
+        for last_cuts in reversed(cuts):
+            ends.insert(0, last_cuts[ends[0]])
+        return ends
 
-        sector, size = sector.sort_values("low"), len(sector)
-        if size < bands:
+    def assign(sector):
+        if len(sector) < bands:
             return sector.assign(band=None)
+        sector = sector.sort_values("low")
         centred = sector["level_sum"] - sector["facts"] * (sector["level_sum"].sum() / sector["facts"].sum())
         weight, level = (np.concatenate([[0], np.cumsum(column)]) for column in (sector["facts"], centred))
-
-        # Least squared distance is most (sum of levels)**2 / weight, added over the bands. ``score[end]`` is the
-        # best for the first ``end`` bins. A later end never has an earlier last cut, which halves each search.
-        score, cuts = level**2 / np.maximum(weight, 1), []
-        for used in range(1, bands):
-            better, cut = np.zeros(size + 1), np.zeros(size + 1, dtype=int)
-            searches = [(size if used == bands - 1 else used + 1, size, used, size - 1)]
-            while searches:
-                first_end, last_end, first_cut, last_cut = searches.pop()
-                if first_end <= last_end:
-                    end = (first_end + last_end) // 2
-                    tried = slice(first_cut, min(last_cut + 1, end))
-                    scores = score[tried] + (level[end] - level[tried]) ** 2 / (weight[end] - weight[tried])
-                    best = scores.argmax()
-                    better[end], cut[end] = scores[best], first_cut + best
-                    searches += [(first_end, end - 1, first_cut, cut[end]), (end + 1, last_end, cut[end], last_cut)]
-            score = better
-            cuts.append(cut)
-
-        ends = [size]
-        for cut in reversed(cuts):
-            ends.insert(0, cut[ends[0]])
-        return sector.assign(band=np.searchsorted(ends, np.arange(size), side="right") + 1)
+        return sector.assign(band=np.searchsorted(best_ends(weight, level), np.arange(len(sector)), side="right") + 1)
 
     return bins.groupBy("sector_id").applyInPandas(assign, schema_of(bins.schema, band=INT))
 

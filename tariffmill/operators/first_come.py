@@ -48,6 +48,7 @@ def _settle_blocks(state: DataFrame) -> DataFrame:
 
     # Nested, so that it travels with the job and executors do not need this package.
     def settle(block):
+        """Serve a block's requests in turn. A key is in doubt while an undecided earlier request may still take it."""
         block = block.sort_values("turn")
         held = set(block["key"][block["held"]])
         in_doubt = set(block["key"][block["first_block"] < block["block"]])

@@ -58,32 +58,39 @@ def with_standing(
     Rows are ordered by ``place``, which few of them share, and then by ``tie_breaks``. For a key that occurs in
     ``taken``, the earliest row is ``taken`` instead. Competing rows have a short key and no nulls in their place.
     """
-    keyed = rows.withColumns({"_competes": competes, "_is_holder": F.lit(False)})
-    lane = F.xxhash64(*place)
-
-    # Sampling by a hash of the place lets Spark thin the rows out at the scan, before anything is computed.
-    sampled = keyed.where(F.abs(lane / 2.0**63) <= _sample_fraction(rows)).where("_competes")
-    hot = _hot_digests(sampled, key, F.min(F.struct(F.struct(*place).alias("place"), key)).alias("_sampled"))
-    # A row that follows a sampled row of its key is a repeat for certain, so it may go to any task.
-    follows_sampled = (F.col(key) == F.col("_sampled")[key]) & (F.struct(*place) > F.col("_sampled.place"))
-    spread = (
-        keyed.join(F.broadcast(hot), F.xxhash64(key) == F.col("_digest"), "left")
-        .withColumn("_lane", F.when(~F.col("_competes") | follows_sampled, lane))
-        .drop("_digest", "_sampled")
-    )
+    entrants = _with_lanes(rows.withColumns({"_competes": competes, "_is_holder": F.lit(False)}), key, place)
     if taken is not None:
-        spread = spread.unionByName(taken.select(key, F.lit(True).alias("_is_holder")), allowMissingColumns=True)
+        holders = taken.select(key, F.lit(True).alias("_is_holder"))
+        entrants = entrants.unionByName(holders, allowMissingColumns=True)
 
-    # Holders have no place and so sort before the rows of their key.
-    follows_holder = F.lag("_is_holder").over(Window.partitionBy(key, "_lane").orderBy(*place, *tie_breaks))
+    # A holder has neither lane nor place, and so sorts right before the earliest row of its key.
+    previous_is_holder = F.lag("_is_holder").over(Window.partitionBy(key, "_lane").orderBy(*place, *tie_breaks))
     standing = (
         F.when(~F.col("_competes"), None)
         .when(F.col("_lane").isNotNull(), REPEAT)
-        .when(follows_holder.isNull(), FIRST)
-        .when(follows_holder, TAKEN)
+        .when(previous_is_holder.isNull(), FIRST)
+        .when(previous_is_holder, TAKEN)
         .otherwise(REPEAT)
     )
-    return spread.withColumn("standing", standing).where(~F.col("_is_holder")).select(*rows.columns, "standing")
+    return entrants.withColumn("standing", standing).where(~F.col("_is_holder")).select(*rows.columns, "standing")
+
+
+def _with_lanes(rows: DataFrame, key: str, place: Sequence[str]) -> DataFrame:
+    """Add a salt, ``_lane``, to the rows that cannot come first and so need not meet the others of their key.
+
+    Those are the rows that do not compete, and those that come after a competing row of their key in the
+    sample. Of a hot key that leaves only the rows before its earliest sampled one, about a thousand.
+    """
+    salt, position = F.xxhash64(*place), F.struct(*place)
+    # Sampling by a hash of the place lets Spark thin the rows out at the scan, before anything is computed.
+    sampled = rows.where(F.abs(salt / 2.0**63) <= _sample_fraction(rows)).where("_competes")
+    hot = _hot_digests(sampled, key, F.min(F.struct(position.alias("position"), key)).alias("_earliest"))
+    comes_later = (F.col(key) == F.col("_earliest")[key]) & (position > F.col("_earliest.position"))
+    return (
+        rows.join(F.broadcast(hot), F.xxhash64(key) == F.col("_digest"), "left")
+        .withColumn("_lane", F.when(~F.col("_competes") | comes_later, salt))
+        .drop("_digest", "_earliest")
+    )
 
 
 def _sample_fraction(rows: DataFrame) -> float:

@@ -13,6 +13,8 @@ _CELL_BYTES = 16
 
 # Files this many times smaller than the limit, such as the rule sheets, are not worth a job to measure them.
 _NEGLIGIBLE = 256
+# Files up to this many times the limit cost less to shuffle than to thin out first.
+_CHEAP_TO_SHUFFLE = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -54,7 +56,7 @@ def narrow_down(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """
     digest = F.xxhash64(key)
     wanted = few.select(digest.alias("_digest"))
-    if _stored_bytes(many) < _broadcast_limit(many) or not fits_broadcast(wanted):
+    if _stored_bytes(many) < _CHEAP_TO_SHUFFLE * _broadcast_limit(many) or not fits_broadcast(wanted):
         return many
     return many.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
 

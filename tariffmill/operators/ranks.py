@@ -60,17 +60,19 @@ def nearest_rank(percent: int) -> Position:
     return lambda size: quotient_up(size * percent, 100)
 
 
-def values_at(rows: DataFrame, groups: Sequence[str], value: str, positions: Mapping[str, Position]) -> DataFrame:
+def values_at(
+    rows: DataFrame, groups: Sequence[str], value: str, positions: Mapping[str, Position], min_rows: int = 1
+) -> DataFrame:
     """One row per group: its ``row_count`` and, by name, its never-null ``value`` at each sorted position.
 
-    A position is a function of the group's size and counts from 1.
+    A position is a function of the group's size and counts from 1. Groups of fewer than ``min_rows`` give no row.
     """
     covers = {
         name: position(F.col("total")).between(F.col("before") + 1, F.col("through"))
         for name, position in positions.items()
     }
     banded = rows.select(*groups, value, number_band(value))
-    wanted = band_totals(banded, groups, F.lit(1)).where(reduce(or_, covers.values()))
+    wanted = band_totals(banded, groups, F.lit(1)).where((F.col("total") >= min_rows) & reduce(or_, covers.values()))
     # Counting equal values first makes one row of a tie, however many rows share it.
     tallies = rows_of_bands(banded, wanted, groups).groupBy(*groups, "band", "before", "total", value).count()
     return (

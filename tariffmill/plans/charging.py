@@ -7,12 +7,19 @@ from tariffmill.plans.sandbox import Sandbox
 
 
 def charge_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge every record: its tariff, then the year's cap and floor, with its category encoded as a sector."""
+    """Charge every record: its tariff, then the year's cap and floor, with its category encoded as a sector.
+
+    One row per record and combination of matching rules, so a repeated rule charges a record twice. Nothing is
+    checked or dropped here.
+    """
     return Sandbox(spark, data_dir).charged()
 
 
 def charge_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each charge: the tariff, cap and floor that the record met, and which of them decided."""
+    """Explain each charge: the tariff, cap and floor that the record met, and which of them decided.
+
+    The rows of :func:`charge_records`, each with the ``raw_charge`` before any cap or floor and an ``outcome``.
+    """
     data = Sandbox(spark, data_dir)
     amounts = ["rate", "raw_charge", "cap_amount", "floor_amount", "calculated_rate"]
     priced = price(data.consumptions(), data.rules)
@@ -20,18 +27,27 @@ def charge_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def charge_records_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge every record in exact decimal money, free of the cent errors of 32-bit rule amounts."""
+    """Charge every record in exact decimal money, free of the cent errors of 32-bit rule amounts.
+
+    The rows of :func:`charge_records`. An amount with over 16 digits before the point counts as null.
+    """
     data = Sandbox(spark, data_dir)
     return charge_exactly(data.consumptions(), data.rules, data.sectors())
 
 
 def charge_records_keep_cap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge every record with caps that also hold in years that have no floor."""
+    """Charge every record with caps that also hold in years that have no floor.
+
+    The rows of :func:`charge_records`; ``cap_restored`` marks those whose charge differs from there.
+    """
     data = Sandbox(spark, data_dir)
     return charge_keeping_caps(data.consumptions(), data.rules, data.sectors())
 
 
 def charge_records_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge each record exactly once, whatever the case or padding of its category and despite repeated rules."""
+    """Charge each record exactly once, whatever the case or padding of its category and despite repeated rules.
+
+    One row per record. Where several rules of a kind match, the lowest amount is used.
+    """
     data = Sandbox(spark, data_dir)
     return charge_once(data.consumptions(), data.rules, data.sectors())

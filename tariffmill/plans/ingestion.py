@@ -14,7 +14,10 @@ from tariffmill.sources.sheets import read_sheets, write_sheets
 
 
 def ingest_consumption_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the inbox as a folder of text files into typed records, setting malformed lines aside."""
+    """Read the inbox as a folder of text files into typed records, setting malformed lines aside.
+
+    One row per readable line, with its file and line. Empty fields are null and text is not trimmed.
+    """
     data = Sandbox(spark, data_dir)
     inbox = data.folder / "inbox"
     write_deliveries(data.inbox_lines(), inbox)
@@ -22,7 +25,11 @@ def ingest_consumption_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every unreadable line with its place and reason, so that its sender can repair it."""
+    """Store every unreadable line with its place and reason, so that its sender can repair it.
+
+    One row per malformed line, exactly as delivered. Its ``reason`` is the first fault found, looking at the
+    header, the fields, the year, the stratum and the amount.
+    """
     data = Sandbox(spark, data_dir)
     quarantine = data.empty_warehouse().quarantine
     quarantine.replace(parse_lines(with_headers(data.inbox_lines())).malformed())
@@ -30,27 +37,42 @@ def quarantine_malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recover_locale_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the quarantined records whose only fault is a consumption in Spanish number format."""
+    """Recover the quarantined records whose only fault is a consumption in Spanish number format.
+
+    One record per recovered line: ``1.234,56`` is read, while the ambiguous ``1,234.56`` stays in quarantine.
+    """
     return parse_lines(with_headers(Dataset(spark, data_dir).inbox_lines())).recovered()
 
 
 def recover_semicolon_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recover the records of files that are quarantined whole because a spreadsheet wrote them with semicolons."""
+    """Recover the records of files that are quarantined whole because a spreadsheet wrote them with semicolons.
+
+    One record per readable line of such a file.
+    """
     return parse_spreadsheet_exports(Dataset(spark, data_dir).inbox_lines()).records()
 
 
 def delivery_receipts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell each file's sender how many of its lines were skipped, read, malformed and recoverable."""
+    """Tell each file's sender how many of its lines were skipped, read, malformed and recoverable.
+
+    One row per file. Skipped lines, records and malformed lines add up to all its lines.
+    """
     return parse_lines(with_headers(Dataset(spark, data_dir).inbox_lines())).receipts()
 
 
 def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each file's column types from all its values and flag those that do not fit the declared schema."""
+    """Infer each file's column types from all its values and flag those that do not fit the declared schema.
+
+    One row per file and header field, with the narrowest of int, bigint, double and string that holds its values.
+    """
     return infer_column_types(Dataset(spark, data_dir).inbox_lines())
 
 
 def load_rule_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the tariff, cap and floor sheets as CSV files and type their Spanish amounts and percentages."""
+    """Read the tariff, cap and floor sheets as CSV files and type their Spanish amounts and percentages.
+
+    One row per row of a sheet, repeats included. A cell that cannot be read is null.
+    """
     data = Sandbox(spark, data_dir)
     write_sheets(data.sheets(), data.folder.path)
     return Rules.parse(read_sheets(spark, data.folder.path)).rows.select(*RULE_KEY, "amount")

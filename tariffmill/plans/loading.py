@@ -26,20 +26,27 @@ from tariffmill.warehouse.store import Warehouse
 
 
 def full_refresh_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole job on the inbox: read files and sheets, charge, refresh the facts, keep ledgers and report."""
+    """Run the whole job on the inbox: read files and sheets, charge, refresh the facts, keep ledgers and report.
+
+    One row with the run's counts of files, lines and rows, and the final report over the new facts.
+    """
     data = Sandbox(spark, data_dir)
-    inbox = data.folder / "inbox"
-    warehouse, *_ = together(
-        spark,
-        lambda: data.warehouse(with_facts=True),
-        lambda: write_deliveries(data.inbox_lines(), inbox / "deliveries"),
-        lambda: write_sheets(data.sheets(), inbox.path),
-    )
-    return full_refresh(inbox.path, warehouse).drop("run_id")
+    warehouse = data.warehouse(with_facts=True)
+    with scratch_scope(spark) as scratch:
+        inbox = scratch / "inbox"
+        together(
+            spark,
+            lambda: write_deliveries(data.inbox_lines(), inbox / "deliveries"),
+            lambda: write_sheets(data.sheets(), inbox.path),
+        )
+        return full_refresh(inbox.path, warehouse).drop("run_id")
 
 
 def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepare a fresh and an existing warehouse for a run, each twice, and show what they then hold."""
+    """Prepare a fresh and an existing warehouse for a run, each twice, and show what they then hold.
+
+    One row per warehouse and sector. Both end without facts, and only the fresh one has its dimension seeded.
+    """
     data = Sandbox(spark, data_dir)
 
     def prepared(name: str, warehouse: Warehouse) -> DataFrame:
@@ -57,7 +64,10 @@ def setup_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the fact table with the charged records, keeping its key, length and not-null constraints."""
+    """Replace the fact table with the charged records, keeping its key, length and not-null constraints.
+
+    The table as read back: the first valid row of each id, in the order of files and lines.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
     replace_facts(data.charged(), warehouse)
@@ -65,7 +75,10 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store acceptable and unacceptable charged rows apart, and list the rejects with all their reasons."""
+    """Store acceptable and unacceptable charged rows apart, and list the rejects with all their reasons.
+
+    One row per rejected row. Together with the facts they are exactly the charged rows.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse()
     replace_facts(data.charged(), warehouse)
@@ -85,12 +98,18 @@ def load_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every record a stable, gap-free number in its file and in the whole run, and assign its batch."""
+    """Give every record a stable, gap-free number in its file and in the whole run, and assign its batch.
+
+    One row per record. A batch is 1000 consecutive records of one file, named by how many come before it.
+    """
     return Batching(Dataset(spark, data_dir).consumptions().select("file_no", "line_no", "id")).numbered_across_files()
 
 
 def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the audit ledger: rows and charges of every batch of every file, with running totals."""
+    """Write the audit ledger: rows and charges of every batch of every file, with running totals.
+
+    One row per batch. Its running totals carry on across files, so the last row holds those of the whole run.
+    """
     data = Sandbox(spark, data_dir)
     ledger = data.empty_warehouse().batch_ledger
     ledger.replace(ledger_by_batch(Batching(data.consumptions()), data.rules))
@@ -98,7 +117,10 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the totals of each file and the run's accumulated totals after it."""
+    """Write the totals of each file and the run's accumulated totals after it.
+
+    One row per file. Totals run in the order of the files' numbers, whenever the files arrived.
+    """
     data = Sandbox(spark, data_dir)
     ledger = data.empty_warehouse().file_ledger
     ledger.replace(ledger_by_file(file_totals(data.consumptions(), data.rules)))
@@ -106,13 +128,19 @@ def file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_atomic_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load batch by batch, all or nothing, and show which batches were lost and why."""
+    """Load batch by batch, all or nothing, and show which batches were lost and why.
+
+    One row per batch, with its ``outcome`` and what the fact table holds from it.
+    """
     data = Sandbox(spark, data_dir)
     return load_whole_batches(data.consumptions(), data.rules, data.warehouse())
 
 
 def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After an all-or-nothing load, run just the lost batches again and recover their good rows."""
+    """After an all-or-nothing load, run just the lost batches again and recover their good rows.
+
+    One row per lost batch, with the rows that it recovered and those that stay rejected.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse()
     load_whole_batches(data.consumptions(), data.rules, warehouse)
@@ -120,7 +148,10 @@ def replay_failed_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a restart: stop a load between storing batches and recording them, then let a new one finish."""
+    """Rehearse a restart: stop a load between storing batches and recording them, then let a new one finish.
+
+    One row per batch, with its loaded and rejected rows. They are the same as without the stop.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse()
     with scratch_scope(spark):
@@ -134,7 +165,10 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the newly delivered ids to the existing fact table, leaving stored facts as they are."""
+    """Append the newly delivered ids to the existing fact table, leaving stored facts as they are.
+
+    The table as read back; ``origin`` tells the facts that were ``stored`` from those that were ``appended``.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
     append_facts(data.charged(), warehouse)
@@ -144,13 +178,19 @@ def append_new_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_admitted_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load only the files that are neither resent nor held by the quality gate, and show each file's fate."""
+    """Load only the files that are neither resent nor held by the quality gate, and show each file's fate.
+
+    One row per file, with the ``decision``, the figures behind it and what was stored from the file.
+    """
     data = Sandbox(spark, data_dir)
     return admit_files(data.consumptions(), data.rules, data.warehouse())
 
 
 def withdraw_held_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After loading everything, take the files that fail the quality gate out again and list the facts removed."""
+    """After loading everything, take the files that fail the quality gate out again and list the facts removed.
+
+    One row per removed fact, with the file and charge of the delivery that took its place, if any.
+    """
     data = Sandbox(spark, data_dir)
     warehouse, charged = data.warehouse(), data.charged()
     replace_facts(charged, warehouse)
@@ -159,7 +199,10 @@ def withdraw_held_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the deliveries into the existing fact table, so that each id carries its latest valid correction."""
+    """Merge the deliveries into the existing fact table, so that each id carries its latest valid correction.
+
+    The table as read back; ``action`` tells whether a fact was ``inserted``, ``updated`` or left ``unchanged``.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
     merge_corrections(data.charged(), warehouse)
@@ -168,7 +211,10 @@ def upsert_corrected_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reload_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
-    """Refresh one year of the fact table from the deliveries, and total the whole table by year and sector."""
+    """Refresh one year of the fact table from the deliveries, and total the whole table by year and sector.
+
+    An id that another year holds stays there. A year without valid records ends up empty.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse(with_facts=True)
     replace_year(data.charged(), warehouse, year)
@@ -177,20 +223,29 @@ def reload_year(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFra
 
 
 def rerate_stored_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge the stored facts again under today's rules, update them and list each adjustment."""
+    """Charge the stored facts again under today's rules, update them and list each adjustment.
+
+    One row per fact, with its old and new rate and charge. A fact that no rule prices keeps the old ones.
+    """
     data = Sandbox(spark, data_dir)
     return rerate_facts(data.warehouse(with_facts=True), data.rules)
 
 
 def publish_facts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the facts with sector names as a folder split by year, and total each year as read back."""
+    """Publish the facts with sector names as a folder split by year, and total each year as read back.
+
+    One row per year, and one for the facts without a year.
+    """
     data = Sandbox(spark, data_dir)
     publish_by_year(data.facts(), data.sectors(), data.folder)
     return published_years(data.folder)
 
 
 def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, then check by year that the stored facts and the stored rejects add up to what was processed."""
+    """Load, then check by year that the stored facts and the stored rejects add up to what was processed.
+
+    One row per year. After a correct load every row is ``balanced``.
+    """
     data = Sandbox(spark, data_dir)
     warehouse, charged = data.warehouse(), data.charged()
     replace_facts(charged, warehouse)
@@ -198,6 +253,9 @@ def reconcile_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every id on which the stored fact table differs from what a fresh load would hold."""
+    """List every id on which the stored fact table differs from what a fresh load would hold.
+
+    One row per id that is missing on one side or has other values, naming the columns that differ.
+    """
     data = Sandbox(spark, data_dir)
     return differing_facts(data.charged(), data.facts())

@@ -12,31 +12,49 @@ from tariffmill.sources.dataset import Dataset
 
 
 def calibrate_tariff_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find by what factor a year's tariffs must rise for 5 percent more revenue, given its caps and floors."""
+    """Find by what factor a year's tariffs must rise for 5 percent more revenue, given its caps and floors.
+
+    One row per year. The factor is null if even ten times the tariffs would fall short.
+    """
     data = Sandbox(spark, data_dir)
     return factor_for_target(price(data.consumptions(), data.rules))
 
 
 def consumption_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn four natural bands of consumption in each sector, as a basis for tiered tariffs."""
+    """Learn four natural bands of consumption in each sector, as a basis for tiered tariffs.
+
+    One row per sector and band, with its range, its centre and its number of facts.
+    """
     return learn_bands(Dataset(spark, data_dir).facts())
 
 
 def predict_missing_stratum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest a stratum for homes that lack a usable one, and for held-out homes to check the model."""
+    """Suggest a stratum for homes that lack a usable one, and for held-out homes to check the model.
+
+    One row per home that the model was not trained on; ``use_case`` is ``fill`` or ``test``.
+    """
     return suggest_strata(Dataset(spark, data_dir).consumptions())
 
 
 def stratum_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the suggested strata on the held-out homes, to tell for which strata they can be trusted."""
+    """Score the suggested strata on the held-out homes, to tell for which strata they can be trusted.
+
+    One row per stratum, with its recall and precision.
+    """
     return held_out_accuracy(suggest_strata(Dataset(spark, data_dir).consumptions()))
 
 
 def estimate_missing_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the consumption of facts that were billed without a reading, from sector, stratum and year."""
+    """Estimate the consumption of facts that were billed without a reading, from sector, stratum and year.
+
+    One row per such fact. The estimate is null without a year or without comparable facts.
+    """
     return estimate_consumption(Dataset(spark, data_dir).facts())
 
 
 def forecast_sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each sector's charges for the coming year from the trend of its yearly totals."""
+    """Forecast each sector's charges for the coming year from the trend of its yearly totals.
+
+    One row per sector. A sector with a single year has no forecast.
+    """
     return forecast_revenue(Dataset(spark, data_dir).facts())

@@ -18,81 +18,126 @@ from tariffmill.sources.dataset import Dataset
 
 
 def constraint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the violations of every constraint in the rows to be loaded, the stored facts and the dimension."""
+    """Count the violations of every constraint in the rows to be loaded, the stored facts and the dimension.
+
+    One row per subject and constraint, also where nothing violates it.
+    """
     data = Sandbox(spark, data_dir)
     return count_violations({"charged": data.charged(), "stored": data.facts()}, data.sectors())
 
 
 def file_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide which files are good enough to load and which go back to their senders."""
+    """Decide which files are good enough to load and which go back to their senders.
+
+    One row per file. The verdict is ``hold`` if more than 5 percent of its records are bad.
+    """
     data = Sandbox(spark, data_dir)
     return gate_files(data.consumptions(), data.rules, data.sectors())
 
 
 def duplicate_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ids that would break the primary key, and tell plain repeats from conflicting versions."""
+    """Find the ids that would break the primary key, and tell plain repeats from conflicting versions.
+
+    One row per id that was delivered more than once, with how often, in how many files and in how many variants.
+    """
     return repeated_ids(Dataset(spark, data_dir).consumptions())
 
 
 def id_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ids that differ only in case or padding, so that the primary key would let them be billed twice."""
+    """Find ids that differ only in case or padding, so that the primary key would let them be billed twice.
+
+    One row per such id, in lower case and without padding.
+    """
     return respelled_ids(Dataset(spark, data_dir).consumptions())
 
 
 def record_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the repeated deliveries of each id into its history of versions, and mark the current one."""
+    """Turn the repeated deliveries of each id into its history of versions, and mark the current one.
+
+    One row per id and version, with where it first came, how often it was sent and which file replaced it.
+    """
     return version_history(Dataset(spark, data_dir).consumptions())
 
 
 def orphan_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the delivered categories that name no sector, with their volume and the sector they probably mean."""
+    """List the delivered categories that name no sector, with their volume and the sector they probably mean.
+
+    One row per such category. A sector is suggested if only case or padding keeps the two apart.
+    """
     data = Dataset(spark, data_dir)
     return categories_without_sector(data.consumptions(), data.sectors())
 
 
 def profile_consumptions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile the delivered columns: nulls, distinct values, ranges and text lengths."""
+    """Profile the delivered columns: nulls, distinct values, ranges and text lengths.
+
+    One row for each of the five columns. All figures are exact.
+    """
     return profile_columns(Dataset(spark, data_dir).consumptions())
 
 
 def consumption_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag readings far outside the usual range of their year, category and stratum before they are billed."""
+    """Flag readings far outside the usual range of their year, category and stratum before they are billed.
+
+    One row per reading that lies more than three interquartile ranges outside the quartiles of at least 20 peers.
+    """
     return outlying_readings(Dataset(spark, data_dir).consumptions())
 
 
 def flat_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the amounts that senders report so often that they must be flat estimates and not meter readings."""
+    """Find the amounts that senders report so often that they must be flat estimates and not meter readings.
+
+    One row per such amount, with its records and the number that is usual for the amounts around it.
+    """
     return flat_readings(Dataset(spark, data_dir).consumptions())
 
 
 def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detect whole files that were delivered again under another number, so that they are not loaded twice."""
+    """Detect whole files that were delivered again under another number, so that they are not loaded twice.
+
+    One row per file, with the lowest-numbered file that holds the same records in any order.
+    """
     return find_resends(Dataset(spark, data_dir).consumptions())
 
 
 def file_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which earlier files each file repeats or corrects, to spot repaired resends and correction runs."""
+    """Show which earlier files each file repeats or corrects, to spot repaired resends and correction runs.
+
+    One row per file and earlier file that first delivered some of its ids.
+    """
     return trace_redeliveries(Dataset(spark, data_dir).consumptions())
 
 
 def linked_file_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the files tied together by shared ids, which must be reloaded or withdrawn together."""
+    """Group the files tied together by shared ids, which must be reloaded or withdrawn together.
+
+    One row per file, with the lowest file number of its group and the group's size.
+    """
     return group_linked_files(Dataset(spark, data_dir).consumptions())
 
 
 def audit_rule_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check the rule sheets for repeated or unusable keys, unreadable amounts and caps that clash with floors."""
+    """Check the rule sheets for repeated or unusable keys, unreadable amounts and caps that clash with floors.
+
+    One row per rule key and problem. Sound sheets give no rows.
+    """
     data = Sandbox(spark, data_dir)
     return rule_problems(data.rules, data.sectors())
 
 
 def rule_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which records would be charged more than once because several rules match them."""
+    """Show which records would be charged more than once because several rules match them.
+
+    One row per affected year, category and stratum, with its matches of each kind and the extra rows.
+    """
     data = Sandbox(spark, data_dir)
     return multiplied_records(data.consumptions(), data.rules)
 
 
 def rule_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the years, categories and strata that were delivered but have no usable tariff or floor."""
+    """Show the years, categories and strata that were delivered but have no usable tariff or floor.
+
+    One row per such combination, with the records and the consumption that it affects.
+    """
     data = Sandbox(spark, data_dir)
     return uncovered_records(data.consumptions(), data.rules)

@@ -19,12 +19,18 @@ from tariffmill.storage.scratch import materialise
 
 
 def charge_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the count, mean, sum, lowest and highest charge of the stored facts."""
+    """Report the count, mean, sum, lowest and highest charge of the stored facts.
+
+    One row, also for an empty table.
+    """
     return final_report(Dataset(spark, data_dir).facts())
 
 
 def report_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the final report to a text file as one named figure per line, as the run log shows it."""
+    """Write the final report to a text file as one named figure per line, as the run log shows it.
+
+    The five numbered lines of that file.
+    """
     data = Sandbox(spark, data_dir)
     lines = materialise(metric_lines(final_report(data.facts())))
     write_report_file(lines, data.folder, "report.txt")
@@ -32,80 +38,125 @@ def report_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def report_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the final report for each sector, by name, with its share of all charges."""
+    """Give the final report for each sector, by name, with its share of all charges.
+
+    One row per sector of the dimension, also if it has no facts.
+    """
     data = Dataset(spark, data_dir)
     return sector_report(data.facts(), data.sectors())
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total consumption and charges by year, sector and stratum, with subtotals and a grand total."""
+    """Total consumption and charges by year, sector and stratum, with subtotals and a grand total.
+
+    ``grain`` tells which kind of total a row is, because a year or stratum can also be null in the data.
+    """
     return rolled_up_totals(Dataset(spark, data_dir).facts())
 
 
 def yearly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each sector's yearly charges with the year before, and accumulate them."""
+    """Compare each sector's yearly charges with the year before, and accumulate them.
+
+    One row per sector and year. There is no growth factor after a year without charges.
+    """
     return yearly_growth(Dataset(spark, data_dir).facts())
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each sector's yearly change in charges by more facts, higher consumption and higher prices."""
+    """Explain each sector's yearly change in charges by more facts, higher consumption and higher prices.
+
+    One row per sector and year that directly follows another. The three changes add up to the whole.
+    """
     return growth_by_cause(Dataset(spark, data_dir).facts())
 
 
 def stratum_burden(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what homes of each stratum really pay per unit consumed, and so how floors weigh on low strata."""
+    """Show what homes of each stratum really pay per unit consumed, and so how floors weigh on low strata.
+
+    One row per year and stratum, with the nominal, the effective and the median rate in percent.
+    """
     data = Dataset(spark, data_dir)
     return burden_by_stratum(data.facts(), data.sectors())
 
 
 def top_charges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the twenty largest charges of each year and sector, for review."""
+    """List the twenty largest charges of each year and sector, for review.
+
+    Many charges tie at a cap, so consumption and then id settle their ``place``.
+    """
     return largest_charges(Dataset(spark, data_dir).facts())
 
 
 def charge_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles of the charges of each year and sector, as a basis for floors and caps."""
+    """Give exact percentiles of the charges of each year and sector, as a basis for floors and caps.
+
+    One row per year and sector. Nothing is interpolated: each percentile is a charge that occurs.
+    """
     return exact_percentiles(Dataset(spark, data_dir).facts())
 
 
 def approx_charge_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give quick approximate quantiles of the charges, for each sector and for the whole table."""
+    """Give quick approximate quantiles of the charges, for each sector and for the whole table.
+
+    One row per sector (null for all facts) and percentage. The rank is off by less than a thousandth of the facts.
+    """
     return sketched_quantiles(Dataset(spark, data_dir).facts())
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each year's charges spread from the smallest to the largest consumers, by tenths."""
+    """Show how each year's charges spread from the smallest to the largest consumers, by tenths.
+
+    One row per year and tenth of its facts, with its own and its cumulative share of the year's charges.
+    """
     return charges_by_decile(Dataset(spark, data_dir).facts())
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw each year's repeatable audit sample, in which a charge's chance grows with its amount."""
+    """Draw each year's repeatable audit sample, in which a charge's chance grows with its amount.
+
+    One row per sampled fact. The ``hits`` of a year add up to 200.
+    """
     return monetary_unit_sample(Dataset(spark, data_dir).facts())
 
 
 def cap_floor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how often caps and floors decide a charge, and how much revenue they give up or add."""
+    """Show how often caps and floors decide a charge, and how much revenue they give up or add.
+
+    One row per year, sector and deciding rule. ``effect_sum`` is negative where revenue is given up.
+    """
     data = Sandbox(spark, data_dir)
     return effects_of_bounds(data.consumptions(), data.rules, data.sectors())
 
 
 def precision_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many charges, and how many cents, 32-bit rule amounts get wrong against exact decimals."""
+    """Measure how many charges, and how many cents, 32-bit rule amounts get wrong against exact decimals.
+
+    One row per year and sector, with the net, the gross and the largest difference.
+    """
     data = Sandbox(spark, data_dir)
     return drift_from_exact(data.consumptions(), data.rules, data.sectors())
 
 
 def tariff_proposal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Charge all records under each draft tariff sheet and compare revenue, winners and losers with today."""
+    """Charge all records under each draft tariff sheet and compare revenue, winners and losers with today.
+
+    One row per draft and sector. Records that a draft cannot price are counted apart and left out of its sums.
+    """
     data = Sandbox(spark, data_dir)
     return compare_proposals(data.consumptions(), data.rules, data.sectors(), data.proposals())
 
 
 def late_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how much arrives after its year has closed or out of order, to tell which years need reloading."""
+    """Show how much arrives after its year has closed or out of order, to tell which years need reloading.
+
+    One row per year of consumption and year of arrival.
+    """
     return lateness(Dataset(spark, data_dir).consumptions())
 
 
 def approx_distinct_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many different ids arrive each month and so far, to size the table and watch resending."""
+    """Estimate how many different ids arrive each month and so far, to size the table and watch resending.
+
+    One row per month of arrival. The estimates are typically within one percent.
+    """
     return ids_by_month(Dataset(spark, data_dir).consumptions())

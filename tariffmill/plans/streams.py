@@ -4,6 +4,7 @@ All rows arrive, out of order and in several increments. The job stops after eac
 from its saved progress.
 """
 
+from collections import deque
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from tariffmill.plans.sandbox import Sandbox
 from tariffmill.schemas import FACT, POSITION
 from tariffmill.sources.arriving import line_stream, record_stream
 from tariffmill.sources.replay import deliver_files, deliver_records, with_stored_line_numbers
+from tariffmill.storage.scratch import scratch_scope
 from tariffmill.streaming.charging import (
     charge_new_files,
     charge_with_current_rules,
@@ -29,16 +31,24 @@ RECORD_INCREMENTS = 3
 
 
 def stream_charge_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch a folder and charge each newly delivered file exactly once, also across restarts."""
+    """Watch a folder and charge each newly delivered file exactly once, also across restarts.
+
+    The charged rows after the last file, which are those of charging all files at once.
+    """
     data = Sandbox(spark, data_dir)
-    inbox, warehouse = data.folder / "inbox", data.warehouse()
-    for _ in deliver_files(data.inbox_lines(), inbox, FILE_INCREMENTS):
-        charge_new_files(line_stream(spark, inbox.path), data.rules, warehouse).awaitTermination()
+    warehouse, rules = data.warehouse(), data.rules.stored()
+    with scratch_scope(spark) as scratch:
+        inbox = scratch / "inbox"
+        for _ in deliver_files(data.inbox_lines(), inbox, FILE_INCREMENTS):
+            charge_new_files(line_stream(spark, inbox.path), rules, warehouse).awaitTermination()
     return with_stored_line_numbers(warehouse.charges.read(), data.inbox_lines())
 
 
 def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a fact table current from a stream of records and corrections that arrive out of order."""
+    """Keep a fact table current from a stream of records and corrections that arrive out of order.
+
+    The final table: for each id the valid row from its latest line, with that file and line.
+    """
     data = Sandbox(spark, data_dir)
     warehouse = data.warehouse()
     _replay(data, lambda records: keep_facts_current(records, data.rules, warehouse))
@@ -46,7 +56,10 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the ledger of rows and charges per file, with running totals, while records stream in."""
+    """Keep the ledger of rows and charges per file, with running totals, while records stream in.
+
+    The final ledger, one row per file. A late file raises the running totals of the files after it.
+    """
     data = Sandbox(spark, data_dir)
     ledger = data.empty_warehouse().file_ledger
     _replay(data, lambda records: keep_file_ledger(records, data.rules, ledger))
@@ -54,7 +67,10 @@ def stream_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the charge report of each year and sector up to date as records arrive."""
+    """Keep the charge report of each year and sector up to date as records arrive.
+
+    The final report. No year ever closes, so late records count.
+    """
     data = Sandbox(spark, data_dir)
     report = data.empty_warehouse().running_report
     _replay(data, lambda records: keep_running_report(records, data.rules, data.sectors(), report))
@@ -62,7 +78,10 @@ def stream_running_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor intake by day of arrival: rows charged, rows that the warehouse would refuse, and money."""
+    """Monitor intake by day of arrival: rows charged, rows that the warehouse would refuse, and money.
+
+    The final figures, one row per day. A record counts for its own day however late it is processed.
+    """
     data = Sandbox(spark, data_dir)
     intake = data.empty_warehouse().daily_intake
     _replay(data, lambda records: keep_daily_intake(records, data.rules, data.sectors(), intake))
@@ -70,7 +89,10 @@ def stream_daily_intake(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass each record on once, dropping doubled lines and resent files from the stream but not corrections."""
+    """Pass each record on once, dropping doubled lines and resent files from the stream but not corrections.
+
+    Every distinct record with an id, and all records without one, since those cannot be told to be repeats.
+    """
     data = Sandbox(spark, data_dir)
     output = data.empty_warehouse().distinct_records
     _replay(data, lambda records: pass_first_occurrences(records, output))
@@ -88,15 +110,22 @@ def stream_charge_changing_rules(spark: SparkSession, data_dir: str) -> DataFram
         for name in proposal_names(data.proposals())
     ]
     book, charges = RuleBook(data.folder / "rules"), data.empty_warehouse().edition_charges
-    landing = data.folder / "landing"
-    for increment in deliver_records(data.consumptions(), landing, len(editions)):
-        name, sheets = editions[increment]
+    waiting = deque(editions)
+
+    def publish_and_charge(records: DataFrame) -> StreamingQuery:
+        name, sheets = waiting.popleft()
         book.publish(name, Rules.parse(sheets))
-        charge_with_current_rules(record_stream(spark, landing.path), book, data.sectors(), charges).awaitTermination()
+        return charge_with_current_rules(records, book, data.sectors(), charges)
+
+    _replay(data, publish_and_charge, increments=len(editions))
     return charges.read()
 
 
-def _replay(data: Sandbox, start_job: Callable[[DataFrame], StreamingQuery]) -> None:
-    landing = data.folder / "landing"
-    for _ in deliver_records(data.consumptions(), landing, RECORD_INCREMENTS):
-        start_job(record_stream(data.spark, landing.path)).awaitTermination()
+def _replay(
+    data: Sandbox, start_job: Callable[[DataFrame], StreamingQuery], increments: int = RECORD_INCREMENTS
+) -> None:
+    """Let the delivered records arrive in ``increments``, and run the job to its end after each."""
+    with scratch_scope(data.spark) as scratch:
+        landing = scratch / "landing"
+        for _ in deliver_records(data.consumptions(), landing, increments):
+            start_job(record_stream(data.spark, landing.path)).awaitTermination()

@@ -1,6 +1,6 @@
 """The history of versions behind the repeated deliveries of an id."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmill.operators.hot_keys import split_hot_keys
@@ -57,7 +57,7 @@ def _versions_within(deliveries: DataFrame, group: list[str]) -> DataFrame:
 def _stitch(versions: DataFrame) -> DataFrame:
     """Turn versions within slices into versions of whole ids, using one summary row per id and slice."""
 
-    def start_of(version_no: int):
+    def start_of(version_no: int) -> Column:
         return F.max(F.when(F.col("version_no") == version_no, F.struct("place", "file_no")))
 
     slices = versions.groupBy("id", SLICE).agg(

@@ -16,11 +16,11 @@ def outlying_readings(records: DataFrame, spreads: float = 3.0, min_peers: int =
     Peers share year, category and stratum. Groups of fewer than ``min_peers`` readings are not judged.
     """
     readings = describe(records).dropna(subset="consumo")
-    quartiles = values_at(readings, PEER_GROUP, "consumo", {"q1": nearest_rank(25), "q3": nearest_rank(75)})
+    quartiles = values_at(readings, PEER_GROUP, "consumo", {"q1": nearest_rank(25), "q3": nearest_rank(75)}, min_peers)
     value, reach = F.col("consumo"), spreads * (F.col("q3") - F.col("q1"))
     side = first_label({"high": value > F.col("q3") + reach, "low": value < F.col("q1") - reach})
     return (
-        join_groups(readings, as_lookup(quartiles.where(F.col("row_count") >= min_peers)), PEER_GROUP)
+        join_groups(readings, as_lookup(quartiles), PEER_GROUP)
         .select("file_no", "line_no", "id", *PEER_GROUP, "consumo", "q1", "q3", side.alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -4,11 +4,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tariffmill.charging.rules import RESIDENTIAL
-from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.numbers import quotient, quotient_up
 from tariffmill.operators.lookups import broadcast_if_small, join_groups
 from tariffmill.operators.ranks import values_at
-from tariffmill.storage.scratch import materialise
 
 _HALF_A_CENT = 0.005
 
@@ -22,23 +20,22 @@ def rolled_up_totals(facts: DataFrame) -> DataFrame:
     """Totals by year, sector and stratum with all subtotals. ``grain`` tells a subtotal from a null in the data."""
     keys = ["charge_year", "sector_id", "stratum"]
     # Rolling up the finest totals, not the facts, spares multiplying every fact by the number of grains.
-    finest = materialise(
-        facts.groupBy(*keys).agg(
-            F.count("*").alias("facts"),
-            F.sum("consumption").alias("consumed"),
-            F.sum("calculated_rate").alias("charged"),
-        )
+    finest = facts.groupBy(*keys).agg(
+        F.count("*").alias("row_count"),
+        F.sum("consumption").alias("consumption_sum"),
+        F.sum("calculated_rate").alias("charge_sum"),
+    )
+    figures = finest.drop(*keys).columns
+    # A tally of no facts makes the grand total appear even for an empty table.
+    nothing = facts.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("row_count"))
+    grain = F.get(F.lit(["stratum", "sector", "year", "total"]), F.bit_count(F.grouping_id()))
+    return (
+        finest.unionByName(nothing, allowMissingColumns=True)
+        .rollup(*keys)
+        .agg(grain.alias("grain"), *(F.sum(name).alias(name) for name in figures))
+        .where((F.col("row_count") > 0) | (F.col("grain") == "total"))
+        .select("grain", *keys, *figures)
     )
-    figures = [
-        sum_or_zero("facts").alias("row_count"),
-        F.sum("consumed").alias("consumption_sum"),
-        F.sum("charged").alias("charge_sum"),
-    ]
-    grain = F.get(F.lit(["stratum", "sector", "year"]), F.bit_count(F.grouping_id()))
-    subtotals = finest.groupingSets([keys, keys[:2], keys[:1]], *keys).agg(grain.alias("grain"), *figures)
-    total = finest.agg(F.lit("total").alias("grain"), *figures)
-    totals = subtotals.unionByName(total, allowMissingColumns=True)
-    return totals.select("grain", *keys, "row_count", "consumption_sum", "charge_sum")
 
 
 def yearly_sums(facts: DataFrame, *figures: Column) -> DataFrame:

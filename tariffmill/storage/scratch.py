@@ -35,12 +35,12 @@ def new_folder(spark: SparkSession) -> Folder:
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the intermediate results made inside the block when it ends. Use it around jobs that write."""
+def scratch_scope(spark: SparkSession) -> Iterator[Folder]:
+    """A new folder that takes all intermediate results made inside the block, and is removed when it ends."""
     folder = new_folder(spark)
     token = _scope.set(folder)
     try:
-        yield
+        yield folder
     finally:
         _scope.reset(token)
         folder._file_system.cancelDeleteOnExit(folder._location)

@@ -10,6 +10,9 @@ from tariffmill.warehouse.store import Warehouse
 from tests import awkward, examples
 from tests.support import write_dataset
 
+# Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xms2g"
+
 # Makes small inputs take the ways that large ones do: many partitions, keys that count as hot, no broadcasts.
 LARGE_SCALE = {
     "spark.sql.shuffle.partitions": "4",
@@ -29,14 +32,13 @@ def shared_folder(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def spark(shared_folder):
+    """A session with the settings that users get. Each task has two attempts, so that tests can fail the first."""
     session = build_session(
-        # Each task gets two attempts, so that tests can make the first one fail.
         "local[*,2]",
         {
             "spark.checkpoint.dir": str(shared_folder),
             "spark.driver.memory": "4g",
-            # Tests run thousands of tiny jobs, for which the JVM's optimising compiler costs more than it saves.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseSerialGC",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
         },

@@ -22,13 +22,7 @@ from tariffmill.streaming.charging import (
 from tariffmill.streaming.monitors import keep_daily_intake, keep_file_ledger, keep_running_report
 from tests import examples
 from tests.examples import record
-from tests.support import rows_of, settings, stopped_after, stopped_at
-
-
-@pytest.fixture(autouse=True)
-def few_state_stores(spark):
-    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-        yield
+from tests.support import rows_of, stopped_after, stopped_at
 
 
 @pytest.fixture

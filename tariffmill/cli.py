@@ -45,6 +45,7 @@ def build_parser() -> ArgumentParser:
     add(commands.prepare, *upkeep)
     add(commands.append, *load, _pricing)
     add(commands.admit, *load, _gate)
+    add(commands.recover, *load, _pricing)
     add(commands.merge, *load, _pricing)
     add(commands.reload_year, *load, _pricing).add_argument("year", type=int)
     add(commands.withdraw, *load, _pricing).add_argument("files", type=int, nargs="+", help="numbers of the files")

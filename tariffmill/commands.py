@@ -23,8 +23,11 @@ from tariffmill.reports.summary import final_report, run_report_script
 from tariffmill.schemas import PROPOSAL_SHEET
 from tariffmill.sources.arriving import line_stream, record_stream
 from tariffmill.sources.dataset import Dataset
+from tariffmill.sources.deliveries import read_deliveries
+from tariffmill.sources.records import recoverable_records
 from tariffmill.sources.sheets import SHEET_FILES, RuleSheets, read_sheet, read_sheets
 from tariffmill.storage.folder import Folder
+from tariffmill.storage.scratch import materialise
 from tariffmill.streaming.charging import (
     charge_new_files,
     charge_with_current_rules,
@@ -71,6 +74,13 @@ def admit(spark: SparkSession, options: Namespace) -> DataFrame:
     return admit_files(_records(warehouse, options), _rules(spark, options), warehouse, options.tolerated_percent)
 
 
+def recover(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the new ids of lines that are quarantined only for Spanish amounts or semicolons."""
+    warehouse = _existing_warehouse(spark, options)
+    records = materialise(recoverable_records(read_deliveries(spark, options.inbox, options.pattern)))
+    return append_facts(PRICINGS[options.pricing](records, _rules(spark, options), warehouse.sectors.read()), warehouse)
+
+
 def withdraw(spark: SparkSession, options: Namespace) -> DataFrame:
     """Remove the facts that came from some files. Other deliveries of their ids take their place."""
     warehouse = _existing_warehouse(spark, options)
@@ -185,9 +195,9 @@ def compact(spark: SparkSession, options: Namespace) -> None:
 
 
 def unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table needs any more. Clear them only while no job is running."""
+    """List the paths that no table needs any more. Clear them only while no job is running."""
     for table in _existing_warehouse(spark, options).tables().values():
-        for path in table.unused_folders():
+        for path in table.unused_paths():
             print(path)
 
 

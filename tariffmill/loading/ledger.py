@@ -3,7 +3,7 @@
 Ledgers count what was processed, so invalid and repeated records count like any other.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import price
@@ -46,16 +46,21 @@ def file_totals(records: DataFrame, rules: Rules) -> DataFrame:
     charged = price(records, rules).select(
         "file_no", F.lit(1).alias("rows_charged"), F.col("calculated_rate").alias("charge_sum")
     )
-    return add_up_by_file(received.unionByName(charged, allowMissingColumns=True))
-
-
-def add_up_by_file(entries: DataFrame) -> DataFrame:
-    """:func:`file_totals` from finer entries, such as those of the batch ledger."""
-    figures = ("records", "rows_charged", "charge_sum")
-    return entries.groupBy("file_no").agg(*(sum_or_zero(name).alias(name) for name in figures))
+    return received.unionByName(charged, allowMissingColumns=True).groupBy("file_no").agg(*_sums())
 
 
 def ledger_by_file(totals: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
     """Complete :func:`file_totals` with the number of batches and the run's totals after each file."""
     totals = totals.withColumn("batches", quotient_up(F.col("records"), batch_size))
     return with_running(totals, _RUNNING, ["file_no"]).select(*FILE_LEDGER.names)
+
+
+def condense_by_file(batch_ledger: DataFrame) -> DataFrame:
+    """:func:`ledger_by_file` from a batch ledger, in which each file's last batch has its running totals."""
+    closing_totals = (F.max_by(name, "batch_start").alias(name) for name in _RUNNING)
+    files = batch_ledger.groupBy("file_no").agg(F.count("*").alias("batches"), *_sums(), *closing_totals)
+    return files.select(*FILE_LEDGER.names)
+
+
+def _sums() -> list[Column]:
+    return [sum_or_zero(name).alias(name) for name in ("records", "rows_charged", "charge_sum")]

@@ -11,10 +11,10 @@ from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, Batching
-from tariffmill.loading.ledger import add_up_by_file, ledger_by_batch, ledger_by_file
-from tariffmill.reports.summary import final_report, metric_lines, write_report_file
-from tariffmill.sources.deliveries import DEFAULT_PATTERN, read_deliveries
-from tariffmill.sources.records import ParsedLines, parse_lines
+from tariffmill.loading.ledger import condense_by_file, ledger_by_batch
+from tariffmill.reports.summary import final_report, write_report_file
+from tariffmill.sources.deliveries import DEFAULT_PATTERN
+from tariffmill.sources.records import ParsedLines, parse_deliveries
 from tariffmill.sources.sheets import read_sheets
 from tariffmill.storage.scratch import materialise, scratch_scope
 from tariffmill.storage.table import Draft, Table
@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def ingest(inbox: str, warehouse: Warehouse, pattern: str = DEFAULT_PATTERN) -> ParsedLines:
     """Parse the deliveries under ``inbox``. Their malformed lines become the warehouse's quarantine."""
-    parsed = parse_lines(read_deliveries(warehouse.spark, inbox, pattern)).stored()
+    parsed = parse_deliveries(warehouse.spark, inbox, pattern)
     warehouse.quarantine.replace(parsed.malformed())
     return parsed
 
@@ -74,18 +74,20 @@ def full_refresh(
     with scratch_scope(spark):
         parsed, rules, _ = together(
             spark,
-            lambda: ingest(inbox, warehouse, pattern),
+            lambda: parse_deliveries(spark, inbox, pattern),
             lambda: rules or Rules.parse(read_sheets(spark, inbox)).stored(),
             lambda: _create_tables(warehouse, database),
         )
-        records = parsed.records()
-        _, (batch_ledger, file_ledger), counts = together(
+        batching = Batching(parsed.records(), batch_size)
+        counts, (batch_ledger, file_ledger), *_ = together(
             spark,
-            lambda: replace_facts(charge(records, rules, warehouse.sectors.read()), warehouse),
-            lambda: _stage_ledgers(Batching(records, batch_size), rules, warehouse),
             lambda: _count_lines(parsed),
+            lambda: _stage_ledgers(batching, rules, warehouse),
+            lambda: warehouse.quarantine.replace(parsed.malformed()),
+            lambda: replace_facts(charge(parsed.records(), rules, warehouse.sectors.read()), warehouse),
         )
-        log.info("run %s has read %s", run_id, counts)
+        if not counts["files"]:
+            log.warning("no delivery in %s matches %s, so the fact table is now empty", inbox, pattern)
         if database:
             database.replace_facts(warehouse.facts.read())
 
@@ -105,7 +107,7 @@ def _create_tables(warehouse: Warehouse, database: Database | None) -> None:
 
 def _stage_ledgers(batching: Batching, rules: Rules, warehouse: Warehouse) -> tuple[Draft, Draft]:
     by_batch = warehouse.batch_ledger.stage(ledger_by_batch(batching, rules))
-    return by_batch, warehouse.file_ledger.stage(ledger_by_file(add_up_by_file(by_batch.kept()), batching.size))
+    return by_batch, warehouse.file_ledger.stage(condense_by_file(by_batch.kept()))
 
 
 def _count_lines(parsed: ParsedLines) -> dict[str, int]:
@@ -129,7 +131,7 @@ def _record_run(run_id: str, counts: dict[str, int], report: DataFrame, warehous
     totals = run.first()
     if totals.rows_charged != totals.row_count + totals.rows_rejected:
         raise RuntimeError(f"the stored and the rejected rows do not add up to the charged ones: {totals}")
-    log.info("run %s has charged %d rows and rejected %d", run_id, totals.rows_charged, totals.rows_rejected)
-    write_report_file(metric_lines(run), warehouse.folder / "reports", f"{run_id}.txt")
+    log.info("run finished: %s", ", ".join(f"{name} {totals[name]}" for name in figures))
+    write_report_file(totals, warehouse.folder / "reports", f"{run_id}.txt")
     warehouse.runs.append(draft)
     return run

@@ -24,7 +24,10 @@ def number_band(value: Column | str) -> Column:
 
 
 def text_band(text: Column | str) -> Column:
-    """A band that never falls as ``text`` rises by code point. All texts fit in a few million bands."""
+    """A band that never falls as ``text`` rises by code point. All texts fit in a few million bands.
+
+    A band only tells where to look. Within it, rows are put in order by their whole text.
+    """
     return F.substring(F.encode(text, "UTF-8"), 1, 3).alias("band")
 
 

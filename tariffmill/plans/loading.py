@@ -153,14 +153,14 @@ def resume_stopped_load(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per batch, with its loaded and rejected rows. They are the same as without the stop.
     """
     data = Sandbox(spark, data_dir)
-    warehouse = data.warehouse()
+    warehouse, rules = data.warehouse(), data.rules.stored()
     with scratch_scope(spark):
-        stopped = ResumableLoad(data.consumptions(), data.rules, warehouse)
+        stopped = ResumableLoad(data.consumptions(), rules, warehouse)
         if stopped.waves_left > 1:
             stopped.commit_next()
             stopped.store_next()
     with scratch_scope(spark):
-        ResumableLoad(data.consumptions(), data.rules, warehouse, waves=1).finish()
+        ResumableLoad(data.consumptions(), rules, warehouse, waves=1).finish()
     return progress_report(warehouse)
 
 

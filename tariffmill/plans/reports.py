@@ -32,9 +32,9 @@ def report_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     The five numbered lines of that file.
     """
     data = Sandbox(spark, data_dir)
-    lines = materialise(metric_lines(final_report(data.facts())))
-    write_report_file(lines, data.folder, "report.txt")
-    return lines
+    report = materialise(final_report(data.facts()))
+    write_report_file(report.first(), data.folder, "report.txt")
+    return metric_lines(report)
 
 
 def report_by_sector(spark: SparkSession, data_dir: str) -> DataFrame:

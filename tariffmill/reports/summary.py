@@ -4,7 +4,7 @@ import logging
 from collections.abc import Mapping
 from importlib.resources import files
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tariffmill.schemas import REPORT
@@ -49,12 +49,10 @@ def metric_lines(report: DataFrame) -> DataFrame:
     return report.select(F.inline(F.array(*lines)))
 
 
-def write_report_file(lines: DataFrame, folder: Folder, name: str) -> None:
-    """Write the five :func:`metric_lines` in order to a new text file, and to the log."""
-    text = "".join(
-        f"{metric}: {'none' if value is None else format(value, '.15g')}\n"
-        for _, metric, value in sorted(lines.take(len(REPORT)))
-    )
+def write_report_file(report: Row, folder: Folder, name: str) -> None:
+    """Write the row of a :func:`final_report` to a new text file and to the log, one figure per line."""
+    figures = {metric: "none" if report[metric] is None else repr(report[metric]) for metric in REPORT.names}
+    text = "".join(f"{metric}: {figure}\n" for metric, figure in figures.items())
     folder.write_text(name, text)
     log.info("report %s:\n%s", name, text)
 

@@ -9,14 +9,15 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.functions.delimited import field_value, split_fields
 from tariffmill.functions.numbers import to_integer, to_number, to_spanish_number
 from tariffmill.functions.text import first_label
 from tariffmill.operators.lookups import as_lookup, join_groups
-from tariffmill.schemas import POSITION, QUARANTINE, RECORD
+from tariffmill.schemas import LINE, POSITION, QUARANTINE, RECORD
+from tariffmill.sources.deliveries import DEFAULT_PATTERN, read_deliveries
 from tariffmill.sources.headers import HEADER_NAMES, file_headers, with_content, with_layout
 from tariffmill.storage.scratch import materialise
 
@@ -99,6 +100,11 @@ def parse_lines(
     )
 
 
+def parse_deliveries(spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN) -> ParsedLines:
+    """Read and parse every delivery under ``inbox`` once, however many views of the outcome are used."""
+    return parse_lines(read_deliveries(spark, inbox, pattern)).stored()
+
+
 def parse_spreadsheet_exports(lines: DataFrame) -> ParsedLines:
     """Parse just the files whose header is separated by semicolons, as Spanish spreadsheets export them.
 
@@ -107,3 +113,8 @@ def parse_spreadsheet_exports(lines: DataFrame) -> ParsedLines:
     exports = as_lookup(with_layout(file_headers(lines), ";").where("header_fits"))
     headed = join_groups(lines, exports, ["file_no"])
     return parse_lines(headed, ";", lambda text: F.coalesce(to_spanish_number(text), to_number(text)))
+
+
+def recoverable_records(lines: DataFrame) -> DataFrame:
+    """All records that :func:`parse_lines` quarantines only for their Spanish amounts or their semicolons."""
+    return parse_lines(lines).recovered().union(parse_spreadsheet_exports(lines.select(*LINE.names)).records())

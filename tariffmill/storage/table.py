@@ -123,11 +123,14 @@ class Table:
             evened = rows.hint("rebalance", "part") if self.partition_of else rows.hint("rebalance")
             self._change([evened], drop=set(settled).__contains__)
 
-    def unused_folders(self) -> list[str]:
-        """Folders left by superseded or failed writes, for the owner to clear while no job is running."""
+    def unused_paths(self) -> list[str]:
+        """What superseded or failed writes have left, for the owner to clear while no job is running."""
         used = {part.path for part in self._current()[1]}
-        written = (part for name in (self.folder / "data").names() for part in self._parts_of(f"data/{name}"))
-        return [(self.folder / part.path).path for part in written if part.path not in used]
+        unused = [f"versions/{name}" for name in (self.folder / "versions").names("*.json")[:-1]]
+        for write in (f"data/{name}" for name in (self.folder / "data").names()):
+            written = {part.path for part in self._parts_of(write)}
+            unused += sorted(written - used) if written & used else [write]
+        return [(self.folder / path).path for path in unused]
 
     def _all_columns(self) -> StructType:
         return schema_of(self.schema, self.lineage)

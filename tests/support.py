@@ -72,10 +72,10 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         assert got == wanted
 
 
-def plan_of(result: DataFrame) -> str:
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
     """The physical plan of ``result`` as Spark prints it."""
     with redirect_stdout(StringIO()) as printed:
-        result.explain("formatted")
+        result.explain(mode)
     return printed.getvalue()
 
 

@@ -59,6 +59,14 @@ def test_loads(run, inbox, warehouse, commands, expected):
     assert dict(rows_of(warehouse.facts.read(), "id", "calculated_rate")) == expected
 
 
+def test_quarantined_lines_can_be_recovered_into_the_facts(run, warehouse, tmp_path):
+    inbox = examples.write_inbox(tmp_path / "inbox", {1: ['a,2024,Oficial,,"10.000,00"', "b,2024,Oficial,,mucho"]})
+    export = "id;año;destino;estrato;consumo\nc;2024;Oficial;;20.000\n"
+    (tmp_path / "inbox" / "export-2.txt").write_text(export, encoding="utf-8")
+    run("recover", inbox, warehouse.folder.path)
+    assert rows_of(warehouse.facts.read(), "id", "calculated_rate") == [("a", 100.0), ("c", 200.0)]
+
+
 def test_a_refreshed_warehouse_is_reported_published_and_emptied(run, inbox, tmp_path, capsys):
     warehouse, script = tmp_path / "new", tmp_path / "rejects.sql"
     assert rows_of(run("refresh", inbox, warehouse), "records_read", "rows_rejected", "charge_sum") == [(4, 2, 300.0)]
@@ -72,7 +80,8 @@ def test_a_refreshed_warehouse_is_reported_published_and_emptied(run, inbox, tmp
     assert "repeated_id" in capsys.readouterr().out
     for command in ("compact", "prepare", "unused"):
         main([command, str(warehouse)])
-    assert "part=2024" in capsys.readouterr().out
+    (emptied_facts,) = (warehouse / "fact_consumptions" / "data").iterdir()
+    assert str(emptied_facts) in capsys.readouterr().out.splitlines()
 
 
 def test_plans_run_on_a_snapshot_of_the_inbox(run, inbox, warehouse, tmp_path):

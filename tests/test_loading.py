@@ -65,7 +65,7 @@ def test_the_whole_job_accounts_for_every_line_whatever_the_batch_size(filled, t
     assert rows_of(filled.file_ledger.read()) == [(2, 3, 2, 3, 175.25, 3, 175.25), (10, 2, 1, 2, 925.25, 5, 1100.5)]
     assert filled.runs.read().count() == 2
     report = Path(filled.folder.path, "reports", f"{run_id}.txt").read_text()
-    assert report == "row_count: 2\ncharge_avg: 62.625\ncharge_sum: 125.25\ncharge_min: 25.25\ncharge_max: 100\n"
+    assert report == "row_count: 2\ncharge_avg: 62.625\ncharge_sum: 125.25\ncharge_min: 25.25\ncharge_max: 100.0\n"
 
 
 def test_a_run_whose_facts_cannot_be_written_fails_and_records_nothing(filled, tmp_path):

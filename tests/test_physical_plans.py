@@ -15,10 +15,6 @@ def planned(spark, sample_data):
         yield lambda name: plan_of(all_plans()[name](spark, sample_data))
 
 
-def shuffle_keys(plan: str) -> set[str]:
-    return {key for keys in re.findall(r"partitioning\((.*)\)", plan) for key in re.findall(r"(\w+)#", keys)}
-
-
 def scan_of(plan: str, table: str) -> str:
     return next(step for step in plan.split("\n\n") if f"/{table}.parquet" in step)
 
@@ -49,7 +45,14 @@ def test_a_filter_on_charges_reaches_the_scan_of_the_records(spark, sample_data)
 
 
 def test_lines_are_parsed_where_they_are_read(planned):
-    assert not shuffle_keys(planned("recover_locale_amounts"))
+    assert ") Exchange" not in planned("recover_locale_amounts")
+
+
+@pytest.mark.parametrize("name", ["recover_semicolon_files", "charge_breakdown", "tariff_proposal_impact"])
+def test_generated_methods_stay_small_enough_for_the_jvm_to_compile(spark, sample_data, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        code = plan_of(all_plans()[name](spark, sample_data), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
 def test_the_largest_charges_are_picked_before_the_shuffle(planned):

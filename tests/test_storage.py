@@ -65,12 +65,21 @@ def test_of_two_simultaneous_writers_the_slower_fails(table, entries):
 
 def test_replacing_a_partition_leaves_the_files_of_others_alone(table, entries):
     table.replace(entries(("a", 1), ("b", 2)))
-    untouched, dropped = table.read([2]).inputFiles(), table.read([1]).inputFiles()
+    untouched = table.read([2]).inputFiles()
     table.replace_partitions([1], entries(("c", 1)))
     assert rows_of(table.read()) == [("b", 2), ("c", 1)]
     assert table.read([2]).inputFiles() == untouched
-    (unused,) = table.unused_folders()
-    assert all(unused in path for path in dropped)
+
+
+def test_unused_paths_cover_everything_but_what_the_table_reads(table, entries):
+    table.replace(entries(("superseded", 1)))
+    table.replace(entries(("dropped", 1), ("kept", 2)))
+    table.replace_partitions([1])
+    unused = [Path(path) for path in table.unused_paths()]
+    stored = [file for pattern in ("*.json", "*.parquet") for file in Path(table.folder.path).rglob(pattern)]
+    version, *data = [file for file in stored if not any(map(file.is_relative_to, unused))]
+    assert int(version.stem) == 3
+    assert [f"file://{file}" for file in data] == table.read().inputFiles()
 
 
 def test_a_draft_is_unseen_until_taken_and_keeps_rows_apart(table, entries):

@@ -1,5 +1,6 @@
 """Streams publish after each increment and count nothing twice, wherever they are stopped."""
 
+import os
 from collections import Counter
 from datetime import date
 
@@ -20,9 +21,16 @@ from tariffmill.streaming.charging import (
     pass_first_occurrences,
 )
 from tariffmill.streaming.monitors import keep_daily_intake, keep_file_ledger, keep_running_report
+from tariffmill.streaming.runner import each_increment, start
 from tests import examples
 from tests.examples import record
-from tests.support import rows_of, stopped_after, stopped_at
+from tests.support import rows_of, settings, stopped_after, stopped_at
+
+
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        yield
 
 
 @pytest.fixture
@@ -37,6 +45,31 @@ def arriving(spark, tmp_path):
     return land
 
 
+def test_labels_tell_the_increments_of_different_streams_apart(folder, arriving):
+    labels, records = [], arriving(record(1, 1, "a"))
+    for output in ("one", "other"):
+        writer = each_increment(records, "append", lambda _rows, label: labels.append(label))
+        start(writer, folder / output, interval=None).awaitTermination()
+    assert len(set(labels)) == 2
+
+
+def test_a_backlog_is_worked_off_in_increments_and_no_file_is_too_old(spark, warehouse, arriving, tmp_path):
+    def run() -> int:
+        records = record_stream(spark, str(tmp_path / "landing"), max_bytes=1)
+        query = pass_first_occurrences(records, warehouse.distinct_records)
+        query.awaitTermination()
+        return len(query.recentProgress)
+
+    arriving(record(1, 1, "a"))
+    arriving(record(2, 1, "a"), record(2, 2, "b"))
+    assert run() == 2
+    arriving(record(0, 1, "from the archive"))
+    for file in (tmp_path / "landing").iterdir():
+        os.utime(file, (1e9, 1e9))
+    assert run() == 1
+    assert rows_of(warehouse.distinct_records.read(), "id") == [("a",), ("b",), ("from the archive",)]
+
+
 def test_each_file_is_charged_and_quarantined_once_across_stops(spark, rules, warehouse, tmp_path):
     def run(deliveries):
         lines = line_stream(spark, examples.write_inbox(tmp_path / "inbox", deliveries))

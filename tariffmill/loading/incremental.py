@@ -9,7 +9,7 @@ from tariffmill.operators.lookups import as_lookup, join_groups, narrow_down
 from tariffmill.schemas import FACT, POSITION
 from tariffmill.storage.scratch import materialise
 from tariffmill.warehouse.constraints import check_rows, first_per_id, is_accepted, latest_per_id
-from tariffmill.warehouse.store import Warehouse, fact_partition, year_partition
+from tariffmill.warehouse.store import Warehouse, fact_partition, partitions_in, year_partition
 
 
 def append_facts(charged: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -52,7 +52,7 @@ def merge_corrections(charged: DataFrame, warehouse: Warehouse, increment: str |
         warehouse.rejects.replace(invalid)
 
     replacing = changes.kept().dropna(subset="old_partition")
-    if touched := _old_partitions(replacing):
+    if touched := partitions_in(replacing, "old_partition"):
         others = warehouse.facts.read(touched, with_lineage=True).join(replacing, "id", "left_anti")
         warehouse.facts.replace_partitions(touched, changes, others)
     else:
@@ -80,7 +80,7 @@ def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -
     )
     warehouse.withdrawals.replace(removed.join(succession, "id", "left"))
 
-    touched = _old_partitions(removed)
+    touched = partitions_in(removed, "old_partition")
     others = join_groups(warehouse.facts.read(touched, with_lineage=True), files, ["file_no"], "left_anti")
     warehouse.facts.replace_partitions(touched, successors, others)
     return warehouse.withdrawals.read()
@@ -103,8 +103,3 @@ def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
         .withColumn("merge_action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
         .drop("old_values", "old_position")
     )
-
-
-def _old_partitions(rows: DataFrame) -> list[int]:
-    """The partitions that ``rows`` come from. The fact table has about a hundred at most."""
-    return rows.agg(F.collect_set("old_partition")).first()[0]

@@ -8,7 +8,8 @@ from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import round_to_cents
 from tariffmill.functions.text import first_label
 from tariffmill.operators.lookups import broadcast_if_small
-from tariffmill.warehouse.store import Warehouse
+from tariffmill.schemas import ADJUSTMENT
+from tariffmill.warehouse.store import Warehouse, fact_partition, partitions_in
 
 
 def rerate(facts: DataFrame, rules: Rules, sectors: DataFrame) -> DataFrame:
@@ -38,8 +39,21 @@ def rerate(facts: DataFrame, rules: Rules, sectors: DataFrame) -> DataFrame:
 
 
 def rerate_facts(warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """Bring the stored facts up to ``rules``; return the adjustments, which are stored before any fact changes."""
-    rerated = rerate(warehouse.facts.read(with_lineage=True), rules, warehouse.sectors.read())
-    warehouse.adjustments.replace(rerated)
-    warehouse.facts.replace(rerated.withColumns({"rate": F.col("new_rate"), "calculated_rate": F.col("new_charge")}))
+    """Bring the stored facts up to ``rules``; return the adjustments, which are stored before any fact changes.
+
+    Only partitions in which a fact changes are rewritten, so a new floor for one year costs that year alone.
+    """
+    sectors = warehouse.sectors.read()
+    changes = (F.col("new_rate") != F.col("old_rate")) | (F.col("new_charge") != F.col("old_charge"))
+    adjustments = warehouse.adjustments.stage(
+        rerate(warehouse.facts.read(), rules, sectors).select(
+            *ADJUSTMENT.names, F.when(changes, fact_partition()).alias("changed_partition")
+        )
+    )
+    warehouse.adjustments.replace(adjustments)
+
+    if touched := partitions_in(adjustments.kept(), "changed_partition"):
+        rerated = rerate(warehouse.facts.read(touched, with_lineage=True), rules, sectors)
+        new_values = {"rate": F.col("new_rate"), "calculated_rate": F.col("new_charge")}
+        warehouse.facts.replace_partitions(touched, rerated.withColumns(new_values))
     return warehouse.adjustments.read()

@@ -8,15 +8,15 @@ parallel, as far as they do not depend on an undecided request of an earlier blo
 pass per block that it crosses, not one per link.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.functions.numbers import quotient
 from tariffmill.operators.lookups import as_lookup
-from tariffmill.operators.running import with_running
+from tariffmill.operators.running import SLICE, ordered_slices
 from tariffmill.storage.scratch import materialise
 
 CLAIMS_PER_BLOCK = 200_000
@@ -27,33 +27,30 @@ def refused_requests(
 ) -> DataFrame:
     """The refused requests. ``claims`` has one row per request and key; the ``request`` columns give the order.
 
-    Keys with a single claimant may be left out. A block holds at most ``claims_per_block`` claims plus those
-    of one request.
+    Keys with a single claimant may be left out. A block holds whole requests, about ``claims_per_block`` claims.
     """
-    turns = with_running(claims.groupBy(*request).count(), {"turn": "count"}, request).drop("count")
-    block = quotient(F.col("turn"), claims_per_block)
-    state = claims.join(turns, list(request)).select(
-        *request, F.col(key).alias("key"), "turn", block.alias("block"), F.lit("open").alias("verdict")
-    )
-    state, refused = materialise(state), [claims.select(*request).where(F.lit(False))]
-    while not state.where(F.col("verdict") == "open").isEmpty():
-        state = materialise(_settle_blocks(state))
+    open_claims, refused = claims.count(), [claims.select(*request).where(F.lit(False))]
+    state = claims.select(*request, F.col(key).alias("key"), F.lit("open").alias("verdict"))
+    state = ordered_slices(state, request, math.ceil(open_claims / claims_per_block)).withColumnRenamed(SLICE, "block")
+    while open_claims:
+        state = materialise(_settle_blocks(state, list(request)))
         refused.append(state.where(F.col("verdict") == "refused").select(*request))
+        open_claims = state.where(F.col("verdict") == "open").count()
     return reduce(DataFrame.union, refused).distinct()
 
 
-def _settle_blocks(state: DataFrame) -> DataFrame:
+def _settle_blocks(state: DataFrame, request: list[str]) -> DataFrame:
     """One pass: the open claims of ``state``, each now granted, refused or still open."""
     columns = state.columns
 
     # Nested, so that it travels with the job and executors do not need this package.
     def settle(block):
         """Serve a block's requests in turn. A key is in doubt while an undecided earlier request may still take it."""
-        block = block.sort_values("turn")
+        block = block.sort_values(request)
         held = set(block["key"][block["held"]])
         in_doubt = set(block["key"][block["first_block"] < block["block"]])
         keys, verdicts = block["key"].tolist(), []
-        for size in block.groupby("turn").size():
+        for size in block.groupby(request).size():
             wanted = keys[len(verdicts) : len(verdicts) + size]
             if not held.isdisjoint(wanted):
                 verdict = "refused"

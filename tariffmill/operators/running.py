@@ -14,12 +14,13 @@ from tariffmill.storage.scratch import materialise
 SLICE = "_slice"
 
 
-def ordered_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
-    """Add ``_slice``, which never falls along ``order_by``. There is at most one slice per shuffle partition.
+def ordered_slices(rows: DataFrame, order_by: Sequence[Column | str], slices: int | None = None) -> DataFrame:
+    """Add ``_slice``, which never falls along ``order_by``. By default there is at most one per shuffle partition.
 
     Spark picks new range bounds at every run of a plan, so the result is stored for all its readers to agree.
     """
-    return materialise(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+    ranges = rows.repartitionByRange(slices, *order_by) if slices else rows.repartitionByRange(*order_by)
+    return materialise(ranges.withColumn(SLICE, F.spark_partition_id()))
 
 
 def with_running(

@@ -1,3 +1,4 @@
+-- One row per charged record. RATE is the tariff in percent and CALCULATED_RATE the charge in money.
 CREATE TABLE {facts} (
     "ID" VARCHAR(255) PRIMARY KEY,
     "YEAR" INTEGER,

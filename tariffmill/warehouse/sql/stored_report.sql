@@ -1,3 +1,4 @@
+-- The figures that close a run, computed by the database over what it really holds.
 SELECT
     CAST(COUNT(*) AS BIGINT) AS "row_count",
     AVG("CALCULATED_RATE") AS "charge_avg",

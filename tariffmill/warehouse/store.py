@@ -33,6 +33,11 @@ def fact_partition() -> Column:
     return F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year).otherwise(_OTHER_YEARS)
 
 
+def partitions_in(rows: DataFrame, column: str) -> list[int]:
+    """The different values of a ``column`` of :func:`fact_partition`, of which there are about a hundred at most."""
+    return rows.agg(F.collect_set(column)).first()[0]
+
+
 def standard_sectors(spark: SparkSession) -> DataFrame:
     sectors = F.array(*(F.struct(F.lit(code).cast("long"), F.lit(name)) for code, name in STANDARD_SECTORS))
     return spark.tvf.inline(sectors).toDF(*schemas.SECTOR.names)

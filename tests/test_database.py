@@ -1,6 +1,9 @@
 """The relational target, tried on a database inside Spark's own process."""
 
+from unittest.mock import patch
+
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tariffmill import schemas
@@ -54,6 +57,26 @@ def test_the_database_enforces_its_constraints_and_a_refusal_fails_the_job(spark
         database.replace_facts(rows.withColumn(column, F.when(rows.id == "a", value).otherwise(F.col(column))))
 
 
+def test_a_load_whose_rows_are_sent_twice_starts_over_and_stores_them_once(spark, database):
+    send, calls = DataFrameWriter.jdbc, []
+
+    def send_twice_the_first_time(*arguments):
+        calls.append(send(*arguments))
+        if len(calls) == 1:
+            send(*arguments)
+
+    with patch.object(DataFrameWriter, "jdbc", send_twice_the_first_time):
+        database.replace_facts(charged(spark, record(1, 1, "a"), record(1, 2, "b")))
+    assert len(calls) == 2
+    assert rows_of(database.query('SELECT "ID" FROM billing.facts')) == [("a",), ("b",)]
+
+
+def test_an_embedded_database_is_refused_on_a_cluster(spark):
+    with patch.object(spark.sparkContext, "master", "yarn"), pytest.raises(RuntimeError, match="cannot reach"):
+        with embedded_database(spark):
+            pass
+
+
 def test_refreshing_twice_gives_the_same_report_and_keeps_rejects_out(spark, rules, database, warehouse):
     delivered = records(spark, record(1, 1, "a", 30), record(1, 2, "a"), record(1, 3, None), record(1, 4, "b", 50))
     for _ in range(2):

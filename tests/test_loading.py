@@ -13,11 +13,15 @@ from tariffmill.loading.reconcile import balance_by_year
 from tariffmill.loading.refresh import full_refresh, replace_facts
 from tariffmill.loading.rerating import rerate_facts
 from tariffmill.loading.resumable import ResumableLoad, progress_report
+from tariffmill.plans.catalogue import cross_check_sql
+from tariffmill.plans.loading import publish_facts_by_year
+from tariffmill.sources.dataset import Dataset
+from tariffmill.storage.folder import Folder
 from tariffmill.warehouse.publication import publish_by_year, read_published
 from tariffmill.warehouse.store import STANDARD_SECTORS, Warehouse
 from tests import examples
 from tests.examples import charged, record, records
-from tests.support import frame, plan_of, rows_of, stopped_at
+from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql, stopped_at
 
 
 def charges_of(warehouse: Warehouse) -> list[tuple]:
@@ -146,6 +150,13 @@ def test_rerating_updates_the_facts_so_that_a_second_time_changes_nothing(spark,
     assert rows_of(rerate_facts(filled, dearer), "status") == [("same",)] * 2
 
 
+def test_a_new_floor_for_one_year_rewrites_no_other_year(spark, filled):
+    other_year = filled.facts.read([2024]).inputFiles()
+    rerate_facts(filled, examples.rules(spark, floors=[("2023", "35")]))
+    assert charges_of(filled) == [("kept", 40.0), ("old", 35.0)]
+    assert filled.facts.read([2024]).inputFiles() == other_year
+
+
 def test_lost_batches_leave_no_rows_and_are_recovered_once(spark, rules, warehouse):
     files = {1: ["a", "b", "b", "c", "c", "d"], 2: ["e", None, "f", "f", "e"]}
     delivered = records(spark, *(record(file, 3 * at, id) for file in files for at, id in enumerate(files[file])))
@@ -201,3 +212,14 @@ def test_publishing_again_replaces_the_output_and_readers_fetch_one_year_alone(s
     one_year = read_published(target).where("charge_year = 2024")
     assert rows_of(one_year, "id", "sector_name") == [("a", "Oficial")]
     assert "PartitionFilters: [isnotnull(charge_year" in plan_of(one_year)
+
+
+def test_every_fact_is_published_once_and_unchanged(large_scale, awkward_data, tmp_path):
+    data, target = Dataset(large_scale, awkward_data), Folder(large_scale, str(tmp_path))
+    publish_by_year(data.facts(), data.sectors(), target)
+    named = "fact_consumptions LEFT JOIN dim_sectors USING (sector_id)"
+    assert_same_table(read_published(target).toArrow(), run_sql(f"FROM {named}", awkward_data))
+
+    years = publish_facts_by_year(large_scale, awkward_data).toArrow()
+    assert_same_table(years.drop_columns("data_files"), run_sql(cross_check_sql("yearly_totals"), awkward_data))
+    assert sum(years["data_files"].to_pylist()) == len(list(tmp_path.glob("current/*/*.parquet")))

@@ -12,7 +12,7 @@ _DEFAULT_BROADCAST_BYTES = 32 * 2**20
 _CELL_BYTES = 16
 
 # Files this many times smaller than the limit, such as the rule sheets, are not worth a job to measure them.
-_NEGLIGIBLE = 256
+_NEGLIGIBLE = 1024
 # Files up to this many times the limit cost less to shuffle than to thin out first.
 _CHEAP_TO_SHUFFLE = 16
 

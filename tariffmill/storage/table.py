@@ -85,10 +85,10 @@ class Table:
         rows, path = self._with_declared_types(rows), f"data/{uuid4().hex}"
         if self.partition_of is None and keep is None:
             rows.write.parquet((self.folder / path).path)
-        else:
-            part = self._partition() if keep is None else F.when(keep, self._partition()).otherwise(_SET_ASIDE)
-            rows.withColumn("part", part).write.parquet((self.folder / path).path, partitionBy="part")
-        return Draft(self.folder, rows.schema, self._parts_of(path))
+            return Draft(self.folder, rows.schema, [Part(path)])
+        part = self._partition() if keep is None else F.when(keep, self._partition()).otherwise(_SET_ASIDE)
+        rows.withColumn("part", part).write.parquet((self.folder / path).path, partitionBy="part")
+        return Draft(self.folder, rows.schema, self._partitions_of(path))
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
@@ -128,7 +128,7 @@ class Table:
         used = {part.path for part in self._current()[1]}
         unused = [f"versions/{name}" for name in (self.folder / "versions").names("*.json")[:-1]]
         for write in (f"data/{name}" for name in (self.folder / "data").names()):
-            written = {part.path for part in self._parts_of(write)}
+            written = {part.path for part in self._partitions_of(write)} or {write}
             unused += sorted(written - used) if written & used else [write]
         return [(self.folder / path).path for path in unused]
 
@@ -176,9 +176,9 @@ class Table:
         versions.write_text(unfinished, json.dumps({"columns": columns, "parts": [part._asdict() for part in parts]}))
         (versions / unfinished).move_to(versions / f"{version + 1:010d}.json")
 
-    def _parts_of(self, path: str) -> list[Part]:
+    def _partitions_of(self, path: str) -> list[Part]:
         names = (self.folder / path).names("part=*")
-        return [Part(f"{path}/{name}", int(name.removeprefix("part="))) for name in names] or [Part(path)]
+        return [Part(f"{path}/{name}", int(name.removeprefix("part="))) for name in names]
 
 
 def _scan(folder: Folder, parts: list[Part], schema: StructType) -> DataFrame:

@@ -13,7 +13,7 @@ from tariffmill.schemas import RECORD
 from tariffmill.sources.deliveries import place_lines
 from tariffmill.sources.records import parse_lines
 from tariffmill.storage.table import Table
-from tariffmill.streaming.runner import each_increment, start
+from tariffmill.streaming.runner import State, each_increment, start
 from tariffmill.warehouse.store import Warehouse
 
 
@@ -72,4 +72,4 @@ def pass_first_occurrences(records: DataFrame, output: Table, interval: str | No
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
     firsts = sightings.where("is_new").drop("is_new").union(values.where(~has_id))
-    return start(each_increment(firsts, "update", output.append), output.folder, interval, large_state=True)
+    return start(each_increment(firsts, "update", output.append), output.folder, interval, State.RECORDS)

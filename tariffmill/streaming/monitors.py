@@ -11,7 +11,7 @@ from tariffmill.loading.ledger import file_totals, ledger_by_file
 from tariffmill.reports.summary import report_figures
 from tariffmill.storage.scratch import materialise
 from tariffmill.storage.table import Table
-from tariffmill.streaming.runner import each_increment, start
+from tariffmill.streaming.runner import State, each_increment, start
 from tariffmill.warehouse.constraints import is_invalid
 
 
@@ -21,7 +21,8 @@ def keep_file_ledger(records: DataFrame, rules: Rules, ledger: Table, interval:
     def publish(totals: DataFrame, _label: str) -> None:
         ledger.replace(ledger_by_file(materialise(totals)))
 
-    return start(each_increment(file_totals(records, rules), "complete", publish), ledger.folder, interval)
+    writer = each_increment(file_totals(records, rules), "complete", publish)
+    return start(writer, ledger.folder, interval, State.TOTALS)
 
 
 def keep_running_report(
@@ -30,7 +31,7 @@ def keep_running_report(
     """Publish the report of every year and sector, over all charged rows so far, after each increment."""
     figures = charge(records, rules, sectors).groupBy("charge_year", "sector_id").agg(*report_figures())
     writer = each_increment(figures, "complete", lambda rows, _label: report.replace(rows))
-    return start(writer, report.folder, interval)
+    return start(writer, report.folder, interval, State.TOTALS)
 
 
 def keep_daily_intake(
@@ -52,4 +53,4 @@ def keep_daily_intake(
         changed = materialise(changed)
         intake.replace(intake.read().join(changed, "received_day", "left_anti").unionByName(changed))
 
-    return start(each_increment(days, "update", publish), intake.folder, interval)
+    return start(each_increment(days, "update", publish), intake.folder, interval, State.TOTALS)

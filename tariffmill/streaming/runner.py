@@ -1,20 +1,41 @@
 """How the streaming jobs write their increments and are started."""
 
 from collections.abc import Callable
+from enum import Enum, auto
+from threading import Lock
 
 from pyspark.sql import DataFrame
+from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import scratch_scope
 
+MAX_STORES_FOR_TOTALS = 16
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
-_LARGE_STATE = {
+_ROCKSDB = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     # Counting the keys for a metric would cost another read for every write.
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
+
+class State(Enum):
+    """What a job remembers between increments.
+
+    ``TOTALS`` are few, and get a few state stores instead of one per shuffle partition, since every store writes
+    a file at every increment. ``RECORDS`` grow with the data, and are kept off the heap in RocksDB unless the
+    session names its own store.
+    """
+
+    NOTHING = auto()
+    TOTALS = auto()
+    RECORDS = auto()
+
 
 def each_increment(stream: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """Call ``apply`` with each increment and a label that stays the same if the increment is repeated."""
@@ -27,20 +48,35 @@ def each_increment(stream: DataFrame, mode: str, apply: Callable[[DataFrame, str
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
-def start(writer: DataStreamWriter, output: Folder, interval: str | None, large_state: bool = False) -> StreamingQuery:
-    """Start ``writer`` with its progress saved in ``output``.
-
-    State that grows with the data is kept in RocksDB, off the heap, unless the session names its own store.
-    """
+def start(
+    writer: DataStreamWriter, output: Folder, interval: str | None, state: State = State.NOTHING
+) -> StreamingQuery:
+    """Start ``writer`` with its progress saved in ``output``, and with the settings that suit its ``state``."""
     writer = writer.option("checkpointLocation", (output / "_progress").path)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
     settings = output.spark.conf
-    lent = [name for name in _LARGE_STATE if large_state and settings.get(name, None) is None]
-    # A query copies the session's settings when it starts.
-    for name in lent:
-        settings.set(name, _LARGE_STATE[name])
-    try:
-        return writer.start()
-    finally:
-        for name in lent:
+    # A query copies the session's settings when it starts, so they are changed for just that moment.
+    with _starting:
+        changes = _changes_for(state, settings)
+        before = {name: settings.get(name, None) for name in changes}
+        _apply(changes, settings)
+        try:
+            return writer.start()
+        finally:
+            _apply(before, settings)
+
+
+def _changes_for(state: State, settings: RuntimeConfig) -> dict[str, str]:
+    if state is State.TOTALS and int(settings.get(_PARTITIONS)) > MAX_STORES_FOR_TOTALS:
+        return {_PARTITIONS: str(MAX_STORES_FOR_TOTALS)}
+    if state is State.RECORDS:
+        return {name: value for name, value in _ROCKSDB.items() if settings.get(name, None) is None}
+    return {}
+
+
+def _apply(values: dict[str, str | None], settings: RuntimeConfig) -> None:
+    for name, value in values.items():
+        if value is None:
             settings.unset(name)
+        else:
+            settings.set(name, value)

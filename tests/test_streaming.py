@@ -21,7 +21,7 @@ from tariffmill.streaming.charging import (
     pass_first_occurrences,
 )
 from tariffmill.streaming.monitors import keep_daily_intake, keep_file_ledger, keep_running_report
-from tariffmill.streaming.runner import each_increment, start
+from tariffmill.streaming.runner import MAX_STORES_FOR_TOTALS, each_increment, start
 from tests import examples
 from tests.examples import record
 from tests.support import rows_of, settings, stopped_after, stopped_at
@@ -53,6 +53,20 @@ def test_labels_tell_the_increments_of_different_streams_apart(folder, arriving)
     assert len(set(labels)) == 2
 
 
+def test_totals_get_few_state_stores_and_records_get_rocksdb(spark, rules, warehouse, arriving):
+    def state_of(query):
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0]
+
+    records, before = arriving(record(1, 1, "a")), spark.conf.getAll
+    assert "rocksdbPutCount" in state_of(pass_first_occurrences(records, warehouse.distinct_records)).customMetrics
+    assert spark.conf.getAll == before
+    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
+        totals = state_of(keep_file_ledger(records, rules, warehouse.file_ledger))
+        assert totals.numStateStoreInstances == MAX_STORES_FOR_TOTALS
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_a_backlog_is_worked_off_in_increments_and_no_file_is_too_old(spark, warehouse, arriving, tmp_path):
     def run() -> int:
         records = record_stream(spark, str(tmp_path / "landing"), max_bytes=1)

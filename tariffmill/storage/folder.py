@@ -29,6 +29,11 @@ class Folder:
     def _file_system(self):
         return self._location.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and host, for readers that do not know the session's default file system."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 

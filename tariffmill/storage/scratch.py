@@ -56,3 +56,8 @@ def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     path = (new_folder(spark) / "rows").path
     rows.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs hold. Spark does so only after a garbage collection, by default twice an hour."""
+    spark._jvm.System.gc()

@@ -24,7 +24,8 @@ MAX_LANGUAGES = 256
 # Every text is parsed whole, as lanes of this many bytes that are read side by side. A lane begins a new phrase.
 _LANE_BYTES = 512
 _LANES_AT_ONCE = 16_384
-_LENGTH_BITS = 4
+# What a phrase costs besides its place in the sample, and what a byte costs in any language whose sample lacks it.
+_LENGTH_BITS, _UNKNOWN_BYTE_BITS = 4, 24
 _ASCII_LETTERS_ONLY = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
@@ -35,33 +36,37 @@ class LanguageModel:
         self.languages = sorted(samples)
         self._automata = [SuffixAutomaton(b"".join(map(_normalise, samples[name]))) for name in self.languages]
 
-    def costs(self, texts: Sequence[str]) -> np.ndarray:
+    def _costs(self, normalised: Sequence[bytes]) -> np.ndarray:
         """The bits that each text takes in each language."""
-        normalised = [_normalise(text) for text in texts]
         lane_counts = [-(-len(text) // _LANE_BYTES) for text in normalised]
         padded = b"".join(text.ljust(count * _LANE_BYTES, b"\0") for text, count in zip(normalised, lane_counts))
         lanes = np.frombuffer(padded, np.uint8).reshape(-1, _LANE_BYTES)
-        owners = np.repeat(np.arange(len(texts)), lane_counts)
+        owners = np.repeat(np.arange(len(normalised)), lane_counts)
 
-        costs = np.zeros((len(texts), len(self.languages)))
+        phrases = np.zeros((len(normalised), len(self.languages)))
         for start in range(0, len(lanes), _LANES_AT_ONCE):
             some = slice(start, start + _LANES_AT_ONCE)
             columns = lanes[some].T.copy()
-            for cost, automaton in zip(costs.T, self._automata):
-                phrases = (automaton.phrase_starts(columns) & (columns != 0)).sum(axis=0, dtype=np.int16)
-                cost += np.bincount(owners[some], phrases, len(texts)) * (log2(automaton.size) + _LENGTH_BITS)
-        return costs
+            for counts, automaton in zip(phrases.T, self._automata):
+                by_lane = (automaton.phrase_starts(columns) & (columns != 0)).sum(axis=0, dtype=np.int16)
+                counts += np.bincount(owners[some], by_lane, len(normalised))
+
+        unknown = np.array([[len(text.translate(None, one.alphabet)) for one in self._automata] for text in normalised])
+        pointer_bits = [log2(automaton.size) + _LENGTH_BITS for automaton in self._automata]
+        return (phrases - unknown) * pointer_bits + unknown * _UNKNOWN_BYTE_BITS
 
     def predict(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's cheapest language, the first by name on a tie, and the share of bits that it saves over the next.
+        """Each text's cheapest language, the first by name on a tie, and the share of bits that it saves.
 
-        With one language that share is 1. With none, every text is undetermined.
+        The saving is over the next language or over the plain bytes, whichever is cheaper. So it is 0 for a text that
+        fits two languages alike, and for one that fits none. Without any language, every text is undetermined.
         """
-        if len(self.languages) < 2:
-            return (self.languages or [UNDETERMINED]) * len(texts), np.full(len(texts), float(len(self.languages)))
-        costs = self.costs(texts)
-        lowest, next_lowest = np.sort(costs, axis=1)[:, :2].T
-        return [self.languages[index] for index in costs.argmin(axis=1)], 1 - lowest / next_lowest
+        if not self.languages:
+            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
+        normalised = [_normalise(text) for text in texts]
+        costs = self._costs(normalised)
+        next_best = np.sort(np.column_stack([costs, [8 * len(text) for text in normalised]]), axis=1)[:, 1]
+        return [self.languages[index] for index in costs.argmin(axis=1)], 1 - costs.min(axis=1) / next_best
 
 
 def train_languages(labelled: DataFrame, sample_documents: int = 200, sample_chars: int = 400) -> LanguageModel:
@@ -101,7 +106,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.02) -> DataFrame:
-    """Drop the rows whose text has no letter, or fits no language better than the next by ``min_score``.
+    """Drop the rows whose text has no letter, or whose language has a score below ``min_score``.
 
     A model that has learnt no language can tell nothing apart, and keeps every text that has a letter.
     """

@@ -7,7 +7,7 @@ class SuffixAutomaton:
     """Accepts exactly the substrings of ``sample``, with at most two states and three edges for each of its bytes."""
 
     def __init__(self, sample: bytes):
-        self.size = len(sample)
+        self.size, self.alphabet = len(sample), bytes(sorted(set(sample)))
         edges = _build(sample)
         self._states = len(edges)
         self._sources = np.repeat(np.arange(len(edges), dtype=np.int32), [len(leaving) for leaving in edges])
@@ -33,10 +33,9 @@ class SuffixAutomaton:
         The first ``width`` rows stand for a phrase that has just begun with that symbol. Every missing edge leads to
         one of them, so a single lookup per byte both matches and restarts.
         """
-        alphabet = np.unique(self._labels)
-        width = len(alphabet) + 1
+        width = len(self.alphabet) + 1
         symbols = np.zeros(256, np.int32)
-        symbols[alphabet] = np.arange(1, width)
+        symbols[list(self.alphabet)] = np.arange(1, width)
 
         table = np.tile(np.arange(width, dtype=np.int32) * width, (width + self._states, 1))
         table[width + self._sources, symbols[self._labels]] = (width + self._targets) * width

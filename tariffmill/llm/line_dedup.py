@@ -50,9 +50,10 @@ def drop_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_hol
 def _with_cuts(documents: DataFrame, cut: str, min_block_chars: int, rare_holders: int) -> DataFrame:
     """Replace ``text``, and add what :func:`_cut` returns as the column ``cut``."""
     shared = _shared_lines(documents)
+    places = _copied_places(F.struct("common", "lengths"), min_block_chars)
     copied = (
         _common_lines(_overlapping_pairs(shared, min_block_chars, rare_holders), shared)
-        .select(F.col("later").alias("key"), F.explode(_copied_places(F.col("common"), min_block_chars)).alias("place"))
+        .select(F.col("later").alias("key"), F.explode(places).alias("place"))
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
     )
@@ -64,11 +65,9 @@ def _with_cuts(documents: DataFrame, cut: str, min_block_chars: int, rare_holder
 def _shared_lines(documents: DataFrame) -> DataFrame:
     """One row for each document and line that occurs in more than one row, with the line's first holder as leader."""
     lines = piecewise_udf(_distinct_lines, "array<struct<line:long,chars:int,places:array<int>>>")(whole_text())
-    held = materialise(
-        documents.select(document_key().alias("key"), lines.alias("lines")).select(
-            "key", F.size("lines").alias("length"), F.inline("lines")
-        )
-    ).withColumn("lane", lane_of(documents, "key"))
+    listed = documents.select(document_key().alias("key"), lines.alias("lines"))
+    held = materialise(listed.select("key", F.size(F.flatten("lines.places")).alias("length"), "lines"))
+    held = held.select("key", "length", lane_of(documents, "key").alias("lane"), F.inline("lines"))
     holders = group_lanes(held.withColumn("holder", F.struct("key", "length")), "line", "holder")
     return materialise(held.join(holders.where(F.col("members") > 1), ["line", "lane"]).distinct().drop("lane"))
 
@@ -79,11 +78,11 @@ def _overlapping_pairs(shared: DataFrame, min_block_chars: int, rare_holders: in
         .groupBy(
             F.col("key").alias("later"),
             F.col("leader.key").alias("earlier"),
-            (F.col("length") <= F.col("leader.length")).alias("later_is_shorter"),
+            F.struct(F.col("length").alias("later"), F.col("leader.length").alias("earlier")).alias("lengths"),
         )
         .agg(F.min("members").alias("fewest_holders"), F.sum(F.col("chars") * F.size("places")).alias("chars"))
         .where((F.col("fewest_holders") <= rare_holders) | (F.col("chars") >= min_block_chars))
-        .select("later", "earlier", "later_is_shorter")
+        .select("later", "earlier", "lengths")
     )
 
 
@@ -94,7 +93,7 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     """
 
     def in_turn(one: str, other: str) -> Column:
-        return F.when(F.col("later_is_shorter"), F.col(one)).otherwise(F.col(other))
+        return F.when(F.col("lengths.later") <= F.col("lengths.earlier"), F.col(one)).otherwise(F.col(other))
 
     sides = pairs.withColumns({"shorter": in_turn("later", "earlier"), "longer": in_turn("earlier", "later")})
     asked = shared.select(F.col("key").alias("shorter"), "line", "chars", F.col("places").alias("in_shorter"))
@@ -104,7 +103,7 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     )
     return (
         join_groups(join_groups(sides, asked, ["shorter"]), answers, ["longer", "line"])
-        .groupBy("later", "earlier")
+        .groupBy("later", "earlier", "lengths")
         .agg(F.collect_list(line).alias("common"))
     )
 
@@ -121,7 +120,7 @@ def _distinct_lines(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(listed, _LINES)
 
 
-def _copied_places(common: Column, min_block_chars: int) -> Column:
+def _copied_places(pair: Column, min_block_chars: int) -> Column:
     def copied(pairs: pa.Array) -> pa.Array:
         found = [
             [place for places, chars in _aligned_blocks(pair.as_py()) if chars >= min_block_chars for place in places]
@@ -129,35 +128,29 @@ def _copied_places(common: Column, min_block_chars: int) -> Column:
         ]
         return pa.array(found, pa.list_(pa.int32()))
 
-    return costly_udf(copied, "array<int>")(common)
+    return costly_udf(copied, "array<int>")(pair)
 
 
-def _aligned_blocks(common: list[dict]) -> Iterator[tuple[list[int], int]]:
+def _aligned_blocks(pair: dict) -> Iterator[tuple[list[int], int]]:
     """The places in the later document, and the characters, of each block on which a pair is aligned."""
-    later, places = _outline(common, "later")
-    earlier, _ = _outline(common, "earlier")
+    later, places = _outline(pair, "later")
+    earlier, _ = _outline(pair, "earlier")
     block, chars, expected = [], 0, None
     for here, there in align(later, earlier):
         if block and (here, there) != expected:
             yield block, chars
             block, chars = [], 0
         block.append(places[here])
-        chars += common[later[here]]["chars"]
+        chars += pair["common"][later[here]]["chars"]
         expected = (here + 1, there + 1)
     yield block, chars
 
 
-def _outline(common: list[dict], side: str) -> tuple[list[int | str], list[int]]:
-    """One side's lines, as indexes into ``common``, and their places. A run of other lines is one unmatched item."""
-    items, places, following = [], [], 0
-    for place, index in sorted((place, index) for index, line in enumerate(common) for place in line[side]):
-        if place > following:
-            items.append(side)
-            places.append(following)
-        items.append(index)
-        places.append(place)
-        following = place + 1
-    return items, places
+def _outline(pair: dict, side: str) -> tuple[list[int | str], list[int]]:
+    """One side's lines, as indexes into the common ones, and their places. A run of others is one unmatched item."""
+    common = {place: index for index, line in enumerate(pair["common"]) for place in line[side]}
+    places = sorted({0, *common, *(place + 1 for place in common)} - {pair["lengths"][side]})
+    return [common.get(place, side) for place in places], places
 
 
 def _cut_texts(texts: pa.Array, copied: pa.Array) -> pa.Array:

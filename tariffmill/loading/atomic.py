@@ -28,7 +28,7 @@ def load_whole_batches(
         numbered = Batching(records, batch_size).numbered()
         charged = materialise(charge(numbered, rules, warehouse.sectors.read(), keep=["batch_start"]))
         outcomes = materialise(_outcomes(charged))
-        warehouse.forget_batches()
+        warehouse.forget_loads()
         warehouse.facts.replace(charged.join(outcomes.where(F.col("outcome") == "committed"), BATCH_KEY, "left_semi"))
         warehouse.batch_outcomes.replace(
             outcomes.join(stored_by_batch(warehouse), BATCH_KEY, "left")

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.concurrency import together
-from tariffmill.functions.text import first_label
-from tariffmill.operators.lookups import as_lookup, join_groups, narrow_down
-from tariffmill.schemas import FACT, POSITION
+from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.schemas import REJECT, WITHDRAWAL
 from tariffmill.storage.scratch import materialise
-from tariffmill.warehouse.constraints import check_rows, first_per_id, is_accepted, latest_per_id
+from tariffmill.storage.table import LAYER
+from tariffmill.warehouse.constraints import check_rows, is_accepted
 from tariffmill.warehouse.store import Warehouse, fact_partition, partitions_in, year_partition
 
 
@@ -35,71 +34,53 @@ def replace_year(charged: DataFrame, warehouse: Warehouse, year: int) -> None:
 def merge_corrections(charged: DataFrame, warehouse: Warehouse, increment: str | None = None) -> None:
     """Give every id its latest valid row of ``charged``, unless its stored fact came from a still later line.
 
-    Only partitions that lose a fact are rewritten. The lineage of a merged fact has its ``merge_action``:
-    ``inserted``, ``updated``, or ``unchanged`` if a later line only confirmed the stored values.
+    The rows are charged and written once, without a shuffle, and no stored fact is read or rewritten: they take effect
+    through :func:`~tariffmill.warehouse.corrections.apply_corrections`. Compact the facts after a large merge.
     The invalid rows become the rejects, or are added to them if this is one named ``increment`` of many.
     """
     checked = check_rows(charged, warehouse.sectors.read())
-    stored = narrow_down(warehouse.facts.read(with_lineage=True), charged, "id")
-    changes, invalid = together(
-        warehouse.spark,
-        lambda: warehouse.facts.stage(_changes(latest_per_id(_accepted(checked)), stored)),
-        lambda: warehouse.rejects.stage(checked.where(~is_accepted())),
-    )
+    layer = F.lit(warehouse.facts.version()).cast("long")
+    draft = warehouse.facts.stage(checked.withColumn(LAYER, layer), keep=is_accepted())
     if increment:
-        warehouse.rejects.append(invalid, label=increment)
-    else:
-        warehouse.rejects.replace(invalid)
-
-    replacing = changes.kept().dropna(subset="old_partition")
-    if touched := partitions_in(replacing, "old_partition"):
-        others = warehouse.facts.read(touched, with_lineage=True).join(replacing, "id", "left_anti")
-        warehouse.facts.replace_partitions(touched, changes, others)
+        warehouse.rejects.append(draft.set_aside(), label=increment)
     else:
-        warehouse.facts.append(changes)
+        warehouse.rejects.replace(draft.set_aside())
+    warehouse.facts.merge(draft, label=increment)
 
 
 def withdraw_files(files: DataFrame, charged: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Remove the facts that came from the ``file_no`` of ``files``, and return one row for each of them.
 
-    A removed id is succeeded by its first valid row among the other files of ``charged``, if there is one.
-    Only partitions that lose a fact are rewritten, and the removals are stored before any fact changes.
+    A removed fact joins the rejects as ``withdrawn_file``. It is succeeded by its id's first valid row among the other
+    files of ``charged``, if there is one, which leaves the rejects. Only partitions that lose a fact are rewritten.
+    The removals are added to the audit before any fact changes, under a run name that a repeated attempt shares.
     Take the files out of the inbox too, or the next load brings them back.
     """
+    run = f"withdrawal-{warehouse.facts.version()}"
     files = as_lookup(files.select("file_no").distinct())
-    removed = materialise(
-        join_groups(warehouse.facts.read(with_lineage=True), files, ["file_no"], "left_semi").select(
-            "id", "file_no", F.col("calculated_rate").alias("old_charge"), fact_partition().alias("old_partition")
-        )
-    )
-    candidates = narrow_down(join_groups(charged, files, ["file_no"], "left_anti"), removed, "id")
-    valid = _accepted(check_rows(candidates, warehouse.sectors.read()))
-    successors = warehouse.facts.stage(first_per_id(valid).join(removed, "id", "left_semi"))
+    removed = materialise(join_groups(warehouse.facts.read(with_lineage=True), files, ["file_no"], "left_semi"))
+    removed_ids = as_lookup(removed.select("id"))
+    candidates = join_groups(join_groups(charged, files, ["file_no"], "left_anti"), removed_ids, ["id"], "left_semi")
+    successors = warehouse.stage_facts(materialise(candidates))
+
     succession = successors.kept().select(
         "id", F.col("file_no").alias("successor_file_no"), F.col("calculated_rate").alias("new_charge")
     )
-    warehouse.withdrawals.replace(removed.join(succession, "id", "left"))
-
-    touched = partitions_in(removed, "old_partition")
-    others = join_groups(warehouse.facts.read(touched, with_lineage=True), files, ["file_no"], "left_anti")
-    warehouse.facts.replace_partitions(touched, successors, others)
-    return warehouse.withdrawals.read()
-
-
-def _accepted(checked: DataFrame) -> DataFrame:
-    return checked.where(is_accepted()).drop("reasons")
-
-
-def _changes(winners: DataFrame, stored: DataFrame) -> DataFrame:
-    """The ``winners`` that change the ``stored`` facts, with the ``old_partition`` of any fact that they replace."""
-    values, position = F.struct(*FACT.names[1:]), F.struct(*POSITION.names)
-    old = stored.select(
-        "id", values.alias("old_values"), position.alias("old_position"), fact_partition().alias("old_partition")
-    )
-    is_new, differs = F.isnull("old_partition"), values != F.col("old_values")
-    return (
-        winners.join(old, "id", "left")
-        .where(is_new | (position > F.col("old_position")) | ((position == F.col("old_position")) & differs))
-        .withColumn("merge_action", first_label({"inserted": is_new, "updated": differs}, otherwise="unchanged"))
-        .drop("old_values", "old_position")
-    )
+    removals = removed.select("id", "file_no", F.col("calculated_rate").alias("old_charge"), F.lit(run).alias("run"))
+    audit = warehouse.withdrawals.stage(removals.join(succession, "id", "left"))
+    if touched := partitions_in(removed, fact_partition()):
+        warehouse.withdrawals.append(audit, run)
+        warehouse.rejects.withdraw(run)
+        warehouse.rejects.replace(_with_new_verdicts(warehouse, files, removed_ids, successors.set_aside()))
+        warehouse.rejects.append(removed.withColumn("reasons", F.lit("withdrawn_file")), run)
+        others = join_groups(warehouse.facts.read(touched, with_lineage=True), files, ["file_no"], "left_anti")
+        warehouse.facts.replace_partitions(touched, successors, others)
+    return audit.kept().select(*WITHDRAWAL.names)
+
+
+def _with_new_verdicts(warehouse: Warehouse, files: DataFrame, ids: DataFrame, refused: DataFrame) -> DataFrame:
+    """The rejects, with ``refused`` in the place of those that have one of the ``ids`` and are not from ``files``."""
+    rejects = warehouse.rejects.read(with_lineage=True)
+    from_files, from_others = (join_groups(rejects, files, ["file_no"], how) for how in ("left_semi", "left_anti"))
+    unconcerned = from_files.union(join_groups(from_others, ids, ["id"], "left_anti"))
+    return unconcerned.unionByName(refused.select(*REJECT.names), allowMissingColumns=True)

@@ -39,21 +39,22 @@ def rerate(facts: DataFrame, rules: Rules, sectors: DataFrame) -> DataFrame:
 
 
 def rerate_facts(warehouse: Warehouse, rules: Rules) -> DataFrame:
-    """Bring the stored facts up to ``rules``; return the adjustments, which are stored before any fact changes.
+    """Bring the stored facts up to ``rules``; return the adjustments of this run.
 
+    They are added to the audit before any fact changes, under a run name that a repeated attempt shares.
     Only partitions in which a fact changes are rewritten, so a new floor for one year costs that year alone.
     """
-    sectors = warehouse.sectors.read()
+    sectors, run = warehouse.sectors.read(), f"rerating-{warehouse.facts.version()}"
     changes = (F.col("new_rate") != F.col("old_rate")) | (F.col("new_charge") != F.col("old_charge"))
     adjustments = warehouse.adjustments.stage(
         rerate(warehouse.facts.read(), rules, sectors).select(
-            *ADJUSTMENT.names, F.when(changes, fact_partition()).alias("changed_partition")
+            *ADJUSTMENT.names, F.lit(run).alias("run"), F.when(changes, fact_partition()).alias("changed_partition")
         )
     )
-    warehouse.adjustments.replace(adjustments)
+    warehouse.adjustments.append(adjustments, run)
 
     if touched := partitions_in(adjustments.kept(), "changed_partition"):
         rerated = rerate(warehouse.facts.read(touched, with_lineage=True), rules, sectors)
         new_values = {"rate": F.col("new_rate"), "calculated_rate": F.col("new_charge")}
         warehouse.facts.replace_partitions(touched, rerated.withColumns(new_values))
-    return warehouse.adjustments.read()
+    return adjustments.kept().select(*ADJUSTMENT.names)

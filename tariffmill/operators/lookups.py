@@ -2,8 +2,11 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tariffmill.storage.scratch import materialise
 
@@ -37,6 +40,27 @@ def as_lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(materialise(rows))
 
 
+def listed(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A table of ``rows`` that the application holds, such as a listing of files. Cells left off are null."""
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema)
+
+
+def listed_lookup(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """:func:`listed`, marked for broadcast if it measures small enough."""
+    table = listed(spark, rows, schema)
+    size = sum(_CELL_BYTES + (len(cell.encode()) if isinstance(cell, str) else 0) for row in rows for cell in row)
+    return F.broadcast(table) if size <= _broadcast_limit(table) else table
+
+
+def known_values(table: DataFrame, column: str, values: Sequence) -> set:
+    """Those of ``values`` that occur in ``column`` of ``table``."""
+    if not values:
+        return set()
+    asked = listed_lookup(table.sparkSession, [(value,) for value in values], table.select(column).schema)
+    return set(table.select(column).join(asked, column, "left_semi").distinct().toArrow()[column].to_pylist())
+
+
 def join_groups(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys`` the way ``groupBy`` compares them, null equal to null, keeping the keys of ``rows``.
 
@@ -54,11 +78,17 @@ def narrow_down(many: DataFrame, few: DataFrame, key: str) -> DataFrame:
     Every row whose ``key`` is among the few is kept. All are, if they are cheap to shuffle anyway or if the
     few turn out too many to broadcast.
     """
+    return set_apart(many, few, key)[0]
+
+
+def set_apart(many: DataFrame, few: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """What :func:`narrow_down` keeps, and the rest (None if it keeps all)."""
     digest = F.xxhash64(key)
     wanted = few.select(digest.alias("_digest"))
     if _stored_bytes(many) < _CHEAP_TO_SHUFFLE * _broadcast_limit(many) or not fits_broadcast(wanted):
-        return many
-    return many.join(F.broadcast(wanted), digest == F.col("_digest"), "left_semi")
+        return many, None
+    kept, rest = (many.join(F.broadcast(wanted), digest == F.col("_digest"), how) for how in ("left_semi", "left_anti"))
+    return kept, rest
 
 
 def _broadcast_limit(table: DataFrame) -> int:

@@ -4,7 +4,7 @@ A plain window sends each group to one task. Here the rows are cut into ordered
 slice runs its own window and starts from what the earlier slices carry over.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,26 +29,33 @@ def with_running(
     order_by: Sequence[Column | str],
     partition_by: Sequence[str] = (),
     aggregate: Callable[[str], Column] = F.sum,
+    carried_on: Collection[str] = (),
+    inclusive: bool = True,
 ) -> DataFrame:
     """Add, for each ``name: column`` of ``totals``, the aggregate of that column through the current row.
 
-    ``order_by`` must tell the rows of a group apart. ``aggregate`` is ``sum``, ``min`` or ``max``.
+    ``order_by`` must tell the rows of a group apart. ``aggregate`` is ``sum``, ``min`` or ``max``. The totals named in
+    ``carried_on`` do not start anew in each group; for them one task sees one row for each slice and group.
+    A total that is not ``inclusive`` stops before the current row, and is null if nothing comes before that.
     """
     sliced = ordered_slices(rows, [*partition_by, *order_by])
     sliced = sliced.withColumns({name: F.col(source) for name, source in totals.items()})
     piece = [*partition_by, SLICE]
 
+    def before(name: str) -> Column:
+        pieces = Window.orderBy(*piece) if name in carried_on else Window.partitionBy(*partition_by).orderBy(SLICE)
+        return aggregate(name).over(pieces.rowsBetween(Window.unboundedPreceding, -1))
+
     # One row per slice of a group. It joins its slice as an opening balance, which spares a join.
-    earlier_slices = Window.partitionBy(*partition_by).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
     openings = (
         sliced.groupBy(*piece)
         .agg(*(aggregate(name).alias(name) for name in totals))
-        .withColumns({"_opening": F.lit(True), **{name: aggregate(name).over(earlier_slices) for name in totals}})
+        .withColumns({"_opening": F.lit(True), **{name: before(name) for name in totals}})
     )
     so_far = (
         Window.partitionBy(*piece)
         .orderBy(F.desc_nulls_last("_opening"), *order_by)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
     return (
         sliced.unionByName(openings, allowMissingColumns=True)

@@ -43,6 +43,7 @@ LINEAGE = schema_of(POSITION, batch_start=LONG, merge_action=TEXT)
 CHARGE = schema_of(POSITION, FACT)
 REJECT = schema_of(CHARGE, reasons=TEXT)
 QUARANTINE = schema_of(LINE, reason=TEXT)
+FILE_NAME = schema_of(file_name=TEXT)
 
 # What loads record about themselves.
 BATCH = schema_of(file_no=LONG, batch_start=LONG)
@@ -52,6 +53,11 @@ FILE_LEDGER = schema_of(schema_of(file_no=LONG, records=LONG, batches=LONG), _LE
 BATCH_OUTCOME = schema_of(BATCH, outcome=TEXT, rows_offered=LONG, rows_stored=LONG, stored_sum=DOUBLE, batch_size=INT)
 LOAD_PROGRESS = schema_of(BATCH, wave=LONG, rows_offered=LONG, batch_size=INT)
 FILE_DECISION = schema_of(file_no=LONG, decision=TEXT, records=LONG, bad_records=LONG, original_file_no=LONG)
+DELIVERY = schema_of(
+    schema_of(file_name=TEXT, path=TEXT, run_no=INT, delivery_no=LONG),
+    schema_of(records_read=LONG, malformed_lines=LONG, rows_loaded=LONG, rows_rejected=LONG, loaded_sum=DOUBLE),
+)
+AUDIT_RUN = schema_of(run=TEXT)
 ADJUSTMENT = schema_of(
     id=TEXT, status=TEXT, old_rate=DOUBLE, new_rate=DOUBLE, old_charge=DOUBLE, new_charge=DOUBLE, adjustment=DOUBLE
 )
@@ -62,7 +68,19 @@ RUN = schema_of(
     REPORT,
 )
 
+# The books. ``entry`` is a posting or a reversal; both name the month in which the fact was reversed, if it was.
+JOURNAL = schema_of(
+    schema_of(close_month=DateType(), entry=TEXT, id=TEXT),
+    POSITION,
+    schema_of(charge_year=INT, calculated_rate=DOUBLE, reversed_in=DateType()),
+)
+MONTHLY_BALANCE = schema_of(
+    schema_of(close_month=DateType(), charge_year=INT, posted_rows=LONG, posted_sum=DOUBLE),
+    schema_of(reversed_rows=LONG, reversed_sum=DOUBLE, closing_rows=LONG, closing_sum=DOUBLE),
+)
+
 # What streams keep up to date.
+WATCHED_FILE = schema_of(path=TEXT, delivery=TEXT, file_no=LONG, refusal=TEXT, increment=TEXT)
 EDITION_CHARGE = schema_of(CHARGE, edition_no=INT, edition=TEXT)
 RUNNING_REPORT = schema_of(schema_of(charge_year=INT, sector_id=LONG), REPORT)
 DAILY_INTAKE = schema_of(

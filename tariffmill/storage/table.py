@@ -4,11 +4,14 @@ Overwriting a Parquet folder first deletes it, so a job that stops halfway loses
 the table that it rewrites. Here Spark writes each change to a new folder under ``data/``; then a small
 numbered file under ``versions/`` names the folders that make up the table. Stored data is never touched.
 A table takes one writer at a time and any number of readers.
+
+A merge only lays its rows on top of the table. They are applied whenever it is read, until it is compacted.
 """
 
 from __future__ import annotations
 
 import json
+from collections import Counter, defaultdict
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -18,18 +21,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tariffmill.schemas import schema_of
+from tariffmill.schemas import LONG, schema_of
 from tariffmill.storage.folder import Folder
 
+LAYER = "layer"
+
 _SET_ASIDE = -1
+_WRITES_PER_TIER = 32
 
 
 class Part(NamedTuple):
-    """The folder that holds one write's rows of one partition."""
+    """The folder that holds one write's rows of one partition. ``tier`` counts how often they were tidied."""
 
     path: str
     partition: int | None = None
     label: str | None = None
+    on_top: bool = False
+    tier: int = 0
 
 
 @dataclass(frozen=True)
@@ -61,21 +69,31 @@ class Table:
     """A table in ``folder``.
 
     ``partition_of`` gives a row's partition as one of a few numbers from 0 up. ``lineage`` declares optional
-    columns that are stored when a writer supplies them and read only on request.
+    columns that are stored when a writer supplies them and read only on request. ``resolve`` makes the table's
+    rows from the others and those that lie on top, of which later merges have a higher ``layer``.
     """
 
     folder: Folder
     schema: StructType
     partition_of: Callable[[], Column] | None = None
     lineage: StructType = field(default_factory=StructType)
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None
+    _last_seen: dict[int, list[Part]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     def exists(self) -> bool:
-        return self._current()[0] > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """A number that rises with every change; 0 if the table does not exist."""
+        return self._current()[0]
 
     def read(self, partitions: Collection[int] | None = None, with_lineage: bool = False) -> DataFrame:
         """The rows as they are now, whatever is written later. A table that does not exist has none."""
-        parts = [part for part in self._current()[1] if partitions is None or part.partition in partitions]
-        return _scan(self.folder, parts, self._all_columns() if with_lineage else self.schema)
+        parts, columns = self._current()[1], self._all_columns() if with_lineage else self.schema
+        if not _has_merges(parts):
+            return _scan(self.folder, [p for p in parts if partitions is None or p.partition in partitions], columns)
+        rows = self._resolved(parts)
+        return (rows if partitions is None else rows.where(self._partition().isin([*partitions]))).to(columns)
 
     def stage(self, rows: DataFrame, keep: Column | None = None) -> Draft:
         """Write ``rows`` with all their columns, without changing the table yet. Any change takes the draft as it is.
@@ -103,25 +121,43 @@ class Table:
 
     def replace_partitions(self, partitions: Collection[int], *rows: DataFrame | Draft) -> None:
         """Drop the named partitions and add ``rows``, which may also belong to others."""
-        self._change(rows, drop=lambda part: part.partition in partitions)
+        if _has_merges(self._current()[1]):
+            others = self.read(with_lineage=True).where(~self._partition().isin([*partitions]))
+            self._change([*rows, others], drop=lambda part: True)
+        else:
+            self._change(rows, drop=lambda part: part.partition in partitions)
 
     def append(self, rows: DataFrame | Draft, label: str | None = None) -> None:
         """Add ``rows``. They take the place of any earlier ones with the same ``label``, so a retry is harmless."""
         self._change([rows], drop=lambda part: label is not None and part.label == label, label=label)
 
+    def merge(self, draft: Draft, label: str | None = None) -> None:
+        """Lay a ``draft`` with a ``layer`` on top of the table, whose stored rows are neither read nor rewritten."""
+        self.append(Draft(draft.folder, draft.schema, [part._replace(on_top=True) for part in draft.parts]), label)
+
     def withdraw(self, label: str) -> None:
-        """Drop the rows that were appended under ``label``."""
-        self._change([], drop=lambda part: part.label == label)
+        """Drop any rows that were appended under ``label``."""
+        if any(part.label == label for part in self._current()[1]):
+            self._change([], drop=lambda part: part.label == label)
 
     def compact(self) -> None:
-        """Rewrite many small appends as well-sized files. The last labelled one stays apart, as it may be retried."""
+        """Apply all merges for good, and rewrite many small appends as well-sized files."""
         parts = self._current()[1]
-        open_labels = [part.label for part in parts if part.label][-1:]
-        settled = [part for part in parts if part.label not in open_labels]
-        if len(settled) > len({part.partition for part in settled}):
-            rows = _scan(self.folder, settled, self._all_columns()).withColumn("part", self._partition())
-            evened = rows.hint("rebalance", "part") if self.partition_of else rows.hint("rebalance")
-            self._change([evened], drop=set(settled).__contains__)
+        settled = parts if _has_merges(parts) else _settled(parts)
+        if _has_merges(parts) or len(settled) > len({part.partition for part in settled}):
+            self._change([self._evened(self._resolved(settled))], drop=set(settled).__contains__)
+
+    def tidy(self) -> None:
+        """Rewrite every 32 labelled writes as one, and every 32 of those, so that a stream leaves few parts."""
+        tiers = defaultdict(list)
+        for part in _settled(self._current()[1]):
+            if part.label or part.tier:
+                tiers[part.tier, part.on_top].append(part)
+        for (tier, on_top), parts in tiers.items():
+            if max(Counter(part.partition for part in parts).values()) >= _WRITES_PER_TIER:
+                draft = self.stage(self._evened(self._stored(parts, on_top)))
+                joined = [part._replace(on_top=on_top, tier=tier + 1) for part in draft.parts]
+                self._change([Draft(self.folder, draft.schema, joined)], drop=set(parts).__contains__)
 
     def unused_paths(self) -> list[str]:
         """What superseded or failed writes have left, for the owner to clear while no job is running."""
@@ -135,6 +171,19 @@ class Table:
     def _all_columns(self) -> StructType:
         return schema_of(self.schema, self.lineage)
 
+    def _stored(self, parts: list[Part], on_top: bool) -> DataFrame:
+        columns = schema_of(self._all_columns(), **{LAYER: LONG}) if on_top else self._all_columns()
+        return _scan(self.folder, [part for part in parts if part.on_top == on_top], columns)
+
+    def _resolved(self, parts: list[Part]) -> DataFrame:
+        rows = self._stored(parts, on_top=False)
+        return self.resolve(rows, self._stored(parts, on_top=True)) if _has_merges(parts) else rows
+
+    def _evened(self, rows: DataFrame) -> DataFrame:
+        if self.partition_of is None:
+            return rows.hint("rebalance")
+        return rows.withColumn("part", self._partition()).hint("rebalance", "part")
+
     def _partition(self) -> Column:
         return self.partition_of() if self.partition_of else F.lit(0)
 
@@ -151,13 +200,24 @@ class Table:
         return rows.withColumns(casts) if casts else rows
 
     def _current(self) -> tuple[int, list[Part]]:
-        """The number of the newest version, 0 if there is none, and its parts."""
+        """The number of the newest version, 0 if there is none, and its parts.
+
+        The versions are listed only if another writer has made one since this object last looked.
+        """
         versions = self.folder / "versions"
+        for number, parts in list(self._last_seen.items()):
+            if not (versions / _version_file(number + 1)).exists() and (versions / _version_file(number)).exists():
+                return number, parts
         newest = versions.last_name("*.json")
         if newest is None:
             return 0, []
-        parts = json.loads(versions.read_text(newest))["parts"]
-        return int(newest.removesuffix(".json")), [Part(**part) for part in parts]
+        parts = [Part(**part) for part in json.loads(versions.read_text(newest))["parts"]]
+        return self._remember(int(newest.removesuffix(".json")), parts)
+
+    def _remember(self, number: int, parts: list[Part]) -> tuple[int, list[Part]]:
+        self._last_seen.clear()
+        self._last_seen[number] = parts
+        return number, parts
 
     def _change(
         self, additions: Sequence[DataFrame | Draft], drop: Callable[[Part], bool], label: str | None = None
@@ -174,13 +234,28 @@ class Table:
         columns = {column.name: column.dataType.simpleString() for column in self.schema}
         versions, unfinished = self.folder / "versions", f"_{uuid4().hex}"
         versions.write_text(unfinished, json.dumps({"columns": columns, "parts": [part._asdict() for part in parts]}))
-        (versions / unfinished).move_to(versions / f"{version + 1:010d}.json")
+        (versions / unfinished).move_to(versions / _version_file(version + 1))
+        self._remember(version + 1, parts)
 
     def _partitions_of(self, path: str) -> list[Part]:
         names = (self.folder / path).names("part=*")
         return [Part(f"{path}/{name}", int(name.removeprefix("part="))) for name in names]
 
 
+def _version_file(number: int) -> str:
+    return f"{number:010d}.json"
+
+
+def _has_merges(parts: list[Part]) -> bool:
+    return any(part.on_top for part in parts)
+
+
+def _settled(parts: list[Part]) -> list[Part]:
+    """All but the parts of the last labelled write, which may still be retried."""
+    open_labels = [part.label for part in parts if part.label][-1:]
+    return [part for part in parts if part.label not in open_labels]
+
+
 def _scan(folder: Folder, parts: list[Part], schema: StructType) -> DataFrame:
     if not parts:
         nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)

@@ -4,6 +4,7 @@ An id is unique, present and at most 255 characters; sector, rate and charge are
 one of the dimension's. A checked row carries its ``reasons`` for rejection, null if it has none.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -72,8 +73,11 @@ def first_per_id(valid: DataFrame) -> DataFrame:
     return valid.groupBy("id").agg(first.alias("first")).select("id", "first.*")
 
 
-def latest_per_id(valid: DataFrame) -> DataFrame:
-    """Each id's row from its latest line. Of several charges for that line, the lowest counts."""
-    lateness = F.struct(*POSITION.names, *map(F.negative, _TIE_BREAKS))
-    latest = F.max_by(F.struct(*valid.drop("id").columns), lateness)
-    return valid.groupBy("id").agg(latest.alias("latest")).select("id", "latest.*")
+def latest_per_id(valid: DataFrame, within: Sequence[str] = (), then_by: Sequence[str] = ()) -> DataFrame:
+    """The row from the latest line for each id and value of ``within``.
+
+    Of several rows for that line the highest in ``then_by`` counts, and then the lowest charge.
+    """
+    lateness = F.struct(*POSITION.names, *then_by, *map(F.negative, _TIE_BREAKS))
+    latest = F.max_by(F.struct(*valid.drop("id", *within).columns), lateness)
+    return valid.groupBy("id", *within).agg(latest.alias("latest")).select("id", *within, "latest.*")

@@ -21,7 +21,8 @@ def publish_by_year(facts: DataFrame, sectors: DataFrame, folder: Folder) -> Non
     edition = uuid4().hex
     draft, current = folder / f"_draft-{edition}", folder / "current"
     named = facts.join(broadcast_if_small(sectors), "sector_id", "left").select(*PUBLISHED.names)
-    named.write.parquet(draft.path, partitionBy="charge_year")
+    # Each year gets few well-sized files, and a large year still has as many writers as it needs.
+    named.hint("rebalance", "charge_year").write.parquet(draft.path, partitionBy="charge_year")
     if current.exists():
         current.move_to((folder / "previous").create() / edition)
     draft.move_to(current)

@@ -7,6 +7,7 @@ from tariffmill import schemas
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.table import Draft, Table
 from tariffmill.warehouse.constraints import is_accepted, screen
+from tariffmill.warehouse.corrections import apply_corrections
 
 # The sectors that an empty dimension is seeded with.
 STANDARD_SECTORS = [
@@ -33,7 +34,7 @@ def fact_partition() -> Column:
     return F.when(year.between(_FIRST_YEAR, _LAST_YEAR), year).otherwise(_OTHER_YEARS)
 
 
-def partitions_in(rows: DataFrame, column: str) -> list[int]:
+def partitions_in(rows: DataFrame, column: Column | str) -> list[int]:
     """The different values of a ``column`` of :func:`fact_partition`, of which there are about a hundred at most."""
     return rows.agg(F.collect_set(column)).first()[0]
 
@@ -47,26 +48,32 @@ class Warehouse:
     """The tables under ``path``: the star schema, what loads record about themselves, and what streams keep.
 
     Facts are partitioned by year, and their lineage tells where they came from. Rejects and quarantine are
-    those of the latest load.
+    those of the latest load, or of all increments of a stream or of the recurring load of new files.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = folder = Folder(spark, path)
         self.sectors = Table(folder / "dim_sectors", schemas.SECTOR)
-        self.facts = Table(folder / "fact_consumptions", schemas.FACT, fact_partition, schemas.LINEAGE)
+        self.facts = Table(
+            folder / "fact_consumptions", schemas.FACT, fact_partition, schemas.LINEAGE, apply_corrections
+        )
 
-        self.rejects = Table(folder / "rejects", schemas.REJECT)
-        self.quarantine = Table(folder / "quarantine", schemas.QUARANTINE)
+        self.rejects = Table(folder / "rejects", schemas.REJECT, lineage=schemas.FILE_NAME)
+        self.quarantine = Table(folder / "quarantine", schemas.QUARANTINE, lineage=schemas.FILE_NAME)
+        self.deliveries = Table(folder / "deliveries", schemas.DELIVERY)
         self.batch_ledger = Table(folder / "batch_ledger", schemas.BATCH_LEDGER)
         self.file_ledger = Table(folder / "file_ledger", schemas.FILE_LEDGER)
         self.batch_outcomes = Table(folder / "batch_outcomes", schemas.BATCH_OUTCOME)
         self.load_progress = Table(folder / "load_progress", schemas.LOAD_PROGRESS)
         self.file_decisions = Table(folder / "file_decisions", schemas.FILE_DECISION)
-        self.adjustments = Table(folder / "adjustments", schemas.ADJUSTMENT)
-        self.withdrawals = Table(folder / "withdrawals", schemas.WITHDRAWAL)
+        self.adjustments = Table(folder / "adjustments", schemas.ADJUSTMENT, lineage=schemas.AUDIT_RUN)
+        self.withdrawals = Table(folder / "withdrawals", schemas.WITHDRAWAL, lineage=schemas.AUDIT_RUN)
         self.runs = Table(folder / "runs", schemas.RUN)
+        self.journal = Table(folder / "journal", schemas.JOURNAL)
+        self.monthly_balances = Table(folder / "monthly_balances", schemas.MONTHLY_BALANCE)
 
+        self.watched_files = Table(folder / "watched_files", schemas.WATCHED_FILE)
         self.charges = Table(folder / "charges", schemas.CHARGE)
         self.edition_charges = Table(folder / "edition_charges", schemas.EDITION_CHARGE)
         self.distinct_records = Table(folder / "distinct_records", schemas.RECORD)
@@ -85,7 +92,7 @@ class Warehouse:
     def prepare(self) -> None:
         """:meth:`create`, then empty the fact table for a load from scratch."""
         self.create()
-        self.forget_batches()
+        self.forget_loads()
         self.rejects.truncate()
         self.facts.truncate()
 
@@ -93,8 +100,8 @@ class Warehouse:
         """Draft the rows of ``charged`` that may stand next to the ``stored`` facts, and set the rejects aside."""
         return self.facts.stage(screen(charged, self.sectors.read(), stored), keep=is_accepted())
 
-    def forget_batches(self) -> None:
-        """Drop what is recorded about stored batches. Call it before the facts that they describe go."""
-        for record in (self.load_progress, self.batch_outcomes):
+    def forget_loads(self) -> None:
+        """Drop what is recorded about loaded batches and files. Call it before the facts that they describe go."""
+        for record in (self.load_progress, self.batch_outcomes, self.deliveries):
             if record.exists():
                 record.truncate()

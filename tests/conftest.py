@@ -59,7 +59,9 @@ def large_scale(spark):
 
 @pytest.fixture(scope="session")
 def sample_data():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    if not (tables := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", pytrace=False)
+    return os.path.join(tables, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tariffmill.schemas import INT, LONG, TEXT, schema_of
+from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import materialise, new_folder, scratch_scope, shared_root
 from tariffmill.storage.table import Table
 from tests.support import failing, frame, rows_of, stopped_at
@@ -100,6 +101,24 @@ def test_a_labelled_append_can_be_retried_or_withdrawn_even_after_compaction(tab
     assert rows_of(table.read(), "name") == [("a",), ("b",)]
 
 
+def test_tidying_keeps_the_parts_of_a_stream_few_and_its_last_write_open(table, entries):
+    with patch("tariffmill.storage.table._WRITES_PER_TIER", 2):
+        for name in "abcdef":
+            table.append(entries((name, 1)), label=name)
+            table.tidy()
+    assert len(table.read().inputFiles()) == 3
+    table.append(entries(("F", 1)), label="f")
+    assert rows_of(table.read(), "name") == [(name,) for name in "Fabcde"]
+
+
+def test_a_commit_lists_the_versions_only_after_another_writer(table, entries):
+    table.create()
+    with patch.object(Folder, "last_name", side_effect=AssertionError("the versions were listed")):
+        table.append(entries(("a", 1)))
+    Table(table.folder, ENTRY).truncate()
+    assert (table.version(), table.read().isEmpty()) == (3, True)
+
+
 def test_a_scope_removes_just_its_own_intermediate_results(spark, shared_folder):
     lasting = new_folder(spark)
     with scratch_scope(spark):

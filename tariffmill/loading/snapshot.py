@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tariffmill.concurrency import together
 from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.sources.dataset import Dataset
-from tariffmill.sources.deliveries import DEFAULT_PATTERN, read_deliveries
+from tariffmill.sources.deliveries import read_deliveries
+from tariffmill.sources.inbox import DEFAULT_PATTERN
 from tariffmill.sources.records import parse_lines
 from tariffmill.sources.sheets import RuleSheets
 from tariffmill.storage.scratch import scratch_scope

@@ -15,7 +15,7 @@ from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules, proposal_names
 from tariffmill.plans.sandbox import Sandbox
 from tariffmill.schemas import FACT, POSITION
-from tariffmill.sources.arriving import line_stream, record_stream
+from tariffmill.sources.arriving import file_stream, record_stream
 from tariffmill.sources.replay import deliver_files, deliver_records, with_stored_line_numbers
 from tariffmill.storage.scratch import scratch_scope
 from tariffmill.streaming.charging import (
@@ -40,7 +40,7 @@ def stream_charge_files(spark: SparkSession, data_dir: str) -> DataFrame:
     with scratch_scope(spark) as scratch:
         inbox = scratch / "inbox"
         for _ in deliver_files(data.inbox_lines(), inbox, FILE_INCREMENTS):
-            charge_new_files(line_stream(spark, inbox.path), rules, warehouse).awaitTermination()
+            charge_new_files(file_stream(spark, inbox.path), rules, warehouse).awaitTermination()
     return with_stored_line_numbers(warehouse.charges.read(), data.inbox_lines())
 
 

@@ -4,20 +4,24 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tariffmill.schemas import CONSUMPTION
-from tariffmill.sources.deliveries import DEFAULT_PATTERN, scan_text
+from tariffmill.sources.inbox import DEFAULT_PATTERN
 
+_FILE = "path string, modificationTime timestamp, length long, content binary"
 
-def line_stream(
+
+def file_stream(
     spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN, max_bytes: int | None = None
 ) -> DataFrame:
-    """The text of the deliveries that appear anywhere under ``inbox``.
+    """The ``uri`` of each file that appears anywhere under ``inbox``.
 
-    Leave ``max_bytes`` unset if deliveries come in parts, because those must be read in the same increment.
+    The files are not opened here, so that a job can read a delivery whole as soon as it hears of one of its parts.
     """
-    return scan_text(_watch(spark, max_bytes), inbox, pattern)
+    files = _watch(spark, max_bytes).load(inbox, "binaryFile", _FILE, pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("uri"))
 
 
 def record_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:

@@ -1,66 +1,108 @@
-"""Read a folder of delivered text files as numbered lines.
+"""Read delivered text files as numbered lines.
 
-A delivery is a UTF-8 file whose name ends in its number, such as ``readings-12.txt``. It may also be a folder
-so named, whose ``part-*`` files are read as one text in the order of their names. Large files are read in
-parallel splits, and no line is sorted to learn its number.
+Large files are read in parallel splits. The text is stored once, and no line is sorted or shuffled to learn its number
+or to find its header.
 """
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from tariffmill.operators.lookups import as_lookup
-from tariffmill.sources.headers import first_content, with_content, with_layout
+from tariffmill.operators.lookups import as_lookup, listed_lookup
+from tariffmill.schemas import INT, LONG, TEXT, schema_of
+from tariffmill.sources.headers import BYTE_ORDER_MARK, layout_of, tally_lines, without_line_end
+from tariffmill.sources.inbox import DEFAULT_PATTERN, EMPTY_HOST, Delivery, as_deliveries, number_by_name, open_inbox
 from tariffmill.storage.scratch import materialise
 
-DEFAULT_PATTERN = "*.txt"
+_PART = schema_of(path=TEXT, file_no=LONG, part_no=INT)
+
+
+def read_deliveries(spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
+    """The lines of every delivery under ``inbox``, ready to be parsed. Each name must end in a number of its own."""
+    text = open_inbox(spark, inbox, pattern)
+    deliveries = number_by_name(as_deliveries(text.inputFiles()))
+    if refused := [delivery.path for delivery in deliveries if delivery.refusal]:
+        raise ValueError(f"a delivery needs a number of its own in its name: {refused[0]}")
+    return place_lines(text, deliveries)
 
-_SPLIT = ["path", "split_start"]
-# Endings of a path whose digits are not the delivery's number: a part file, or the name of a compression.
-_NUMBERED_ENDING = r"(/part-\d{5}[^/]*|\.bz2|\.lz4)\z"
-_LAST_NUMBER = r"((?<==)-\d+|\d+)[^/\d]*\z"
 
+def place_lines(text: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
+    """Give each line of the opened ``deliveries`` its ``file_no``, its ``line_no`` from 1, and its file's header.
 
-def scan_text(reader: DataFrameReader | DataStreamReader, inbox: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """The lines of all matching files under ``inbox``, in batch or as a stream, with their split and file time."""
-    text = reader.text(inbox, lineSep="\n", pathGlobFilter=pattern, recursiveFileLookup=True)
-    return text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("split_start"),
-        F.col("_metadata.file_modification_time").alias("saved_at"),
-        F.col("value").alias("line_text"),
+    A line's number is its place in its split plus the lengths of the delivery's earlier splits. The scan is
+    stored first, because Spark may split files differently the next time, for instance after losing executors.
+    """
+    path, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
+    scanned = materialise(
+        text.select(
+            path.alias("path"),
+            split_start.alias("split_start"),
+            F.xxhash64(path, split_start).alias("split"),
+            F.col("_metadata.file_modification_time").alias("saved_at"),
+            F.monotonically_increasing_id().alias("sequence"),
+            F.col("value").alias("line_text"),
+        )
+    )
+    parts = [(part, one.file_no, part_no) for one in deliveries for part_no, part in enumerate(one.parts)]
+    line, sequence = F.col("line_text"), F.col("sequence")
+    return scanned.join(as_lookup(_splits(scanned, listed_lookup(text.sparkSession, parts, _PART))), "split").select(
+        "file_no",
+        (sequence + F.col("shift")).alias("line_no"),
+        F.when(sequence == F.col("lost_mark"), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line_text"),
+        "header_hash",
+        "layout",
+        "saved_at",
     )
 
 
-def place_lines(text: DataFrame) -> DataFrame:
-    """Give each ``line_text`` of :func:`scan_text` its ``file_no``, its ``line_no`` from 1, and its file's layout.
+def _splits(scanned: DataFrame, parts: DataFrame) -> DataFrame:
+    """A few numbers for each ``split``: its ``file_no``, the ``shift`` to line numbers, and its file's header.
 
-    A line's number is its place in its split plus the lengths of the file's earlier splits. The scan is
-    stored first, because Spark may split files differently the next time, for instance after losing executors.
+    Spark drops a byte-order mark at the start of a file. That matters only if a second one follows, which would then
+    be dropped too. Such a line is named as ``lost_mark``, and is judged here as if it had the first one back.
     """
-    scanned = materialise(text.withColumn("sequence", F.monotonically_increasing_id()))
+    marked_at = F.when((F.col("split_start") == 0) & F.col("line_text").startswith(BYTE_ORDER_MARK), F.col("sequence"))
+    marked_hash = F.min_by(F.when(marked_at.isNotNull(), F.xxhash64(without_line_end(F.col("line_text")))), marked_at)
+    tallies = tally_lines(
+        scanned,
+        ["split", "path", "split_start"],
+        "sequence",
+        F.count("*").alias("lines"),
+        F.min("sequence").alias("first"),
+        F.min(marked_at).alias("marked_at"),
+        marked_hash.alias("marked_hash"),
+    )
+
+    def header(heading: Column, digest: Column) -> Column:
+        return F.struct(heading.alias("heading"), digest.alias("header_hash"))
+
+    lost_mark = F.when(F.min("marked_at") == F.min("first"), F.min("first"))
+    opening = F.when(
+        lost_mark.isNotNull(), header(F.lit(None).cast("string"), F.min_by("marked_hash", "marked_at"))
+    ).otherwise(F.min_by(header(F.col("heading"), F.col("header_hash")), "opening"))
     splits = (
-        with_content(scanned)
-        .groupBy(*_SPLIT)
-        .agg(F.count("*").alias("lines"), F.min("sequence").alias("first"), first_content("sequence").alias("opening"))
-        .withColumn("delivery", F.regexp_replace(F.url_decode("path"), _NUMBERED_ENDING, ""))
-        .withColumn("number", F.regexp_extract("delivery", _LAST_NUMBER, 1).try_cast("long"))
+        tallies.withColumn("path", F.regexp_replace("path", EMPTY_HOST, ""))
+        .join(parts, "path", "left")
+        .repartition("file_no")
+        .groupBy("file_no", "part_no", "split_start", "split")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.min("first").alias("first"),
+            lost_mark.alias("lost_mark"),
+            opening.alias("header"),
+        )
     )
+
     # The windows run over one row per split.
-    in_file = Window.partitionBy("number").orderBy(F.length("path"), *_SPLIT)
+    in_file = Window.partitionBy("file_no").orderBy("part_no", "split_start")
     whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    has_own_number = F.col("number").isNotNull() & (F.first("delivery").over(in_file) == F.col("delivery"))
-    complaint = F.raise_error(F.concat(F.lit("a delivery needs a number of its own in its name: "), "delivery"))
-    starts = splits.select(
-        *_SPLIT,
-        F.when(has_own_number, F.col("number")).otherwise(complaint).alias("file_no"),
-        (F.sum("lines").over(in_file) - F.col("lines") + 1 - F.col("first")).alias("shift"),
-        F.first("opening", ignorenulls=True).over(whole_file).alias("header"),
+    shift = F.sum("lines").over(in_file) - F.col("lines") + 1 - F.col("first")
+    return splits.withColumns({"shift": shift, "header": F.first("header", ignorenulls=True).over(whole_file)}).select(
+        "split",
+        F.coalesce("file_no", F.raise_error("a file was read that has no number")).alias("file_no"),
+        "shift",
+        "lost_mark",
+        "header.header_hash",
+        layout_of(F.col("header.heading")).alias("layout"),
     )
-    placed = scanned.join(as_lookup(with_layout(starts)), _SPLIT)
-    return placed.withColumn("line_no", F.col("sequence") + F.col("shift")).drop(*_SPLIT, "sequence", "shift")
-
-
-def read_deliveries(spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN) -> DataFrame:
-    """The lines of every delivery under ``inbox``, ready to be parsed."""
-    return place_lines(scan_text(spark.read, inbox, pattern))

@@ -1,4 +1,9 @@
-"""A file's header is its first non-blank line. It names the five columns, in any order and case."""
+"""A file's header is its first non-blank line. It names the five columns, in any order and case.
+
+Lines carry their header as two numbers: its ``header_hash``, by which its repeats are known, and its ``layout``.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,36 +14,75 @@ from tariffmill.operators.lookups import as_lookup, join_groups
 # Each record column and its name in a header.
 HEADER_NAMES = {"id": "id", "anio": "año", "destino": "destino", "estrato": "estrato", "consumo": "consumo"}
 
-_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
+# Every name in quotes, with a separator after it.
+_LONGEST_HEADER_BYTES = sum(len(name.encode()) + 3 for name in HEADER_NAMES.values())
+_BITS_PER_PLACE = 3
+
+
+def without_line_end(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
 
 
 def with_content(lines: DataFrame) -> DataFrame:
     """Add ``content``, the line without a leading byte-order mark and a trailing carriage return; null if blank."""
     text, content = F.col("line_text"), F.col("content")
-    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    unended = F.when(content.endswith("\r"), F.left(content, F.length(content) - 1)).otherwise(content)
-    filled = F.when(F.trim(content) != "", content)
-    return lines.withColumn("content", unmarked).withColumn("content", unended).withColumn("content", filled)
+    return (
+        lines.withColumn("content", F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text))
+        .withColumn("content", without_line_end(content))
+        .withColumn("content", F.when(F.trim(content) != "", content))
+    )
 
 
-def first_content(order: str) -> Column:
-    """Aggregate: the first non-blank ``content`` along the column ``order``; null if all lines are blank."""
-    return F.min_by("content", F.when(F.col("content").isNotNull(), F.col(order)))
+def tally_lines(lines: DataFrame, keys: Sequence[str], order: str, *figures: Column) -> DataFrame:
+    """Condense ``lines`` to a few rows for each value of ``keys``, of which the lowest ``opening`` is the header's.
 
+    Its ``heading`` is the header's text if that might name the columns. Text serves only as a key, since Spark would
+    sort all lines to aggregate it.
+    """
+    content = F.col("content")
+    might_fit = (F.octet_length(content) <= _LONGEST_HEADER_BYTES) & content.ilike("%consumo%")
+    opening = F.when(content.isNotNull(), F.col(order))
+    return (
+        with_content(lines)
+        .groupBy(*keys, F.when(might_fit, content).alias("heading"))
+        .agg(F.min(opening).alias("opening"), F.min_by(F.xxhash64(content), opening).alias("header_hash"), *figures)
+    )
 
-def file_headers(lines: DataFrame) -> DataFrame:
-    """The ``header`` of each ``file_no``."""
-    return with_content(lines).groupBy("file_no").agg(first_content("line_no").alias("header"))
 
+def layout_of(header: Column, separator: str = ",") -> Column:
+    """One number that says where ``header`` has each column; null unless it names exactly the declared ones."""
+    names = F.transform(split_fields(header, separator), lambda name: F.lower(unquote(name)))
+
+    def packed(names: Column) -> Column:
+        places = (F.array_position(names, name).cast("int") - 1 for name in HEADER_NAMES.values())
+        layout = sum(F.shiftleft(place, _BITS_PER_PLACE * column) for column, place in enumerate(places))
+        return F.when(F.sort_array(names) == F.lit(sorted(HEADER_NAMES.values())), layout)
 
-def with_layout(headers: DataFrame, separator: str = ",") -> DataFrame:
-    """Add whether a ``header_fits`` the declared columns and, as ``<column>_at``, where each of them is, from 0."""
-    names = F.transform(split_fields(F.col("header"), separator), lambda name: F.lower(unquote(name)))
-    places = {f"{column}_at": F.array_position("names", name).cast("int") - 1 for column, name in HEADER_NAMES.items()}
-    fits = F.array_sort("names").eqNullSafe(F.lit(sorted(HEADER_NAMES.values())))
-    return headers.withColumn("names", names).withColumns({"header_fits": fits, **places}).drop("names")
+    # As the argument of a function, the header is split once and not once for each column.
+    return F.transform(F.array(names), packed)[0]
+
+
+def place_of(column: str) -> Column:
+    """Where the lines of a file with that ``layout`` have ``column``, from 0."""
+    return F.shiftright("layout", _BITS_PER_PLACE * list(HEADER_NAMES).index(column)) % 2**_BITS_PER_PLACE
+
+
+def file_layouts(lines: DataFrame, separator: str = ",") -> DataFrame:
+    """The ``header_hash`` and ``layout`` of each ``file_no``."""
+    header = F.min_by(F.struct("heading", "header_hash"), "opening").alias("header")
+    files = tally_lines(lines, ["file_no"], "line_no").groupBy("file_no").agg(header)
+    return files.select("file_no", "header.header_hash", layout_of(F.col("header.heading"), separator).alias("layout"))
+
+
+def file_headers(lines: DataFrame) -> DataFrame:
+    """The text of the ``header`` of each ``file_no`` that has one, whatever it says."""
+    filled = with_content(lines).where(F.col("content").isNotNull())
+    openings = as_lookup(filled.groupBy("file_no").agg(F.min("line_no").alias("line_no")))
+    return filled.join(openings, openings.columns).select("file_no", F.col("content").alias("header"))
 
 
 def with_headers(lines: DataFrame) -> DataFrame:
-    """Give each row of a table of ``file_no``, ``line_no`` and ``line_text`` its file's header and layout."""
-    return join_groups(lines, as_lookup(with_layout(file_headers(lines))), ["file_no"])
+    """Give each row of a table of ``file_no``, ``line_no`` and ``line_text`` its file's header."""
+    return join_groups(lines, as_lookup(file_layouts(lines)), ["file_no"])

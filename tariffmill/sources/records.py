@@ -4,12 +4,10 @@ Every line ends up as exactly one of: skipped (blank, or equal to its file's hea
 with a reason.
 """
 
-from __future__ import annotations
-
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.delimited import field_value, split_fields
@@ -17,9 +15,7 @@ from tariffmill.functions.numbers import to_integer, to_number, to_spanish_numbe
 from tariffmill.functions.text import first_label
 from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.schemas import LINE, POSITION, QUARANTINE, RECORD
-from tariffmill.sources.deliveries import DEFAULT_PATTERN, read_deliveries
-from tariffmill.sources.headers import HEADER_NAMES, file_headers, with_content, with_layout
-from tariffmill.storage.scratch import materialise
+from tariffmill.sources.headers import HEADER_NAMES, file_layouts, place_of, with_content
 
 
 @dataclass(frozen=True)
@@ -28,10 +24,6 @@ class ParsedLines:
 
     lines: DataFrame
 
-    def stored(self) -> ParsedLines:
-        """Parse now and keep the outcome, for jobs that read more than one view."""
-        return ParsedLines(materialise(self.lines))
-
     def records(self) -> DataFrame:
         """The good lines as typed records that know their file and line."""
         return self.lines.where(~F.col("skipped") & F.col("reason").isNull()).select(*POSITION.names, *RECORD.names)
@@ -73,7 +65,7 @@ def parse_lines(
     unreadable = {column: texts[column].isNotNull() & F.col(column).isNull() for column in numbers}
     fault = first_label(
         {
-            "bad_header": ~F.col("header_fits"),
+            "bad_header": F.col("layout").isNull(),
             "bad_fields": ~F.array_size("fields").eqNullSafe(len(HEADER_NAMES)),
             "bad_year": unreadable["anio"],
             "bad_stratum": unreadable["estrato"],
@@ -89,9 +81,9 @@ def parse_lines(
     )
     return ParsedLines(
         with_content(lines)
-        .withColumn("skipped", content.isNull() | (content == F.col("header")))
+        .withColumn("skipped", content.isNull() | (F.xxhash64(content) == F.col("header_hash")))
         .withColumn("fields", split_fields(content, separator))
-        .withColumns({f"{column}_text": F.get("fields", f"{column}_at") for column in texts})
+        .withColumns({f"{column}_text": F.get("fields", place_of(column)) for column in texts})
         .withColumns({f"{column}_text": field_value(text) for column, text in texts.items()})
         .withColumns(texts | numbers)
         .withColumn("reason", F.when(~F.col("skipped"), fault))
@@ -100,17 +92,12 @@ def parse_lines(
     )
 
 
-def parse_deliveries(spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN) -> ParsedLines:
-    """Read and parse every delivery under ``inbox`` once, however many views of the outcome are used."""
-    return parse_lines(read_deliveries(spark, inbox, pattern)).stored()
-
-
 def parse_spreadsheet_exports(lines: DataFrame) -> ParsedLines:
     """Parse just the files whose header is separated by semicolons, as Spanish spreadsheets export them.
 
     An amount is read the Spanish way if it can be, so ``1.234`` is over a thousand; else with a decimal point.
     """
-    exports = as_lookup(with_layout(file_headers(lines), ";").where("header_fits"))
+    exports = as_lookup(file_layouts(lines, ";").dropna(subset="layout"))
     headed = join_groups(lines, exports, ["file_no"])
     return parse_lines(headed, ";", lambda text: F.coalesce(to_spanish_number(text), to_number(text)))
 

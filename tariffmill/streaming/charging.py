@@ -11,26 +11,35 @@ from tariffmill.concurrency import together
 from tariffmill.loading.incremental import merge_corrections
 from tariffmill.schemas import RECORD
 from tariffmill.sources.deliveries import place_lines
+from tariffmill.sources.inbox import open_locations
 from tariffmill.sources.records import parse_lines
 from tariffmill.storage.table import Table
-from tariffmill.streaming.runner import State, each_increment, start
+from tariffmill.streaming.admission import admit_deliveries
+from tariffmill.streaming.runner import each_increment, start, with_large_state
 from tariffmill.warehouse.store import Warehouse
 
 
 def charge_new_files(
-    lines: DataFrame, rules: Rules, warehouse: Warehouse, interval: str | None = None
+    files: DataFrame, rules: Rules, warehouse: Warehouse, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each delivery of a ``line_stream`` to the warehouse's charges and quarantine, exactly once."""
+    """Append each delivery of a ``file_stream`` to the warehouse's charges and quarantine, whole and exactly once.
 
-    def apply(text: DataFrame, label: str) -> None:
-        parsed = parse_lines(place_lines(text)).stored()
+    ``watched_files`` gets the path and number of every file, or the reason why it was set aside unread.
+    """
+
+    def apply(arrived: DataFrame, label: str) -> None:
+        if not (deliveries := admit_deliveries(arrived, warehouse.watched_files, label)):
+            return
+        text = open_locations(warehouse.spark, [part for delivery in deliveries for part in delivery.parts])
+        parsed = parse_lines(place_lines(text, deliveries))
         together(
-            text.sparkSession,
+            warehouse.spark,
             lambda: warehouse.charges.append(charge(parsed.records(), rules, warehouse.sectors.read()), label),
             lambda: warehouse.quarantine.append(parsed.malformed(), label),
         )
 
-    return start(each_increment(lines, "append", apply), warehouse.charges.folder, interval)
+    writer = each_increment(files, "append", apply, warehouse.watched_files, warehouse.charges, warehouse.quarantine)
+    return start(writer, warehouse.charges.folder, interval)
 
 
 def charge_with_current_rules(
@@ -43,7 +52,7 @@ def charge_with_current_rules(
         stamps = {"edition_no": F.lit(edition.number), "edition": F.lit(edition.name)}
         charges.append(charge(increment, edition.rules, sectors).withColumns(stamps), label)
 
-    return start(each_increment(records, "append", apply), charges.folder, interval)
+    return start(each_increment(records, "append", apply, charges), charges.folder, interval)
 
 
 def keep_facts_current(
@@ -54,7 +63,8 @@ def keep_facts_current(
     def apply(increment: DataFrame, label: str) -> None:
         merge_corrections(charge(increment, rules, warehouse.sectors.read()), warehouse, label)
 
-    return start(each_increment(records, "append", apply), warehouse.facts.folder, interval)
+    writer = each_increment(records, "append", apply, warehouse.facts, warehouse.rejects)
+    return start(writer, warehouse.facts.folder, interval)
 
 
 def pass_first_occurrences(records: DataFrame, output: Table, interval: str | None = None) -> StreamingQuery:
@@ -72,4 +82,4 @@ def pass_first_occurrences(records: DataFrame, output: Table, interval: str | No
         .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
     )
     firsts = sightings.where("is_new").drop("is_new").union(values.where(~has_id))
-    return start(each_increment(firsts, "update", output.append), output.folder, interval, State.RECORDS)
+    return start(each_increment(with_large_state(firsts), "update", output.append, output), output.folder, interval)

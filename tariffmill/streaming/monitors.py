@@ -11,18 +11,21 @@ from tariffmill.loading.ledger import file_totals, ledger_by_file
 from tariffmill.reports.summary import report_figures
 from tariffmill.storage.scratch import materialise
 from tariffmill.storage.table import Table
-from tariffmill.streaming.runner import State, each_increment, start
+from tariffmill.streaming.runner import each_increment, start, with_large_state
 from tariffmill.warehouse.constraints import is_invalid
 
 
 def keep_file_ledger(records: DataFrame, rules: Rules, ledger: Table, interval: str | None = None) -> StreamingQuery:
-    """Keep the file ledger. A late file moves the running totals of all files after it, so all are written anew."""
+    """Keep the file ledger. The state has a row per file, and each increment hands over only those that it changed.
 
-    def publish(totals: DataFrame, _label: str) -> None:
-        ledger.replace(ledger_by_file(materialise(totals)))
+    A late file moves the running totals of all files after it, so these are worked out anew from the stored ledger.
+    """
 
-    writer = each_increment(file_totals(records, rules), "complete", publish)
-    return start(writer, ledger.folder, interval, State.TOTALS)
+    def publish(changed: DataFrame, _label: str) -> None:
+        ledger.replace(ledger_by_file(_updated(ledger, changed, "file_no")))
+
+    writer = each_increment(with_large_state(file_totals(records, rules)), "update", publish)
+    return start(writer, ledger.folder, interval)
 
 
 def keep_running_report(
@@ -31,7 +34,7 @@ def keep_running_report(
     """Publish the report of every year and sector, over all charged rows so far, after each increment."""
     figures = charge(records, rules, sectors).groupBy("charge_year", "sector_id").agg(*report_figures())
     writer = each_increment(figures, "complete", lambda rows, _label: report.replace(rows))
-    return start(writer, report.folder, interval, State.TOTALS)
+    return start(writer, report.folder, interval)
 
 
 def keep_daily_intake(
@@ -50,7 +53,12 @@ def keep_daily_intake(
     )
 
     def publish(changed: DataFrame, _label: str) -> None:
-        changed = materialise(changed)
-        intake.replace(intake.read().join(changed, "received_day", "left_anti").unionByName(changed))
+        intake.replace(_updated(intake, changed, "received_day"))
+
+    return start(each_increment(days, "update", publish), intake.folder, interval)
+
 
-    return start(each_increment(days, "update", publish), intake.folder, interval, State.TOTALS)
+def _updated(table: Table, changed: DataFrame, key: str) -> DataFrame:
+    """The ``changed`` totals, and the same columns of those in ``table`` that they do not replace."""
+    changed = materialise(changed)
+    return changed.union(table.read().join(changed, key, "left_anti").select(*changed.columns))

@@ -1,19 +1,15 @@
 """How the streaming jobs write their increments and are started."""
 
 from collections.abc import Callable
-from enum import Enum, auto
-from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql.conf import RuntimeConfig
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tariffmill.storage.folder import Folder
 from tariffmill.storage.scratch import scratch_scope
+from tariffmill.storage.table import Table
 
-MAX_STORES_FOR_TOTALS = 16
-
-_PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _ROCKSDB = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
@@ -21,62 +17,45 @@ _ROCKSDB = {
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = Lock()
-
 
-class State(Enum):
-    """What a job remembers between increments.
+def with_large_state(stream: DataFrame) -> DataFrame:
+    """``stream`` with its state off the heap in RocksDB, unless the session names a store of its own.
 
-    ``TOTALS`` are few, and get a few state stores instead of one per shuffle partition, since every store writes
-    a file at every increment. ``RECORDS`` grow with the data, and are kept off the heap in RocksDB unless the
-    session names its own store.
+    The store is a setting, so the stream moves to a copy of its session and the caller's stays as it is.
+    """
+    spark, own = stream.sparkSession, stream.sparkSession.newSession()
+    inherited = own.conf.getAll
+    for name, value in (_ROCKSDB | spark.conf.getAll).items():
+        if inherited.get(name) != value:
+            own.conf.set(name, value)
+
+    view = f"stream_{uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def each_increment(
+    stream: DataFrame, mode: str, apply: Callable[[DataFrame, str], None], *growing: Table
+) -> DataStreamWriter:
+    """Call ``apply`` with each increment and a label that stays the same if the increment is repeated.
+
+    The ``growing`` tables, to which it adds, are kept from falling into ever more small parts.
     """
-
-    NOTHING = auto()
-    TOTALS = auto()
-    RECORDS = auto()
-
-
-def each_increment(stream: DataFrame, mode: str, apply: Callable[[DataFrame, str], None]) -> DataStreamWriter:
-    """Call ``apply`` with each increment and a label that stays the same if the increment is repeated."""
 
     def run(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with scratch_scope(rows.sparkSession):
             apply(rows, f"stream-{query_id}-{number}")
+        for table in growing:
+            table.tidy()
 
     return stream.writeStream.outputMode(mode).foreachBatch(run)
 
 
-def start(
-    writer: DataStreamWriter, output: Folder, interval: str | None, state: State = State.NOTHING
-) -> StreamingQuery:
-    """Start ``writer`` with its progress saved in ``output``, and with the settings that suit its ``state``."""
+def start(writer: DataStreamWriter, output: Folder, interval: str | None) -> StreamingQuery:
+    """Start ``writer`` with its progress saved in ``output``."""
     writer = writer.option("checkpointLocation", (output / "_progress").path)
-    writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    settings = output.spark.conf
-    # A query copies the session's settings when it starts, so they are changed for just that moment.
-    with _starting:
-        changes = _changes_for(state, settings)
-        before = {name: settings.get(name, None) for name in changes}
-        _apply(changes, settings)
-        try:
-            return writer.start()
-        finally:
-            _apply(before, settings)
-
-
-def _changes_for(state: State, settings: RuntimeConfig) -> dict[str, str]:
-    if state is State.TOTALS and int(settings.get(_PARTITIONS)) > MAX_STORES_FOR_TOTALS:
-        return {_PARTITIONS: str(MAX_STORES_FOR_TOTALS)}
-    if state is State.RECORDS:
-        return {name: value for name, value in _ROCKSDB.items() if settings.get(name, None) is None}
-    return {}
-
-
-def _apply(values: dict[str, str | None], settings: RuntimeConfig) -> None:
-    for name, value in values.items():
-        if value is None:
-            settings.unset(name)
-        else:
-            settings.set(name, value)
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()

@@ -1,19 +1,24 @@
 """Reading deliveries and rule sheets from real files. Their contents, broken lines included, are made up."""
 
 import bz2
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import functions as F
 
 from tariffmill import schemas
+from tariffmill.sources import deliveries
 from tariffmill.sources.dataset import Dataset
 from tariffmill.sources.deliveries import read_deliveries
+from tariffmill.sources.headers import layout_of, tally_lines, with_headers
+from tariffmill.sources.inbox import as_deliveries, number_by_name, number_the_rest
 from tariffmill.sources.records import parse_lines
 from tariffmill.sources.replay import with_stored_line_numbers, write_deliveries
 from tariffmill.sources.sheets import read_sheet, read_sheets, write_sheets
 from tariffmill.storage.folder import Folder
 from tests import examples
 from tests.examples import HEADER
-from tests.support import frame, in_order, rows_of
+from tests.support import frame, in_order, plan_of, rows_of
 
 
 def test_sheets_are_read_as_a_spreadsheet_saves_them(spark, tmp_path):
@@ -46,8 +51,9 @@ def test_lines_keep_their_numbers_however_a_file_is_split(large_scale, tmp_path)
 
     lines = read_deliveries(large_scale, str(tmp_path))
     files = {7: texts, 12: ["", HEADER, "a", "b"]}
-    expected = [(file, *line, HEADER) for file, texts in files.items() for line in enumerate(texts, start=1)]
-    assert rows_of(lines, "file_no", "line_no", "line_text", "header") == expected
+    expected = [(file, *line, True) for file, texts in files.items() for line in enumerate(texts, start=1)]
+    knows_header = (lines.header_hash == F.xxhash64(F.lit(HEADER))) & (lines.layout == layout_of(F.lit(HEADER)))
+    assert rows_of(lines, "file_no", "line_no", "line_text", knows_header) == expected
 
 
 @pytest.mark.parametrize("names", [["readings.txt"], ["north-1.txt", "south-01.txt"]])
@@ -77,7 +83,7 @@ def test_every_line_is_skipped_read_or_quarantined(spark, tmp_path):
     (tmp_path / "readings-4.txt.bz2").write_bytes(bz2.compress("\n".join(texts).encode()))
     (tmp_path / "readings-5.txt").write_text("id,year\na,2024")
 
-    parsed = parse_lines(read_deliveries(spark, str(tmp_path), "*.txt*")).stored()
+    parsed = parse_lines(read_deliveries(spark, str(tmp_path), "*.txt*"))
     assert rows_of(parsed.records()) == [(4, texts.index(text) + 1, *record) for text, record in good.items()]
     quarantined = [(4, texts.index(text) + 1, text, reason) for text, reason in bad.items()]
     assert rows_of(parsed.malformed()) == [*quarantined, (5, 2, "a,2024", "bad_header")]
@@ -92,3 +98,40 @@ def test_a_long_file_is_replayed_in_parts_and_keeps_its_stored_line_numbers(larg
     assert len(list(tmp_path.glob("inbox/file_no=3/*.txt"))) > 1
     read = read_deliveries(large_scale, str(tmp_path / "inbox")).select(*schemas.LINE.names)
     assert rows_of(with_stored_line_numbers(read, lines)) == sorted(stored)
+
+
+def test_a_file_and_its_stored_lines_lose_the_same_byte_order_marks(spark, tmp_path):
+    mark, line = "\N{BYTE ORDER MARK}", "a,2024,Oficial,,1"
+    files = {1: [mark + HEADER, mark + line], 2: [2 * mark + HEADER, line, 2 * mark + HEADER], 3: [2 * mark, HEADER]}
+    for number, texts in files.items():
+        (tmp_path / f"d-{number}.txt").write_text("\n".join(texts), encoding="utf-8")
+    stored = frame(spark, [(file, *row) for file in files for row in enumerate(files[file], start=1)], schemas.LINE)
+
+    for lines in (read_deliveries(spark, str(tmp_path)), with_headers(stored)):
+        assert rows_of(parse_lines(lines).records(), "file_no", "id") == [(1, "a")]
+        assert rows_of(parse_lines(lines).malformed()) == [(2, 2, line, "bad_header"), (3, 2, HEADER, "bad_header")]
+
+
+def test_the_text_is_stored_once_and_no_line_is_sorted_or_shuffled(spark, tmp_path):
+    inbox = examples.write_inbox(tmp_path, {1: ["a,2024,Oficial,,1"]})
+    with patch.object(deliveries, "materialise", wraps=deliveries.materialise) as store:
+        lines = read_deliveries(spark, inbox)
+    assert store.call_count == 1
+    parsing = plan_of(parse_lines(lines).records())
+    assert "line_text:string" in parsing and ") Exchange" not in parsing and "Sort" not in parsing
+    assert "Sort" not in plan_of(tally_lines(lines, ["file_no"], "line_no"))
+
+
+def test_deliveries_are_numbered_by_their_names_and_then_in_their_order():
+    names = ["enero.txt", "b-7.txt.bz2", "a%207.txt", "x.lz4", "f=-3/part-100000.txt", "f=-3/part-99999.txt", "9" * 20]
+    numbered = number_by_name(as_deliveries(f"file:///in/{name}" for name in names))
+    assert [(delivery.file_name, delivery.file_no, delivery.refusal) for delivery in numbered] == [
+        ("9" * 20, None, "unnumbered_file"),
+        ("a 7.txt", 7, None),
+        ("b-7.txt.bz2", None, "number_taken"),
+        ("enero.txt", None, "unnumbered_file"),
+        ("f=-3", -3, None),
+        ("x.lz4", None, "unnumbered_file"),
+    ]
+    assert numbered[4].parts == ("file:/in/f=-3/part-99999.txt", "file:/in/f=-3/part-100000.txt")
+    assert [delivery.file_no for delivery in number_the_rest(numbered)] == [8, 7, 9, 10, -3, 11]

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 from datetime import date
+from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,8 +14,10 @@ from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules
 from tariffmill.plans.streams import stream_charge_changing_rules
 from tariffmill.schemas import CHARGE, POSITION
-from tariffmill.sources.arriving import line_stream, record_stream
+from tariffmill.sources.arriving import file_stream, record_stream
 from tariffmill.sources.dataset import Dataset
+from tariffmill.sources.deliveries import read_deliveries
+from tariffmill.sources.records import parse_lines
 from tariffmill.streaming.charging import (
     charge_new_files,
     charge_with_current_rules,
@@ -21,9 +25,9 @@ from tariffmill.streaming.charging import (
     pass_first_occurrences,
 )
 from tariffmill.streaming.monitors import keep_daily_intake, keep_file_ledger, keep_running_report
-from tariffmill.streaming.runner import MAX_STORES_FOR_TOTALS, each_increment, start
+from tariffmill.streaming.runner import each_increment, start
 from tests import examples
-from tests.examples import record
+from tests.examples import HEADER, record
 from tests.support import rows_of, settings, stopped_after, stopped_at
 
 
@@ -53,18 +57,20 @@ def test_labels_tell_the_increments_of_different_streams_apart(folder, arriving)
     assert len(set(labels)) == 2
 
 
-def test_totals_get_few_state_stores_and_records_get_rocksdb(spark, rules, warehouse, arriving):
-    def state_of(query):
-        query.awaitTermination()
-        return query.lastProgress.stateOperators[0]
-
-    records, before = arriving(record(1, 1, "a")), spark.conf.getAll
-    assert "rocksdbPutCount" in state_of(pass_first_occurrences(records, warehouse.distinct_records)).customMetrics
-    assert spark.conf.getAll == before
-    with settings(spark, {"spark.sql.shuffle.partitions": "5000"}):
-        totals = state_of(keep_file_ledger(records, rules, warehouse.file_ledger))
-        assert totals.numStateStoreInstances == MAX_STORES_FOR_TOTALS
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+def test_growing_state_is_kept_in_rocksdb_with_the_partitions_that_the_user_set(spark, rules, warehouse, arriving):
+    records = arriving(record(1, 1, "a"))
+    with settings(spark, {"spark.sql.shuffle.partitions": "17"}):
+        before = spark.conf.getAll
+        with patch.object(spark.conf, "set", side_effect=AssertionError("the caller's session was changed")):
+            queries = [
+                pass_first_occurrences(records, warehouse.distinct_records),
+                keep_file_ledger(records, rules, warehouse.file_ledger),
+            ]
+        for query in queries:
+            query.awaitTermination()
+            state = query.lastProgress.stateOperators[0]
+            assert "rocksdbPutCount" in state.customMetrics and state.numStateStoreInstances == 17
+        assert spark.conf.getAll == before
 
 
 def test_a_backlog_is_worked_off_in_increments_and_no_file_is_too_old(spark, warehouse, arriving, tmp_path):
@@ -86,8 +92,8 @@ def test_a_backlog_is_worked_off_in_increments_and_no_file_is_too_old(spark, war
 
 def test_each_file_is_charged_and_quarantined_once_across_stops(spark, rules, warehouse, tmp_path):
     def run(deliveries):
-        lines = line_stream(spark, examples.write_inbox(tmp_path / "inbox", deliveries))
-        query = charge_new_files(lines, rules, warehouse)
+        files = file_stream(spark, examples.write_inbox(tmp_path / "inbox", deliveries))
+        query = charge_new_files(files, rules, warehouse)
         query.awaitTermination()
         return sum(progress.numInputRows for progress in query.recentProgress)
 
@@ -95,11 +101,52 @@ def test_each_file_is_charged_and_quarantined_once_across_stops(spark, rules, wa
     run({5: ["a,2024,Oficial,,10000", "broken"]})
     with stopped_at(warehouse.quarantine):
         run({2: ["a,2024,Oficial,,20000", "also broken"]})
-    assert [run({}), run({})] == [3, 0]
+    assert [run({}), run({})] == [1, 0]
     assert rows_of(warehouse.charges.read(), "file_no", "line_no", "calculated_rate") == [(2, 2, 200.0), (5, 2, 100.0)]
     assert rows_of(warehouse.quarantine.read(), "line_text") == [("also broken",), ("broken",)]
 
 
+def test_a_delivery_in_parts_is_read_whole_however_small_the_increments(spark, rules, warehouse, tmp_path):
+    def run() -> int:
+        query = charge_new_files(file_stream(spark, inbox, max_bytes=1), rules, warehouse)
+        query.awaitTermination()
+        return len(query.recentProgress)
+
+    # The broken line is made up for the test. The second part is the older one, so the stream hears of it first.
+    inbox, folder = examples.write_inbox(tmp_path / "inbox", {}), tmp_path / "inbox" / "d [a]-7"
+    folder.mkdir()
+    for part, lines in enumerate([[HEADER, "a,2024,Oficial,,10000"], ["c,2024,Oficial,,30000", "broken"]]):
+        (folder / f"part-0000{part}.txt").write_text("\n".join(lines), encoding="utf-8")
+    os.utime(folder / "part-00001.txt", (1e9, 1e9))
+    whole = parse_lines(read_deliveries(spark, inbox))
+
+    with stopped_after(warehouse.watched_files):
+        run()
+    assert run() == 2
+    (folder / "part-00002.txt").write_text("late,2024,Oficial,,1")
+    assert run() == 1
+    assert rows_of(warehouse.charges.read(), "line_no", "id") == [(2, "a"), (3, "c")]
+    assert rows_of(warehouse.charges.read()) == rows_of(charge(whole.records(), rules, warehouse.sectors.read()))
+    assert rows_of(warehouse.quarantine.read()) == rows_of(whole.malformed()) == [(7, 4, "broken", "bad_fields")]
+    assert rows_of(warehouse.watched_files.read(), "file_no", "refusal") == [(None, "late_part"), (7, None), (7, None)]
+
+
+def test_stray_and_clashing_files_are_set_aside_and_the_stream_goes_on(spark, rules, warehouse, tmp_path):
+    inbox = examples.write_inbox(tmp_path / "inbox", {})
+    for names in (["notes.txt", "d-1.txt"], ["e-1.txt", "año 100%+2.txt"]):
+        for name in names:
+            Path(inbox, name).write_text(f"{HEADER}\n{name},2024,Oficial,,10000", encoding="utf-8")
+        charge_new_files(file_stream(spark, inbox), rules, warehouse).awaitTermination()
+
+    assert rows_of(warehouse.charges.read(), "file_no", "id") == [(1, "d-1.txt"), (2, "año 100%+2.txt")]
+    assert rows_of(warehouse.watched_files.read(), "path", "file_no", "refusal") == [
+        (f"file:{inbox}/año 100%+2.txt", 2, None),
+        (f"file:{inbox}/d-1.txt", 1, None),
+        (f"file:{inbox}/e-1.txt", None, "number_taken"),
+        (f"file:{inbox}/notes.txt", None, "unnumbered_file"),
+    ]
+
+
 def test_a_late_older_record_never_replaces_a_newer_fact(rules, warehouse, arriving):
     def run(*rows):
         keep_facts_current(arriving(*rows), rules, warehouse).awaitTermination()

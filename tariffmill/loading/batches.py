@@ -11,6 +11,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.numbers import quotient, quotient_up
 from tariffmill.operators.running import with_running
 from tariffmill.storage.scratch import materialise
@@ -25,6 +26,54 @@ _BIT_OF_LINE = "shiftleft(1L, int(line_no & 63))"
 _PLACE_IN_BLOCK = "bit_count(shiftleft(_lines, 63 - int(line_no & 63)))"
 
 
+def check_batch_size(size: int) -> None:
+    if size < 1:
+        raise ValueError("the batch size must be at least 1")
+
+
+def batch_totals(charged: DataFrame, size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """``records``, ``rows_charged`` and ``charge_sum`` of each batch, and ``running_rows`` and ``running_sum``.
+
+    The charges travel packed in their block, so they need no join, and one running total over the blocks both
+    numbers the records of each file and carries rows and money on across files.
+    """
+    check_batch_size(size)
+    amount, lines = F.zeroifnull("calculated_rate"), F.bit_or(F.expr(_BIT_OF_LINE))
+    blocks = charged.groupBy("file_no", F.expr(_BLOCK_OF_LINE).alias("_block")).agg(
+        lines.alias("_lines"),
+        F.bit_count(lines).alias("_size"),
+        F.count("*").alias("_rows"),
+        F.sum(amount).alias("_sum"),
+        F.collect_list(F.expr("tinyint(line_no & 63)")).alias("_bits"),
+        F.collect_list(amount).alias("_amounts"),
+    )
+    carried = {"_rows_before": "_rows", "_sum_before": "_sum"}
+    totals = carried | {"_before": "_size"}
+    blocks = with_running(blocks, totals, ["_block"], ["file_no"], carried_on=carried, inclusive=False).fillna(0)
+
+    def amounts(after: Column, through: Column) -> Column:
+        return F.filter("_amounts", lambda _, at: F.col("_indexes")[at].between(after + 1, through))
+
+    def total(values: Column) -> Column:
+        return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
+
+    before, last, start = F.col("_before"), F.col("_before") + F.col("_size"), F.col("batch_start")
+    starts = F.sequence(quotient(before, size) * size, last - 1, F.lit(size))
+    own, so_far = amounts(start, start + size), amounts(before, start + size)
+    return (
+        blocks.withColumn("_indexes", F.expr(f"transform(_bits, line_no -> _before + {_PLACE_IN_BLOCK})"))
+        .withColumn("batch_start", F.explode(starts))
+        .groupBy(*BATCH_KEY)
+        .agg(
+            F.max(F.least(last - start, F.lit(size))).alias("records"),
+            F.sum(F.size(own)).alias("rows_charged"),
+            F.sum(total(own)).alias("charge_sum"),
+            F.max(F.col("_rows_before") + F.size(so_far)).alias("running_rows"),
+            F.max_by(F.col("_sum_before") + total(so_far), "_block").alias("running_sum"),
+        )
+    )
+
+
 @dataclass(frozen=True)
 class Batching:
     """The batches of ``records``, in which ``file_no`` and ``line_no`` identify a row. No batch spans two files."""
@@ -33,16 +82,11 @@ class Batching:
     size: int = DEFAULT_BATCH_SIZE
 
     def __post_init__(self):
-        if self.size < 1:
-            raise ValueError("the batch size must be at least 1")
+        check_batch_size(self.size)
 
     def numbered(self) -> DataFrame:
         """The records with ``file_index``, their gap-free number in their file, and their ``batch_start``."""
-        return self.number(self.records)
-
-    def number(self, rows: DataFrame) -> DataFrame:
-        """Give ``rows`` that stem from the records, such as their charges, the numbers of their record."""
-        return self._place(rows, self._blocks).select(*rows.columns, "file_index", "batch_start")
+        return self._place(self.records, self._blocks).select(*self.records.columns, "file_index", "batch_start")
 
     def numbered_across_files(self) -> DataFrame:
         """:meth:`numbered`, plus ``run_index`` and ``run_batch``, which number all records and all batches."""

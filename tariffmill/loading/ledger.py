@@ -3,31 +3,25 @@
 Ledgers count what was processed, so invalid and repeated records count like any other.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import price
 from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.numbers import quotient_up
-from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, Batching
+from tariffmill.loading.batches import BATCH_KEY, DEFAULT_BATCH_SIZE, batch_totals
 from tariffmill.operators.running import with_running
-from tariffmill.schemas import BATCH_LEDGER, FILE_LEDGER, POSITION
+from tariffmill.schemas import BATCH_LEDGER, FILE_LEDGER, READING
 from tariffmill.warehouse.store import Warehouse
 
 _RUNNING = {"running_rows": "rows_charged", "running_sum": "charge_sum"}
 
 
-def ledger_by_batch(batching: Batching, rules: Rules) -> DataFrame:
-    """One row per batch. Records are charged before they meet their batch, so just their charges are moved."""
-    charged = batching.number(price(batching.records, rules).select(*POSITION.names, "calculated_rate"))
-    totals = charged.groupBy(*BATCH_KEY).agg(
-        (F.col("batch_start") + batching.size).alias("batch_end"),
-        (F.max("file_index") - F.col("batch_start")).alias("records"),
-        F.count("*").alias("rows_charged"),
-        sum_or_zero("calculated_rate").alias("charge_sum"),
-    )
-    return with_running(totals, _RUNNING, BATCH_KEY).select(*BATCH_LEDGER.names)
+def ledger_by_batch(charged: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
+    """One row per batch of the ``charged`` records. Just their charges are moved."""
+    totals = batch_totals(charged, batch_size)
+    return totals.withColumn("batch_end", F.col("batch_start") + batch_size).select(*BATCH_LEDGER.names)
 
 
 def stored_by_batch(warehouse: Warehouse) -> DataFrame:
@@ -41,12 +35,19 @@ def stored_by_batch(warehouse: Warehouse) -> DataFrame:
 
 def file_totals(records: DataFrame, rules: Rules) -> DataFrame:
     """``records``, ``rows_charged`` and ``charge_sum`` of each file, in batch or as a streaming aggregate."""
-    # A record can be charged several times, so records are counted apart, from their file numbers alone.
-    received = records.select("file_no", F.lit(1).alias("records"))
-    charged = price(records, rules).select(
-        "file_no", F.lit(1).alias("rows_charged"), F.col("calculated_rate").alias("charge_sum")
+    # A record can be charged several times. A blank twin of it matches no rule, and so counts it once in the same scan.
+    is_twin = F.col("is_twin")
+    twinned = records.withColumn("is_twin", F.explode(F.lit([False, True])))
+    blanked = twinned.withColumns({name: F.when(~is_twin, F.col(name)) for name in READING.names})
+    return (
+        price(blanked, rules)
+        .groupBy("file_no")
+        .agg(
+            F.count_if(is_twin).alias("records"),
+            F.count_if(~is_twin).alias("rows_charged"),
+            sum_or_zero("calculated_rate").alias("charge_sum"),
+        )
     )
-    return received.unionByName(charged, allowMissingColumns=True).groupBy("file_no").agg(*_sums())
 
 
 def ledger_by_file(totals: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataFrame:
@@ -58,9 +59,6 @@ def ledger_by_file(totals: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> D
 def condense_by_file(batch_ledger: DataFrame) -> DataFrame:
     """:func:`ledger_by_file` from a batch ledger, in which each file's last batch has its running totals."""
     closing_totals = (F.max_by(name, "batch_start").alias(name) for name in _RUNNING)
-    files = batch_ledger.groupBy("file_no").agg(F.count("*").alias("batches"), *_sums(), *closing_totals)
+    sums = (F.sum(name).alias(name) for name in ("records", "rows_charged", "charge_sum"))
+    files = batch_ledger.groupBy("file_no").agg(F.count("*").alias("batches"), *sums, *closing_totals)
     return files.select(*FILE_LEDGER.names)
-
-
-def _sums() -> list[Column]:
-    return [sum_or_zero(name).alias(name) for name in ("records", "rows_charged", "charge_sum")]

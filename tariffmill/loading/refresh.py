@@ -3,22 +3,23 @@
 import logging
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.functions.money import sum_or_zero
-from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, Batching
+from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, check_batch_size
 from tariffmill.loading.ledger import condense_by_file, ledger_by_batch
+from tariffmill.loading.new_files import register_entries
 from tariffmill.reports.summary import final_report, write_report_file
-from tariffmill.sources.deliveries import DEFAULT_PATTERN
-from tariffmill.sources.records import ParsedLines, parse_deliveries
+from tariffmill.sources.deliveries import place_lines, read_deliveries
+from tariffmill.sources.inbox import DEFAULT_PATTERN, Delivery, as_deliveries, number_by_name, number_the_rest, open_inbox
+from tariffmill.sources.records import ParsedLines, parse_lines
 from tariffmill.sources.sheets import read_sheets
-from tariffmill.storage.scratch import materialise, scratch_scope
+from tariffmill.storage.scratch import scratch_scope
 from tariffmill.storage.table import Draft, Table
-from tariffmill.warehouse.constraints import is_accepted, screen
 from tariffmill.warehouse.database import Database
 from tariffmill.warehouse.store import Warehouse
 
@@ -27,7 +28,7 @@ log = logging.getLogger(__name__)
 
 def ingest(inbox: str, warehouse: Warehouse, pattern: str = DEFAULT_PATTERN) -> ParsedLines:
     """Parse the deliveries under ``inbox``. Their malformed lines become the warehouse's quarantine."""
-    parsed = parse_deliveries(warehouse.spark, inbox, pattern)
+    parsed = parse_lines(read_deliveries(warehouse.spark, inbox, pattern))
     warehouse.quarantine.replace(parsed.malformed())
     return parsed
 
@@ -39,20 +40,10 @@ def replace_facts(charged: DataFrame, warehouse: Warehouse) -> None:
     """
     draft = warehouse.stage_facts(charged)
     warehouse.rejects.replace(draft.set_aside())
-    warehouse.forget_batches()
+    warehouse.forget_loads()
     warehouse.facts.replace(draft)
 
 
-def refresh_database(records: DataFrame, rules: Rules, database: Database, rejects: Table) -> DataFrame:
-    """Replace the facts of a created ``database`` with the charged ``records``, and return its own report."""
-    with scratch_scope(database.spark):
-        sectors = database.sectors()
-        screened = materialise(screen(charge(records, rules, sectors), sectors))
-        rejects.replace(screened.where(~is_accepted()))
-        database.replace_facts(screened.where(is_accepted()))
-    return database.report()
-
-
 def full_refresh(
     inbox: str,
     warehouse: Warehouse,
@@ -63,39 +54,85 @@ def full_refresh(
 ) -> DataFrame:
     """The whole job: read the deliveries, charge them, replace the facts, write the ledgers and report.
 
-    The rule sheets are read from ``inbox`` too, unless ``rules`` are given. With a ``database``, its dimension
-    decides the sectors, the facts are stored there as well, and the report comes from there.
+    A delivery whose name does not end in a number of its own is numbered after the others, and the register of
+    deliveries tells each number's path. The rule sheets are read from ``inbox`` too, unless ``rules`` are given. With a
+    ``database``, its dimension decides the sectors, the facts are stored there as well, and the report comes from there.
+    Every record is charged once. No table changes before all have been written and their figures add up.
 
     Returns the run's row of the ``runs`` table; the report is also written to ``reports/<run_id>.txt``.
     """
-    spark = warehouse.spark
-    run_id = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
-    log.info("run %s reads %s", run_id, inbox)
+    check_batch_size(batch_size)
+    spark, run = warehouse.spark, _Run(warehouse)
+    log.info("run %s reads %s", run.figures["run_id"], inbox)
     with scratch_scope(spark):
-        parsed, rules, _ = together(
+        (deliveries, parsed), rules, _ = together(
             spark,
-            lambda: parse_deliveries(spark, inbox, pattern),
+            lambda: _read_inbox(spark, inbox, pattern),
             lambda: rules or Rules.parse(read_sheets(spark, inbox)).stored(),
             lambda: _create_tables(warehouse, database),
         )
-        batching = Batching(parsed.records(), batch_size)
-        counts, (batch_ledger, file_ledger), *_ = together(
+        run.figures["files"] = len(deliveries)
+        facts, *_ = together(
             spark,
-            lambda: _count_lines(parsed),
-            lambda: _stage_ledgers(batching, rules, warehouse),
-            lambda: warehouse.quarantine.replace(parsed.malformed()),
-            lambda: replace_facts(charge(parsed.records(), rules, warehouse.sectors.read()), warehouse),
+            lambda: warehouse.stage_facts(charge(parsed.records(), rules, warehouse.sectors.read())),
+            lambda: run.stage(warehouse.quarantine, parsed.malformed(), malformed_lines=F.count("*")),
+            lambda: run.stage(warehouse.deliveries, register_entries(warehouse, deliveries, run_no=1)),
         )
-        if not counts["files"]:
-            log.warning("no delivery in %s matches %s, so the fact table is now empty", inbox, pattern)
-        if database:
-            database.replace_facts(warehouse.facts.read())
-
-        # Ledgers appear only once the facts that they account for are stored.
-        warehouse.batch_ledger.replace(batch_ledger)
-        warehouse.file_ledger.replace(file_ledger)
-        report = database.report() if database else final_report(warehouse.facts.read())
-        return _record_run(run_id, counts, report, warehouse)
+        report, *_ = together(
+            spark,
+            lambda: _report(facts, database).first(),
+            lambda: run.stage(warehouse.rejects, facts.set_aside(), rows_rejected=F.count("*")),
+            lambda: run.stage_ledgers(facts.all_rows(), batch_size),
+        )
+    run.figures |= report.asDict()
+    return run.commit(facts)
+
+
+class _Run:
+    """The tables that a refresh has drafted, and the figures that were observed while they were written."""
+
+    def __init__(self, warehouse: Warehouse):
+        self.warehouse = warehouse
+        self.figures = {"run_id": datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")}
+        self._drafts: list[tuple[Table, Draft]] = []
+
+    def stage(self, table: Table, rows: DataFrame, **figures: Column) -> Draft:
+        observation, rows = Observation(), rows.select(*table.schema.names)
+        if figures:
+            rows = rows.observe(observation, *(figure.alias(name) for name, figure in figures.items()))
+        self._drafts.append((table, draft := table.stage(rows)))
+        self.figures.update(observation.get if figures else {})
+        return draft
+
+    def stage_ledgers(self, charged: DataFrame, batch_size: int) -> None:
+        by_batch = self.stage(self.warehouse.batch_ledger, ledger_by_batch(charged, batch_size))
+        totals = {"records_read": sum_or_zero("records"), "rows_charged": sum_or_zero("rows_charged")}
+        self.stage(self.warehouse.file_ledger, condense_by_file(by_batch.kept()), **totals)
+
+    def commit(self, facts: Draft) -> DataFrame:
+        """Replace the facts, and only then what accounts for them. Returns the run's row."""
+        warehouse, figures = self.warehouse, self.figures
+        if figures["rows_charged"] != figures["row_count"] + figures["rows_rejected"]:
+            raise RuntimeError(f"the stored and the rejected rows do not add up to the charged ones: {figures}")
+        cells = (F.lit(figures[name]).alias(name) for name in warehouse.runs.schema.names)
+        entry = warehouse.runs.stage(warehouse.spark.range(1, numPartitions=1).select(*cells))
+
+        warehouse.forget_loads()
+        warehouse.facts.replace(facts)
+        for table, draft in self._drafts:
+            table.replace(draft)
+        write_report_file(figures, warehouse.folder / "reports", f"{figures['run_id']}.txt")
+        warehouse.runs.append(entry)
+        log.info("run finished: %s", ", ".join(f"{name} {figures[name]}" for name in warehouse.runs.schema.names))
+        return entry.kept()
+
+
+def _read_inbox(spark: SparkSession, inbox: str, pattern: str) -> tuple[list[Delivery], ParsedLines]:
+    text = open_inbox(spark, inbox, pattern)
+    deliveries = number_the_rest(number_by_name(as_deliveries(text.inputFiles())))
+    if not deliveries:
+        log.warning("no delivery in %s matches %s, so the fact table will be empty", inbox, pattern)
+    return deliveries, parse_lines(place_lines(text, deliveries))
 
 
 def _create_tables(warehouse: Warehouse, database: Database | None) -> None:
@@ -105,33 +142,9 @@ def _create_tables(warehouse: Warehouse, database: Database | None) -> None:
         warehouse.sectors.replace(database.sectors())
 
 
-def _stage_ledgers(batching: Batching, rules: Rules, warehouse: Warehouse) -> tuple[Draft, Draft]:
-    by_batch = warehouse.batch_ledger.stage(ledger_by_batch(batching, rules))
-    return by_batch, warehouse.file_ledger.stage(condense_by_file(by_batch.kept()))
-
-
-def _count_lines(parsed: ParsedLines) -> dict[str, int]:
-    counts = parsed.receipts().agg(
-        F.count("*").alias("files"),
-        sum_or_zero("malformed_lines").alias("malformed_lines"),
-        sum_or_zero("records").alias("records_read"),
-    )
-    return counts.first().asDict()
-
-
-def _record_run(run_id: str, counts: dict[str, int], report: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Close the run with figures read back from what it wrote. They must account for every charged row."""
-    figures = {
-        **{name: F.lit(value) for name, value in {"run_id": run_id, **counts}.items()},
-        "rows_charged": warehouse.file_ledger.read().agg(sum_or_zero("rows_charged")).scalar(),
-        "rows_rejected": warehouse.rejects.read().agg(F.count("*")).scalar(),
-    }
-    draft = warehouse.runs.stage(report.withColumns(figures).select(*warehouse.runs.schema.names))
-    run = draft.kept()
-    totals = run.first()
-    if totals.rows_charged != totals.row_count + totals.rows_rejected:
-        raise RuntimeError(f"the stored and the rejected rows do not add up to the charged ones: {totals}")
-    log.info("run finished: %s", ", ".join(f"{name} {totals[name]}" for name in figures))
-    write_report_file(totals, warehouse.folder / "reports", f"{run_id}.txt")
-    warehouse.runs.append(draft)
-    return run
+def _report(facts: Draft, database: Database | None) -> DataFrame:
+    """The final report over the written ``facts``. With a ``database``, they are stored there first and it reports."""
+    if database is None:
+        return final_report(facts.kept())
+    database.replace_facts(facts.kept())
+    return database.report()

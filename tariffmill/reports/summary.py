@@ -49,7 +49,7 @@ def metric_lines(report: DataFrame) -> DataFrame:
     return report.select(F.inline(F.array(*lines)))
 
 
-def write_report_file(report: Row, folder: Folder, name: str) -> None:
+def write_report_file(report: Row | Mapping, folder: Folder, name: str) -> None:
     """Write the row of a :func:`final_report` to a new text file and to the log, one figure per line."""
     figures = {metric: "none" if report[metric] is None else repr(report[metric]) for metric in REPORT.names}
     text = "".join(f"{metric}: {figure}\n" for metric, figure in figures.items())

@@ -13,6 +13,7 @@ from tariffmill.loading.reconcile import balance_by_year
 from tariffmill.loading.refresh import full_refresh, replace_facts
 from tariffmill.loading.rerating import rerate_facts
 from tariffmill.loading.resumable import ResumableLoad, progress_report
+from tariffmill.operators.lookups import BROADCAST_SETTING
 from tariffmill.plans.catalogue import cross_check_sql
 from tariffmill.plans.loading import publish_facts_by_year
 from tariffmill.sources.dataset import Dataset
@@ -21,7 +22,7 @@ from tariffmill.warehouse.publication import publish_by_year, read_published
 from tariffmill.warehouse.store import STANDARD_SECTORS, Warehouse
 from tests import examples
 from tests.examples import charged, record, records
-from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql, stopped_at
+from tests.support import assert_same_table, frame, plan_of, rows_of, run_sql, settings, stopped_at
 
 
 def charges_of(warehouse: Warehouse) -> list[tuple]:
@@ -72,6 +73,15 @@ def test_the_whole_job_accounts_for_every_line_whatever_the_batch_size(filled, t
     assert report == "row_count: 2\ncharge_avg: 62.625\ncharge_sum: 125.25\ncharge_min: 25.25\ncharge_max: 100.0\n"
 
 
+def test_the_whole_job_takes_files_of_any_name_and_counts_an_empty_one(warehouse, tmp_path):
+    inbox = examples.write_inbox(tmp_path / "inbox", {4: ["a,2024,Oficial,,10000"]})
+    Path(inbox, "enero.txt").write_text(f"{examples.HEADER}\nb,2024,Oficial,,20000", encoding="utf-8")
+    Path(inbox, "empty-2.txt").touch()
+    assert rows_of(full_refresh(inbox, warehouse), "files", "row_count") == [(3, 2)]
+    register = rows_of(warehouse.deliveries.read(), "delivery_no", "file_name")
+    assert register == [(2, "empty-2.txt"), (4, "readings-4.txt"), (5, "enero.txt")]
+
+
 def test_a_run_whose_facts_cannot_be_written_fails_and_records_nothing(filled, tmp_path):
     with stopped_at(filled.facts):
         full_refresh(examples.write_inbox(tmp_path / "inbox", {1: ["a,2024,Oficial,,10000"]}), filled)
@@ -119,6 +129,33 @@ def test_a_stopped_merge_loses_nothing_and_can_be_run_again(spark, filled):
         assert charges_of(filled) == [("kept", 40.0), ("new", 50.0), ("old", 31.0)]
 
 
+def test_a_merge_touches_no_stored_file_until_the_table_is_compacted(spark, filled):
+    stored_files = set(filled.facts.read().inputFiles())
+    merge_corrections(charged(spark, record(2, 1, "old", 31, year=2023), record(2, 2, "kept", 41)), filled)
+    merge_corrections(charged(spark, record(2, 2, "kept", 45), record(0, 1, "old", 99), record(3, 1, "new")), filled)
+    merged = [("kept", 45.0, "updated"), ("new", 100.0, "inserted"), ("old", 31.0, "updated")]
+    assert stored_files < set(filled.facts.read().inputFiles())
+    assert rows_of(filled.facts.read(with_lineage=True), "id", "calculated_rate", "merge_action") == merged
+
+    filled.facts.compact()
+    assert "Join" not in plan_of(filled.facts.read())
+    assert rows_of(filled.facts.read(with_lineage=True), "id", "calculated_rate", "merge_action") == merged
+
+
+def test_facts_that_no_correction_concerns_are_not_shuffled(spark, filled):
+    merge_corrections(charged(spark, record(2, 1, "old", 31)), filled)
+    with settings(spark, {BROADCAST_SETTING: "64"}):
+        assert "LeftAnti" in plan_of(filled.facts.read())
+        assert charges_of(filled) == [("kept", 40.0), ("old", 31.0)]
+
+
+def test_a_fact_that_a_merge_moved_to_another_year_is_reloaded_with_that_year(spark, filled):
+    merge_corrections(charged(spark, record(2, 1, "old", 31, year=2024), record(2, 2, "kept", year=2022)), filled)
+    assert rows_of(filled.facts.read([2023, 2024]), "id") == [("old",)]
+    replace_year(charged(spark), filled, 2024)
+    assert charges_of(filled) == [("kept", 100.0)]
+
+
 def test_reloading_a_year_rewrites_no_other_year(spark, filled):
     rows = charged(spark, record(2, 1, "old", 99), record(2, 2, "new", 50), record(2, 3, "ignored", year=2023))
     other_year = filled.facts.read([2023]).inputFiles()
@@ -142,12 +179,35 @@ def test_withdrawing_a_file_leaves_what_a_load_without_it_would(spark, filled):
     assert charges_of(filled) == [("old", 32.0)]
 
 
+def test_after_a_withdrawal_facts_and_rejects_are_still_the_charged_rows(spark, warehouse):
+    ids = {1: ["a", "a", "b"], 2: ["a", None, "c"], 3: ["a", "c"]}
+    rows = charged(spark, *(record(file, line, id) for file in ids for line, id in enumerate(ids[file])))
+    files = frame(spark, [(1,)], "file_no long")
+    replace_facts(rows, warehouse)
+    with stopped_at(warehouse.facts):
+        withdraw_files(files, rows, warehouse)
+    for _ in range(2):
+        withdraw_files(files, rows, warehouse)
+
+    assert rows_of(warehouse.facts.read(with_lineage=True), "file_no", "line_no") == [(2, 0), (2, 2)]
+    assert reasons_of(warehouse) == [
+        (1, 0, "withdrawn_file"),
+        (1, 1, "repeated_id"),
+        (1, 2, "withdrawn_file"),
+        (2, 1, "null_id"),
+        (3, 0, "repeated_id"),
+        (3, 1, "repeated_id"),
+    ]
+    assert rows_of(warehouse.withdrawals.read()) == [("a", 1, 100.0, 2, 100.0), ("b", 1, 100.0, None, None)]
+
+
 def test_rerating_updates_the_facts_so_that_a_second_time_changes_nothing(spark, filled):
     dearer = examples.rules(spark, tariffs=[("Oficial", None, "2%")])
     assert rows_of(rerate_facts(filled, dearer), "status", "adjustment") == [("raised", 30.0), ("raised", 40.0)]
     facts = filled.facts.read(with_lineage=True)
     assert rows_of(facts, "rate", "calculated_rate", "line_no") == [(2, 60, 1), (2, 80, 2)]
     assert rows_of(rerate_facts(filled, dearer), "status") == [("same",)] * 2
+    assert rows_of(filled.adjustments.read(), "status") == [("raised",)] * 2 + [("same",)] * 2
 
 
 def test_a_new_floor_for_one_year_rewrites_no_other_year(spark, filled):

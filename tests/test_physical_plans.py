@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from tariffmill.loading.ledger import file_totals
 from tariffmill.plans.catalogue import all_plans
+from tariffmill.plans.sandbox import Sandbox
 from tests.support import plan_of, settings
 
 
@@ -44,6 +46,11 @@ def test_a_filter_on_charges_reaches_the_scan_of_the_records(spark, sample_data)
     assert "EqualNullSafe(anio,2024)" in scan_of(plan_of(one_year), "consumptions")
 
 
+def test_the_file_ledger_scans_the_records_once(spark, sample_data):
+    data = Sandbox(spark, sample_data)
+    assert plan_of(file_totals(data.consumptions(), data.rules)).count("/consumptions.parquet") == 1
+
+
 def test_lines_are_parsed_where_they_are_read(planned):
     assert ") Exchange" not in planned("recover_locale_amounts")
 

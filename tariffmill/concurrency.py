@@ -1,7 +1,7 @@
 """Run independent steps of a job side by side."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from contextvars import copy_context
 from typing import Any
 
@@ -9,11 +9,13 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 
-def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
-    """Run ``steps`` at the same time, so that one's small stages do not leave the cluster idle.
+def together(spark: SparkSession, *steps: Callable[[], Any], at_once: int | None = None) -> list:
+    """Run ``steps`` at the same time, or ``at_once`` of them, so that one's small stages do not leave the cluster idle.
 
-    Waits for all of them, then returns their results or raises the first one's failure.
+    Returns their results. After a failure no further step starts, and it is raised once the running ones have ended.
     """
-    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+    with ThreadPoolExecutor(at_once or max(len(steps), 1)) as pool:
         running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
+        wait(running, return_when=FIRST_EXCEPTION)
+        pool.shutdown(cancel_futures=True)
     return [step.result() for step in running]

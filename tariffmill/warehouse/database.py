@@ -7,30 +7,44 @@ import re
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, closing, contextmanager, nullcontext, suppress
 from dataclasses import dataclass, field, fields
+from functools import partial
 from importlib.resources import files
+from itertools import pairwise
+from math import ceil
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tariffmill.schemas import FACT, SECTOR
-from tariffmill.storage.scratch import materialise
+from tariffmill.concurrency import together
+from tariffmill.schemas import FACT, INT, SECTOR, schema_of
+from tariffmill.storage.scratch import materialise, scratch_scope
 
 log = logging.getLogger(__name__)
 
 SETTING_PREFIX = "spark.tariffmill.database."
-DIALECTS = ("postgresql", "derby")
+# The dialects that there are table scripts for, and the class of the JDBC driver that each usually has.
+DRIVERS = {"postgresql": "org.postgresql.Driver", "derby": "org.apache.derby.jdbc.EmbeddedDriver"}
 
 _DUPLICATE_KEY = "duplicate key value"
-_LOAD_ATTEMPTS = 3
+_FETCH_ROWS = 10_000
+# Fewer rows than this are not worth a connection of their own.
+_SMALLEST_RANGE = 10_000
 
 
 @dataclass(frozen=True)
 class DatabaseConfig:
-    """Where the database is and what its tables are called. ``connections`` limits the parallel writers."""
+    """Where the database is and what its tables are called.
+
+    ``driver`` is the JDBC class, by default the usual one of the dialect. Facts travel in ranges of ids of about
+    ``range_rows``, over at most ``connections`` at a time, and are inserted ``batch_size`` to a statement.
+    """
 
     url: str
+    driver: str = ""
     user: str = ""
     password: str = field(default="", repr=False)
     schema: str = "consumptions"
@@ -38,13 +52,16 @@ class DatabaseConfig:
     dimension_table: str = "dim_sectors"
     batch_size: int = 1000
     connections: int = 16
+    range_rows: int = 100_000
 
     def __post_init__(self):
-        if self.dialect not in DIALECTS:
-            raise ValueError(f"the URL must start with one of: {', '.join(f'jdbc:{name}:' for name in DIALECTS)}")
+        if self.dialect not in DRIVERS:
+            raise ValueError(f"the URL must start with one of: {', '.join(f'jdbc:{name}:' for name in DRIVERS)}")
         for name in (self.schema, self.fact_table, self.dimension_table):
             if not re.fullmatch(r"[A-Za-z]\w*", name, re.ASCII):
                 raise ValueError(f"not a plain SQL name: {name!r}")
+        if min(self.batch_size, self.connections, self.range_rows) < 1:
+            raise ValueError("batch_size, connections and range_rows must be at least 1")
 
     @property
     def dialect(self) -> str:
@@ -71,7 +88,8 @@ class Database:
         self.config = config
         self.facts = f"{config.schema}.{config.fact_table}"
         self.dimension = f"{config.schema}.{config.dimension_table}"
-        self._login = {name: value for name in ("user", "password") if (value := getattr(config, name))}
+        access = {"driver": config.driver or DRIVERS[config.dialect], "user": config.user, "password": config.password}
+        self._access = {name: value for name, value in access.items() if value}
 
     def create(self, sectors: DataFrame) -> None:
         """Create the missing tables with their constraints, and fill the dimension with ``sectors`` if it is empty."""
@@ -83,32 +101,54 @@ class Database:
         for table, script in steps:
             if not self._exists(table):
                 self.execute(script)
-        if self.query(f"SELECT * FROM {self.dimension}").isEmpty():
-            # One connection means one transaction, so the dimension is never left half filled.
-            self._append(sectors.select(*SECTOR.names), self.dimension, connections=1)
+        if not self._has_rows(self.dimension):
+            self._insert(sectors.select(*SECTOR.names), self.dimension)
+
+    def has_facts(self) -> bool:
+        return self._has_rows(self.facts)
 
     def sectors(self) -> DataFrame:
         """A snapshot of the dimension."""
         return materialise(self.query(f"SELECT * FROM {self.dimension}").to(SECTOR))
 
     def replace_facts(self, facts: DataFrame) -> None:
-        """Empty the fact table, keeping its constraints, and append ``facts``. A refused write raises.
+        """Empty the fact table, keeping its constraints, and :meth:`append_facts`."""
+        self.execute(f"TRUNCATE TABLE {self.facts}")
+        self.append_facts(facts)
 
-        Each connection sends its own range of ids in order, so that the key's index is filled page by page.
-        An executor that is lost just after its commit has its rows sent again, which the key refuses.
-        The load then starts over a few times before it gives up.
+    def append_facts(self, facts: DataFrame) -> None:
+        """Add stored ``facts`` whose ids the table lacks. A refused write raises, and the ranges before it stay.
+
+        Each range of ids is sent in order, which fills the key's index page by page, and is one transaction. A range
+        that fails is repeated alone. If it is refused because a lost executor had just committed it, it is done.
         """
         rows = facts.select(*FACT.names).withColumnRenamed("charge_year", "year")
-        rows = rows.repartitionByRange(self.config.connections, "id").sortWithinPartitions("id")
-        for attempt in range(1, _LOAD_ATTEMPTS + 1):
-            self.execute(f"TRUNCATE TABLE {self.facts}")
-            try:
-                self._append(rows, self.facts, self.config.connections)
-                return
-            except (Py4JJavaError, PySparkException) as error:
-                if attempt == _LOAD_ATTEMPTS or _DUPLICATE_KEY not in str(error):
-                    raise
-                log.warning("rows reached %s twice; loading it again", self.facts)
+        count, config = rows.count(), self.config
+        ranges = max(ceil(count / config.range_rows), min(config.connections, ceil(count / _SMALLEST_RANGE)), 1)
+        with scratch_scope(self.spark) as scratch:
+            folder, ranged = scratch / "ranges", rows.repartitionByRange(ranges, "id")
+            ranged.withColumn("range", F.spark_partition_id()).write.parquet(folder.path, partitionBy="range")
+            stored = self.spark.read.schema(schema_of(rows.schema, range=INT)).parquet(folder.path)
+            senders = (
+                partial(self._send_range, stored.where(F.col("range") == number).drop("range"), first_id)
+                for number, first_id in sorted(stored.groupBy("range").agg(F.min("id")).collect())
+            )
+            together(self.spark, *senders, at_once=config.connections)
+
+    def read_facts(self, *columns: str) -> DataFrame:
+        """The fact table, or some of its ``columns``, under the warehouse's names. Ranges of ids are read in parallel."""
+        found = sorted(self.query(self._script("id_bounds.sql")).collect(), key=lambda bound: bound["PLACE"])
+        # Any ids will do as bounds, so those that a dialect might read as an escape are not used.
+        bounds = ["'" + bound["ID"].replace("'", "''") + "'" for bound in found if "\\" not in bound["ID"]]
+        ranges = [
+            " AND ".join(f'"ID" {sign} {bound}' for sign, bound in ((">=", low), ("<", high)) if bound) or "1 = 1"
+            for low, high in pairwise([None, *bounds, None])
+        ]
+        access = self._access | {"fetchsize": str(_FETCH_ROWS)}
+        rows = self.spark.read.jdbc(self.config.url, self.facts, predicates=ranges, properties=access)
+        named = {column: F.col("YEAR" if column == "charge_year" else column.upper()) for column in columns or FACT.names}
+        typed = (value.cast(FACT[column].dataType).alias(column, metadata={}) for column, value in named.items())
+        return rows.select(*typed).coalesce(self.config.connections)
 
     def report(self) -> DataFrame:
         """The charge report, computed by the database over the table as it is now."""
@@ -116,7 +156,7 @@ class Database:
 
     def query(self, select: str) -> DataFrame:
         """The result of a small ``select``, read over one connection."""
-        return self.spark.read.jdbc(self.config.url, f"({select}) AS result", properties=self._login)
+        return self.spark.read.jdbc(self.config.url, f"({select}) AS result", properties=self._access)
 
     def execute(self, script: str) -> None:
         """Run the statements of ``script``, which are separated by semicolons, as one transaction."""
@@ -126,11 +166,34 @@ class Database:
 
     def _script(self, name: str) -> str:
         text = files(__package__).joinpath(f"sql/{name}").read_text(encoding="utf-8")
-        return text.format(facts=self.facts, dimension=self.dimension)
+        return text.format(facts=self.facts, dimension=self.dimension, range_rows=self.config.range_rows)
+
+    def _insert(self, rows: DataFrame, table: str) -> None:
+        """Insert ``rows`` over one connection, and so as one transaction."""
+        access = self._access | {"batchsize": str(self.config.batch_size), "numPartitions": "1"}
+        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(self.config.url, table, "append", access)
+
+    def _send_range(self, rows: DataFrame, first_id: str) -> None:
+        """A range is stored whole or not at all, so one id that has appeared meanwhile shows that it is."""
+        was_new = not self._holds(first_id)
+        try:
+            self._insert(rows.coalesce(1).sortWithinPartitions("id"), self.facts)
+        except (Py4JJavaError, PySparkException) as error:
+            if not (_DUPLICATE_KEY in str(error) and was_new and self._holds(first_id)):
+                raise
+            log.warning("a range of %s was sent twice and is stored once", self.facts)
 
-    def _append(self, rows: DataFrame, table: str, connections: int) -> None:
-        options = {"batchsize": str(self.config.batch_size), "numPartitions": str(connections)}
-        rows.toDF(*map(str.upper, rows.columns)).write.jdbc(self.config.url, table, "append", self._login | options)
+    def _holds(self, fact_id: str) -> bool:
+        select = f'SELECT "ID" FROM {self.facts} WHERE "ID" = ?'
+        with self._transaction() as connection, closing(connection.prepareStatement(select)) as statement:
+            statement.setString(1, fact_id)
+            found = statement.executeQuery()
+            # A database may ignore trailing spaces when it compares.
+            return any(found.getString(1) == fact_id for _ in iter(found.next, False))
+
+    def _has_rows(self, table: str) -> bool:
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            return statement.executeQuery(f"SELECT 1 FROM {table} FETCH FIRST ROW ONLY").next()
 
     def _exists(self, table: str | None) -> bool:
         """Whether the schema has ``table``, or without one, whether there is such a schema."""
@@ -146,7 +209,7 @@ class Database:
     def _transaction(self) -> Iterator:
         """A connection made the way Spark's JDBC source makes them, so that jars given with ``--jars`` are found."""
         sql = self.spark._jvm.org.apache.spark.sql
-        settings = self.spark._jvm.PythonUtils.toScalaMap(self._login)
+        settings = self.spark._jvm.PythonUtils.toScalaMap(self._access)
         options = sql.execution.datasources.jdbc.JDBCOptions(self.config.url, self.facts, settings)
         factory = sql.jdbc.JdbcDialects.get(self.config.url).createConnectionFactory(options)
         with closing(factory.apply(-1)) as connection:

@@ -1,5 +1,6 @@
 """The relational target, tried on a database inside Spark's own process."""
 
+from dataclasses import replace
 from unittest.mock import patch
 
 import pytest
@@ -7,8 +8,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tariffmill import schemas
-from tariffmill.loading.refresh import full_refresh, refresh_database
-from tariffmill.warehouse.database import SETTING_PREFIX, DatabaseConfig, embedded_database
+from tariffmill.cli import main
+from tariffmill.loading.refresh import full_refresh
+from tariffmill.loading.relational import append_to_database, extract_database, refresh_database
+from tariffmill.warehouse.database import DRIVERS, SETTING_PREFIX, Database, DatabaseConfig, embedded_database
 from tariffmill.warehouse.store import STANDARD_SECTORS, standard_sectors
 from tests import examples
 from tests.examples import charged, record, records
@@ -23,6 +26,11 @@ def database(spark):
         yield created
 
 
+def reached(database: Database, **changes) -> Database:
+    """The same database under other settings."""
+    return Database(database.spark, replace(database.config, **changes))
+
+
 def test_settings_name_the_database_and_never_show_the_password():
     # The login is made up for the test.
     given = {"url": "jdbc:postgresql://db.example/billing", "user": "loader", "connections": "4"}
@@ -57,18 +65,65 @@ def test_the_database_enforces_its_constraints_and_a_refusal_fails_the_job(spark
         database.replace_facts(rows.withColumn(column, F.when(rows.id == "a", value).otherwise(F.col(column))))
 
 
-def test_a_load_whose_rows_are_sent_twice_starts_over_and_stores_them_once(spark, database):
+def test_a_range_that_is_sent_twice_is_stored_once_and_no_other_is_sent_again(spark, database):
     send, calls = DataFrameWriter.jdbc, []
 
-    def send_twice_the_first_time(*arguments):
+    def send_the_second_twice(*arguments):
         calls.append(send(*arguments))
-        if len(calls) == 1:
+        if len(calls) == 2:
             send(*arguments)
 
-    with patch.object(DataFrameWriter, "jdbc", send_twice_the_first_time):
-        database.replace_facts(charged(spark, record(1, 1, "a"), record(1, 2, "b")))
-    assert len(calls) == 2
-    assert rows_of(database.query('SELECT "ID" FROM billing.facts')) == [("a",), ("b",)]
+    with patch.object(DataFrameWriter, "jdbc", send_the_second_twice):
+        reached(database, connections=1, range_rows=2).replace_facts(charged(spark, *(record(1, 1, id) for id in "abcdef")))
+    assert len(calls) == 3
+    assert rows_of(database.read_facts("id")) == [(id,) for id in "abcdef"]
+    with pytest.raises(Exception, match="duplicate key"):
+        database.append_facts(charged(spark, record(1, 1, "a"), record(1, 1, "new")))
+
+
+def test_every_access_goes_through_the_configured_jdbc_class(spark, database):
+    elsewhere, facts = reached(database, driver="made.up.Jdbc"), charged(spark, record(1, 1, "a"))
+    with patch.object(Database, "_holds", return_value=False):
+        for access in (elsewhere.has_facts, elsewhere.report, elsewhere.read_facts, lambda: elsewhere.append_facts(facts)):
+            with pytest.raises(Exception, match="ClassNotFoundException: made.up.Jdbc"):
+                access()
+    with pytest.raises(Exception, match="ClassNotFoundException: org.postgresql.Driver"):
+        Database(spark, DatabaseConfig("jdbc:postgresql://db.example/billing")).report()
+
+
+def test_appending_changes_no_stored_fact_and_completes_a_stopped_append(spark, rules, database, warehouse):
+    database.replace_facts(charged(spark, record(1, 1, "a", 30)))
+    delivered = records(spark, record(2, 1, "a", 99), record(2, 2, "a ", 40), record(2, 3, "A", 50), record(2, 4, None))
+    append_to_database(delivered.where("line_no <> 3"), rules, database, warehouse.rejects)
+    assert rows_of(warehouse.rejects.read(), "line_no", "reasons") == [(1, "already_stored"), (4, "null_id")]
+    for _ in range(2):
+        append_to_database(delivered, rules, database, warehouse.rejects)
+        assert rows_of(database.read_facts("id", "calculated_rate")) == [("A", 50.0), ("a", 30.0), ("a ", 40.0)]
+
+
+def test_an_extract_is_an_exact_copy_however_it_is_read_and_a_wrong_one_is_refused(spark, database, warehouse):
+    ids = ["a", "a ", "a  ", "A", "", "o'clock", "back\\slash", "é", "😀" * 255]
+    facts = [(id, None if at % 2 else 2024, 1, None, None, 1.7, 0.1 * at) for at, id in enumerate(ids)]
+    database.replace_facts(frame(spark, facts, schemas.FACT))
+    for source in (database, reached(database, connections=3, range_rows=1)):
+        extract_database(source, warehouse)
+        assert rows_of(warehouse.facts.read()) == in_order(facts)
+
+    with patch.object(Database, "read_facts", return_value=database.read_facts().where("id <> 'A'")):
+        with pytest.raises(RuntimeError, match="the copy has 8 facts"):
+            extract_database(database, warehouse)
+    assert warehouse.facts.read().count() == len(ids)
+
+
+def test_appending_reporting_and_extracting_are_commands_of_their_own(spark, warehouse, tmp_path, capsys):
+    inbox = examples.write_inbox(tmp_path / "inbox", {1: ["z,2024,Oficial,,12300"]})
+    with embedded_database(spark) as fresh:
+        main(["append-database", inbox, warehouse.folder.path, fresh.config.url])
+        capsys.readouterr()
+        main(["report-database", fresh.config.url, "--jdbc-driver", DRIVERS["derby"]])
+        assert "123.0" in capsys.readouterr().out
+        main(["extract", fresh.config.url, warehouse.folder.path])
+    assert rows_of(warehouse.facts.read(), "id", "calculated_rate") == [("z", 123.0)]
 
 
 def test_an_embedded_database_is_refused_on_a_cluster(spark):

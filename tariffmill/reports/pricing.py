@@ -1,6 +1,6 @@
 """What the rules do to revenue: caps and floors, 32-bit amounts, and draft tariffs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import describe, lowest_billed, price, raw_charge, with_exact_charge, with_sector
@@ -30,17 +30,22 @@ def drift_from_exact(records: DataFrame, rules: Rules, sectors: DataFrame) -> Da
     """
     billed_money = F.col("calculated_rate").try_cast("decimal(30,2)")
     drift = F.col("drift")
+
+    def in_64_bits(figure: Column) -> Column:
+        # A drift that even a decimal cannot hold is null, and would be passed over without this.
+        return F.when(F.count(drift) == F.count_if("is_pair"), figure.try_cast("long"))
+
     return (
         with_exact_charge(with_sector(price(records, rules), sectors))
         .withColumn("is_pair", F.col("calculated_rate").isNotNull() & F.col("exact_charge").isNotNull())
-        .withColumn("drift", ((billed_money - F.col("exact_charge")) * 100).try_cast("long"))
+        .withColumn("drift", (billed_money - F.col("exact_charge")) * 100)
         .groupBy("charge_year", "sector_id")
         .agg(
             F.count_if("is_pair").alias("pairs"),
             F.count_if(F.col("is_pair") & ~drift.eqNullSafe(0)).alias("differing"),
-            F.try_sum(drift).alias("net_cents"),
-            F.try_sum(F.abs(drift)).alias("gross_cents"),
-            F.max(F.abs(drift)).alias("max_cents"),
+            in_64_bits(F.try_sum(drift)).alias("net_cents"),
+            in_64_bits(F.try_sum(F.abs(drift))).alias("gross_cents"),
+            in_64_bits(F.max(F.abs(drift))).alias("max_cents"),
         )
         .where(F.col("pairs") > 0)
     )

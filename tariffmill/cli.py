@@ -10,7 +10,7 @@ from tariffmill.loading.resumable import DEFAULT_WAVES
 from tariffmill.plans.catalogue import all_plans
 from tariffmill.quality.files import DEFAULT_TOLERATED_PERCENT
 from tariffmill.session import build_session
-from tariffmill.sources.deliveries import DEFAULT_PATTERN
+from tariffmill.sources.inbox import DEFAULT_PATTERN
 from tariffmill.sources.sheets import SHEET_FILES
 from tariffmill.storage.scratch import scratch_scope
 
@@ -41,9 +41,16 @@ def build_parser() -> ArgumentParser:
         return own
 
     load, upkeep = (_inbox, _warehouse, _common), (_warehouse, _common)
-    add(commands.refresh, *load, _batches).add_argument("--database", metavar="JDBC_URL", help="store facts there too")
+    refresh = add(commands.refresh, *load, _batches, _jdbc_driver)
+    refresh.add_argument("--database", metavar="JDBC_URL", help="store the facts there too")
+    add(commands.load_new, *load).set_defaults(pattern="*")
     add(commands.prepare, *upkeep)
     add(commands.append, *load, _pricing)
+    add(commands.append_database, *load, _database)
+    add(commands.report_database, _database, _common)
+    add(commands.extract, _database, *upkeep)
+    add(commands.onboard, *load)
+    add(commands.close, _landing, *upkeep)
     add(commands.admit, *load, _gate)
     add(commands.recover, *load, _pricing)
     add(commands.merge, *load, _pricing)
@@ -94,6 +101,15 @@ def _warehouse(parser: ArgumentParser) -> None:
     parser.add_argument("warehouse", help="folder of the warehouse")
 
 
+def _database(parser: ArgumentParser) -> None:
+    parser.add_argument("database", help="JDBC URL of the database")
+    _jdbc_driver(parser)
+
+
+def _jdbc_driver(parser: ArgumentParser) -> None:
+    parser.add_argument("--jdbc-driver", metavar="CLASS", help="the JDBC class, if not the usual one for the URL")
+
+
 def _dataset(parser: ArgumentParser) -> None:
     parser.add_argument("data_dir", help="folder that holds the tables as <name>.parquet")
 

@@ -12,16 +12,20 @@ from tariffmill.charging.editions import RuleBook
 from tariffmill.charging.rules import Rules
 from tariffmill.loading.admission import admit_files
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
+from tariffmill.loading.closing import close_months
 from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, withdraw_files
+from tariffmill.loading.new_files import load_new_files
+from tariffmill.loading.onboarding import onboard_sectors
 from tariffmill.loading.refresh import full_refresh, ingest
+from tariffmill.loading.relational import append_to_database, extract_database
 from tariffmill.loading.rerating import rerate_facts
 from tariffmill.loading.resumable import ResumableLoad, progress_report
 from tariffmill.loading.snapshot import take_snapshot
 from tariffmill.plans.catalogue import all_plans
 from tariffmill.quality.rules import rule_problems
 from tariffmill.reports.summary import final_report, run_report_script
-from tariffmill.schemas import PROPOSAL_SHEET
-from tariffmill.sources.arriving import line_stream, record_stream
+from tariffmill.schemas import CONSUMPTION, PROPOSAL_SHEET
+from tariffmill.sources.arriving import file_stream, record_stream
 from tariffmill.sources.dataset import Dataset
 from tariffmill.sources.deliveries import read_deliveries
 from tariffmill.sources.records import recoverable_records
@@ -46,14 +50,16 @@ FOLLOWED_TABLES = ["facts", "file_ledger", "running_report", "daily_intake", "di
 
 def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run the whole job: replace the facts with the charged deliveries, write the ledgers and report."""
-    database = None
-    if options.database:
-        login = {"url": options.database, "password": os.environ.get(PASSWORD_VARIABLE)}
-        database = Database(spark, DatabaseConfig.from_settings(spark.conf.getAll, **login))
+    database = _database(spark, options) if options.database else None
     warehouse = Warehouse(spark, options.warehouse)
     return full_refresh(options.inbox, warehouse, options.batch_size, _rules(spark, options), options.pattern, database)
 
 
+def load_new(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Register, charge and append the deliveries that no earlier run has finished, whatever their names."""
+    return load_new_files(options.inbox, Warehouse(spark, options.warehouse), _rules(spark, options), options.pattern)
+
+
 def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
     """Create the missing tables, seed an empty dimension and empty the fact table."""
     warehouse = Warehouse(spark, options.warehouse)
@@ -68,6 +74,40 @@ def append(spark: SparkSession, options: Namespace) -> DataFrame:
     return final_report(warehouse.facts.read())
 
 
+def append_database(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Add the delivered ids that a database lacks. The warehouse takes the rejects and the quarantine."""
+    warehouse, database = _created_warehouse(spark, options), _database(spark, options)
+    database.create(warehouse.sectors.read())
+    append_to_database(_records(warehouse, options), _rules(spark, options), database, warehouse.rejects)
+    return database.report()
+
+
+def report_database(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Give the final report over the facts that a database holds."""
+    return _database(spark, options).report()
+
+
+def extract(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replace the warehouse's sectors and facts with a verified copy of those in a database."""
+    warehouse = Warehouse(spark, options.warehouse)
+    extract_database(_database(spark, options), warehouse)
+    return final_report(warehouse.facts.read())
+
+
+def onboard(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Open a sector for each priced category without one, and load the records that were rejected for lack of it."""
+    warehouse = _existing_warehouse(spark, options)
+    return onboard_sectors(_records(warehouse, options), _rules(spark, options), warehouse)
+
+
+def close(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the journal and the monthly balances of all landed records, under the published rules."""
+    warehouse = _existing_warehouse(spark, options)
+    records = spark.read.schema(CONSUMPTION).parquet(options.landing, recursiveFileLookup=True)
+    rules = _rule_book(warehouse).edition().rules
+    return close_months(charge(records, rules, warehouse.sectors.read(), keep=["received_at"]), warehouse)
+
+
 def admit(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add new ids, but leave out resent files and files with too many bad records."""
     warehouse = _created_warehouse(spark, options)
@@ -125,8 +165,8 @@ def resume(spark: SparkSession, options: Namespace) -> DataFrame:
 def watch(spark: SparkSession, options: Namespace) -> DataFrame:
     """Charge each new delivery exactly once, into the table of charges."""
     warehouse = _created_warehouse(spark, options)
-    lines = line_stream(spark, options.inbox, options.pattern, options.max_bytes)
-    charge_new_files(lines, _rules(spark, options), warehouse, options.interval).awaitTermination()
+    files = file_stream(spark, options.inbox, options.pattern, options.max_bytes)
+    charge_new_files(files, _rules(spark, options), warehouse, options.interval).awaitTermination()
     return final_report(warehouse.charges.read())
 
 
@@ -189,7 +229,7 @@ def show(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite the tables that many small appends have scattered. Stop their streams first."""
+    """Apply merged corrections for good, and rewrite what many small appends have scattered. Stop streams first."""
     for table in _existing_warehouse(spark, options).tables().values():
         table.compact()
 
@@ -213,6 +253,11 @@ def plan(spark: SparkSession, options: Namespace) -> DataFrame:
     return all_plans()[options.name](spark, options.data_dir)
 
 
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    given = {"url": options.database, "driver": options.jdbc_driver, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(spark, DatabaseConfig.from_settings(spark.conf.getAll, **given))
+
+
 def _created_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     warehouse = Warehouse(spark, options.warehouse)
     warehouse.create()

@@ -2,7 +2,7 @@
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +29,21 @@ def has_cross_check(name: str) -> bool:
 
 
 def cross_check_sql(name: str) -> str:
-    """A DuckDB query over the input tables that states in the plainest way what plan ``name`` returns.
+    """A DuckDB query over the input tables that states in the plainest way what plan ``name`` returns."""
+    return with_common_tables(name, {})
 
-    A script in ``sql/`` builds on others by naming them in a ``-- uses:`` line; they become its common tables.
+
+def with_common_tables(name: str, own: Mapping[str, str]) -> str:
+    """The script ``name``, from the caller's ``own`` or from ``sql/``, as a complete query.
+
+    A script builds on others by naming them in a ``-- uses:`` line; they become its common tables.
     ``a as b`` puts script ``a`` in the place of script ``b`` for everything that is named after it.
     """
     scripts: dict[str, str] = {}
 
     def gather(entry: str) -> None:
         script, _, alias = entry.partition(" as ")
-        text = (_SQL / f"{script}.sql").read_text(encoding="utf-8")
+        text = own.get(script) or (_SQL / f"{script}.sql").read_text(encoding="utf-8")
         for line in re.findall(r"^-- uses: (.+)$", text, re.MULTILINE):
             for used in line.split(", "):
                 gather(used)

@@ -3,16 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tariffmill.charging.charges import charge, price
 from tariffmill.concurrency import together
 from tariffmill.loading.admission import admit_files
 from tariffmill.loading.atomic import load_whole_batches, replay_lost_batches
 from tariffmill.loading.batches import Batching
+from tariffmill.loading.closing import close_months
 from tariffmill.loading.incremental import append_facts, merge_corrections, replace_year, withdraw_files
 from tariffmill.loading.ledger import file_totals, ledger_by_batch, ledger_by_file
+from tariffmill.loading.onboarding import onboard_sectors
 from tariffmill.loading.reconcile import balance_by_year, differing_facts
-from tariffmill.loading.refresh import full_refresh, refresh_database, replace_facts
+from tariffmill.loading.refresh import full_refresh, replace_facts
+from tariffmill.loading.relational import append_to_database, extract_database, refresh_database
 from tariffmill.loading.rerating import rerate_facts
 from tariffmill.loading.resumable import ResumableLoad, progress_report
+from tariffmill.operators.lookups import broadcast_if_small
 from tariffmill.plans.sandbox import Sandbox
 from tariffmill.quality.files import gate_files
 from tariffmill.schemas import FACT
@@ -20,7 +25,8 @@ from tariffmill.sources.dataset import Dataset
 from tariffmill.sources.replay import write_deliveries
 from tariffmill.sources.sheets import write_sheets
 from tariffmill.storage.scratch import scratch_scope
-from tariffmill.warehouse.database import configured_or_embedded_database
+from tariffmill.warehouse.constraints import check_rows, is_accepted
+from tariffmill.warehouse.database import Database, configured_or_embedded_database
 from tariffmill.warehouse.publication import publish_by_year, published_years
 from tariffmill.warehouse.store import Warehouse
 
@@ -88,7 +94,7 @@ def split_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refresh the fact table of a relational database and get the final report from that database.
 
-    This is the one plan that can write outside the scratch folder: it uses the database that the session
+    Only the plans with a database can write outside the scratch folder: they use the one that the session
     names in ``spark.tariffmill.database.url``, and only without one a private database in memory.
     """
     data = Sandbox(spark, data_dir)
@@ -97,6 +103,56 @@ def load_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
         return refresh_database(data.consumptions(), data.rules, database, data.empty_warehouse().rejects)
 
 
+def append_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the new ids to a relational database without emptying it, and report from it before and after.
+
+    Two rows, told apart by ``stage``. An empty database is first given the stored facts.
+    """
+    data = Sandbox(spark, data_dir)
+    with configured_or_embedded_database(spark) as database:
+        _fill_if_empty(database, data)
+        before = database.report()
+        append_to_database(data.consumptions(), data.rules, database, data.empty_warehouse().rejects)
+        after = database.report()
+    return before.select(F.lit("before").alias("stage"), "*").union(after.select(F.lit("after"), "*"))
+
+
+def extract_fact_database(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the facts and sectors of a relational database into a warehouse, and verify the copy.
+
+    The copied facts with their sector names. An empty database is first given the stored facts.
+    """
+    data = Sandbox(spark, data_dir)
+    warehouse = data.empty_warehouse()
+    with configured_or_embedded_database(spark) as database:
+        _fill_if_empty(database, data)
+        extract_database(database, warehouse)
+    named = warehouse.facts.read().join(broadcast_if_small(warehouse.sectors.read()), "sector_id", "left")
+    return named.select(*FACT.names, "sector_name")
+
+
+def onboard_new_sectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a load, open a sector for each priced category without one, and load what was rejected for lack of it.
+
+    The facts of the new sectors, with their sector names.
+    """
+    data = Sandbox(spark, data_dir)
+    warehouse = data.warehouse()
+    replace_facts(data.charged(), warehouse)
+    added = onboard_sectors(data.consumptions(), data.rules, warehouse)
+    return warehouse.facts.read().join(broadcast_if_small(added), "sector_id").select(*FACT.names, "sector_name")
+
+
+def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close the books month by month: journal what was posted and reversed, and state what stood at month end.
+
+    One row per month of arrival and year of consumption with a posting or reversal.
+    """
+    data = Sandbox(spark, data_dir)
+    charged = charge(data.consumptions(), data.rules, data.sectors(), keep=["received_at"])
+    return close_months(charged, data.empty_warehouse())
+
+
 def number_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every record a stable, gap-free number in its file and in the whole run, and assign its batch.
 
@@ -112,7 +168,7 @@ def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Sandbox(spark, data_dir)
     ledger = data.empty_warehouse().batch_ledger
-    ledger.replace(ledger_by_batch(Batching(data.consumptions()), data.rules))
+    ledger.replace(ledger_by_batch(price(data.consumptions(), data.rules)))
     return ledger.read()
 
 
@@ -259,3 +315,10 @@ def reconcile_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Sandbox(spark, data_dir)
     return differing_facts(data.charged(), data.facts())
+
+
+def _fill_if_empty(database: Database, data: Dataset) -> None:
+    """Create the tables and, if there are no facts, add those of the dataset that meet the constraints."""
+    database.create(data.sectors())
+    if not database.has_facts():
+        database.append_facts(check_rows(data.facts(), database.sectors()).where(is_accepted()))

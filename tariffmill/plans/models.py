@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.charging.charges import price
+from tariffmill.models.applied_rules import applied_rules
 from tariffmill.models.bands import learn_bands
 from tariffmill.models.calibration import factor_for_target
 from tariffmill.models.strata import held_out_accuracy, suggest_strata
@@ -58,3 +59,12 @@ def forecast_sector_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per sector. A sector with a single year has no forecast.
     """
     return forecast_revenue(Dataset(spark, data_dir).facts())
+
+
+def recover_applied_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work out from the stored facts which tariffs, caps and floors earlier loads applied, and how uniformly.
+
+    One row per kind of rule and key, with the commonest amount, how many facts agree with it, and the extremes.
+    """
+    data = Dataset(spark, data_dir)
+    return applied_rules(data.facts(), data.sectors())

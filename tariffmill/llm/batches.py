@@ -22,7 +22,7 @@ def bounded_ranges(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
 
 
 def costly_udf(function: Callable, result_type: str) -> Callable[..., Column]:
-    """An Arrow function that runs once for each row. Spark would copy a deterministic one into a filter on its result."""
+    """An Arrow function that runs once per row. Spark would copy a deterministic one into a filter on its result."""
     return F.arrow_udf(function, result_type).asNondeterministic()
 
 

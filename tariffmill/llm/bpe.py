@@ -78,7 +78,7 @@ def encode_documents(
 
 
 def decode_documents(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add the text that ``token_ids`` spell, special tokens included, as ``decoded``. Null decodes to the empty text."""
+    """Add the text that ``token_ids`` spell, special tokens included, as ``decoded``. Null gives the empty text."""
     definition = _read_definition(tokenizer_file)
 
     def decode(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:

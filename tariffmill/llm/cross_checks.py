@@ -52,7 +52,9 @@ WITH vectors AS (
     WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
 ),
 scored AS (
-    SELECT asking.vec_id AS query_id, other.vec_id, CAST(list_dot_product(asking.weights, other.weights) AS BIGINT) AS score
+    SELECT
+        asking.vec_id AS query_id, other.vec_id,
+        CAST(list_dot_product(asking.weights, other.weights) AS BIGINT) AS score
     FROM vectors AS asking JOIN vectors AS other ON asking.vec_id <> other.vec_id
     WHERE asking.vec_id % 20 = 0
 )

@@ -26,18 +26,15 @@ def train_on_labels(
     one of each text without any.
     """
     origin = F.greatest(F.col("focus.start") - sample_chars // 2, F.lit(0)).cast("int")
-    excerpts = labelled.where(F.col("text").isNotNull()).select("text", "spans", F.explode_outer("spans").alias("focus"))
-    sample = _sample(
-        excerpts.select(
-            F.substring("text", origin + 1, sample_chars).alias("excerpt"),
-            origin.alias("origin"),
-            F.filter("spans", lambda span: (span.end > origin) & (span.start < origin + sample_chars)).alias("spans"),
-        ),
-        sample_rows,
+    focused = labelled.dropna(subset="text").select("text", "spans", F.explode_outer("spans").alias("focus"))
+    excerpts = focused.select(
+        F.substring("text", origin + 1, sample_chars).alias("excerpt"),
+        origin,
+        F.filter("spans", lambda span: (span.end > origin) & (span.start < origin + sample_chars)),
     )
     examples = [
-        (text, [Span(span.kind, max(span.start - origin, 0), min(span.end - origin, len(text))) for span in spans or ()])
-        for text, origin, spans in sample
+        (text, [Span(span.kind, max(span.start - at, 0), min(span.end - at, len(text))) for span in spans or ()])
+        for text, at, spans in _sample(excerpts, sample_rows)
     ]
     return fit_tagger(examples, training)
 
@@ -50,7 +47,8 @@ def train_on_patterns(
     :mod:`~tariffmill.llm.pii.examples` labels them. Some random prose is added, so that even no texts will do.
     """
     origin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - sample_chars, F.lit(1))).cast("int")
-    excerpts = documents.where(F.col("text") != "").select(F.substring("text", origin + 1, sample_chars).alias("excerpt"))
+    excerpt = F.substring("text", origin + 1, sample_chars).alias("excerpt")
+    excerpts = documents.where(F.col("text") != "").select(excerpt)
     random = Random(training.seed)
     texts = sorted({row.excerpt for row in _sample(excerpts, sample_rows)})
     texts += [invented_prose(_INVENTED_WORDS, random) for _ in range(_INVENTED_TEXTS)]

@@ -25,6 +25,7 @@ _LOOK_ALIKES = [
     "@~", "~.~", "(~)", "[~]", "~_~(~)", "at ~.", "www.~.com", "https://~.org/~/####", "~=#f##a#c####e##b###",
     "| ### | ## |", "~-~", "ISBN ###-#-##-######-#",
 ]
+_SURROUNDINGS = [(" ", "")] * 5 + [(" ", "."), (" ", ","), (": ", ""), (" <", ">"), ("\n", "")]
 _WORDS_PER_INSERT = 14
 
 
@@ -75,7 +76,7 @@ def _with_inserts(text: str, random: Random) -> list[tuple[str, str | None]]:
         if random.randrange(_WORDS_PER_INSERT) == 0:
             kind = random.choice([*KINDS, "email", None, None, None, None, None])
             value = invented_value(kind, random) if kind else _fill(random.choice(_LOOK_ALIKES), random)
-            before, after = random.choice([(" ", "")] * 5 + [(" ", "."), (" ", ","), (": ", ""), (" <", ">"), ("\n", "")])
+            before, after = random.choice(_SURROUNDINGS)
             pieces += [(before, None), (value, kind), (after, None)]
         pieces.append((f" {word}", None))
     return pieces

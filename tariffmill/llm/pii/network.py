@@ -15,7 +15,7 @@ _MAX_GRADIENT_NORM = 1.0
 
 
 class Weights(NamedTuple):
-    """``gates`` maps the previous output, a character's embedding and a constant to the four gates of each direction."""
+    """``gates`` maps the previous output, a character's embedding and a constant to each direction's four gates."""
 
     embedding: np.ndarray
     gates: np.ndarray

@@ -67,7 +67,7 @@ class Tagger:
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in order and without overlaps."""
         stride = self.window - 2 * self.margin
-        places = [(owner, start - self.margin) for owner, text in enumerate(texts) for start in range(0, len(text), stride)]
+        places = [(owner, at - self.margin) for owner, text in enumerate(texts) for at in range(0, len(text), stride)]
         sightings: list[list[_Sighting]] = [[] for _ in texts]
         for first in range(0, len(places), _WINDOWS_AT_ONCE):
             some = places[first : first + _WINDOWS_AT_ONCE]

@@ -142,7 +142,7 @@ def _variant_cells(prints: DataFrame, radius: int, cell_variants: int) -> DataFr
 
 
 def _split_cells(rows: DataFrame, bits: int, more: int, radius: int) -> DataFrame:
-    """Lengthen cells of ``bits`` by the fingerprint's next ``more`` bits, flipped in all ways that the radius allows."""
+    """Lengthen cells of ``bits`` by the fingerprint's next ``more`` bits, flipped in all ways within the radius."""
     following = F.shiftrightunsigned(F.shiftleft("fingerprint", bits), BITS - more)
     flips = F.array(*(F.lit(_ball(more, left).tolist()) for left in range(radius, -1, -1)))
     return rows.withColumn("flips", F.explode(flips[_flips_spent(bits)])).select(

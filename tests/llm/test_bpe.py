@@ -15,8 +15,9 @@ from tariffmill.llm.vocabulary import ID, Vocabulary
 from tests.llm.corpus import documents, numbered, prose
 from tests.support import frame, in_order, rows_of
 
-AWKWARD = [" ", "  ", "\n", "\n\n", "\r\n", "'", "'ll", "'s", "!", "a", "aaaa", "the", "1", "é", "漢", "😀", "\xa0", "\x85"]
-AWKWARD += ["<|endoftext|>", "<|end", "oftext|>", "=" * 40, " " * 70, "0" * 50]
+AWKWARD = [" ", "  ", "\n", "\n\n", "\r\n", "'", "'ll", "'s", "!", "a", "aaaa", "the", "1", "é", "漢", "😀"]
+AWKWARD += ["\xa0", "\x85", "<|endoftext|>", "<|end", "oftext|>", "=" * 40, " " * 70, "0" * 50]
+RUNS = ["a" * 100_003, " " * 100_001 + "x", "=" * 99_999, "😀" * 20_001, "ab" * 50_001]
 
 
 @pytest.fixture(scope="module")
@@ -46,20 +47,22 @@ def test_joins_are_repaired_wherever_a_text_is_cut(vocabulary, library, seed, le
     assert by_tree(vocabulary, text, max(leaf_chars, len(text) // 40)) == library.encode(text).ids
 
 
-@pytest.mark.parametrize("run", ["a" * 100_003, " " * 100_001 + "x", "=" * 99_999, "😀" * 20_001, "ab" * 50_001], ids=len)
+@pytest.mark.parametrize("run", RUNS, ids=len)
 def test_a_window_grows_over_an_unbroken_run(vocabulary, library, run):
     assert by_tree(vocabulary, run, 5000) == library.encode(run).ids
 
 
 def test_every_character_is_split_and_encoded_as_by_the_library(vocabulary, library):
     codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
-    texts = ["".join(f"{chr(code)}'s {chr(code)}1" for code in codes[at : at + 500]) for at in range(0, len(codes), 500)]
+    probes = [f"{chr(code)}'s {chr(code)}1" for code in codes]
+    texts = ["".join(probes[at : at + 500]) for at in range(0, len(codes), 500)]
     assert [vocabulary.encode(text).tolist() for text in texts] == [one.ids for one in library.encode_batch_fast(texts)]
 
 
 def test_short_and_long_documents_are_encoded_and_decoded(large_scale, library, path):
     long = prose(Random(11), 5000, "cc").replace(" ", "")
-    rows = [(1, None), (2, ""), (None, " a<|endoftext|>b\0"), (3, "x" * 500), (4, "x" * 501), (5, long), (5, long), (6, long)]
+    rows = [(1, None), (2, ""), (None, " a<|endoftext|>b\0"), (3, "x" * 500), (4, "x" * 501)]
+    rows += [(5, long), (5, long), (6, long)]
     encoded = encode_documents(documents(large_scale, rows), path, round_trip=True, leaf_chars=500)
     ids = {text: library.encode(text or "").ids for _, text in rows}
     expected = [(id, text, np.array(ids[text], ID).tobytes(), len(ids[text]), text or "") for id, text in rows]

@@ -50,7 +50,7 @@ def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)]
     rows += [(20, [1.0, 0.0], None), (21, [1.0, 0.0], None), (22, [1.0, 0.0], 2), (23, [1.0, 0.0, 0.0], 1)]
     alone = [(id, 0, id, True) for id, *_ in rows]
-    rows += [(None, [1.0, 0.0], 1), (31, [3e38, 1.0], 1), (30, [1.0, -0.0], 1), (32, [1e-40, 0.0], 1), (32, [1e-40, 0.0], 1)]
+    rows += [(None, [1.0, 0.0], 1), (31, [3e38, 1.0], 1), (30, [1.0, -0.0], 1), *[(32, [1e-40, 0.0], 1)] * 2]
     together = [(id, 4, 30, id == 30) for id, *_ in rows[len(alone) :]]
     assert rows_of(embedding_groups(frame(spark, rows, EMBEDDING), within="label")) == in_order(alone + together)
 

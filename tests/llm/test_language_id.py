@@ -27,7 +27,7 @@ def test_phrases_are_the_longest_matches_in_the_sample(sample, text):
 def model(spark):
     """Languages with samples of very different sizes."""
     random = Random(12)
-    rows = [(None, prose(random, 30, name), name) for name, count in {"aa": 300, "bb": 2, "cc": 20}.items() for _ in range(count)]
+    rows = [(None, prose(random, 30, name), name) for name in ["aa"] * 300 + ["bb"] * 2 + ["cc"] * 20]
     return train_languages(documents(spark, [*rows, (1, "unlabelled", None), (2, None, "dd"), (3, "12 34", "dd")]))
 
 
@@ -36,7 +36,8 @@ def test_unseen_texts_are_identified_by_their_whole_length(spark, model):
     cases = [(prose(random, words, name), name) for name in SYLLABLES for words in (3, 20, 400)]
     cases += [(f"{prose(random, 2000, 'aa')} {prose(random, 200_000, 'bb').upper()}", "bb")]
     cases += [(text, "und") for text in (None, "", "12 + 3 = 15 😀")]
-    predicted = rows_of(identify_languages(numbered(spark, (text for text, _ in cases)), model), "doc_id", "lang_pred", "score")
+    texts = numbered(spark, (text for text, _ in cases))
+    predicted = rows_of(identify_languages(texts, model), "doc_id", "lang_pred", "score")
     assert model.languages == list(SYLLABLES)
     assert [language for _, language, _ in predicted] == [language for _, language in cases]
     assert all(0.2 < score <= 1 if language != "und" else score == 0 for _, language, score in predicted)

@@ -81,7 +81,8 @@ def test_aligning_only_the_common_lines_equals_aligning_whole_documents(large_sc
 def test_groups_far_larger_than_a_rare_line_and_very_long_documents_are_cleaned(spark):
     passage = "\n".join(f"Line {number} of a passage that is everywhere." for number in range(3))
     long = [f"This is line {number} of a very long document, and it is long enough." for number in range(20_000)]
-    texts = [*[passage] * 300, *(f"{passage}\nEnding {n}." for n in range(300)), "\n".join(long), "\n".join([*long[9:], "New."])]
+    texts = [*[passage] * 300, *(f"{passage}\nEnding {n}." for n in range(300))]
+    texts += ["\n".join(long), "\n".join([*long[9:], "New."])]
     kept = drop_common_blocks(numbered(spark, texts))
     expected = [(0, passage), *((300 + n, f"Ending {n}.") for n in range(300)), (600, texts[600]), (601, "New.")]
     assert rows_of(kept, "doc_id", "text") == expected

@@ -25,8 +25,8 @@ def corpus():
     random = Random(1)
     sources = random.choices(["hot", "B", "a", "é", "😀", "￿", None], [12, 1, 2, 3, 1, 1, 2], k=900)
     rows = [(at, "w " * int(random.paretovariate(1.2) * 5), None, source) for at, source in enumerate(sources)]
-    odd = [(900, None, None, "hot"), (901, " \t\n", None, "blank"), (None, "no id", None, "a"), *[(902, "x", None, "a")] * 5]
-    return rows + odd
+    odd = [(900, None, None, "hot"), (901, " \t\n", None, "blank"), (None, "no id", None, "a")]
+    return rows + odd + [(902, "x", None, "a")] * 5
 
 
 @pytest.fixture(scope="module")
@@ -42,7 +42,8 @@ def test_targets_are_those_of_resharing_until_none_is_above_its_ceiling(corpus,
     weights = {source: (5, 2, 1)[place % 3] for place, source in enumerate(order)}
     assert len(planned) == len(corpus)
     assert {row.source: row.source_size for row in planned} == sizes
-    assert {row.source: row.target for row in planned} == pytest.approx(reshared(sizes, weights, 1.5 * sizes.total(), 2))
+    targets = reshared(sizes, weights, 1.5 * sizes.total(), epochs=2)
+    assert {row.source: row.target for row in planned} == pytest.approx(targets)
 
 
 def test_each_source_misses_its_target_by_no_more_than_its_largest_document(planned):

@@ -8,7 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tariffmill.llm import bpe, embedding_dedup, language_id, line_dedup, mixing, plans, simhash, substring_dedup, top_k, warc
+from tariffmill.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    mixing,
+    plans,
+    simhash,
+    substring_dedup,
+    top_k,
+    warc,
+)
 from tariffmill.llm.pii import detection
 from tariffmill.llm.pii.tagger import Training
 from tariffmill.storage.scratch import new_folder

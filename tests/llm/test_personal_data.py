@@ -35,7 +35,8 @@ PLAIN_PATTERNS = {
     "card": (r"[0-9]([\x20-]?[0-9])+", lambda text: 14 <= len(digits(text)) <= 19 and passes_luhn(digits(text))),
     "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda text: 10 <= len(digits(text)) <= 15),
 }
-PIECES = [*"@.-+ (a_é٣0", "a@b.c", "@x.y", "1.2", "255.", "256.", "00007.", "4111 1111 ", "11111111", "+1 555", "0000000"]
+PIECES = [*"@.-+ (a_é٣0", "a@b.c", "@x.y", "1.2", "255.", "256.", "00007."]
+PIECES += ["4111 1111 ", "11111111", "+1 555", "0000000"]
 
 
 @settings(max_examples=1500, database=None)
@@ -98,7 +99,8 @@ def test_a_span_is_found_whole_wherever_the_windows_cut_it(tagger):
 
 
 def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_text_alone(spark, tagger):
-    harmless = f"On 2024-05-17 at 10:30 order 4111 1111 1111 1112 cost $1,234.50 from 999.1.1.1 {prose(Random(20), 50_000)}"
+    harmless = "On 2024-05-17 at 10:30 order 4111 1111 1111 1112 cost $1,234.50 from 999.1.1.1 "
+    harmless += prose(Random(20), 50_000)
     cases = [
         ("😀 ana@example.org and 10.0.0.1", "😀 <email> and <ip>", [True, True]),
         ("call (202) 555-0147 or +1 202 555 0148 now", "call <phone> or <phone> now", [False, True]),
@@ -114,7 +116,8 @@ def test_kinds_of_the_users_own_are_learnt_from_labelled_spans(spark):
     random, rows = Random(21), [(None, None), ("plain text", None)]
     for _ in range(200):
         before, badge = prose(random, random.randint(1, 90)), f"ID-{random.randrange(10**6)}"
-        rows.append((f"{before} {badge} {prose(random, 9)}", [("badge", len(before) + 1, len(before) + 1 + len(badge))]))
+        start = len(before) + 1
+        rows.append((f"{before} {badge} {prose(random, 9)}", [("badge", start, start + len(badge))]))
     labelled = frame(spark, rows, "text string, spans array<struct<kind:string,start:long,end:long>>")
     tagger = train_on_labels(labelled, training=Training(steps=100))
     assert tagger.tag(["kalo ID-123456 mina"]) == [[Span("badge", 5, 14)]]

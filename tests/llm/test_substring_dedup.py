@@ -16,7 +16,7 @@ def kept_words(texts: list[str | None], length: int) -> list[list[str]]:
     split = list(map(words_of, texts))
     windows = [[tuple(words[at : at + length]) for at in range(len(words) - length + 1)] for words in split]
     counts = Counter(window for own in windows for window in own)
-    covered = [{at + i for at, window in enumerate(own) if counts[window] > 1 for i in range(length)} for own in windows]
+    covered = [{at + i for at, one in enumerate(own) if counts[one] > 1 for i in range(length)} for own in windows]
     return [[word for at, word in enumerate(words) if at not in gone] for words, gone in zip(split, covered)]
 
 
@@ -46,9 +46,10 @@ def corpus():
 @pytest.mark.parametrize("length", [3, 35])
 def test_exactly_the_words_of_repeated_windows_go(large_scale, corpus, length):
     with patch.multiple(substring_dedup, _BLOCK_WORDS=100, _TEXT_BYTES_PER_BUCKET=50_000):
-        cleaned = rows_of(remove_repeats(documents(large_scale, corpus), length), "doc_id", "text", "n_words", "n_removed")
+        result = remove_repeats(documents(large_scale, corpus), length)
+    cleaned = rows_of(result, "doc_id", "text", "n_words", "n_removed")
     kept = kept_words([text for _, text in corpus], length)
-    expected = [(id, rest, len(words_of(text)), len(words_of(text)) - len(rest)) for (id, text), rest in zip(corpus, kept)]
+    expected = [(id, rest, size := len(words_of(text)), size - len(rest)) for (id, text), rest in zip(corpus, kept)]
     assert in_order((id, words_of(text), *counts) for id, text, *counts in cleaned) == in_order(expected)
 
 

@@ -17,7 +17,7 @@ from tests.support import frame, in_order, rows_of
 HOT, JUST_ENOUGH, TOO_SHORT = "<p>" + "popular " * 200, "é" * 500, "x" * 999
 PAGES = [
     *((id, f"https://example.org/{id}", HOT) for id in range(100, 160)),
-    *((id, "https://example.org/twin", text) for id, text in enumerate([JUST_ENOUGH, JUST_ENOUGH, TOO_SHORT, TOO_SHORT])),
+    *((id, "https://example.org/twin", text) for id, text in enumerate([JUST_ENOUGH] * 2 + [TOO_SHORT] * 2)),
     (4, None, None),
     (5, "", ""),
     (6, "https://example.org/a b\r\nWARC-Type: ñ", "\r\n\r\nWARC/1.1\r\nContent-Length: 0\r\n\r\n\0"),

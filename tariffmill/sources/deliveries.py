@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tariffmill.concurrency import together
 from tariffmill.operators.lookups import as_lookup, listed_lookup
 from tariffmill.schemas import INT, LONG, TEXT, schema_of
 from tariffmill.sources.headers import BYTE_ORDER_MARK, layout_of, tally_lines, without_line_end
@@ -34,22 +35,24 @@ def place_lines(text: DataFrame, deliveries: Sequence[Delivery]) -> DataFrame:
     stored first, because Spark may split files differently the next time, for instance after losing executors.
     """
     path, split_start = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    scanned = materialise(
-        text.select(
-            path.alias("path"),
-            split_start.alias("split_start"),
-            F.xxhash64(path, split_start).alias("split"),
-            F.col("_metadata.file_modification_time").alias("saved_at"),
-            F.monotonically_increasing_id().alias("sequence"),
-            F.col("value").alias("line_text"),
-        )
+    lines = text.select(
+        path.alias("path"),
+        split_start.alias("split_start"),
+        F.xxhash64(path, split_start).alias("split"),
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.monotonically_increasing_id().alias("sequence"),
+        F.col("value").alias("line_text"),
     )
-    parts = [(part, one.file_no, part_no) for one in deliveries for part_no, part in enumerate(one.parts)]
+    spark = text.sparkSession
+    files = [(part, one.file_no, part_no) for one in deliveries for part_no, part in enumerate(one.parts)]
+    scanned, parts = together(spark, lambda: materialise(lines), lambda: listed_lookup(spark, files, _PART))
+
     line, sequence = F.col("line_text"), F.col("sequence")
-    return scanned.join(as_lookup(_splits(scanned, listed_lookup(text.sparkSession, parts, _PART))), "split").select(
+    as_written = F.when(sequence == F.col("lost_mark"), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+    return scanned.join(as_lookup(_splits(scanned, parts)), "split").select(
         "file_no",
         (sequence + F.col("shift")).alias("line_no"),
-        F.when(sequence == F.col("lost_mark"), F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line).alias("line_text"),
+        as_written.alias("line_text"),
         "header_hash",
         "layout",
         "saved_at",

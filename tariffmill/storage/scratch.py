@@ -59,5 +59,5 @@ def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 
 
 def release_shuffles(spark: SparkSession) -> None:
-    """Free the disk that finished jobs hold. Spark does so only after a garbage collection, by default twice an hour."""
+    """Free the disk of finished jobs. Spark does so only after collecting garbage, by default twice an hour."""
     spark._jvm.System.gc()

@@ -136,7 +136,7 @@ class Database:
             together(self.spark, *senders, at_once=config.connections)
 
     def read_facts(self, *columns: str) -> DataFrame:
-        """The fact table, or some of its ``columns``, under the warehouse's names. Ranges of ids are read in parallel."""
+        """The fact table, or some of its ``columns``, under the warehouse's names, read in parallel ranges of ids."""
         found = sorted(self.query(self._script("id_bounds.sql")).collect(), key=lambda bound: bound["PLACE"])
         # Any ids will do as bounds, so those that a dialect might read as an escape are not used.
         bounds = ["'" + bound["ID"].replace("'", "''") + "'" for bound in found if "\\" not in bound["ID"]]
@@ -146,9 +146,8 @@ class Database:
         ]
         access = self._access | {"fetchsize": str(_FETCH_ROWS)}
         rows = self.spark.read.jdbc(self.config.url, self.facts, predicates=ranges, properties=access)
-        named = {column: F.col("YEAR" if column == "charge_year" else column.upper()) for column in columns or FACT.names}
-        typed = (value.cast(FACT[column].dataType).alias(column, metadata={}) for column, value in named.items())
-        return rows.select(*typed).coalesce(self.config.connections)
+        typed = (F.col(name).cast(FACT[name].dataType).alias(name) for name in columns or FACT.names)
+        return rows.withColumnRenamed("YEAR", "charge_year").select(*typed).coalesce(self.config.connections)
 
     def report(self) -> DataFrame:
         """The charge report, computed by the database over the table as it is now."""

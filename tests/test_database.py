@@ -73,8 +73,9 @@ def test_a_range_that_is_sent_twice_is_stored_once_and_no_other_is_sent_again(sp
         if len(calls) == 2:
             send(*arguments)
 
+    facts = charged(spark, *(record(1, 1, id) for id in "abcdef"))
     with patch.object(DataFrameWriter, "jdbc", send_the_second_twice):
-        reached(database, connections=1, range_rows=2).replace_facts(charged(spark, *(record(1, 1, id) for id in "abcdef")))
+        reached(database, connections=1, range_rows=2).replace_facts(facts)
     assert len(calls) == 3
     assert rows_of(database.read_facts("id")) == [(id,) for id in "abcdef"]
     with pytest.raises(Exception, match="duplicate key"):
@@ -82,9 +83,9 @@ def test_a_range_that_is_sent_twice_is_stored_once_and_no_other_is_sent_again(sp
 
 
 def test_every_access_goes_through_the_configured_jdbc_class(spark, database):
-    elsewhere, facts = reached(database, driver="made.up.Jdbc"), charged(spark, record(1, 1, "a"))
+    other, facts = reached(database, driver="made.up.Jdbc"), charged(spark, record(1, 1, "a"))
     with patch.object(Database, "_holds", return_value=False):
-        for access in (elsewhere.has_facts, elsewhere.report, elsewhere.read_facts, lambda: elsewhere.append_facts(facts)):
+        for access in (other.has_facts, other.report, other.read_facts, lambda: other.append_facts(facts)):
             with pytest.raises(Exception, match="ClassNotFoundException: made.up.Jdbc"):
                 access()
     with pytest.raises(Exception, match="ClassNotFoundException: org.postgresql.Driver"):

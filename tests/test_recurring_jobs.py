@@ -46,7 +46,8 @@ def test_new_files_of_any_name_are_loaded_once_and_never_read_again(spark, wareh
 
 def test_only_priced_categories_get_a_sector_and_a_stopped_onboarding_is_completed(spark, warehouse):
     tariffs = [(name, None, "1%") for name in ("Oficial", "oficial", "Rural", "Agro", "Unused")] + [("Mar", None, "?")]
-    sent = [("a", "Rural"), ("a", "Rural"), ("b", "Agro"), ("b", "Otros"), (None, " Rural"), ("c", "oficial"), ("d", "Mar")]
+    sent = [("a", "Rural"), ("a", "Rural"), ("b", "Agro"), ("b", "Otros"), (None, " Rural")]
+    sent += [("c", "oficial"), ("d", "Mar")]
     rules = examples.rules(spark, [*tariffs, ("Otros", None, "2%")])
     delivered = records(spark, *((id, 2024, name, None, 1e4, 1, line) for line, (id, name) in enumerate(sent)))
     replace_facts(charge(delivered, rules, warehouse.sectors.read()), warehouse)

@@ -36,10 +36,11 @@ FACTS = [
 ]
 LINES = [(1, 1, 'ID,año,"consumo",nota'), (1, 2, "7,3000000000,1.5,"), (1, 3, "8,2024,2,"), (1, 4, "too,few")]
 
+FACT_RULES = ["null_id", "repeated_id", "long_id", "null_sector", "unknown_sector", "null_rate", "null_charge"]
 VIOLATIONS = {
-    ("charged", 9): dict(null_id=2, repeated_id=2, long_id=0, null_sector=3, unknown_sector=0, null_rate=1, null_charge=1),
-    ("stored", 6): dict(null_id=0, repeated_id=0, long_id=0, null_sector=0, unknown_sector=1, null_rate=0, null_charge=0),
-    ("dimension", 4): dict(null_id=0, repeated_id=0, null_name=0, long_name=1),
+    ("charged", 9): dict(zip(FACT_RULES, [2, 2, 0, 3, 0, 1, 1])),
+    ("stored", 6): dict(zip(FACT_RULES, [0, 0, 0, 0, 1, 0, 0])),
+    ("dimension", 4): {"null_id": 0, "repeated_id": 0, "null_name": 0, "long_name": 1},
 }
 
 EXPECTED = {

@@ -61,7 +61,7 @@ def encode_documents(
             yield described(vocabulary, [vocabulary.concatenate([np.frombuffer(ids, ID) for ids in leaves.as_py()])])
 
     added = ["token_ids", "n_tokens", *["decoded"] * round_trip]
-    is_long = F.length(whole_text()) > leaf_chars
+    is_long = F.zeroifnull(F.length("text")) > leaf_chars
     encoded = piecewise_udf(encode_whole, _ENCODED_DDL)(whole_text())
     short = with_fields(documents.where(~is_long), encoded if round_trip else encoded.dropFields("decoded"))
 
@@ -109,7 +109,7 @@ def _encoded_leaves(long: DataFrame, definition: str, leaf_chars: int) -> DataFr
         for leaves in pieces:
             yield pa.array([vocabulary.encode(leaf).tobytes() for leaf in leaves.to_pylist()], pa.binary())
 
-    leaves = F.posexplode(piecewise_udf(split, "array<string>")(F.col("text"))).alias("place", "leaf")
+    leaves = F.posexplode(piecewise_udf(split, "array<string>")(whole_text())).alias("place", "leaf")
     return (
         long.select("text")
         .distinct()

@@ -13,8 +13,8 @@ NO_ID = 2**63 - 1
 
 
 def whole_text() -> Column:
-    """The ``text`` column, with null as the empty text."""
-    return F.coalesce("text", F.lit(""))
+    """The ``text`` column, with null as the empty text and bytes that are not UTF-8 as replacement characters."""
+    return F.coalesce(F.make_valid_utf8("text"), F.lit(""))
 
 
 def words(text: Column) -> Column:

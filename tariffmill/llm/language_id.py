@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import piecewise_udf
 from tariffmill.llm.columns import free_name, whole_text, with_fields
+from tariffmill.llm.sampling import ample_share, draw
 from tariffmill.llm.suffix_automaton import SuffixAutomaton
 
 UNDETERMINED = "und"
@@ -74,25 +75,23 @@ def train_languages(labelled: DataFrame, sample_documents: int = 200, sample_cha
 
     Rows without a label or a letter are passed over. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
     """
+    labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
+    counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
+    if len(counts) > MAX_LANGUAGES:
+        raise ValueError(f"there are more than {MAX_LANGUAGES} different labels")
+    shares = (F.when(F.col("lang") == name, ample_share(sample_documents, count)) for name, count in counts)
+
     middle = F.greatest(((F.length("text") - sample_chars) / 2).cast("int"), F.lit(0)) + 1
-    drawn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "excerpt"))
-    rows = (
-        labelled.where(F.col("lang").isNotNull() & _has_letter())
-        .select(
-            F.col("lang").cast("string"),
-            F.xxhash64("text", "doc_id").alias("draw"),
-            F.substring("text", middle, sample_chars).alias("excerpt"),
-        )
-        .withColumn("drawn", drawn)
+    sample = (
+        labelled.withColumn("chance", draw("text", "doc_id"))
+        .where((F.col("chance") <= F.coalesce(*shares, F.lit(0.0))) & _has_letter())
+        .select("lang", "chance", F.substring(whole_text(), middle, sample_chars).alias("excerpt"))
+        .withColumn("drawn", F.row_number().over(Window.partitionBy("lang").orderBy("chance", "excerpt")))
         .where(F.col("drawn") <= sample_documents)
-        .limit(MAX_LANGUAGES * sample_documents + 1)
-        .collect()
     )
     samples = defaultdict(set)
-    for row in rows:
+    for row in sample.collect():
         samples[row.lang].add(row.excerpt)
-    if len(samples) > MAX_LANGUAGES:
-        raise ValueError(f"there are more than {MAX_LANGUAGES} different labels")
     return LanguageModel({language: sorted(excerpts) for language, excerpts in samples.items()})
 
 

@@ -12,6 +12,7 @@ from tariffmill.llm.columns import whole_text
 from tariffmill.llm.pii.examples import invented_prose, weak_example
 from tariffmill.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans
 from tariffmill.llm.pii.tagger import Tagger, Training, fit_tagger
+from tariffmill.llm.sampling import draw, lowest_draws
 
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()}))
 _INVENTED_TEXTS, _INVENTED_WORDS = 300, 80
@@ -34,7 +35,7 @@ def train_on_labels(
     )
     examples = [
         (text, [Span(span.kind, max(span.start - at, 0), min(span.end - at, len(text))) for span in spans or ()])
-        for text, at, spans in _sample(excerpts, sample_rows)
+        for text, at, spans in lowest_draws(excerpts, draw("excerpt"), sample_rows, focused.count()).collect()
     ]
     return fit_tagger(examples, training)
 
@@ -48,9 +49,10 @@ def train_on_patterns(
     """
     origin = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - sample_chars, F.lit(1))).cast("int")
     excerpt = F.substring("text", origin + 1, sample_chars).alias("excerpt")
-    excerpts = documents.where(F.col("text") != "").select(excerpt)
+    excerpts = documents.where(F.col("text") != "").select(excerpt, draw("doc_id", "text").alias("chance"))
+    sample = lowest_draws(excerpts, F.col("chance"), sample_rows, documents.count()).collect()
     random = Random(training.seed)
-    texts = sorted({row.excerpt for row in _sample(excerpts, sample_rows)})
+    texts = sorted({row.excerpt for row in sample})
     texts += [invented_prose(_INVENTED_WORDS, random) for _ in range(_INVENTED_TEXTS)]
     return fit_tagger([weak_example(text, random) for text in texts], training)
 
@@ -81,10 +83,6 @@ def masked(text: Column, spans: Column) -> Column:
     return mask(text, spans)
 
 
-def _sample(excerpts: DataFrame, rows: int) -> list:
-    return excerpts.orderBy(F.xxhash64("excerpt")).limit(rows).collect()
-
-
 def _findings(texts: Sequence[str], tagger: Tagger) -> list[list[tuple[str, int, int, bool]]]:
     findings = []
     for text, proposed in zip(texts, tagger.tag(texts)):

@@ -67,6 +67,8 @@ OPERATORS = PASSING | {
 def results(request, spark):
     """The results of the selected cases, computed side by side."""
     odd = frame(spark, [*ROWS, (None,)], COLUMNS).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    # One text ends in a byte that is not UTF-8. The damage is made up for the test.
+    odd = odd.withColumn("text", F.expr("if(doc_id = 1, concat(text, string(x'ff')), text)"))
     tables = {"odd": odd, "empty": frame(spark, [], odd.schema)}
     names = {item.callspec.params["name"] for item in request.session.items if item.module is request.module}
     with ThreadPoolExecutor(6) as pool:

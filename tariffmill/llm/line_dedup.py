@@ -41,10 +41,16 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_h
 
 
 def drop_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_holders: int = 20) -> DataFrame:
-    """Like :func:`remove_common_blocks`, but add no column, and drop the documents that lose all their lines."""
+    """Like :func:`remove_common_blocks`, but add no column, and drop the documents that lose all their lines.
+
+    If there is a column ``n_chars``, a text that was cut gets its new length there.
+    """
     cut = free_name(documents, "cut")
-    is_emptied = F.col(cut)["text"].eqNullSafe("")
-    return _with_cuts(documents, cut, min_block_chars, rare_holders).where(~is_emptied).drop(cut)
+    rest = F.col(cut)["text"]
+    kept = _with_cuts(documents, cut, min_block_chars, rare_holders).where(~rest.eqNullSafe(""))
+    if "n_chars" in kept.columns:
+        kept = kept.withColumn("n_chars", F.coalesce(F.length(rest).cast(kept.schema["n_chars"].dataType), "n_chars"))
+    return kept.drop(cut)
 
 
 def _with_cuts(documents: DataFrame, cut: str, min_block_chars: int, rare_holders: int) -> DataFrame:

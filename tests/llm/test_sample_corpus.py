@@ -66,7 +66,7 @@ def test_all_standard_personal_data_is_listed_and_clean_documents_stay_clean(spa
 def test_the_pipeline_tokenises_a_mix_without_copies(spark, sample_data, sample, tokenizer):
     rows = corpus_pipeline.run(spark, sample_data).collect()
     texts = {row.doc_id: tokenizer.decode(np.frombuffer(row.token_ids, "<u4").tolist(), False) for row in rows}
-    assert all(row.round_trips for row in rows)
+    assert all(row.round_trips and row.n_chars == len(texts[row.doc_id]) for row in rows)
     assert set(Counter(row.doc_id for row in rows).values()) == {1, 2}
     assert len(set(texts.values())) == len(texts) > 0.7 * len(sample)
     assert all(set(text.split("\n")) <= set(sample[id]["text"].split("\n")) for id, text in texts.items())

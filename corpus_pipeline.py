@@ -4,11 +4,14 @@ Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before
 the columns of ``docs``. Each stage's operator documents what becomes of nulls, repeated rows and other odd input.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tariffmill.llm import language_id, line_dedup, mixing, plans, simhash
-from tariffmill.storage.scratch import new_folder, scratch_scope
+from tariffmill.session import build_session
+from tariffmill.storage.scratch import new_folder, release_shuffles, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,16 +50,30 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Apply the stages to the table ``documents`` in the folder ``sf_dir``.
 
-    Each result is written as Parquet to the shared checkpoint folder and read back for the next stage, so a lost
-    executor costs part of one stage at most. A stage's working files are removed as soon as its result is written.
+    Each result is written as Parquet to the shared checkpoint folder, or the last one to ``output``, and read back, so
+    a lost executor costs part of one stage at most. A stage's working files go as soon as its result is written.
     """
     docs, results = plans.read_table(spark, sf_dir, "documents"), new_folder(spark)
-    for name, stage in STAGES:
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        path = output if output and number == len(STAGES) else (results / name).path
         with scratch_scope(spark):
             kept = stage(spark, docs, sf_dir)
-            kept.write.parquet((results / name).path)
-        docs = spark.read.schema(kept.schema).parquet((results / name).path)
+            kept.write.parquet(path)
+        docs = spark.read.schema(kept.schema).parquet(path)
+        release_shuffles(spark)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new Parquet folder for the tokenised mix")
+    options = parser.parse_args()
+    run(build_session(), options.tables, options.output)
+
+
+if __name__ == "__main__":
+    main()

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from tariffmill.llm.batches import as_matrix
 from tariffmill.llm.columns import id_of, is_finite_vector, row_key
-from tariffmill.llm.groups import group_lanes, lane_of, unite
-from tariffmill.llm.kmeans import fit_centroids, nearest_cells, unit_rows
+from tariffmill.llm.groups import group_lanes, lane_of, shuffle_partitions, unite
+from tariffmill.llm.kmeans import NO_CELL, cells_in_reach, fit_centroids, unit_rows
+from tariffmill.llm.sampling import draw, lowest_draws
 from tariffmill.operators.components import component_roots
 from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.storage.scratch import materialise
@@ -32,8 +33,8 @@ class CellIndex:
 
     There are as many cells as the square root of the most vectors that can be compared with each other, up to
     ``max_cells``. They are fitted on ``sample_per_cell`` vectors each, but on no more than ``sample_values`` numbers
-    in all. Every vector joins its ``probes`` nearest cells; more of them miss fewer links. A tile has about
-    ``tile_rows`` vectors on each side, which never changes the result.
+    in all. Every vector joins its ``probes`` nearest cells, except those too far off to hold a partner; more probes
+    miss fewer links. A tile has up to about ``tile_rows`` vectors on each side, which never changes the result.
     """
 
     probes: int = 8
@@ -80,8 +81,13 @@ def embedding_groups(
     def compare(tile: pa.Table) -> pa.Table:
         return _compare_tile(tile, threshold)
 
+    sizes = distinct.groupBy("scope", "dimensions").count()
+    total, largest = sizes.agg(F.sum("count"), F.max(F.struct("count", "dimensions"))).first()
+    assigned = _with_cells(distinct, *largest, threshold, index) if total else distinct.withColumn("cells", F.lit([0]))
+    # No tile is much more than one task's share of all vectors.
+    even_share = max((total or 0) * index.probes // shuffle_partitions(distinct), _RESIDENTS_AT_ONCE)
     found = materialise(
-        _tiles(_with_cells(distinct, index), index.tile_rows)
+        _tiles(assigned, min(index.tile_rows, even_share))
         .groupBy(*_CELL, "resident_block", "guest_block")
         .applyInArrow(compare, "node struct<id:long,tag:long>, root struct<id:long,tag:long>, links long")
     )
@@ -98,20 +104,17 @@ def embedding_groups(
     )
 
 
-def _with_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
-    """Fit the centroids and add each vector's nearest ``cells``, its own first."""
-    sizes = distinct.groupBy("scope", "dimensions").count()
-    most, dimensions = sizes.agg(F.max(F.struct("count", "dimensions"))).first()[0] or (0, 1)
-    if not most:
-        return distinct.withColumn("cells", F.array(F.lit(0)))
+def _with_cells(distinct: DataFrame, most: int, dimensions: int, threshold: float, index: CellIndex) -> DataFrame:
+    """Fit centroids for the ``most`` comparable vectors, and add each vector's ``cells``, its own first."""
     cells = min(ceil(sqrt(most)), index.max_cells)
     sample_rows = max(min(cells * index.sample_per_cell, index.sample_values // dimensions), 1)
-    sample = distinct.where(F.col("dimensions") == dimensions).orderBy("tag").limit(sample_rows).select("vector")
-    centroids = fit_centroids(as_matrix(sample.toArrow()["vector"]), cells).astype(np.float64)
+    eligible = distinct.where(F.col("dimensions") == dimensions)
+    sample = lowest_draws(eligible, draw("tag"), sample_rows, eligible.count()).select("vector").toArrow()
+    centroids = fit_centroids(as_matrix(sample["vector"]), cells).astype(np.float64)
 
     @F.arrow_udf("array<int>")
     def assign(vectors: pa.Array) -> pa.Array:
-        nearest = nearest_cells(unit_rows(as_matrix(vectors, dimensions)), centroids, index.probes)
+        nearest = cells_in_reach(unit_rows(as_matrix(vectors, dimensions)), centroids, index.probes, threshold)
         return pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
 
     return materialise(distinct.withColumn("cells", assign("vector")))
@@ -119,7 +122,7 @@ def _with_cells(distinct: DataFrame, index: CellIndex) -> DataFrame:
 
 def _tiles(assigned: DataFrame, tile_rows: int) -> DataFrame:
     """Copy each vector into the tiles that need it. Every vector of a cell, also a resident, is one of its guests."""
-    visits = assigned.select("*", F.posexplode("cells").alias("choice", "cell"))
+    visits = assigned.select("*", F.posexplode("cells").alias("choice", "cell")).where(F.col("cell") != NO_CELL)
     crowded = (
         visits.groupBy(*_CELL)
         .agg(
@@ -131,9 +134,8 @@ def _tiles(assigned: DataFrame, tile_rows: int) -> DataFrame:
     resident_blocks, guest_blocks = (F.greatest(name, F.lit(1)) for name in ("resident_blocks", "guest_blocks"))
 
     def seat(resident_block: Column, guest_block: Column, is_resident: bool) -> Column:
-        return F.struct(
-            resident_block.alias("resident_block"), guest_block.alias("guest_block"), F.lit(is_resident).alias("resides")
-        )
+        blocks = resident_block.alias("resident_block"), guest_block.alias("guest_block")
+        return F.struct(*blocks, F.lit(is_resident).alias("resides"))
 
     as_guest = F.transform(
         F.sequence(F.lit(0), resident_blocks - 1), lambda block: seat(block, F.pmod("tag", guest_blocks), False)

@@ -2,6 +2,8 @@
 
 import numpy as np
 
+NO_CELL = -1
+
 _PRODUCTS_AT_ONCE = 2**22
 
 
@@ -35,3 +37,12 @@ def nearest_cells(points: np.ndarray, centroids: np.ndarray, count: int) -> np.n
             best = nearest[start : start + step, rank] = cosines.argmax(axis=1)
             cosines[np.arange(len(best)), best] = -np.inf
     return nearest
+
+
+def cells_in_reach(points: np.ndarray, centroids: np.ndarray, count: int, cosine: float) -> np.ndarray:
+    """:func:`nearest_cells`, with ``NO_CELL`` for each whose border is too far off for a vector at that ``cosine``."""
+    nearest, reach = nearest_cells(points, centroids, count), np.sqrt(2 - 2 * cosine) + 1e-6
+    for cells in nearest.T[1:]:
+        across = centroids[nearest[:, 0]] - centroids[cells]
+        cells[(points * across).sum(axis=1) > reach * np.linalg.norm(across, axis=1)] = NO_CELL
+    return nearest

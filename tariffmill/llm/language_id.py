@@ -18,9 +18,12 @@ from tariffmill.llm.batches import piecewise_udf
 from tariffmill.llm.columns import free_name, whole_text, with_fields
 from tariffmill.llm.sampling import ample_share, draw
 from tariffmill.llm.suffix_automaton import SuffixAutomaton
+from tariffmill.operators.lookups import listed_lookup
+from tariffmill.schemas import DOUBLE, TEXT, schema_of
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 256
+MAX_LANGUAGES = 10_000
+MAX_SAMPLE_DOCUMENTS = 20_000
 
 # Every text is parsed whole, as lanes of this many bytes that are read side by side. A lane begins a new phrase.
 _LANE_BYTES = 512
@@ -73,18 +76,21 @@ class LanguageModel:
 def train_languages(labelled: DataFrame, sample_documents: int = 200, sample_chars: int = 400) -> LanguageModel:
     """Learn each ``lang`` from the middle ``sample_chars`` of up to ``sample_documents`` of its texts, drawn by hash.
 
-    Rows without a label or a letter are passed over. More than ``MAX_LANGUAGES`` labels raise ``ValueError``.
+    Many languages share ``MAX_SAMPLE_DOCUMENTS`` between them, which bounds the model. Rows without a label or a letter
+    are passed over. More than ``MAX_LANGUAGES`` labels cannot be languages, and raise ``ValueError``.
     """
     labelled = labelled.select("doc_id", "text", F.col("lang").cast("string")).dropna(subset="lang")
     counts = labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} different labels")
-    shares = (F.when(F.col("lang") == name, ample_share(sample_documents, count)) for name, count in counts)
+    sample_documents = min(sample_documents, MAX_SAMPLE_DOCUMENTS // max(len(counts), 1))
+    shares = [(name, ample_share(sample_documents, count)) for name, count in counts]
 
     middle = F.greatest(((F.length("text") - sample_chars) / 2).cast("int"), F.lit(0)) + 1
     sample = (
-        labelled.withColumn("chance", draw("text", "doc_id"))
-        .where((F.col("chance") <= F.coalesce(*shares, F.lit(0.0))) & _has_letter())
+        labelled.join(listed_lookup(labelled.sparkSession, shares, schema_of(lang=TEXT, share=DOUBLE)), "lang")
+        .withColumn("chance", draw("text", "doc_id"))
+        .where((F.col("chance") <= F.col("share")) & _has_letter())
         .select("lang", "chance", F.substring(whole_text(), middle, sample_chars).alias("excerpt"))
         .withColumn("drawn", F.row_number().over(Window.partitionBy("lang").orderBy("chance", "excerpt")))
         .where(F.col("drawn") <= sample_documents)

@@ -50,11 +50,17 @@ class Vocabulary:
         }
         self._codec = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self._margin = _REACH_OF_A_CUT + max((len(token.encode()) for token in special), default=0)
-        self._definition, self._unbounded = definition, None
+        self._definition = definition
 
     def encode(self, text: str) -> np.ndarray:
-        """The ids of a text of bounded length, such as a leaf."""
-        return np.array(self._codec.encode(text, allowed_special="all", disallowed_special=()), ID)
+        try:
+            return np.array(self._codec.encode(text, allowed_special="all", disallowed_special=()), ID)
+        except ValueError:
+            # A run of a million white space characters overflows the fast library's stack, but not the slow one's.
+            slow = Tokenizer.from_str(self._definition)
+            slow.no_truncation()
+            slow.no_padding()
+            return np.array(slow.encode(text, add_special_tokens=False).ids, ID)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``, special tokens included. Bytes that are not UTF-8 become replacement characters."""
@@ -80,7 +86,7 @@ class Vocabulary:
                 start -= 1
             while stop < len(right) and self._continues_character(right[stop]):
                 stop += 1
-            window = self._encode_window(self.decode(np.concatenate([left[start:], right[:stop]])))
+            window = self.encode(self.decode(np.concatenate([left[start:], right[:stop]])))
             left_agrees = start == 0 or np.array_equal(window[:margin], left[start : start + margin])
             right_agrees = stop == len(right) or np.array_equal(window[-margin:], right[stop - margin : stop])
             if left_agrees and right_agrees:
@@ -89,11 +95,3 @@ class Vocabulary:
 
     def _continues_character(self, token: int) -> bool:
         return self._codec.decode_single_token_bytes(token)[0] & 0xC0 == 0x80
-
-    def _encode_window(self, text: str) -> np.ndarray:
-        """A window can grow over an unbroken run of any length, which only the slower library copes with."""
-        if self._unbounded is None:
-            self._unbounded = Tokenizer.from_str(self._definition)
-            self._unbounded.no_truncation()
-            self._unbounded.no_padding()
-        return np.array(self._unbounded.encode(text, add_special_tokens=False).ids, ID)

@@ -52,6 +52,10 @@ def test_a_window_grows_over_an_unbroken_run(vocabulary, library, run):
     assert by_tree(vocabulary, run, 5000) == library.encode(run).ids
 
 
+def test_a_million_spaces_are_encoded(vocabulary):
+    assert vocabulary.decode(vocabulary.encode(" " * 1_100_000 + "x")) == " " * 1_100_000 + "x"
+
+
 def test_every_character_is_split_and_encoded_as_by_the_library(vocabulary, library):
     codes = [*range(0xD800), *range(0xE000, 0x34000), *range(0xE0000, 0xE0200)]
     probes = [f"{chr(code)}'s {chr(code)}1" for code in codes]

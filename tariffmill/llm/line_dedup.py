@@ -1,7 +1,8 @@
 """Delete the blocks of lines that a document has in common with an earlier one, by pairwise alignment.
 
-1. A shared rare line pairs a document with the earliest document that holds it. That is one pair per line at most,
-   and never all pairs of its holders. Frequent lines are weaker evidence: they make a pair only if those that lead
+1. A shared rare line pairs a document with the first one that holds it, which finds the origin of a copy, and with
+   the last one before it, which finds the previous version. That is two pairs per line at most, and never all pairs of
+   its holders. Frequent lines are weaker evidence: they lead to their first holder only, and only if those that lead
    to the same document are long enough for a block. So groups of copies are found whatever their size.
 2. Each pair is aligned by patience diff, on nothing but the hashes and positions of the lines that it shares.
 3. Runs of lines that are aligned and consecutive on both sides go from the later document.
@@ -10,7 +11,7 @@
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -30,6 +31,7 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_h
     Lines end at line feeds and are compared without the white space around them. Blank lines neither make nor break
     a block. A block goes if its lines have ``min_block_chars`` characters, so short lines that agree by chance stay.
     A line is rare if no more than ``rare_holders`` documents have it. The first occurrence of a line always stays.
+    An alignment keeps order, so of two blocks that a copy has swapped only one goes.
 
     Documents are ordered by ``doc_id``, null last, and different texts with one id by their hash. Rows that repeat
     both id and text are one document and get the same result. Null and empty texts stay as they are, with no lines.
@@ -79,16 +81,19 @@ def _shared_lines(documents: DataFrame) -> DataFrame:
 
 
 def _overlapping_pairs(shared: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
+    is_rare = F.col("members") <= rare_holders
+    previous = F.lag(F.struct("key", "length")).over(Window.partitionBy("line").orderBy("key.id", "key.tag"))
     return (
-        shared.where(F.col("key") != F.col("leader.key"))
+        shared.union(shared.where(is_rare).withColumn("leader", previous))
+        .where(F.col("key") != F.col("leader.key"))
         .groupBy(
             F.col("key").alias("later"),
             F.col("leader.key").alias("earlier"),
             F.struct(F.col("length").alias("later"), F.col("leader.length").alias("earlier")).alias("lengths"),
         )
-        .agg(F.min("members").alias("fewest_holders"), F.sum(F.col("chars") * F.size("places")).alias("chars"))
-        .where((F.col("fewest_holders") <= rare_holders) | (F.col("chars") >= min_block_chars))
-        .select("later", "earlier", "lengths")
+        .agg((F.bool_or(is_rare) | (F.sum(F.col("chars") * F.size("places")) >= min_block_chars)).alias("overlaps"))
+        .where("overlaps")
+        .drop("overlaps")
     )
 
 

@@ -49,9 +49,10 @@ def slowly_cleaned(texts: list[str], min_chars: int, rare: int) -> list[str]:
     cleaned = []
     for at, lines in enumerate(split):
         gone = set()
-        for earlier in {holders[line][0] for line in lines} - {at}:
-            leads = [line for line in lines if holders[line][0] == earlier]
-            if min(len(holders[line]) for line in leads) > rare and sum(map(len, leads)) < min_chars:
+        before = [holders[line][: holders[line].index(at)] for line in lines if len(holders[line]) <= rare]
+        partners = {others[end] for others in before if others for end in (0, -1)}
+        for earlier in range(at):
+            if earlier not in partners and sum(len(line) for line in lines if holders[line][0] == earlier) < min_chars:
                 continue
             blocks = {}
             for index, (here, there) in enumerate(align(lines, split[earlier])):

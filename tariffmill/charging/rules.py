@@ -24,6 +24,8 @@ RESIDENTIAL = "Residencial"
 
 RULE_KEY = ["rule_kind", "charge_year", "category", "stratum"]
 
+_MAX_PROPOSALS = 1000
+
 
 def tariff_key() -> Column:
     """The one key under which a record looks for tariffs. Lower-cased keys cannot clash with those of homes."""
@@ -40,8 +42,11 @@ def parse_tariffs(sheet: DataFrame, *keep: str) -> DataFrame:
 
 
 def proposal_names(proposals: DataFrame) -> list[str]:
-    """The sorted names of the hand-written draft tariff sheets in ``proposals``."""
-    return sorted(proposals.agg(F.collect_set("proposal")).first()[0])
+    """The sorted names of the hand-written draft tariff sheets in ``proposals``, of which there may be a thousand."""
+    names = proposals.select("proposal").dropna().distinct().take(_MAX_PROPOSALS + 1)
+    if len(names) > _MAX_PROPOSALS:
+        raise ValueError(f"there are more than {_MAX_PROPOSALS} draft tariff sheets")
+    return sorted(name for (name,) in names)
 
 
 def summarise_tariffs(tariffs: DataFrame, *by: str) -> DataFrame:

@@ -57,7 +57,7 @@ def refresh(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def load_new(spark: SparkSession, options: Namespace) -> DataFrame:
     """Register, charge and append the deliveries that no earlier run has finished, whatever their names."""
-    return load_new_files(options.inbox, Warehouse(spark, options.warehouse), _rules(spark, options), options.pattern)
+    return load_new_files(options.inbox, Warehouse(spark, options.warehouse), options.pattern, **_sheet_paths(options))
 
 
 def prepare(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -271,9 +271,12 @@ def _existing_warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return warehouse
 
 
+def _sheet_paths(options: Namespace) -> dict[str, str]:
+    return {sheet: path for sheet in SHEET_FILES if (path := getattr(options, sheet))}
+
+
 def _sheets(spark: SparkSession, options: Namespace) -> RuleSheets:
-    elsewhere = {sheet: path for sheet in SHEET_FILES if (path := getattr(options, sheet))}
-    return read_sheets(spark, options.inbox, **elsewhere)
+    return read_sheets(spark, options.inbox, **_sheet_paths(options))
 
 
 def _rules(spark: SparkSession, options: Namespace) -> Rules:

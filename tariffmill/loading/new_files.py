@@ -23,23 +23,25 @@ from tariffmill.warehouse.store import Warehouse
 log = logging.getLogger(__name__)
 
 
-def load_new_files(inbox: str, warehouse: Warehouse, rules: Rules | None = None, pattern: str = "*") -> DataFrame:
+def load_new_files(inbox: str, warehouse: Warehouse, pattern: str = "*", **sheets: str) -> DataFrame:
     """Register, charge and append the new deliveries under ``inbox``, and return the whole register.
 
     Deliveries are numbered on from the last run's, in the code point order of their names, and are known by their
-    path from then on. The rule sheets are read from ``inbox`` unless ``rules`` are given. Stored facts never change.
+    path from then on. The rule sheets are those in ``inbox``, unless ``sheets`` gives other paths as for
+    :func:`read_sheets`; a file that is named like a sheet is no delivery. Stored facts never change.
     The register is written last, and a run first withdraws what a stopped attempt has left, so nothing is doubled.
     """
     spark, register = warehouse.spark, warehouse.deliveries.read()
     warehouse.create()
     found = as_deliveries(open_inbox(spark, inbox, pattern).inputFiles(), Folder(spark, inbox).uri)
     finished = known_values(register, "path", [delivery.path for delivery in found])
-    new = [one for one in found if one.path not in finished and one.file_name not in SHEET_FILES.values()]
+    sheet_names = {path.rpartition("/")[2] for path in (*SHEET_FILES.values(), *sheets.values())}
+    new = [delivery for delivery in found if delivery.path not in finished and delivery.file_name not in sheet_names]
     log.info("%d of %d files in %s are new deliveries", len(new), len(found), inbox)
     if new:
         last_run, last_number = register.agg(F.zeroifnull(F.max("run_no")), F.zeroifnull(F.max("delivery_no"))).first()
         with scratch_scope(spark):
-            rules = rules or Rules.parse(read_sheets(spark, inbox)).stored()
+            rules = Rules.parse(read_sheets(spark, inbox, **sheets)).stored()
             _load(number_the_rest(new, after=last_number), last_run + 1, rules, warehouse)
     return warehouse.deliveries.read()
 

@@ -64,7 +64,7 @@ def full_refresh(
     A delivery whose name does not end in a number of its own is numbered after the others, and the register of
     deliveries tells each number's path. The rule sheets are read from ``inbox`` too, unless ``rules`` are given. With a
     ``database``, its dimension decides the sectors, the facts are stored there as well, and it gives the report.
-    Every record is charged once. No table changes before all have been written and their figures add up.
+    Every record is charged once. The facts and ledgers change only after all are written and their figures add up.
 
     Returns the run's row of the ``runs`` table; the report is also written to ``reports/<run_id>.txt``.
     """

@@ -16,12 +16,12 @@ _FILE = "path string, modificationTime timestamp, length long, content binary"
 def file_stream(
     spark: SparkSession, inbox: str, pattern: str = DEFAULT_PATTERN, max_bytes: int | None = None
 ) -> DataFrame:
-    """The ``uri`` of each file that appears anywhere under ``inbox``.
+    """The ``uri`` of each file that appears anywhere under ``inbox``, and the ``pattern`` that its name matches.
 
     The files are not opened here, so that a job can read a delivery whole as soon as it hears of one of its parts.
     """
     files = _watch(spark, max_bytes).load(inbox, "binaryFile", _FILE, pathGlobFilter=pattern, recursiveFileLookup=True)
-    return files.select(F.col("_metadata.file_path").alias("uri"))
+    return files.select(F.col("_metadata.file_path").alias("uri"), F.lit(pattern).alias("pattern"))
 
 
 def record_stream(spark: SparkSession, landing: str, max_bytes: int | None = None) -> DataFrame:

@@ -25,12 +25,14 @@ def admit_deliveries(files: DataFrame, register: Table, increment: str) -> list[
     """
     spark = files.sparkSession
     earlier = register.read().where(F.col("increment") != increment)
-    reported = as_deliveries(row.uri for row in files.collect())
+    arrivals = files.collect()
+    reported = as_deliveries(arrival.uri for arrival in arrivals)
     begun = known_values(earlier, "delivery", [delivery.path for delivery in reported])
 
     new = [delivery for delivery in reported if delivery.path not in begun]
     if folders := [delivery.uri for delivery in new if delivery.parts != (delivery.uri,)]:
-        whole = {found.uri: found for found in as_deliveries(open_locations(spark, folders, "part-*").inputFiles())}
+        parts = open_locations(spark, folders, arrivals[0].pattern).inputFiles()
+        whole = {delivery.uri: delivery for delivery in as_deliveries(parts)}
         new = [whole.get(delivery.uri, delivery) for delivery in new]
     decided = number_by_name(new, taken=known_values(earlier, "file_no", [delivery.own_number for delivery in new]))
     decided += _late_parts([delivery for delivery in reported if delivery.path in begun], earlier)

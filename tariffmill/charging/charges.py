@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tariffmill.charging.rules import RESIDENTIAL, Rules
 from tariffmill.functions.money import MONEY, round_to_cents
 from tariffmill.functions.text import first_label, loose_name
-from tariffmill.operators.lookups import fits_broadcast
+from tariffmill.operators.lookups import condensed_lookup
 from tariffmill.schemas import CHARGE
 
 # Records that agree in these columns match the same rules.
@@ -34,8 +34,8 @@ def describe(records: DataFrame) -> DataFrame:
 
 def with_sector(items: DataFrame, sectors: DataFrame) -> DataFrame:
     """Add the lowest ``sector_id`` whose name is exactly the item's ``category``; null if there is none."""
-    codes = sectors.groupBy(F.col("sector_name").alias("category")).agg(F.min("sector_id").alias("sector_id"))
-    return items.join(F.broadcast(codes) if fits_broadcast(sectors) else codes, "category", "left")
+    name, code = F.col("sector_name").alias("category"), F.min("sector_id").alias("sector_id")
+    return items.join(condensed_lookup(sectors, lambda rows: rows.groupBy(name).agg(code)), "category", "left")
 
 
 def raw_charge(rate: Column) -> Column:

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Space, tab and no-break space.
@@ -14,6 +14,11 @@ def loose_name(name: Column | str) -> Column:
     return F.lower(F.btrim(name, F.lit(PADDING)))
 
 
+def load_case_tables(spark: SparkSession) -> None:
+    """Spark takes seconds to build its tables of letter case at their first use. Call this beside other steps."""
+    spark.sql("SELECT lower(letter) FROM VALUES ('Ñ') AS letters (letter)").collect()
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds. A null condition does not hold."""
     return F.coalesce(*(F.when(holds, label) for label, holds in conditions.items()), F.lit(otherwise))

@@ -10,6 +10,7 @@ from tariffmill.charging.charges import charge
 from tariffmill.charging.rules import Rules
 from tariffmill.concurrency import together
 from tariffmill.functions.money import sum_or_zero
+from tariffmill.functions.text import load_case_tables
 from tariffmill.loading.batches import DEFAULT_BATCH_SIZE, check_batch_size
 from tariffmill.loading.ledger import condense_by_file, ledger_by_batch
 from tariffmill.loading.new_files import register_entries
@@ -72,11 +73,12 @@ def full_refresh(
     spark, run = warehouse.spark, _Run(warehouse)
     log.info("run %s reads %s", run.figures["run_id"], inbox)
     with scratch_scope(spark):
-        (deliveries, parsed), rules, _ = together(
+        (deliveries, parsed), rules, *_ = together(
             spark,
             lambda: _read_inbox(spark, inbox, pattern),
             lambda: rules or Rules.parse(read_sheets(spark, inbox)).stored(),
             lambda: _create_tables(warehouse, database),
+            lambda: load_case_tables(spark),
         )
         run.figures["files"] = len(deliveries)
         facts, *_ = together(

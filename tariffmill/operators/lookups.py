@@ -1,6 +1,6 @@
 """Joins of many rows with a table that is usually, but not certainly, small."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +35,11 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table) else table
 
 
+def condensed_lookup(table: DataFrame, condense: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``condense`` makes of a stored ``table``. A small one is condensed in one task and broadcast."""
+    return F.broadcast(condense(table.coalesce(1))) if fits_broadcast(table) else condense(table)
+
+
 def as_lookup(rows: DataFrame) -> DataFrame:
     """Compute derived ``rows`` once, so that their size is known before a large table is joined to them."""
     return broadcast_if_small(materialise(rows))

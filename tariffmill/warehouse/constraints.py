@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.text import all_labels, first_label
 from tariffmill.operators.hot_keys import REPEAT, TAKEN, with_standing
-from tariffmill.operators.lookups import broadcast_if_small, narrow_down
+from tariffmill.operators.lookups import condensed_lookup, narrow_down
 from tariffmill.schemas import POSITION
 
 MAX_TEXT_LENGTH = 255
@@ -45,7 +45,7 @@ def is_accepted() -> Column:
 
 def mark_unknown_sectors(rows: DataFrame, sectors: DataFrame) -> DataFrame:
     """Add ``unknown_sector``, which is true if a row has a sector that the dimension lacks."""
-    known = broadcast_if_small(sectors.select(F.col("sector_id").alias("_known")).distinct())
+    known = condensed_lookup(sectors, lambda rows: rows.select(F.col("sector_id").alias("_known")).distinct())
     matched = rows.join(known, F.col("sector_id") == F.col("_known"), "left")
     return matched.withColumn("unknown_sector", F.isnotnull("sector_id") & F.isnull("_known")).drop("_known")
 

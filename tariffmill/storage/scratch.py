@@ -2,11 +2,10 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 from tariffmill.storage.folder import Folder
@@ -62,8 +61,7 @@ def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
 def release_shuffles(spark: SparkSession) -> None:
     """Free the disk of finished jobs. Spark does so only after collecting garbage, by default twice an hour.
 
-    A job is no garbage until its events have been delivered, so those are waited for, though not for long.
+    It holds on to the latest query, so a trivial one takes that place first.
     """
-    with suppress(Py4JJavaError):
-        spark._jsc.sc().listenerBus().waitUntilEmpty()
+    spark.range(1, numPartitions=1).collect()
     spark._jvm.System.gc()

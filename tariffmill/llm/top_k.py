@@ -1,36 +1,36 @@
-"""Exact top-k search by integer inner product, with block-at-a-time pruning.
+"""Exact top-k search by integer inner product, with the pruning of :mod:`~tariffmill.llm.block_index`.
 
-Each dimension is a term. Candidates are laid out by id in small blocks, and a block knows each term's highest and
-lowest weight. For a query, the sum over its terms of the better of the two bounds every score in the block. The query
-takes the blocks in falling order of that bound and scores them through their forward indexes, until the bound falls
-below its kth best score.
-
-Neither side is broadcast, because both can grow. Candidates are cut into shards and queries into batches, each shard
-is searched for each batch in a task of bounded size, and the best of all shards are merged.
+Neither side is broadcast, because both can grow. Candidates are cut into shards and queries into batches, and a task
+of bounded size searches one shard for one batch. A few shards are searched first. Each query then takes its kth hit
+from there to all the others, which prune against it and hand on only what beats it.
 """
 
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmill.llm.batches import as_matrix, ragged_range
+from tariffmill.llm.batches import as_matrix
+from tariffmill.llm.block_index import NO_SCORE, BlockIndex, fastest_exact_type
 from tariffmill.llm.columns import is_finite_vector
+from tariffmill.llm.groups import shuffle_partitions
+from tariffmill.storage.scratch import materialise
 
-_NO_SCORE = np.iinfo(np.int64).min
+_QUERY, _TILE = ["query_id", "query_tag"], ["shard", "batch"]
+_QUERIES_AT_ONCE = 1024
 _BLOCKS_PER_ID_RANGE = 4
 
 
 @dataclass(frozen=True)
 class Tiling:
-    """Candidates in a block and, on average, in a shard, and queries in a batch. None of them changes a result."""
+    """Candidates in a block and, on average, in a shard, and the most queries in a batch. None changes a result."""
 
     block_rows: int = 32
     shard_rows: int = 16_384
-    batch_rows: int = 1024
+    batch_rows: int = 16_384
 
 
 def quantise(vector: Column, scale: int) -> Column:
@@ -44,94 +44,39 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = T
 
     Both tables have ``vec_id`` and integer ``weights``; a shorter vector counts as filled with zeros. Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``. Rows with a null id, vector or weight take no part.
-    A repeated query is answered once, while each repeated candidate takes a rank. Weights so large that a score might
-    not fit 64 bits fail the job.
+    A repeated query is answered once, while each repeated candidate takes a rank. A score beyond 64 bits counts as the
+    largest one of its sign.
     """
     if k < 1:
         raise ValueError("k is 1 at least")
     queries, candidates = _usable(queries).distinct(), _usable(candidates)
-    batches = max(ceil(queries.count() / tiling.batch_rows), 1)
     shards = max(ceil(candidates.count() / tiling.shard_rows), 1)
-
-    def every(count: int) -> Column:
-        return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count - 1)))
-
-    def search_tile(asked: pa.Table, offered: pa.Table) -> pa.Table:
-        return _search_tile(asked, offered, k, tiling.block_rows)
+    batches = _batch_count(queries, shards, tiling)
 
     id_range = F.floor(F.col("vec_id") / (tiling.block_rows * _BLOCKS_PER_ID_RANGE))
-    offered = candidates.select(
-        "vec_id", "weights", F.pmod(F.xxhash64(id_range), F.lit(shards)).alias("shard"), every(batches).alias("batch")
-    )
+    offered = candidates.withColumn("shard", F.pmod(F.xxhash64(id_range), F.lit(shards)))
     asked = queries.select(
         F.col("vec_id").alias("query_id"),
-        F.col("weights").alias("terms"),
         F.xxhash64("weights").alias("query_tag"),
-        every(shards).alias("shard"),
+        F.col("weights").alias("terms"),
         F.pmod(F.xxhash64("vec_id", "weights"), F.lit(batches)).alias("batch"),
     )
-    best_first = Window.partitionBy("query_id", "query_tag").orderBy(F.desc("score"), "vec_id")
-    return (
-        asked.groupBy("shard", "batch")
-        .cogroup(offered.groupBy("shard", "batch"))
-        .applyInArrow(search_tile, "query_id long, query_tag long, vec_id long, score long")
-        .select("query_id", F.row_number().over(best_first).alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= k)
-    )
 
+    def hits(asked: DataFrame, some: range) -> DataFrame:
+        among = offered.where(F.col("shard").between(some[0], some[-1])).withColumn("batch", _each(range(batches)))
+        tiles = asked.withColumn("shard", _each(some)).groupBy(*_TILE).cogroup(among.groupBy(*_TILE))
+        return tiles.applyInArrow(
+            lambda batch, shard: _search_tile(batch, shard, k, tiling.block_rows),
+            "query_id long, query_tag long, vec_id long, score long",
+        )
 
-class BlockIndex:
-    """One shard: its candidates in blocks of consecutive ids, with a forward index and term extremes for each block."""
-
-    def __init__(self, ids: np.ndarray, weights: np.ndarray, block_rows: int):
-        order, firsts = np.argsort(ids), np.arange(0, len(ids), block_rows)
-        ids, weights = ids[order], weights[order]
-        self.ids = np.split(ids, firsts[1:])
-        self.forward = [block.T.copy() for block in np.split(weights, firsts[1:])]
-        self.highest, self.lowest = np.maximum.reduceat(weights, firsts).T, np.minimum.reduceat(weights, firsts).T
-        self.blocks_scored = 0
-
-    def search(self, query_ids: np.ndarray, terms: np.ndarray, k: int) -> np.ndarray:
-        """The ``k`` best hits of each query, as three rows: the query's position, the candidate's id and the score.
-
-        Queries move in step, each along its own order of blocks, so that all which want a block share one product.
-        They take twice as many blocks at every turn, and stop at the first that cannot hold a hit.
-        """
-        bounds = (np.maximum(terms, 0) @ self.highest + np.minimum(terms, 0) @ self.lowest).astype(np.int64)
-        order = np.argsort(-bounds, axis=1, kind="stable")
-        bounds = np.take_along_axis(bounds, order, axis=1)
-        first_ids = np.array([ids[0] for ids in self.ids])
-
-        best = np.empty((3, 0), np.int64)
-        kth_id, kth_score = np.zeros((len(terms), 1), np.int64), np.full((len(terms), 1), _NO_SCORE)
-        taken = 0
-        while True:
-            turn = slice(taken, taken := 2 * taken + 1)
-            askers, places = np.nonzero(_beats(bounds[:, turn], first_ids[order[:, turn]], kth_score, kth_id))
-            if not len(askers):
-                return best
-            self.blocks_scored += len(askers)
-
-            wanted = order[:, turn][askers, places]
-            by_block = np.argsort(wanted, kind="stable")
-            blocks, firsts = np.unique(wanted[by_block], return_index=True)
-            hits = [best]
-            for block, group in zip(blocks, np.split(askers[by_block], firsts[1:])):
-                ids, scores = self.ids[block], (terms[group] @ self.forward[block]).astype(np.int64)
-                is_hit = _beats(scores, ids, kth_score[group], kth_id[group]) & (ids != query_ids[group, None])
-                asker, candidate = np.nonzero(is_hit)
-                hits.append(np.stack([group[asker], ids[candidate], scores[asker, candidate]]))
-
-            best = np.concatenate(hits, axis=1)
-            best = best[:, np.lexsort((best[1], -best[2], best[0]))]
-            ranks = ragged_range(np.bincount(best[0]))
-            full, last_id, last_score = best[:, ranks == k - 1]
-            kth_id[full, 0], kth_score[full, 0] = last_id, last_score
-            best = best[:, ranks < k]
-
-
-def _beats(score: np.ndarray, candidate: np.ndarray, kth_score: np.ndarray, kth_id: np.ndarray) -> np.ndarray:
-    return (score > kth_score) | ((score == kth_score) & (candidate < kth_id))
+    pilots = isqrt(shards)
+    best = _best(hits(asked, range(pilots)), k)
+    if shards > pilots:
+        best = materialise(best)
+        kth = best.where(F.col("rank") == k).select(*_QUERY, "vec_id", "score").toDF(*_QUERY, "kth_id", "kth_score")
+        best = _best(best.drop("rank").union(hits(asked.join(kth, _QUERY, "left"), range(pilots, shards))), k)
+    return best.select("query_id", "rank", "vec_id", "score")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -139,17 +84,36 @@ def _usable(rows: DataFrame) -> DataFrame:
     return rows.where(is_whole).select(F.col("vec_id").cast("long"), F.col("weights").cast("array<long>"))
 
 
-def _search_tile(asked: pa.Table, offered: pa.Table, k: int, block_rows: int) -> pa.Table:
-    askers = ids = scores = np.empty(0, np.int64)
-    if asked.num_rows and offered.num_rows:
-        weights = as_matrix(offered["weights"])
-        terms = as_matrix(asked["terms"], weights.shape[1])
-        reach = (np.abs(terms.astype(np.float64)) @ np.abs(weights.astype(np.float64)).max(axis=0)).max()
-        if reach >= 2**63:
-            raise OverflowError("the weights are too large for 64-bit scores")
-        # Products of doubles are far faster, and exact as long as no sum can pass 2**53.
-        number = np.float64 if reach < 2**52 else np.int64
-        index = BlockIndex(offered["vec_id"].to_numpy(), weights.astype(number), block_rows)
-        askers, ids, scores = index.search(asked["query_id"].to_numpy(), terms.astype(number), k)
-    answered = asked.select(["query_id", "query_tag"]).take(askers)
-    return answered.append_column("vec_id", pa.array(ids)).append_column("score", pa.array(scores))
+def _batch_count(queries: DataFrame, shards: int, tiling: Tiling) -> int:
+    """Every batch gets a copy of all candidates, so batches are as large as they can be while all tasks have work."""
+    count = queries.count()
+    to_keep_busy = min(ceil(shuffle_partitions(queries) / shards), ceil(count / _QUERIES_AT_ONCE))
+    return max(ceil(count / tiling.batch_rows), to_keep_busy, 1)
+
+
+def _each(numbers: range) -> Column:
+    return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
+
+
+def _best(hits: DataFrame, k: int) -> DataFrame:
+    best_first = Window.partitionBy(*_QUERY).orderBy(F.desc("score"), "vec_id")
+    return hits.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)
+
+
+def _search_tile(batch: pa.Table, shard: pa.Table, k: int, block_rows: int) -> pa.Table:
+    found = [np.empty((3, 0), np.int64)]
+    if batch.num_rows and shard.num_rows:
+        weights = as_matrix(shard["weights"])
+        terms, query_ids = as_matrix(batch["terms"], weights.shape[1]), batch["query_id"].to_numpy()
+        number = fastest_exact_type(terms, weights)
+        index = BlockIndex(shard["vec_id"].to_numpy(), weights.astype(number), block_rows)
+        to_beat = np.full((len(terms), 2), NO_SCORE)
+        if "kth_id" in batch.column_names:
+            to_beat = np.column_stack([batch[name].fill_null(NO_SCORE) for name in ("kth_id", "kth_score")])
+        for start in range(0, len(terms), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            found.append(index.search(query_ids[some], terms[some].astype(number), k, to_beat[some]))
+            found[-1][0] += start
+
+    askers, ids, scores = np.concatenate(found, axis=1)
+    return batch.select(_QUERY).take(askers).append_column("vec_id", [ids]).append_column("score", [scores])

@@ -2,12 +2,15 @@
 
 from math import floor
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tariffmill.llm.top_k import BlockIndex, Tiling, quantise, search
+from tariffmill.llm import top_k
+from tariffmill.llm.block_index import MAX_SCORE, BlockIndex
+from tariffmill.llm.top_k import Tiling, quantise, search
 from tests.llm.corpus import EMBEDDING
 from tests.support import frame, rows_of
 
@@ -43,10 +46,17 @@ def test_most_blocks_are_never_scored_when_similar_vectors_have_near_ids():
     assert index.blocks_scored < 0.05 * 20 * 200
 
 
-def test_scores_beyond_64_bits_fail_the_job(spark):
-    rows = frame(spark, [(1, [2**32]), (2, [2**32])], WEIGHTS)
-    with pytest.raises(Exception, match="too large for 64-bit scores"):
-        search(rows, rows, k=1).collect()
+def test_scores_beyond_64_bits_are_held_at_the_ends_and_leave_the_others_exact(spark):
+    rows = frame(spark, [(1, [2**32]), (2, [2**32]), (3, [-(2**32)]), (4, [2**30 + 1])], WEIGHTS)
+    found = rows_of(search(rows.where("vec_id = 1"), rows, k=3))
+    assert found == [(1, 1, 2, MAX_SCORE), (1, 2, 4, 2**62 + 2**32), (1, 3, 3, -MAX_SCORE)]
+
+
+def test_a_batch_is_searched_a_few_queries_at_a_time(spark):
+    rows = [(id, [id % 7 - 3, id % 5 - 2]) for id in range(60)]
+    with patch.object(top_k, "_QUERIES_AT_ONCE", 2):
+        found = search(frame(spark, rows, WEIGHTS), frame(spark, rows, WEIGHTS), k=2)
+    assert rows_of(found) == all_scored(rows, rows, 2)
 
 
 def test_quantising_rounds_down_and_refuses_odd_vectors(spark):

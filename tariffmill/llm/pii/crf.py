@@ -3,6 +3,9 @@
 ``scores`` has the shape (steps, tags, sequences), and ``transitions[a, b]`` scores tag ``b`` after tag ``a``.
 """
 
+from collections import deque
+from collections.abc import Iterator
+
 import numpy as np
 
 
@@ -30,16 +33,23 @@ def likelihood_gradients(
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The Viterbi tags, with the shape (steps, sequences)."""
-    # Scores are taken relative to the path of nothing but tag 0. Most sequences have none better, and so need no trace.
-    reach, moves = scores - scores[:, :1], transitions - transitions[0, 0]
-    for step in range(1, len(reach)):
-        reach[step] += (reach[step - 1][:, None] + moves[:, :, None]).max(axis=0)
-
-    paths = np.zeros((len(reach), reach.shape[2]), np.int8)
-    if len(tagged := np.flatnonzero(reach[-1].max(axis=0) > 0)):
-        reach = reach[:, :, tagged]
-        tags = paths[-1, tagged] = reach[-1].argmax(axis=0)
-        for step in range(len(reach) - 2, -1, -1):
-            tags = paths[step, tagged] = (reach[step] + moves[:, tags]).argmax(axis=0)
+    """The Viterbi tags, with the shape (steps, sequences).
+
+    In most sequences no path beats that of nothing but tag 0. Only the others are scored again, for a trace back.
+    """
+    paths = np.zeros((len(scores), scores.shape[2]), np.int8)
+    (at_the_end,) = deque(_best_scores(scores, transitions), maxlen=1)
+    if len(tagged := np.flatnonzero(at_the_end.max(axis=0) > 0)):
+        into_next = 0
+        for step, reach in reversed(list(enumerate(_best_scores(scores.take(tagged, axis=2), transitions)))):
+            paths[step, tagged] = tags = (reach + into_next).argmax(axis=0)
+            into_next = transitions[:, tags]
     return paths
+
+
+def _best_scores(scores: np.ndarray, transitions: np.ndarray) -> Iterator[np.ndarray]:
+    """At each step, by how much the best path to each tag beats the path of nothing but tag 0."""
+    moves, arrival = (transitions - transitions[0, 0])[:, :, None], 0
+    for own in scores:
+        yield (reach := own - own[0] + arrival)
+        arrival = (reach[:, None] + moves).max(axis=0)

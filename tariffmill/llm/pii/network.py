@@ -53,7 +53,7 @@ def tag_scores(weights: Weights, symbols: np.ndarray) -> np.ndarray:
 
 def gradients(weights: Weights, symbols: np.ndarray, tags: np.ndarray) -> tuple[float, Weights]:
     """The negative log-likelihood of ``tags`` and its gradient, by back-propagation through time."""
-    steps = list(_steps(weights, symbols))
+    steps = [_Step(*map(np.copy, step)) for step in _steps(weights, symbols)]
     scores = _read_out(weights, steps, *symbols.shape)
     loss, by_score, by_transition = likelihood_gradients(scores, weights.transitions, tags)
 
@@ -105,29 +105,34 @@ def fit(weights: Weights, batches: Iterable[tuple[np.ndarray, np.ndarray]], step
 
 
 def _steps(weights: Weights, symbols: np.ndarray) -> Iterator[_Step]:
-    """Run both directions: at each step, one reads the next symbol from the front and the other from the back."""
-    hidden = weights.readout.shape[2]
-    embedded = weights.embedding.take(symbols, axis=1)
-    output = memory = np.zeros((2, hidden, symbols.shape[1]), embedded.dtype)
-    for step in range(len(symbols)):
-        inputs = np.empty((2, weights.gates.shape[2], symbols.shape[1]), embedded.dtype)
-        inputs[:, :hidden], inputs[:, -1] = output, 1
-        inputs[0, hidden:-1], inputs[1, hidden:-1] = embedded[:, step], embedded[:, ~step]
-
-        gates = (weights.gates @ inputs).reshape(2, 4, hidden, -1)
-        np.tanh(gates, out=gates)
+    """Run both directions: at each step, one reads the next symbol from the front and the other from the back.
+
+    Every step overwrites the same few arrays, which thus stay in the processor's cache.
+    """
+    hidden, sequences, number = weights.readout.shape[2], symbols.shape[1], weights.gates.dtype
+    inputs = np.ones((2, weights.gates.shape[2], sequences), number)
+    gates = np.empty((2, 4, hidden, sequences), number)
+    output, memory, memory_before, squashed = np.zeros((4, 2, hidden, sequences), number)
+    all_gates, valves = gates.reshape(2, 4 * hidden, sequences), gates[:, :3]
+    write, keep, show, proposal = gates.swapaxes(0, 1)
+    for from_front, from_back in zip(symbols, symbols[::-1]):
+        inputs[:, :hidden] = output
+        weights.embedding.take(from_front, axis=1, out=inputs[0, hidden:-1], mode="clip")
+        weights.embedding.take(from_back, axis=1, out=inputs[1, hidden:-1], mode="clip")
+        np.tanh(np.matmul(weights.gates, inputs, out=all_gates), out=all_gates)
         # Moved to the range from 0 to 1, tanh is the logistic function of twice the value.
-        gates[:, :3] += 1
-        gates[:, :3] *= 0.5
-        write, keep, show, proposal = gates.swapaxes(0, 1)
-        memory_before, memory = memory, keep * memory + write * proposal
-        squashed = np.tanh(memory)
-        output = show * squashed
+        valves += 1
+        valves *= 0.5
+
+        memory, memory_before = memory_before, memory
+        np.multiply(keep, memory_before, out=memory)
+        memory += np.multiply(write, proposal, out=squashed)
+        np.multiply(show, np.tanh(memory, out=squashed), out=output)
         yield _Step(inputs, gates, memory_before, squashed, output)
 
 
 def _read_out(weights: Weights, steps: Iterable[_Step], length: int, sequences: int) -> np.ndarray:
-    scores = np.broadcast_to(weights.tag_bias, (length, len(weights.tag_bias), sequences)).copy()
+    scores = np.full((length, len(weights.tag_bias), sequences), weights.tag_bias)
     for place, step in enumerate(steps):
         from_front, from_back = weights.readout @ step.output
         scores[place] += from_front

@@ -57,7 +57,8 @@ def test_very_long_runs_take_linear_time():
 
 def test_the_field_agrees_with_listing_all_paths():
     random = np.random.default_rng(15)
-    scores, transitions = random.normal(size=(4, 3, 30)) + [[1.0], [0], [0]], random.normal(size=(3, 3))
+    scores, transitions = random.normal(size=(4, 3, 100)), random.normal(size=(3, 3))
+    scores[:, 0] += np.linspace(0, 12, 100)
     paths = np.array(list(product(range(3), repeat=4)))
     totals = scores[np.arange(4), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)[:, None]
     best = paths[totals.argmax(axis=0)].T

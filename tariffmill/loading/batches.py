@@ -11,7 +11,6 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.numbers import quotient, quotient_up
 from tariffmill.operators.running import with_running
 from tariffmill.storage.scratch import materialise

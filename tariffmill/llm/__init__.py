@@ -4,6 +4,9 @@ Operators on documents take a DataFrame with an integer ``doc_id`` and a ``text`
 ``vec_id`` and an array ``embedding``. An operator that returns its input rows passes all other columns through,
 whatever they are called, except that a column of its result replaces one of the same name. An empty input gives an
 empty result with the usual columns.
+
+Any text, line, source or vector may be shared by a large part of all rows. Ids may be null or repeated too, but they
+are what spreads such a group over the tasks, so a large table should not do without them.
 """
 
 import sys

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
@@ -67,3 +67,21 @@ def with_findings(
     name = free_name(rows, "found")
     joined = rows.join(findings.select(F.struct("*").alias(name)), key == F.col(name)["key"], "left")
     return joined.withColumns(columns(F.col(name))).drop(name)
+
+
+def repeat_rows(rows: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
+    """Return, for each ``key`` of ``wanted``, that many ``copies`` in all of the ``rows`` with this key, and no others.
+
+    ``wanted`` also says how many ``rows`` have the key. They share the copies evenly. The rows are shuffled once.
+    """
+    parts, found = {free_name(rows, part): part for part in ("id", "tag")}, free_name(rows, "found")
+    lookup = wanted.select(F.struct("rows", "copies"), "key.id", "key.tag").toDF(found, *parts)
+    turn = F.row_number().over(Window.partitionBy(*parts).orderBy(F.lit(0))) - 1
+    times = F.floor((F.col(found)["copies"] + turn) / F.col(found)["rows"]).cast("int")
+    return (
+        rows.withColumns({name: key[part] for name, part in parts.items()})
+        .join(lookup, list(parts))
+        .withColumn(found, times)
+        .withColumn(found, F.explode(F.array_repeat(F.lit(0), F.col(found))))
+        .drop(found, *parts)
+    )

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmill.llm.columns import free_name, row_key, whole_text, with_findings, words
+from tariffmill.llm.columns import repeat_rows, row_key, whole_text, words
 from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.operators.running import with_running
 from tariffmill.storage.scratch import materialise
@@ -53,15 +53,7 @@ def plan_mix(documents: DataFrame, recipe: Recipe) -> DataFrame:
 def mix_sources(documents: DataFrame, recipe: Recipe) -> DataFrame:
     """The rows of ``documents``, unchanged, each as many times as :func:`plan_mix` takes it."""
     drawn = _draw(documents, recipe).groupBy("key").agg(F.count("*").alias("rows"), F.sum("copies").alias("copies"))
-    copy = free_name(documents, "copy")
-    keyed = documents.withColumn(copy, _key())
-
-    # Rows that agree in id, source and text share what was drawn for them evenly.
-    turn = F.row_number().over(Window.partitionBy(copy).orderBy(copy)) - 1
-    counted = with_findings(
-        keyed, F.col(copy), drawn, lambda found: {copy: F.floor((found["copies"] + turn) / found["rows"]).cast("int")}
-    )
-    return counted.withColumn(copy, F.explode(F.array_repeat(F.lit(0), F.col(copy)))).drop(copy)
+    return repeat_rows(documents, _key(), drawn)
 
 
 def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:

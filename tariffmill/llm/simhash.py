@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tariffmill.llm.batches import piecewise_udf, ragged_range
-from tariffmill.llm.columns import document_key, free_name, id_of, row_key, whole_text
+from tariffmill.llm.columns import document_key, id_of, repeat_rows, row_key
 from tariffmill.llm.groups import group_lanes, lane_of, shuffle_partitions, unite
 from tariffmill.operators.components import component_roots
 from tariffmill.operators.lookups import as_lookup
@@ -70,15 +70,15 @@ def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 3, max_distance: int = 3, cell_variants: int = 2**23
 ) -> DataFrame:
     """Keep exactly one row, with the lowest id, of each of the :func:`near_duplicate_groups`."""
-    name = free_name(documents, "keeper")
     kept = (
         _grouped(documents, shingle_words, max_distance, cell_variants)
         .where(F.col("node") == F.col("root"))
-        .groupBy("root")
-        .agg(F.min("key").alias(name))
+        .groupBy("fingerprint", "lane", "key")
+        .count()
+        .groupBy("fingerprint", "lane")
+        .agg(F.min("key").alias("key"), F.min_by("count", "key").alias("rows"), F.lit(1).alias("copies"))
     )
-    keyed = documents.withColumn(name, document_key())
-    return keyed.join(kept.select(name), name, "left_semi").dropDuplicates([name]).drop(name)
+    return repeat_rows(documents, document_key(), kept)
 
 
 def _majority_bits(text: bytes, shingle_words: int) -> bytes:

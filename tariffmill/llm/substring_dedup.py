@@ -4,53 +4,37 @@ A window of words can repeat only if both its halves do. The first level looks a
 level looks only at the windows, twice as long, whose halves were both found repeated, and names each by a hash of its
 halves' names, so the texts are not needed again. The step to the length asked for lets the halves overlap.
 
-There are about as many windows as words, too many for a row each. So documents are taken in blocks, and a row holds
-all windows of one block that fall into one hash bucket. A block sends each name once, however often it has it, which
-keeps buckets even when a passage is everywhere. Windows count as equal if their 64-bit names are.
+There are about as many windows as words, too many for a row each. So documents are taken in blocks, and windows travel
+in :mod:`~tariffmill.llm.parcels` between their block and the bucket of their name. A block sends each name once,
+however often it has it, which keeps buckets even when a passage is everywhere. Windows count as equal if their 64-bit
+names are.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from tariffmill.llm.batches import bounded_ranges, ragged_range
 from tariffmill.llm.columns import SPACE, WORD, document_key, whole_text, with_findings, words
-from tariffmill.storage.scratch import materialise
+from tariffmill.llm.groups import shuffle_partitions
+from tariffmill.llm.parcels import Windows, pack, unpack
+from tariffmill.storage.scratch import materialise, release_shuffles
 
 _SHORTEST_WINDOW = 8
-_BLOCK_WORDS = 2**20
-# A word takes two bytes at least, so a bucket has four million windows at most, and usually a third of that.
-_TEXT_BYTES_PER_BUCKET = 2**23
+_BLOCK_WORDS = 2**19
+# A word takes two bytes at least, so a bucket has two million windows at most, and usually a third of that.
+_TEXT_BYTES_PER_BUCKET = 2**22
 
-_KEY = pa.struct({"id": pa.int64(), "tag": pa.int64()})
-# A parcel holds either windows of a block, or the ``documents`` that the block is made of and their ``lengths``.
-# Its bucket is negative if it only passes through, because it needs no comparing with other blocks.
-_PARCEL = pa.schema(
-    {
-        "bucket": pa.int64(),
-        "block": pa.int64(),
-        "starts": pa.binary(),
-        "names": pa.binary(),
-        "documents": pa.list_(_KEY),
-        "lengths": pa.list_(pa.int32()),
-    }
-)
-
-
-class _Windows(NamedTuple):
-    """Windows of one block: the rising positions of their first words, and the hashes of their content."""
-
-    starts: np.ndarray
-    names: np.ndarray
+# Besides its parcels, each block has one row with its ``documents`` and their ``lengths`` in words.
+# A negative bucket holds what only passes through, because it needs no comparing with other blocks.
+_PARCEL = "bucket int, block long, starts binary, names binary"
+_CONTENTS = "documents array<struct<id:long,tag:long>>, lengths array<int>"
 
 
 def remove_repeats(documents: DataFrame, min_words: int = 35) -> DataFrame:
@@ -60,7 +44,7 @@ def remove_repeats(documents: DataFrame, min_words: int = 35) -> DataFrame:
     ``removed_spans``, whose ``start`` and exclusive ``end`` count words from 0. Kept words keep the white space after
     them. Null, empty and short texts stay as they are. Ids play no part, so repeated rows are copies of each other.
     """
-    *_, (_, spans) = _levels(documents, min_words, go_on=False)
+    _, spans = next(_levels(documents, min_words))
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     marked = with_findings(
         documents, document_key(), spans, lambda found: {"removed_spans": F.coalesce(found["spans"], no_spans)}
@@ -80,22 +64,21 @@ def longest_repeats(documents: DataFrame, min_words: int = 35) -> DataFrame:
 
     It is 0 if there is none. Doubling goes on until no window survives.
     """
-    levels = (spans.select("key", F.lit(length).alias("words")) for length, spans in _levels(documents, min_words, True))
+    levels = (spans.select("key", F.lit(length).alias("words")) for length, spans in _levels(documents, min_words))
     longest = reduce(DataFrame.union, levels).groupBy("key").agg(F.max("words").alias("words"))
     return with_findings(
         documents, document_key(), longest, lambda found: {"repeat_words": F.coalesce(found["words"], F.lit(0))}
     )
 
 
-def _levels(documents: DataFrame, min_words: int, go_on: bool) -> Iterator[tuple[int, DataFrame]]:
-    """The repeated spans at ``min_words`` and, to ``go_on``, at its doublings. They end with any level that is empty."""
+def _levels(documents: DataFrame, min_words: int) -> Iterator[tuple[int, DataFrame]]:
+    """The repeated spans at ``min_words`` and then at its doublings, up to a level, of any length, that is empty."""
     if min_words < 1:
         raise ValueError("a window has one word at least")
     length = min_words
     while length >= 2 * _SHORTEST_WINDOW:
         length = (length + 1) // 2
     buckets = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // _TEXT_BYTES_PER_BUCKET + 1
-    schema = from_arrow_schema(_PARCEL)
 
     # Sorted, so that a task that runs again forms the same blocks.
     hashed = (
@@ -103,18 +86,17 @@ def _levels(documents: DataFrame, min_words: int, go_on: bool) -> Iterator[tuple
         .sortWithinPartitions("key.id", "key.tag")
         .select("key", F.transform(words(whole_text()), lambda word: F.xxhash64(word)).alias("words"))
     )
-    level = _repeated(hashed.mapInArrow(partial(_first_windows, length, buckets), schema))
-    contents = level.where(F.col("documents").isNotNull())
-    while True:
-        survivors = level.where(F.col("starts").isNotNull())
-        is_last = (length >= min_words and not go_on) or survivors.isEmpty()
-        if is_last or length >= min_words:
-            yield length, _covered_spans(survivors.union(contents), length)
-        if is_last:
-            return
+    level = _repeated(hashed.mapInArrow(partial(_first_windows, length, buckets), f"{_PARCEL}, {_CONTENTS}"), buckets)
+    contents = level.where(F.col("documents").isNotNull()).select("block", "documents", "lengths")
+    survivors = level.where(F.col("starts").isNotNull()).select("block", "starts", "names")
+    while not survivors.isEmpty():
+        release_shuffles(documents.sparkSession)
+        if length >= min_words:
+            yield length, _covered_spans(survivors, contents, length)
         step = length if length >= min_words else min(length, min_words - length)
-        level = _repeated(_extended(survivors, step, buckets))
+        survivors = _repeated(_by_block(survivors, partial(_extend, step, buckets), _PARCEL), buckets)
         length += step
+    yield length, _covered_spans(survivors, contents, length)
 
 
 def _first_windows(length: int, buckets: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,86 +106,79 @@ def _first_windows(length: int, buckets: int, batches: Iterator[pa.RecordBatch])
         for first, stop in bounded_ranges(all_lengths, _BLOCK_WORDS):
             lengths = all_lengths[first:stop]
             hashes = pc.list_flatten(batch["words"][first:stop]).to_numpy().view(np.uint64)
+            shifted = (hashes[offset : max(len(hashes) - length + 1, 0) + offset] for offset in range(length))
             counts = np.maximum(lengths - length + 1, 0)
             starts = np.repeat(np.cumsum(lengths) - lengths, counts) + ragged_range(counts)
-            names = reduce(_combine, (hashes[offset:][starts] for offset in range(length)))
             # One unused position after each document keeps longer windows from reaching into the next.
-            starts += np.repeat(np.arange(len(lengths)), counts)
-
-            contents = {"documents": batch["key"][first:stop].to_pylist(), "lengths": lengths}
-            parcels = [{"bucket": ~block, "block": block, **contents}, *_deal(block, _Windows(starts, names), buckets)]
-            yield pa.RecordBatch.from_pylist(parcels, _PARCEL)
+            spaced = starts + np.repeat(np.arange(len(lengths)), counts)
+            parcels = _deal(Windows(np.full(len(starts), block), spaced, reduce(_combine, shifted)[starts]), buckets)
+
+            contents = {
+                "bucket": pa.array([~(block % buckets)], pa.int32()),
+                "block": [block],
+                "documents": pa.ListArray.from_arrays([0, len(lengths)], batch["key"][first:stop]),
+                "lengths": [lengths],
+            }
+            yield from pa.concat_tables([parcels, pa.table(contents)], promote_options="default").to_batches()
             block += 1
 
 
-def _extended(survivors: DataFrame, step: int, buckets: int) -> DataFrame:
-    """The windows that are made of a survivor and the survivor that starts ``step`` words after it."""
-
-    def extend(parcels: pa.Table) -> pa.Table:
-        starts, names = _gather(parcels)
-        second = np.minimum(np.searchsorted(starts, starts + step), len(starts) - 1)
-        whole = starts[second] == starts + step
-        longer = _Windows(starts[whole], _combine(names[whole], names[second[whole]]))
-        return pa.Table.from_pylist(list(_deal(parcels["block"][0].as_py(), longer, buckets)), _PARCEL)
+def _extend(step: int, buckets: int, parcels: pa.Table) -> pa.Table:
+    """A block's windows that are made of a survivor and the survivor that starts ``step`` words after it."""
+    survivors = unpack(parcels)
+    blocks, starts, names = survivors.take(np.unique(survivors.starts, return_index=True)[1])
+    second = np.minimum(np.searchsorted(starts, starts + step), len(starts) - 1)
+    return _deal(Windows(blocks, starts, _combine(names, names[second])).take(starts[second] == starts + step), buckets)
 
-    return survivors.groupBy("block").applyInArrow(extend, survivors.schema)
 
-
-def _deal(block: int, windows: _Windows, buckets: int) -> Iterator[dict]:
+def _deal(windows: Windows, buckets: int) -> pa.Table:
     """Send one window of each name to that name's bucket. What repeats within the block is settled already."""
-    repeats = np.flatnonzero(_occurs_twice(windows.names))
-    is_sent = np.ones(len(windows.names), bool)
-    if len(repeats):
-        yield {"bucket": ~block, "block": block, **_pack(windows, repeats)}
-        is_sent[repeats] = False
-        is_sent[repeats[np.unique(windows.names[repeats], return_index=True)[1]]] = True
-
-    sent = np.flatnonzero(is_sent)
-    targets = (windows.names[sent] % np.uint64(buckets)).astype(np.min_scalar_type(buckets))
+    is_sent = ~_occurs_twice(windows.names)
+    repeats = np.flatnonzero(~is_sent)
+    is_sent[repeats[np.unique(windows.names[repeats], return_index=True)[1]]] = True
+    settled, sent = windows.take(repeats), np.flatnonzero(is_sent)
+
+    targets = (windows.names[sent] % np.uint64(buckets)).astype(np.min_scalar_type(-buckets))
     order = np.argsort(targets, kind="stable")
-    used, firsts = np.unique(targets[order], return_index=True)
-    for bucket, members in zip(used.tolist(), np.split(sent[order], firsts[1:])):
-        yield {"bucket": bucket, "block": block, **_pack(windows, members)}
+    passing, asking = pack(settled, ~(settled.blocks % buckets)), pack(windows.take(sent[order]), targets[order])
+    return pa.concat_tables([passing, asking])
 
 
-def _repeated(parcels: DataFrame) -> DataFrame:
-    """Store ``parcels`` without the windows that occur only once."""
-    return materialise(parcels.groupBy("bucket").applyInArrow(_keep_repeated, parcels.schema))
+def _repeated(parcels: DataFrame, buckets: int) -> DataFrame:
+    """Store ``parcels`` without the windows that occur only once. Buckets are dealt in turn, as they are of a size."""
+    dealt = parcels.repartitionById(min(buckets, shuffle_partitions(parcels)), "bucket")
+    return materialise(dealt.groupBy("bucket").applyInArrow(_keep_repeated, parcels.schema))
 
 
 def _keep_repeated(parcels: pa.Table) -> pa.Table:
     if parcels["bucket"][0].as_py() < 0:
         return parcels
-    names = [np.frombuffer(packed.as_buffer(), np.uint64) for packed in parcels["names"]]
-    verdicts = np.split(_occurs_twice(np.concatenate(names)), np.cumsum([len(part) for part in names[:-1]], dtype=int))
-    replies = [
-        {"block": block.as_py(), **_pack(_unpack(starts, packed), verdict)}
-        for block, starts, packed, verdict in zip(parcels["block"], parcels["starts"], parcels["names"], verdicts)
-        if verdict.any()
-    ]
-    return pa.Table.from_pylist(replies, _PARCEL)
-
-
-def _covered_spans(parcels: DataFrame, length: int) -> DataFrame:
-    """For each document ``key``, the ``spans`` of words that its windows of ``length`` in ``parcels`` cover."""
-
-    def cover(block: pa.Table) -> pa.Table:
-        contents = block.filter(block["documents"].is_valid())
-        extents = contents["lengths"][0].values.to_numpy().astype(np.int64) + 1
-        origins = np.cumsum(extents) - extents
-        starts = _gather(block.filter(block["starts"].is_valid())).starts
-        opens = np.diff(starts, prepend=-length - 1) > length
-        firsts, lasts = starts[opens], starts[np.roll(opens, -1)]
-        owners = np.searchsorted(origins, firsts, side="right") - 1
-        keys = contents["documents"][0].values.take(owners)
-        return pa.table({"key": keys, "start": firsts - origins[owners], "end": lasts + length - origins[owners]})
-
-    return (
-        parcels.groupBy("block")
-        .applyInArrow(cover, "key struct<id:long,tag:long>, start long, end long")
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
-    )
+    windows = unpack(parcels)
+    repeated = windows.take(_occurs_twice(windows.names))
+    return pa.concat_tables([parcels[:0], pack(repeated, np.zeros_like(repeated.starts))], promote_options="default")
+
+
+def _covered_spans(survivors: DataFrame, contents: DataFrame, length: int) -> DataFrame:
+    """For each document ``key``, the ``spans`` of words that its surviving windows of ``length`` cover."""
+    rows = survivors.select("block", "starts").unionByName(contents, allowMissingColumns=True)
+    spans = _by_block(rows, partial(_cover, length), "key struct<id:long,tag:long>, start long, end long")
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+
+
+def _cover(length: int, block: pa.Table) -> pa.Table:
+    contents = block.filter(block["documents"].is_valid())
+    extents = contents["lengths"][0].values.to_numpy().astype(np.int64) + 1
+    origins = np.cumsum(extents) - extents
+    starts = np.sort(unpack(block.filter(block["starts"].is_valid())).starts)
+    opens = np.diff(starts, prepend=-length - 1) > length
+    firsts, lasts = starts[opens], starts[np.roll(opens, -1)]
+    owners = np.searchsorted(origins, firsts, side="right") - 1
+    keys = contents["documents"][0].values.take(owners)
+    return pa.table({"key": keys, "start": firsts - origins[owners], "end": lasts + length - origins[owners]})
+
+
+def _by_block(rows: DataFrame, process: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    return rows.groupBy("block").applyInArrow(lambda block: process(block), schema)
 
 
 def _without(text: Column, spans: Column) -> Column:
@@ -235,22 +210,3 @@ def _occurs_twice(names: np.ndarray) -> np.ndarray:
     twice = np.zeros(len(names), bool)
     twice[order[:-1][equals_next]] = twice[order[1:][equals_next]] = True
     return twice
-
-
-def _pack(windows: _Windows, chosen: np.ndarray) -> dict[str, bytes]:
-    """Starts are stored as gaps, byte by byte, which compress to little more than a byte each."""
-    gaps = np.diff(windows.starts[chosen], prepend=0).astype("<u4").view(np.uint8).reshape(-1, 4)
-    return {"starts": zstandard.compress(gaps.T.tobytes(), 1), "names": windows.names[chosen].tobytes()}
-
-
-def _unpack(starts: pa.Scalar, names: pa.Scalar) -> _Windows:
-    gaps = np.frombuffer(zstandard.decompress(starts.as_py()), np.uint8).reshape(4, -1).T.copy().view("<u4")
-    return _Windows(np.cumsum(gaps, dtype=np.int64), np.frombuffer(names.as_buffer(), np.uint64))
-
-
-def _gather(parcels: pa.Table) -> _Windows:
-    """The windows in the parcels of one block, each once."""
-    nothing = _Windows(np.empty(0, np.int64), np.empty(0, np.uint64))
-    starts, names = map(np.concatenate, zip(nothing, *map(_unpack, parcels["starts"], parcels["names"])))
-    starts, firsts = np.unique(starts, return_index=True)
-    return _Windows(starts, names[firsts])

@@ -3,9 +3,6 @@
 ``scores`` has the shape (steps, tags, sequences), and ``transitions[a, b]`` scores tag ``b`` after tag ``a``.
 """
 
-from collections import deque
-from collections.abc import Iterator
-
 import numpy as np
 
 
@@ -33,23 +30,28 @@ def likelihood_gradients(
 
 
 def best_paths(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
-    """The Viterbi tags, with the shape (steps, sequences).
-
-    In most sequences no path beats that of nothing but tag 0. Only the others are scored again, for a trace back.
-    """
-    paths = np.zeros((len(scores), scores.shape[2]), np.int8)
-    (at_the_end,) = deque(_best_scores(scores, transitions), maxlen=1)
-    if len(tagged := np.flatnonzero(at_the_end.max(axis=0) > 0)):
-        into_next = 0
-        for step, reach in reversed(list(enumerate(_best_scores(scores.take(tagged, axis=2), transitions)))):
-            paths[step, tagged] = tags = (reach + into_next).argmax(axis=0)
-            into_next = transitions[:, tags]
+    """The Viterbi tags, with the shape (steps, sequences)."""
+    reach = scores - scores[:, :1]
+    for step in range(1, len(reach)):
+        reach[step] += (reach[step - 1][:, None] + transitions[:, :, None]).max(axis=0)
+
+    paths, into_next = np.empty((len(reach), reach.shape[2]), np.int8), 0
+    for step in reversed(range(len(reach))):
+        paths[step] = (reach[step] + into_next).argmax(axis=0)
+        into_next = transitions[:, paths[step]]
     return paths
 
 
-def _best_scores(scores: np.ndarray, transitions: np.ndarray) -> Iterator[np.ndarray]:
-    """At each step, by how much the best path to each tag beats the path of nothing but tag 0."""
-    moves, arrival = (transitions - transitions[0, 0])[:, :, None], 0
+def may_have_tags(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    """False for each sequence whose best path is certain to be all tag 0, which spares most of them their decoding.
+
+    Any other path has a run of other tags that gains on this one. A run gains no more than if it had the best of their
+    scores at every step, and the best of their transitions into it, within it and out of it.
+    """
+    moves = transitions - transitions[0, 0]
+    enter, stay, leave = moves[0, 1:].max(), moves[1:, 1:].max(), moves[1:, 0].max()
+    arrival, highest = 0, -np.inf
     for own in scores:
-        yield (reach := own - own[0] + arrival)
-        arrival = (reach[:, None] + moves).max(axis=0)
+        run = own[1:].max(axis=0) - own[0] + arrival
+        arrival, highest = np.maximum(run + stay, enter), np.maximum(highest, run)
+    return (highest + leave > 0) | (run > 0)

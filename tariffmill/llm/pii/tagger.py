@@ -3,12 +3,13 @@
 import string
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import numpy as np
 
 from tariffmill.llm.pii import network
-from tariffmill.llm.pii.crf import best_paths
+from tariffmill.llm.pii.crf import best_paths, may_have_tags
 from tariffmill.llm.pii.patterns import Span
 
 # The network tells these groups of characters apart. All others are one more symbol.
@@ -66,28 +67,32 @@ class Tagger:
 
     def tag(self, texts: Sequence[str]) -> list[list[Span]]:
         """The spans of each text, in order and without overlaps."""
+        sightings: list[list[_Sighting]] = [[] for _ in texts]
+        contested = self._scored_windows(texts)
+        while batch := list(islice(contested, _WINDOWS_AT_ONCE)):
+            paths = best_paths(np.stack([scores for *_, scores in batch], axis=2), self.weights.transitions)
+            for (owner, origin, scores), path in zip(batch, paths.T):
+                sightings[owner] += self._sightings(path, scores, origin, len(texts[owner]))
+        return [_reconcile(seen) for seen in sightings]
+
+    def _scored_windows(self, texts: Sequence[str]) -> Iterator[tuple[int, int, np.ndarray]]:
+        """Run the network over all windows. Yields the text, start and scores of those that may have a span."""
         stride = self.window - 2 * self.margin
         places = [(owner, at - self.margin) for owner, text in enumerate(texts) for at in range(0, len(text), stride)]
-        sightings: list[list[_Sighting]] = [[] for _ in texts]
         for first in range(0, len(places), _WINDOWS_AT_ONCE):
             some = places[first : first + _WINDOWS_AT_ONCE]
-            for index, seen in self._decode([_excerpt(texts[owner], start, self.window) for owner, start in some]):
-                owner, origin = some[index]
-                start, end = max(origin + seen.start, 0), min(origin + seen.end, len(texts[owner]))
-                if start < end and seen.end > self.margin and seen.start < self.window - self.margin:
-                    sightings[owner].append(seen._replace(start=start, end=end))
-        return [_reconcile(seen) for seen in sightings]
-
-    def _decode(self, windows: list[str]) -> Iterator[tuple[int, _Sighting]]:
-        """The runs of one tag on each window's best path, with the score by which they beat plain text."""
-        scores = network.tag_scores(self.weights, _symbols(windows))
-        paths = best_paths(scores, self.weights.transitions)
-        for index in np.flatnonzero(paths.any(axis=0)).tolist():
-            edges = np.flatnonzero(np.diff(paths[:, index], prepend=0, append=0)).tolist()
-            for start, end in zip(edges, edges[1:]):
-                if tag := paths[start, index]:
-                    evidence = (scores[start:end, tag, index] - scores[start:end, 0, index]).sum()
-                    yield index, _Sighting(start, end, self.kinds[tag - 1], float(evidence))
+            windows = [_excerpt(texts[owner], origin, self.window) for owner, origin in some]
+            scores = network.tag_scores(self.weights, _symbols(windows))
+            for index in np.flatnonzero(may_have_tags(scores, self.weights.transitions)):
+                yield *some[index], scores[:, :, index].copy()
+
+    def _sightings(self, path: np.ndarray, scores: np.ndarray, origin: int, length: int) -> Iterator[_Sighting]:
+        """The runs of one tag on a window's ``path``, placed in its text, with the score by which they beat no tag."""
+        for first, stop in pairwise(np.flatnonzero(np.diff(path, prepend=0, append=0)).tolist()):
+            tag, start, end = path[first], max(origin + first, 0), min(origin + stop, length)
+            if tag and start < end and stop > self.margin and first < self.window - self.margin:
+                evidence = (scores[first:stop, tag] - scores[first:stop, 0]).sum()
+                yield _Sighting(start, end, self.kinds[tag - 1], float(evidence))
 
 
 def fit_tagger(examples: Sequence[Example], training: Training = Training()) -> Tagger:

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tariffmill.llm.pii import network
-from tariffmill.llm.pii.crf import best_paths, likelihood_gradients
+from tariffmill.llm.pii.crf import best_paths, likelihood_gradients, may_have_tags
 from tariffmill.llm.pii.detection import find_personal_data, masked, train_on_labels, train_on_patterns
 from tariffmill.llm.pii.examples import weak_example
 from tariffmill.llm.pii.patterns import Span, pattern_spans
@@ -63,6 +63,8 @@ def test_the_field_agrees_with_listing_all_paths():
     totals = scores[np.arange(4), paths].sum(axis=1) + transitions[paths[:, :-1], paths[:, 1:]].sum(axis=1)[:, None]
     best = paths[totals.argmax(axis=0)].T
     assert (best_paths(scores, transitions) == best).all()
+    spared = ~may_have_tags(scores, transitions)
+    assert spared.any() and not best[:, spared].any()
     loss = (np.logaddexp.reduce(totals) - totals.max(axis=0)).sum()
     assert likelihood_gradients(scores, transitions, best)[0] == pytest.approx(loss)
 

@@ -4,13 +4,15 @@ from bisect import bisect_left
 from collections.abc import Hashable, Sequence
 
 Match = tuple[int, int]
+Positions = dict[Hashable, list[int]]
 
 
 def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     """The matched positions in ``one`` and ``other``, rising in both.
 
     Equal items at the two ends of a stretch match. Between them, the longest chain of items that are unique on both
-    sides and keep their order matches too, and cuts the stretch into smaller ones that are treated alike.
+    sides and keep their order matches too, and cuts the stretch into smaller ones that are treated alike. Where no
+    common item is unique, the rarest ones take that part, so a block that one side has twice is still found.
     """
     matches: list[Match] = []
     stretches = [(0, len(one), 0, len(other))]
@@ -23,8 +25,8 @@ def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
             stop, other_stop = stop - 1, other_stop - 1
             matches.append((stop, other_stop))
 
-        here, there = _unique_positions(one, start, stop), _unique_positions(other, other_start, other_stop)
-        anchors = _longest_chain([(position, there[item]) for item, position in here.items() if item in there])
+        here, there = _positions(one, start, stop), _positions(other, other_start, other_stop)
+        anchors = _longest_chain(_rarest_matches(here, there))
         for position, other_position in anchors:
             stretches.append((start, position, other_start, other_position))
             start, other_start = position + 1, other_position + 1
@@ -34,11 +36,18 @@ def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
-def _unique_positions(items: Sequence[Hashable], start: int, stop: int) -> dict[Hashable, int]:
-    positions: dict[Hashable, int | None] = {}
+def _positions(items: Sequence[Hashable], start: int, stop: int) -> Positions:
+    positions: Positions = {}
     for position in range(start, stop):
-        positions[items[position]] = None if items[position] in positions else position
-    return {item: position for item, position in positions.items() if position is not None}
+        positions.setdefault(items[position], []).append(position)
+    return positions
+
+
+def _rarest_matches(here: Positions, there: Positions) -> list[Match]:
+    """Pair up, first with first and so on, the occurrences of the common items that have the fewest."""
+    counts = {item: max(len(own), len(there[item])) for item, own in here.items() if item in there}
+    fewest = min(counts.values(), default=0)
+    return sorted(match for item, count in counts.items() if count == fewest for match in zip(here[item], there[item]))
 
 
 def _longest_chain(candidates: list[Match]) -> list[Match]:

@@ -17,6 +17,7 @@ def test_an_alignment_matches_equal_items_in_rising_order(one, other):
     matches = align(one, other)
     assert all(one[here] == other[there] for here, there in matches)
     assert all(a < c and b < d for (a, b), (c, d) in pairwise(matches))
+    assert bool(matches) == bool(set(one) & set(other))
     assert align(one, one) == [(at, at) for at in range(len(one))]
 
 
@@ -25,6 +26,19 @@ def test_unique_items_anchor_an_alignment_and_repeated_ones_follow_them():
     assert align("abcd", "dabc") == [(0, 1), (1, 2), (2, 3)]
 
 
+def test_the_rarest_items_anchor_a_stretch_in_which_none_is_unique():
+    assert align("xaby", "pabqabr") == [(1, 1), (2, 2)]
+    assert align("xaby", "paqabrabs") == [(1, 3), (2, 4)]
+    assert align("xayaz", "paqar") == [(1, 1), (3, 3)]
+
+
+def test_a_block_that_its_origin_has_twice_goes_from_the_later_document(spark):
+    block = "The first line of a block that is repeated.\nAnd its second line."
+    origin = f"Start.\n{block}\nMiddle.\n{block}\nEnd."
+    kept = drop_common_blocks(numbered(spark, [origin, f"Own start.\n{block}\nOwn end."]))
+    assert rows_of(kept, "doc_id", "text") == [(0, origin), (1, "Own start.\nOwn end.")]
+
+
 def test_copied_blocks_go_from_the_later_document_only(spark):
     first, second, third = ("The first long line.", "The second long line.", "A third line that is long too.")
     cases = [

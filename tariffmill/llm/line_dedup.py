@@ -31,7 +31,8 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_h
     Lines end at line feeds and are compared without the white space around them. Blank lines neither make nor break
     a block. A block goes if its lines have ``min_block_chars`` characters, so short lines that agree by chance stay.
     A line is rare if no more than ``rare_holders`` documents have it. The first occurrence of a line always stays.
-    An alignment keeps order, so of two blocks that a copy has swapped only one goes.
+    An alignment keeps order, so of two blocks that a copy has swapped only one goes. It also matches a line just once,
+    so a block goes no more often than the earlier document has it.
 
     Documents are ordered by ``doc_id``, null last, and different texts with one id by their hash. Rows that repeat
     both id and text are one document and get the same result. Null and empty texts stay as they are, with no lines.

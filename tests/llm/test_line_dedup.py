@@ -39,6 +39,12 @@ def test_a_block_that_its_origin_has_twice_goes_from_the_later_document(spark):
     assert rows_of(kept, "doc_id", "text") == [(0, origin), (1, "Own start.\nOwn end.")]
 
 
+def test_a_block_goes_no_more_often_than_its_origin_has_it(spark):
+    block = "A single line that is long enough to be a block of its own."
+    kept = drop_common_blocks(numbered(spark, [block, f"{block}\nOwn line.\n{block}"]))
+    assert rows_of(kept, "doc_id", "text") == [(0, block), (1, f"Own line.\n{block}")]
+
+
 def test_copied_blocks_go_from_the_later_document_only(spark):
     first, second, third = ("The first long line.", "The second long line.", "A third line that is long too.")
     cases = [

@@ -5,7 +5,8 @@
    its holders. Frequent lines are weaker evidence: they lead to their first holder only, and only if those that lead
    to the same document are long enough for a block. So groups of copies are found whatever their size.
 2. Each pair is aligned by patience diff, on nothing but the hashes and positions of the lines that it shares.
-3. Runs of lines that are aligned and consecutive on both sides go from the later document.
+3. Runs of lines that are aligned and consecutive on both sides go from the later document, and so do the runs that it
+   has moved or repeated.
 """
 
 from collections.abc import Iterator
@@ -18,7 +19,7 @@ from xxhash import xxh3_64_intdigest
 from tariffmill.llm.batches import costly_udf, piecewise_udf
 from tariffmill.llm.columns import document_key, free_name, whole_text, with_findings
 from tariffmill.llm.groups import group_lanes, lane_of
-from tariffmill.llm.patience import align
+from tariffmill.llm.patience import copied_positions
 from tariffmill.operators.lookups import join_groups
 from tariffmill.storage.scratch import materialise
 
@@ -30,9 +31,8 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_h
 
     Lines end at line feeds and are compared without the white space around them. Blank lines neither make nor break
     a block. A block goes if its lines have ``min_block_chars`` characters, so short lines that agree by chance stay.
-    A line is rare if no more than ``rare_holders`` documents have it. The first occurrence of a line always stays.
-    An alignment keeps order, so of two blocks that a copy has swapped only one goes. It also matches a line just once,
-    so a block goes no more often than the earlier document has it.
+    A line is rare if no more than ``rare_holders`` documents have it. A line always stays in the first document that
+    has it, and one that is long enough for a block stays in no other, wherever and however often it stands there.
 
     Documents are ordered by ``doc_id``, null last, and different texts with one id by their hash. Rows that repeat
     both id and text are one document and get the same result. Null and empty texts stay as they are, with no lines.
@@ -134,28 +134,17 @@ def _distinct_lines(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
 
 def _copied_places(pair: Column, min_block_chars: int) -> Column:
     def copied(pairs: pa.Array) -> pa.Array:
-        found = [
-            [place for places, chars in _aligned_blocks(pair.as_py()) if chars >= min_block_chars for place in places]
-            for pair in pairs
-        ]
-        return pa.array(found, pa.list_(pa.int32()))
+        return pa.array([_align_pair(pair.as_py(), min_block_chars) for pair in pairs], pa.list_(pa.int32()))
 
     return costly_udf(copied, "array<int>")(pair)
 
 
-def _aligned_blocks(pair: dict) -> Iterator[tuple[list[int], int]]:
-    """The places in the later document, and the characters, of each block on which a pair is aligned."""
+def _align_pair(pair: dict, min_block_chars: int) -> list[int]:
+    """The places in the later document of the blocks that it has from the earlier one."""
     later, places = _outline(pair, "later")
     earlier, _ = _outline(pair, "earlier")
-    block, chars, expected = [], 0, None
-    for here, there in align(later, earlier):
-        if block and (here, there) != expected:
-            yield block, chars
-            block, chars = [], 0
-        block.append(places[here])
-        chars += pair["common"][later[here]]["chars"]
-        expected = (here + 1, there + 1)
-    yield block, chars
+    chars = [0 if line == "later" else pair["common"][line]["chars"] for line in later]
+    return [places[at] for at in copied_positions(later, earlier, chars, min_block_chars)]
 
 
 def _outline(pair: dict, side: str) -> tuple[list[int | str], list[int]]:

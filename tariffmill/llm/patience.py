@@ -1,12 +1,44 @@
 """Patience diff: align two sequences on the items that occur just once in each."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Sequence
+from collections.abc import Hashable, Iterator, Sequence
+from itertools import groupby
 
 Match = tuple[int, int]
 Positions = dict[Hashable, list[int]]
 
 
+def copied_positions(
+    one: Sequence[Hashable], other: Sequence[Hashable], sizes: Sequence[int], min_block: int
+) -> list[int]:
+    """The positions of ``one`` that lie in a block which ``other`` has too, and whose ``sizes`` reach ``min_block``.
+
+    The blocks of the alignment come first. It keeps order and matches an item just once, so it misses blocks that were
+    moved or repeated. Each item that it leaves, the rarest first, therefore anchors a block at its first place in
+    ``other``, which grows over the equal neighbours that are left too.
+    """
+    copied: set[int] = set()
+    for block in _aligned_blocks(one, other):
+        if sum(sizes[at] for at in block) >= min_block:
+            copied.update(block)
+
+    def agrees(at: int, shift: int) -> bool:
+        return 0 <= at < len(one) and 0 <= at + shift < len(other) and at not in copied and one[at] == other[at + shift]
+
+    there = _positions(other, 0, len(other))
+    for _, anchor in sorted((len(there[item]), at) for at, item in enumerate(one) if item in there):
+        if anchor in copied:
+            continue
+        start, stop, shift = anchor, anchor + 1, there[one[anchor]][0] - anchor
+        while agrees(start - 1, shift):
+            start -= 1
+        while agrees(stop, shift):
+            stop += 1
+        if sum(sizes[start:stop]) >= min_block:
+            copied.update(range(start, stop))
+    return sorted(copied)
+
+
 def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     """The matched positions in ``one`` and ``other``, rising in both.
 
@@ -36,6 +68,13 @@ def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     return sorted(matches)
 
 
+def _aligned_blocks(one: Sequence[Hashable], other: Sequence[Hashable]) -> Iterator[list[int]]:
+    """The positions in ``one`` of each run of matches that is consecutive on both sides."""
+    matches = align(one, other)
+    for _, run in groupby(range(len(matches)), lambda at: (matches[at][0] - at, matches[at][1] - at)):
+        yield [matches[at][0] for at in run]
+
+
 def _positions(items: Sequence[Hashable], start: int, stop: int) -> Positions:
     positions: Positions = {}
     for position in range(start, stop):

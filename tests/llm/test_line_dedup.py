@@ -7,7 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tariffmill.llm.line_dedup import drop_common_blocks, remove_common_blocks
-from tariffmill.llm.patience import align
+from tariffmill.llm.patience import align, copied_positions
 from tests.llm.corpus import documents, numbered
 from tests.support import in_order, rows_of
 
@@ -32,6 +32,30 @@ def test_the_rarest_items_anchor_a_stretch_in_which_none_is_unique():
     assert align("xayaz", "paqar") == [(1, 1), (3, 3)]
 
 
+@given(st.lists(st.integers(1, 9)), st.lists(st.integers(1, 9)), st.integers(1, 12))
+def test_only_large_common_blocks_count_as_copied_and_every_large_item_does(one, other, min_block):
+    stretches = {tuple(other[start:stop]) for stop in range(len(other) + 1) for start in range(stop)}
+    in_common_block = {
+        at
+        for stop in range(len(one) + 1)
+        for start in range(stop)
+        if tuple(one[start:stop]) in stretches and sum(one[start:stop]) >= min_block
+        for at in range(start, stop)
+    }
+    large = {at for at, item in enumerate(one) if item >= min_block and item in other}
+    copied = set(copied_positions(one, other, sizes=one, min_block=min_block))
+    assert large <= copied <= in_common_block
+    if len(set(other)) == len(other):
+        assert copied == in_common_block
+
+
+def test_long_reversed_and_repeated_sequences_are_found_whole():
+    everything = list(range(50_000))
+    sizes = [1] * len(everything)
+    assert copied_positions(everything[::-1], everything, sizes, min_block=1) == everything
+    assert copied_positions("ab" * 25_000, "xaby", sizes, min_block=2) == everything
+
+
 def test_a_block_that_its_origin_has_twice_goes_from_the_later_document(spark):
     block = "The first line of a block that is repeated.\nAnd its second line."
     origin = f"Start.\n{block}\nMiddle.\n{block}\nEnd."
@@ -39,10 +63,16 @@ def test_a_block_that_its_origin_has_twice_goes_from_the_later_document(spark):
     assert rows_of(kept, "doc_id", "text") == [(0, origin), (1, "Own start.\nOwn end.")]
 
 
-def test_a_block_goes_no_more_often_than_its_origin_has_it(spark):
+def test_a_block_goes_as_often_as_the_later_document_repeats_it(spark):
     block = "A single line that is long enough to be a block of its own."
     kept = drop_common_blocks(numbered(spark, [block, f"{block}\nOwn line.\n{block}"]))
-    assert rows_of(kept, "doc_id", "text") == [(0, block), (1, f"Own line.\n{block}")]
+    assert rows_of(kept, "doc_id", "text") == [(0, block), (1, "Own line.")]
+
+
+def test_blocks_go_in_whatever_order_the_later_document_has_them(spark):
+    first, second = (f"The opening of the {name} block.\nYes.\nThe end of the {name} block." for name in ("1st", "2nd"))
+    kept = drop_common_blocks(numbered(spark, [f"{first}\n{second}", f"{second}\nOwn line.\nYes.\nMore.\n{first}"]))
+    assert rows_of(kept, "doc_id", "text") == [(0, f"{first}\n{second}"), (1, "Own line.\nYes.\nMore.")]
 
 
 def test_copied_blocks_go_from_the_later_document_only(spark):
@@ -62,6 +92,22 @@ def test_copied_blocks_go_from_the_later_document_only(spark):
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == in_order(c[:1] + c[2:] for c in cases)
 
 
+def slowly_copied(lines: list[str], origin: list[str], min_chars: int) -> set[int]:
+    """The places of the long aligned blocks, and then of the widest stretch around each other line of ``origin``."""
+    blocks = {}
+    for index, (here, there) in enumerate(align(lines, origin)):
+        blocks.setdefault((here - index, there - index), []).append(here)
+    gone = {place for block in blocks.values() if sum(len(lines[p]) for p in block) >= min_chars for place in block}
+    for _, place in sorted((origin.count(line), place) for place, line in enumerate(lines) if line in origin):
+        shift = origin.index(lines[place]) - place
+        equal = {at for at, line in enumerate(lines) if (at + shift, line) in enumerate(origin)} - gone
+        around = (range(start, stop + 1) for start in range(place + 1) for stop in range(place, len(lines)))
+        widest = max(filter(equal.issuperset, around), key=len, default=())
+        if sum(len(lines[at]) for at in widest) >= min_chars:
+            gone.update(widest)
+    return gone
+
+
 def slowly_cleaned(texts: list[str], min_chars: int, rare: int) -> list[str]:
     """Pair and align whole documents one by one."""
     split = [text.split("\n") for text in texts]
@@ -74,10 +120,7 @@ def slowly_cleaned(texts: list[str], min_chars: int, rare: int) -> list[str]:
         for earlier in range(at):
             if earlier not in partners and sum(len(line) for line in lines if holders[line][0] == earlier) < min_chars:
                 continue
-            blocks = {}
-            for index, (here, there) in enumerate(align(lines, split[earlier])):
-                blocks.setdefault((here - index, there - index), []).append(here)
-            gone.update(*(block for block in blocks.values() if sum(len(lines[p]) for p in block) >= min_chars))
+            gone |= slowly_copied(lines, split[earlier], min_chars)
         cleaned.append("\n".join(line for place, line in enumerate(lines) if place not in gone))
     return cleaned
 

@@ -1,5 +1,6 @@
 """Train the tagger on a bounded sample, and find or mask personal data in every text of a corpus."""
 
+import re
 from collections.abc import Iterator, Sequence
 from random import Random
 
@@ -10,12 +11,13 @@ from pyspark.sql import functions as F
 from tariffmill.llm.batches import piecewise_udf
 from tariffmill.llm.columns import whole_text
 from tariffmill.llm.pii.examples import invented_prose, weak_example
-from tariffmill.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans
+from tariffmill.llm.pii.patterns import KINDS, Span, pattern_spans, plausible_values
 from tariffmill.llm.pii.tagger import Tagger, Training, fit_tagger
 from tariffmill.llm.sampling import draw, lowest_draws
 
 _FINDINGS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "is_base": pa.bool_()}))
 _INVENTED_TEXTS, _INVENTED_WORDS = 300, 80
+_NOT_TAKEN = re.compile(b"\0+")
 
 
 def train_on_labels(
@@ -60,9 +62,9 @@ def train_on_patterns(
 def find_personal_data(documents: DataFrame, tagger: Tagger) -> DataFrame:
     """Add the ``spans`` of personal data in each whole text: ``kind``, ``start``, exclusive ``end`` and ``is_base``.
 
-    Base spans are those of the patterns, and all of them stay. The tagger adds those of its own that touch none of
-    these and pass the check of their kind. Spans are ordered by start and then by kind. A null or empty text has
-    none. Each row is judged by its text alone, so ids may be null or repeated.
+    Base spans are those of the patterns, and all of them stay. The tagger adds what it marks outside of these, if that
+    passes the check of its kind or is several values in a row that do. Spans are ordered by start and then by kind.
+    A null or empty text has none. Each row is judged by its text alone, so ids may be null or repeated.
     """
 
     def find(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -92,8 +94,8 @@ def _findings(texts: Sequence[str], tagger: Tagger) -> list[list[tuple[str, int,
             for _, start, end, _ in found:
                 is_taken[start:end] = b"\1" * (end - start)
             for kind, start, end in proposed:
-                if not any(is_taken[start:end]) and is_plausible(kind, text[start:end]):
-                    found.append((kind, start, end, False))
+                for part in _NOT_TAKEN.finditer(is_taken, start, end):
+                    found += [(*value, False) for value in plausible_values(text, Span(kind, *part.span()))]
         findings.append(sorted(found, key=lambda span: (span[1], KINDS.index(span[0]) if span[3] else 0)))
     return findings
 

@@ -1,7 +1,8 @@
 """Labelled examples from unlabelled text.
 
 What the patterns find in a text is labelled as it stands. Invented values are set between its words, in standard
-spellings and in those that the patterns miss, along with harmless look-alikes that get no label.
+spellings and in those that the patterns miss, along with harmless look-alikes that get no label. Some come in a row, as
+in a contact list, which teaches where one value ends and the next begins.
 """
 
 import string
@@ -10,8 +11,8 @@ from random import Random
 from tariffmill.llm.pii.patterns import KINDS, Span, luhn_remainder, pattern_spans
 from tariffmill.llm.pii.tagger import Example
 
-# In these shapes # stands for a digit and ~ for a word.
-_MAILBOXES = ["~", "~", "~.~", "~.##", "~_~", "~##", "~-~#", "~+~"]
+# In these shapes # stands for a digit, ^ for a letter and ~ for a word.
+_MAILBOXES = ["~", "~", "~.~", "^.~", "~.^.~", "~.##", "~_~", "~##", "~-~#", "~+~"]
 _AT_SIGNS = ["@", "@", "@", " [at] ", " (at) ", "[at]", "(at)"]
 _DOTS = [".", " [dot] ", " (dot) ", "[dot]", "(dot)"]
 _TOP_LEVEL_DOMAINS = ["com", "org", "net", "edu", "io", "de", "fr", "es", "info"]
@@ -26,7 +27,9 @@ _LOOK_ALIKES = [
     "| ### | ## |", "~-~", "ISBN ###-#-##-######-#",
 ]
 _SURROUNDINGS = [(" ", "")] * 5 + [(" ", "."), (" ", ","), (": ", ""), (" <", ">"), ("\n", "")]
+_ENDINGS = ["", ".", " ~", " ~", " ~.", " ~ ~"]
 _WORDS_PER_INSERT = 14
+_CHANCE_OF_ANOTHER = 0.2
 
 
 def weak_example(text: str, random: Random) -> Example:
@@ -39,6 +42,8 @@ def weak_example(text: str, random: Random) -> Example:
             done = end
     kind = random.choice(KINDS)
     pieces += [*_with_inserts(text[done:], random), (" ", None), (invented_value(kind, random), kind)]
+    # If all texts ended on a value, the network would learn to mark last words.
+    pieces.append((_fill(random.choice(_ENDINGS), random), None))
 
     spans, length = [], 0
     for piece, kind in pieces:
@@ -73,7 +78,9 @@ def _with_inserts(text: str, random: Random) -> list[tuple[str, str | None]]:
     first, *others = text.split(" ")
     pieces: list[tuple[str, str | None]] = [(first, None)]
     for word in others:
-        if random.randrange(_WORDS_PER_INSERT) == 0:
+        chance = 1 / _WORDS_PER_INSERT
+        while random.random() < chance:
+            chance = _CHANCE_OF_ANOTHER
             kind = random.choice([*KINDS, "email", None, None, None, None, None])
             value = invented_value(kind, random) if kind else _fill(random.choice(_LOOK_ALIKES), random)
             before, after = random.choice(_SURROUNDINGS)
@@ -84,6 +91,8 @@ def _with_inserts(text: str, random: Random) -> list[tuple[str, str | None]]:
 
 def _fill(shape: str, random: Random) -> str:
     def filled(mark: str) -> str:
+        if mark == "^":
+            return random.choice(string.ascii_lowercase)
         if mark == "~":
             return "".join(random.choices(string.ascii_lowercase + "aeiou" * 2, k=random.randint(2, 9)))
         return random.choice(string.digits) if mark == "#" else mark

@@ -3,6 +3,7 @@
 import re
 import string
 from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -16,7 +17,13 @@ _NUMBERS = {
     "phone": re.compile(r"\+[0-9][ ().0-9-]+[0-9]"),
 }
 _DIGITS = re.compile(r"[0-9]+")
-_SPELLED_OUT_ADDRESS = re.compile(r"(@|\bat\b).+(\.|\bdot\b).", re.IGNORECASE)
+_AT_SIGN = re.compile(r"(@|\bat\b).", re.IGNORECASE)
+_DOT = re.compile(r"(\.|\bdot\b).", re.IGNORECASE)
+_HEXADECIMAL = re.compile(r"[0-9][a-f]|[a-f][0-9]", re.IGNORECASE)
+_WORD = re.compile(r"\S+")
+# A number is written in no more groups than this, as in +33 1 23 45 67 89.
+_MOST_GROUPS = 6
+_STRICTEST_FIRST = ("ip", "card", "phone", "email")
 
 
 class Span(NamedTuple):
@@ -39,11 +46,13 @@ def pattern_spans(text: str) -> list[Span]:
 
 def is_plausible(kind: str, value: str) -> bool:
     """Whether ``value``, however it is punctuated, could be of that kind. Kinds of the user's own always could."""
+    if kind in _NUMBERS and _HEXADECIMAL.search(value):
+        return False
     numbers = _DIGITS.findall(value)
     digits = "".join(numbers)
     match kind:
         case "email":
-            return _SPELLED_OUT_ADDRESS.search(value) is not None
+            return bool((at := _AT_SIGN.search(value)) and _DOT.search(value, at.end()))
         case "ip":
             return len(numbers) == 4 and all(int(number.lstrip("0")[:4] or 0) <= 255 for number in numbers)
         case "card":
@@ -53,6 +62,32 @@ def is_plausible(kind: str, value: str) -> bool:
     return True
 
 
+def plausible_values(text: str, span: Span) -> list[Span]:
+    """``span`` without outer white space if it passes its check, or else the values side by side that make it up.
+
+    Those must leave no word over, and one of them must be of the span's kind.
+    """
+    words = [word.span() for word in _WORD.finditer(text, span.start, span.end)]
+    if words and is_plausible(span.kind, text[words[0][0] : words[-1][1]]):
+        return [Span(span.kind, words[0][0], words[-1][1])]
+
+    # For each word from which the rest can be read as values: the first of them, and the word after it.
+    readings: dict[int, tuple[Span, int] | None] = {len(words): None}
+    for first in reversed(range(len(words))):
+        stops = filter(readings.__contains__, range(first + 1, first + _MOST_GROUPS + 1))
+        for kind, stop in product(_STRICTEST_FIRST, stops):
+            value = Span(kind, words[first][0], words[stop - 1][1])
+            if is_plausible(kind, text[value.start : value.end]):
+                readings[first] = value, stop
+                break
+
+    values, at = [], 0
+    while readings.get(at):
+        value, at = readings[at]
+        values.append(value)
+    return values if any(value.kind == span.kind for value in values) else []
+
+
 def luhn_remainder(digits: str) -> int:
     """0 if the last of the ``digits`` is the right check digit."""
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10

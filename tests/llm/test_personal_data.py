@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from tariffmill.llm.pii import network
 from tariffmill.llm.pii.crf import best_paths, likelihood_gradients, may_have_tags
 from tariffmill.llm.pii.detection import find_personal_data, masked, train_on_labels, train_on_patterns
-from tariffmill.llm.pii.examples import weak_example
-from tariffmill.llm.pii.patterns import Span, pattern_spans
+from tariffmill.llm.pii.examples import invented_value, weak_example
+from tariffmill.llm.pii.patterns import KINDS, Span, pattern_spans, plausible_values
 from tariffmill.llm.pii.tagger import Training
 from tests.llm.corpus import documents, numbered, prose
 from tests.support import frame, in_order, rows_of
@@ -53,6 +53,24 @@ def test_patterns_match_as_the_plain_expressions_do(text):
 
 def test_very_long_runs_take_linear_time():
     assert pattern_spans("a" * 10**6 + " " + "7" * 10**6 + ".1.1.1 " + "@a" * 10**5) == []
+    assert plausible_values("@a" * 10**5, Span("email", 0, 2 * 10**5)) == []
+    assert len(plausible_values("202-555-0147 " * 10**4, Span("phone", 0, 13 * 10**4))) == 10**4
+
+
+@pytest.mark.parametrize(
+    ("kind", "text", "expected"),
+    [
+        ("phone", " (202) 555-0147\n", [("phone", "(202) 555-0147")]),
+        ("card", "4111 1111 1111 1111 202-555-0147", [("card", "4111 1111 1111 1111"), ("phone", "202-555-0147")]),
+        ("card", "4111 1111 1111 1112", []),
+        ("card", "1000 2000 3000 4000 5000 6000", []),
+        ("phone", "0912391d7d2165884", []),
+        ("badge", " ", []),
+    ],
+)
+def test_a_marked_stretch_is_read_as_the_values_that_make_it_up(kind, text, expected):
+    values = plausible_values(text, Span(kind, 0, len(text)))
+    assert [(value.kind, text[value.start : value.end]) for value in values] == expected
 
 
 def test_the_field_agrees_with_listing_all_paths():
@@ -108,6 +126,8 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_text_alone(spark, t
         ("😀 ana@example.org and 10.0.0.1", "😀 <email> and <ip>", [True, True]),
         ("call (202) 555-0147 or +1 202 555 0148 now", "call <phone> or <phone> now", [False, True]),
         ("write to ana [at] example [dot] org today", "write to <email> today", [False]),
+        ("at +1 (202) 555-0147 192.168.100.200 now", "at <phone> <ip> now", [False, True]),
+        ("pay 4111111111111111 5555555555554444 now", "pay <card> <card> now", [False, False]),
         ("4111111111111111@example.org", "<email>", [True, True]),
         *((text, text, []) for text in (harmless, "", None, None)),
     ]
@@ -115,6 +135,16 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_text_alone(spark, t
     assert rows_of(found, "text", masked(F.col("text"), F.col("spans")), "spans.is_base") == in_order(cases)
 
 
+def test_values_side_by_side_are_told_apart(spark, tagger):
+    random, rows = Random(22), []
+    for kinds in [*product(KINDS, repeat=2)] * 30:
+        before, after = prose(random, 8), prose(random, 8)
+        values = " ".join(invented_value(kind, random) for kind in kinds)
+        rows.append((f"{before} {values} {after}", f"{before} <{kinds[0]}> <{kinds[1]}> {after}"))
+    found = find_personal_data(frame(spark, rows, "text string, expected string"), tagger)
+    assert found.where(masked(F.col("text"), F.col("spans")) == F.col("expected")).count() >= 0.9 * len(rows)
+
+
 def test_kinds_of_the_users_own_are_learnt_from_labelled_spans(spark):
     random, rows = Random(21), [(None, None), ("plain text", None)]
     for _ in range(200):

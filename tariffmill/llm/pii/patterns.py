@@ -46,8 +46,6 @@ def pattern_spans(text: str) -> list[Span]:
 
 def is_plausible(kind: str, value: str) -> bool:
     """Whether ``value``, however it is punctuated, could be of that kind. Kinds of the user's own always could."""
-    if kind in _NUMBERS and _HEXADECIMAL.search(value):
-        return False
     numbers = _DIGITS.findall(value)
     digits = "".join(numbers)
     match kind:
@@ -68,8 +66,8 @@ def plausible_values(text: str, span: Span) -> list[Span]:
     Those must leave no word over, and one of them must be of the span's kind.
     """
     words = [word.span() for word in _WORD.finditer(text, span.start, span.end)]
-    if words and is_plausible(span.kind, text[words[0][0] : words[-1][1]]):
-        return [Span(span.kind, words[0][0], words[-1][1])]
+    if words and _is_value(text, whole := Span(span.kind, words[0][0], words[-1][1])):
+        return [whole]
 
     # For each word from which the rest can be read as values: the first of them, and the word after it.
     readings: dict[int, tuple[Span, int] | None] = {len(words): None}
@@ -77,7 +75,7 @@ def plausible_values(text: str, span: Span) -> list[Span]:
         stops = filter(readings.__contains__, range(first + 1, first + _MOST_GROUPS + 1))
         for kind, stop in product(_STRICTEST_FIRST, stops):
             value = Span(kind, words[first][0], words[stop - 1][1])
-            if is_plausible(kind, text[value.start : value.end]):
+            if _is_value(text, value):
                 readings[first] = value, stop
                 break
 
@@ -93,6 +91,13 @@ def luhn_remainder(digits: str) -> int:
     return sum(sum(divmod(int(digit) << place % 2, 10)) for place, digit in enumerate(reversed(digits))) % 10
 
 
+def _is_value(text: str, span: Span) -> bool:
+    """Whether ``span`` is plausible and, if a number, no piece of a hexadecimal string such as a checksum."""
+    if span.kind in _NUMBERS and _HEXADECIMAL.search(text, max(span.start - 1, 0), span.end + 1):
+        return False
+    return is_plausible(span.kind, text[span.start : span.end])
+
+
 def _addresses(text: str) -> Iterator[Span]:
     """Find each domain first and the mailbox backwards from it, which spares trying every word as a mailbox."""
     taken = 0

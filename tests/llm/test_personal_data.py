@@ -73,6 +73,12 @@ def test_a_marked_stretch_is_read_as_the_values_that_make_it_up(kind, text, expe
     assert [(value.kind, text[value.start : value.end]) for value in values] == expected
 
 
+def test_digits_inside_a_checksum_are_no_number():
+    span = Span("phone", 3, 13)
+    assert plausible_values("9fe2025550147", span) == plausible_values("id 2025550147c0", span) == []
+    assert plausible_values("to 2025550147.", span) == [span]
+
+
 def test_the_field_agrees_with_listing_all_paths():
     random = np.random.default_rng(15)
     scores, transitions = random.normal(size=(4, 3, 100)), random.normal(size=(3, 3))

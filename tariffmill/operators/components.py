@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.operators.lookups import as_lookup
-from tariffmill.storage.scratch import materialise
+from tariffmill.storage.scratch import Passes, materialise
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -21,9 +21,12 @@ def component_roots(links: DataFrame) -> DataFrame:
     edges = links.where(F.col(one) != F.col(other)).select(
         F.greatest(one, other).alias("node"), F.least(one, other).alias("root"), F.lit(True).alias("moved")
     )
-    edges = materialise(edges.distinct())
+    passes = Passes(links.sparkSession)
+    with passes.next():
+        edges = materialise(edges.distinct())
     while not edges.where("moved").isEmpty():
-        edges = materialise(_contract(edges))
+        with passes.next():
+            edges = materialise(_contract(edges))
     return edges.select("node", "root")
 
 

@@ -10,14 +10,13 @@ pass per block that it crosses, not one per link.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.operators.lookups import as_lookup
 from tariffmill.operators.running import SLICE, ordered_slices
-from tariffmill.storage.scratch import materialise
+from tariffmill.storage.scratch import Passes, materialise, new_folder
 
 CLAIMS_PER_BLOCK = 200_000
 
@@ -29,14 +28,16 @@ def refused_requests(
 
     Keys with a single claimant may be left out. A block holds whole requests, about ``claims_per_block`` claims.
     """
-    open_claims, refused = claims.count(), [claims.select(*request).where(F.lit(False))]
+    spark, open_claims = claims.sparkSession, claims.count()
     state = claims.select(*request, F.col(key).alias("key"), F.lit("open").alias("verdict"))
     state = ordered_slices(state, request, math.ceil(open_claims / claims_per_block)).withColumnRenamed(SLICE, "block")
+    passes, refused = Passes(spark), new_folder(spark).path
     while open_claims:
-        state = materialise(_settle_blocks(state, list(request)))
-        refused.append(state.where(F.col("verdict") == "refused").select(*request))
+        with passes.next():
+            state = materialise(_settle_blocks(state, list(request)))
+        state.where(F.col("verdict") == "refused").select(*request).write.parquet(refused, mode="append")
         open_claims = state.where(F.col("verdict") == "open").count()
-    return reduce(DataFrame.union, refused).distinct()
+    return spark.read.schema(claims.select(*request).schema).parquet(refused).distinct()
 
 
 def _settle_blocks(state: DataFrame, request: list[str]) -> DataFrame:

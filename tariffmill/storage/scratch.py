@@ -47,6 +47,28 @@ def scratch_scope(spark: SparkSession) -> Iterator[Folder]:
         folder._file_system.delete(folder._location, True)
 
 
+class Passes:
+    """The intermediate results of a loop in which each pass reads only the one before. Two are on disk at most."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._latest: Folder | None = None
+
+    @contextmanager
+    def next(self) -> Iterator[None]:
+        """Take the results made inside the block. Those of the pass before are removed once it has succeeded."""
+        folder = new_folder(self._spark)
+        token = _scope.set(folder)
+        try:
+            yield
+        finally:
+            _scope.reset(token)
+        previous, self._latest = self._latest, folder
+        if previous is not None:
+            previous._file_system.cancelDeleteOnExit(previous._location)
+            previous._file_system.delete(previous._location, True)
+
+
 def materialise(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, which cuts their lineage.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.schemas import INT, LONG, TEXT, schema_of
 from tariffmill.storage.folder import Folder
-from tariffmill.storage.scratch import materialise, new_folder, scratch_scope, shared_root
+from tariffmill.storage.scratch import Passes, materialise, new_folder, scratch_scope, shared_root
 from tariffmill.storage.table import Table
 from tests.support import failing, frame, rows_of, stopped_at
 
@@ -128,6 +128,19 @@ def test_a_scope_removes_just_its_own_intermediate_results(spark, shared_folder)
     assert lasting.exists() and not stored.exists()
 
 
+def test_a_pass_replaces_the_one_before_only_once_it_has_succeeded(spark):
+    passes = Passes(spark)
+    with passes.next():
+        first = materialise(spark.range(1, numPartitions=1))
+    (stored,) = (Path(name.removeprefix("file://")) for name in first.inputFiles())
+    between = new_folder(spark)
+    with pytest.raises(InterruptedError), passes.next():
+        raise InterruptedError
+    with passes.next():
+        second = materialise(first.withColumn("id", F.col("id") + 1))
+    assert rows_of(second) == [(1,)] and between.exists() and not stored.exists()
+
+
 def test_a_cluster_must_name_a_shared_folder(spark):
     with patch.object(type(spark.conf), "get", return_value=None), patch.object(spark.sparkContext, "master", "yarn"):
         with patch.object(spark.sparkContext, "getCheckpointDir", return_value=None):

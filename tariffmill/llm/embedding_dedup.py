@@ -4,6 +4,7 @@ Exact copies are folded into one vector with a count. Each different vector then
 guest in the next nearest ones, so that pairs which straddle a border still meet. A cell's residents are multiplied with
 all its vectors in tiles of bounded size, and a crowded cell is as many tiles as it takes. A tile hands on one row per
 linked vector, with its number of links and the lowest vector that it is connected to; pairs are never listed.
+Tiles are compared in waves, so that the copies of the vectors are never all on disk at once.
 """
 
 from dataclasses import dataclass
@@ -21,9 +22,11 @@ from tariffmill.llm.kmeans import NO_CELL, cells_in_reach, fit_centroids, unit_r
 from tariffmill.llm.sampling import draw, lowest_draws
 from tariffmill.operators.components import component_roots
 from tariffmill.operators.lookups import as_lookup, join_groups
-from tariffmill.storage.scratch import materialise
+from tariffmill.storage.scratch import Passes, materialise, new_folder, release_shuffles
 
 _CELL = ["scope", "dimensions", "cell"]
+_TILE = [*_CELL, "resident_block", "guest_block"]
+_LINKED = "node struct<id:long,tag:long>, root struct<id:long,tag:long>, links long"
 _RESIDENTS_AT_ONCE = 256
 
 
@@ -34,7 +37,8 @@ class CellIndex:
     There are as many cells as the square root of the most vectors that can be compared with each other, up to
     ``max_cells``. They are fitted on ``sample_per_cell`` vectors each, but on no more than ``sample_values`` numbers
     in all. Every vector joins its ``probes`` nearest cells, except those too far off to hold a partner; more probes
-    miss fewer links. A tile has up to about ``tile_rows`` vectors on each side, which never changes the result.
+    miss fewer links. A tile has up to about ``tile_rows`` vectors on each side, and a wave of tiles shuffles about
+    ``wave_copies`` times as many vectors as there are. Neither changes the result.
     """
 
     probes: int = 8
@@ -42,6 +46,7 @@ class CellIndex:
     sample_per_cell: int = 64
     sample_values: int = 2**23
     tile_rows: int = 4096
+    wave_copies: int = 2
 
 
 def embedding_groups(
@@ -61,36 +66,18 @@ def embedding_groups(
     scope = F.col(within) if within else F.lit(0)
     is_usable = scope.isNotNull() & is_finite_vector(vector) & F.exists(vector, lambda component: component != 0)
     content = F.struct(F.xxhash64(scope, vector).alias("high"), F.xxhash64(vector, scope).alias("low"))
-    rows = materialise(
-        embeddings.select(
-            "vec_id",
-            row_key("vec_id", content["high"]).alias("node"),
-            F.when(is_usable, content).alias("content"),
-            lane_of(embeddings, "vec_id").alias("lane"),
-            scope.alias("scope"),
-            vector.alias("vector"),
-        )
-    )
-    usable = rows.where(F.col("content").isNotNull())
-    distinct = materialise(
-        usable.groupBy("scope", "vector")
-        .agg(F.min("node.id").alias("id"), F.min("node.tag").alias("tag"), F.count("*").alias("copies"))
-        .withColumn("dimensions", F.size("vector"))
+    keyed = embeddings.select(
+        "vec_id",
+        row_key("vec_id", content["high"]).alias("node"),
+        F.when(is_usable, content).alias("content"),
+        lane_of(embeddings, "vec_id").alias("lane"),
+        scope.alias("scope"),
+        vector.alias("vector"),
     )
+    found = _linked_vectors(_assign(keyed.where(F.col("content").isNotNull()), threshold, index), threshold, index)
 
-    def compare(tile: pa.Table) -> pa.Table:
-        return _compare_tile(tile, threshold)
-
-    sizes = distinct.groupBy("scope", "dimensions").count()
-    total, largest = sizes.agg(F.sum("count"), F.max(F.struct("count", "dimensions"))).first()
-    assigned = _with_cells(distinct, *largest, threshold, index) if total else distinct.withColumn("cells", F.lit([0]))
-    # No tile is much more than one task's share of all vectors.
-    even_share = max((total or 0) * index.probes // shuffle_partitions(distinct), _RESIDENTS_AT_ONCE)
-    found = materialise(
-        _tiles(assigned, min(index.tile_rows, even_share))
-        .groupBy(*_CELL, "resident_block", "guest_block")
-        .applyInArrow(compare, "node struct<id:long,tag:long>, root struct<id:long,tag:long>, links long")
-    )
+    rows = materialise(keyed.drop("scope", "vector"))
+    usable = rows.where(F.col("content").isNotNull())
     degrees = found.groupBy(F.col("node").alias("leader")).agg(F.sum("links").alias("links"))
     roots = component_roots(found.select("node", "root")).withColumnRenamed("node", "leader")
     groups = group_lanes(usable, "content", "node").join(degrees, "leader", "left").join(roots, "leader", "left")
@@ -104,8 +91,24 @@ def embedding_groups(
     )
 
 
-def _with_cells(distinct: DataFrame, most: int, dimensions: int, threshold: float, index: CellIndex) -> DataFrame:
-    """Fit centroids for the ``most`` comparable vectors, and add each vector's ``cells``, its own first."""
+def _assign(usable: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """Store each different vector once, with its lowest ``id``, its number of ``copies`` and its ``cells``."""
+    passes = Passes(usable.sparkSession)
+    with passes.next():
+        distinct = materialise(
+            usable.groupBy("scope", "vector")
+            .agg(F.min("node.id").alias("id"), F.min("node.tag").alias("tag"), F.count("*").alias("copies"))
+            .withColumn("dimensions", F.size("vector"))
+        )
+    release_shuffles(usable.sparkSession)
+    largest = distinct.groupBy("scope", "dimensions").count().agg(F.max(F.struct("count", "dimensions"))).first()[0]
+    cells = _fit_cells(distinct, *largest, threshold, index) if largest else F.lit([0])
+    with passes.next():
+        return materialise(distinct.withColumn("cells", cells))
+
+
+def _fit_cells(distinct: DataFrame, most: int, dimensions: int, threshold: float, index: CellIndex) -> Column:
+    """Fit centroids for the ``most`` comparable vectors, and give each vector's cells, its own first."""
     cells = min(ceil(sqrt(most)), index.max_cells)
     sample_rows = max(min(cells * index.sample_per_cell, index.sample_values // dimensions), 1)
     eligible = distinct.where(F.col("dimensions") == dimensions)
@@ -117,7 +120,26 @@ def _with_cells(distinct: DataFrame, most: int, dimensions: int, threshold: floa
         nearest = cells_in_reach(unit_rows(as_matrix(vectors, dimensions)), centroids, index.probes, threshold)
         return pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
 
-    return materialise(distinct.withColumn("cells", assign("vector")))
+    return assign("vector")
+
+
+def _linked_vectors(assigned: DataFrame, threshold: float, index: CellIndex) -> DataFrame:
+    """What :func:`_compare_tile` finds in all tiles. Each wave is stored, and its shuffle freed, before the next."""
+    spark, total = assigned.sparkSession, max(assigned.count(), 1)
+    # No tile is much more than one task's share of all vectors.
+    even_share = max(total * index.probes // shuffle_partitions(assigned), _RESIDENTS_AT_ONCE)
+    tiles = _tiles(assigned, min(index.tile_rows, even_share))
+    waves = max(round(tiles.count() / (total * index.wave_copies)), 1)
+
+    def compare(tile: pa.Table) -> pa.Table:
+        return _compare_tile(tile, threshold)
+
+    found = new_folder(spark).path
+    for wave in range(waves):
+        some = tiles.where(F.pmod(F.xxhash64(*_TILE), F.lit(waves)) == wave)
+        some.groupBy(*_TILE).applyInArrow(compare, _LINKED).write.parquet(found, mode="append")
+        release_shuffles(spark)
+    return spark.read.schema(_LINKED).parquet(found)
 
 
 def _tiles(assigned: DataFrame, tile_rows: int) -> DataFrame:

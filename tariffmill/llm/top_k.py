@@ -1,11 +1,13 @@
 """Exact top-k search by integer inner product, with the pruning of :mod:`~tariffmill.llm.block_index`.
 
 Neither side is broadcast, because both can grow. Candidates are cut into shards and queries into batches, and a task
-of bounded size searches one shard for one batch. A few shards are searched first. Each query then takes its kth hit
-from there to all the others, which prune against it and hand on only what beats it.
+of bounded size searches one shard for one batch. Shards are searched in waves, so that the copies which this takes are
+never all on disk at once. Each query carries its kth hit into the next wave, which prunes against it and hands on only
+what beats it.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 from math import ceil, isqrt
 
 import numpy as np
@@ -17,7 +19,7 @@ from tariffmill.llm.batches import as_matrix
 from tariffmill.llm.block_index import NO_SCORE, BlockIndex, fastest_exact_type
 from tariffmill.llm.columns import is_finite_vector
 from tariffmill.llm.groups import shuffle_partitions
-from tariffmill.storage.scratch import materialise
+from tariffmill.storage.scratch import Passes, materialise, release_shuffles
 
 _QUERY, _TILE = ["query_id", "query_tag"], ["shard", "batch"]
 _QUERIES_AT_ONCE = 1024
@@ -70,12 +72,14 @@ def search(queries: DataFrame, candidates: DataFrame, k: int, tiling: Tiling = T
             "query_id long, query_tag long, vec_id long, score long",
         )
 
-    pilots = isqrt(shards)
-    best = _best(hits(asked, range(pilots)), k)
-    if shards > pilots:
-        best = materialise(best)
+    first, *later = _waves(shards, batches, shuffle_partitions(queries))
+    best, passes = _best(hits(asked, first), k), Passes(queries.sparkSession)
+    for wave in later:
+        with passes.next():
+            best = materialise(best)
+        release_shuffles(queries.sparkSession)
         kth = best.where(F.col("rank") == k).select(*_QUERY, "vec_id", "score").toDF(*_QUERY, "kth_id", "kth_score")
-        best = _best(best.drop("rank").union(hits(asked.join(kth, _QUERY, "left"), range(pilots, shards))), k)
+        best = _best(best.drop("rank").union(hits(asked.join(kth, _QUERY, "left"), wave)), k)
     return best.select("query_id", "rank", "vec_id", "score")
 
 
@@ -91,6 +95,15 @@ def _batch_count(queries: DataFrame, shards: int, tiling: Tiling) -> int:
     return max(ceil(count / tiling.batch_rows), to_keep_busy, 1)
 
 
+def _waves(shards: int, batches: int, tasks: int) -> list[range]:
+    """The shards of each wave. The first has only a few, because it has no kth hits to prune against.
+
+    A wave has about as many tiles as there are shards, which is one copy of the candidates, or else one for each task.
+    """
+    step = ceil(max(shards, tasks) / batches)
+    return [range(*ends) for ends in pairwise([0, *range(min(isqrt(shards), step), shards, step), shards])]
+
+
 def _each(numbers: range) -> Column:
     return F.explode(F.sequence(F.lit(numbers[0]).cast("long"), F.lit(numbers[-1])))
 

@@ -6,6 +6,8 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tariffmill.llm import top_k
@@ -36,6 +38,13 @@ def test_shards_and_batches_give_the_exact_best_with_ties_to_the_lower_id(large_
     assert rows_of(found) == all_scored(queries, rows, k)
 
 
+@given(st.integers(1, 5000), st.integers(1, 500), st.integers(1, 500))
+def test_waves_take_every_shard_once_and_have_a_bounded_number_of_tiles(shards, batches, tasks):
+    waves = top_k._waves(shards, batches, tasks)
+    assert [shard for wave in waves for shard in wave] == list(range(shards))
+    assert all(0 < len(wave) * batches < max(shards, tasks) + batches for wave in waves)
+
+
 def test_most_blocks_are_never_scored_when_similar_vectors_have_near_ids():
     random = np.random.default_rng(10)
     weights = np.repeat(20 * np.eye(40), 50, axis=0) + random.integers(-1, 2, (2000, 40))

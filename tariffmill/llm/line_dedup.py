@@ -18,12 +18,13 @@ from xxhash import xxh3_64_intdigest
 
 from tariffmill.llm.batches import costly_udf, piecewise_udf
 from tariffmill.llm.columns import document_key, free_name, whole_text, with_findings
-from tariffmill.llm.groups import group_lanes, lane_of
+from tariffmill.llm.groups import group_lanes, lane_of, shuffle_partitions
 from tariffmill.llm.patience import copied_positions
-from tariffmill.operators.lookups import join_groups
+from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.storage.scratch import materialise
 
 _LINES = pa.list_(pa.struct({"line": pa.int64(), "chars": pa.int32(), "places": pa.list_(pa.int32())}))
+_PAIRS_PER_LANE = 4096
 
 
 def remove_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_holders: int = 20) -> DataFrame:
@@ -59,9 +60,10 @@ def drop_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_hol
 def _with_cuts(documents: DataFrame, cut: str, min_block_chars: int, rare_holders: int) -> DataFrame:
     """Replace ``text``, and add what :func:`_cut` returns as the column ``cut``."""
     shared = _shared_lines(documents)
+    pairs = materialise(_overlapping_pairs(shared, min_block_chars, rare_holders))
     places = _copied_places(F.struct("common", "lengths"), min_block_chars)
     copied = (
-        _common_lines(_overlapping_pairs(shared, min_block_chars, rare_holders), shared)
+        _common_lines(*_in_lanes(pairs, shared))
         .select(F.col("later").alias("key"), F.explode(places).alias("place"))
         .groupBy("key")
         .agg(F.collect_set("place").alias("places"))
@@ -98,6 +100,24 @@ def _overlapping_pairs(shared: DataFrame, min_block_chars: int, rare_holders: in
     )
 
 
+def _in_lanes(pairs: DataFrame, shared: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Salt both tables with a ``lane``, because one earlier document may be the origin of a large part of the corpus.
+
+    Its pairs are dealt over several lanes, each of which gets a copy of its lines. Any other document has only lane 0.
+    """
+    tasks = shuffle_partitions(pairs)
+    lanes = F.least(F.ceil(F.count("*") / _PAIRS_PER_LANE), F.lit(tasks)).alias("lanes")
+    busy = as_lookup(pairs.groupBy("earlier").agg(lanes).where(F.col("lanes") > 1))
+    lane = F.zeroifnull(F.pmod(F.xxhash64("later"), "lanes"))
+    dealt = join_groups(pairs, busy, ["earlier"], "left").select(*pairs.columns, lane.alias("lane"))
+    copies = (
+        shared.join(busy.withColumnRenamed("earlier", "key"), "key")
+        .repartition(tasks, "key", "line")
+        .select(*shared.columns, F.explode(F.sequence(F.lit(1), F.col("lanes") - 1)).alias("lane"))
+    )
+    return dealt, shared.withColumn("lane", F.lit(0)).unionByName(copies)
+
+
 def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     """List each pair's common lines with their places on both sides.
 
@@ -107,9 +127,15 @@ def _common_lines(pairs: DataFrame, shared: DataFrame) -> DataFrame:
     def in_turn(one: str, other: str) -> Column:
         return F.when(F.col("lengths.later") <= F.col("lengths.earlier"), F.col(one)).otherwise(F.col(other))
 
-    sides = pairs.withColumns({"shorter": in_turn("later", "earlier"), "longer": in_turn("earlier", "later")})
-    asked = shared.select(F.col("key").alias("shorter"), "line", "chars", F.col("places").alias("in_shorter"))
-    answers = shared.select(F.col("key").alias("longer"), "line", F.col("places").alias("in_longer"))
+    def copy_of(document: str, lane: Column) -> Column:
+        return F.col(document).withField("lane", lane.cast("int"))
+
+    sides = pairs.withColumns(
+        {"own": copy_of("later", F.lit(0)), "origin": copy_of("earlier", F.col("lane"))}
+    ).withColumns({"shorter": in_turn("own", "origin"), "longer": in_turn("origin", "own")})
+    holder = copy_of("key", F.col("lane"))
+    asked = shared.select(holder.alias("shorter"), "line", "chars", F.col("places").alias("in_shorter"))
+    answers = shared.select(holder.alias("longer"), "line", F.col("places").alias("in_longer"))
     line = F.struct(
         "chars", in_turn("in_shorter", "in_longer").alias("later"), in_turn("in_longer", "in_shorter").alias("earlier")
     )

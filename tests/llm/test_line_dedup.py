@@ -2,10 +2,12 @@
 
 from itertools import pairwise
 from random import Random
+from unittest.mock import patch
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from tariffmill.llm import line_dedup
 from tariffmill.llm.line_dedup import drop_common_blocks, remove_common_blocks
 from tariffmill.llm.patience import align, copied_positions
 from tests.llm.corpus import documents, numbered
@@ -140,6 +142,20 @@ def test_aligning_only_the_common_lines_equals_aligning_whole_documents(large_sc
     assert 30 < sum(map(str.__ne__, texts, expected)) < 150
     cleaned = remove_common_blocks(numbered(large_scale, texts), min_block_chars=20, rare_holders=4)
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
+    with patch.object(line_dedup, "_PAIRS_PER_LANE", 2):
+        salted = remove_common_blocks(numbered(large_scale, texts), min_block_chars=20, rare_holders=4)
+    assert rows_of(salted, "doc_id", "text") == list(enumerate(expected))
+
+
+def test_the_partners_of_a_much_copied_document_are_dealt_over_lanes_that_each_have_its_lines(large_scale):
+    shared = line_dedup._shared_lines(numbered(large_scale, ["Often.\nCopied."] * 401 + ["Copied once."] * 2))
+    with patch.object(line_dedup, "_PAIRS_PER_LANE", 100):
+        pairs, lines = line_dedup._in_lanes(line_dedup._overlapping_pairs(shared, 10, 20), shared)
+    dealt = rows_of(pairs.groupBy("earlier.id", "lane").count())
+    assert [lane[:2] for lane in dealt] == [(0, 0), (0, 1), (0, 2), (0, 3), (401, 0)]
+    assert max(count for *_, count in dealt) < 130
+    origins = lines.where("key.id in (0, 401)").groupBy("key.id", "lane").count()
+    assert rows_of(origins) == [(0, 0, 2), (0, 1, 2), (0, 2, 2), (0, 3, 2), (401, 0, 1)]
 
 
 def test_groups_far_larger_than_a_rare_line_and_very_long_documents_are_cleaned(spark):

@@ -8,7 +8,7 @@ lowest neighbour. Chains halve at every pass, and no node's neighbours are ever
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.operators.lookups import as_lookup
+from tariffmill.operators.hot_keys import join_spread
 from tariffmill.storage.scratch import Passes, materialise
 
 
@@ -31,11 +31,11 @@ def component_roots(links: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame) -> DataFrame:
-    lowest = as_lookup(edges.groupBy("node").agg(F.min("root").alias("parent")))
+    lowest = materialise(edges.groupBy("node").agg(F.min("root").alias("parent")))
+    ancestors = materialise(join_spread(lowest, lowest.toDF("parent", "grandparent"), ["parent"], ["node"], "left"))
     is_extra = F.col("root") != F.col("parent")
     return (
-        edges.join(lowest, "node")
-        .join(lowest.toDF("parent", "grandparent"), "parent", "left")
+        join_spread(edges, ancestors, ["node"], salt=["root"])
         .groupBy(
             F.when(is_extra, F.col("root")).otherwise(F.col("node")).alias("node"),
             F.coalesce("grandparent", "parent").alias("root"),

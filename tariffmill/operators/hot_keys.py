@@ -5,11 +5,13 @@ rows are spread over tasks: every row is processed, and no result depends on wha
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.operators.lookups import as_lookup, fits_broadcast, join_groups, listed
+from tariffmill.schemas import LONG, schema_of
 
 SAMPLE_SETTING = "spark.tariffmill.hotKeySampleFraction"
 _DEFAULT_FRACTION = 0.001
@@ -45,6 +47,27 @@ def with_lowest(rows: DataFrame, key: str, value: Column | str) -> DataFrame:
     return marked.unionByName(join_groups(hot, as_lookup(hot.groupBy(key).agg(F.min(value).alias("lowest"))), [key]))
 
 
+def join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner or left :func:`~tariffmill.operators.lookups.join_groups` with a stored ``table`` of any size.
+
+    It is broadcast if it measures small enough. Otherwise the rows of each hot key are dealt, by their ``salt``
+    columns, over its share of the tasks, and each of those gets a copy of its entries. Both sides' keys have one type.
+    """
+    if fits_broadcast(table):
+        return join_groups(rows, F.broadcast(table), keys, how)
+    group = F.struct(*keys)
+    hot, lanes = F.broadcast(_hot_lanes(rows, group)), F.coalesce("_lanes", F.lit(1))
+
+    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
+        return side.join(hot, F.xxhash64(group) == F.col("_digest"), "left").select(*side.columns, lane.alias("_lane"))
+
+    dealt = with_lane(rows, F.pmod(F.xxhash64(*salt), lanes))
+    copied = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return join_groups(dealt, copied, [*keys, "_lane"], how).drop("_lane")
+
+
 def with_standing(
     rows: DataFrame,
     key: str,
@@ -97,7 +120,15 @@ def _sample_fraction(rows: DataFrame) -> float:
     return float(rows.sparkSession.conf.get(SAMPLE_SETTING, str(_DEFAULT_FRACTION)))
 
 
-def _hot_digests(sampled: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+def _hot_lanes(rows: DataFrame, key: Column) -> DataFrame:
+    """Share a shuffle's partitions out, as ``_lanes``, among the :func:`_hot_digests` by their numbers of rows."""
+    seen = _hot_digests(rows.sample(_sample_fraction(rows), seed=0), key, F.count("*")).collect()
+    tasks, total = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), sum(count for _, count in seen)
+    shares = [(digest, ceil(tasks * count / total)) for digest, count in seen]
+    return listed(rows.sparkSession, shares, schema_of(_digest=LONG, _lanes=LONG))
+
+
+def _hot_digests(sampled: DataFrame, key: Column | str, *aggregates: Column) -> DataFrame:
     """The hashes of at most 10,000 keys. Any other has under about 10,000 rows, or under a 10,000th of all rows."""
     return (
         sampled.groupBy(F.xxhash64(key).alias("_digest"))

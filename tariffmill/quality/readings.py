@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tariffmill.charging.charges import PEER_GROUP, describe
 from tariffmill.functions.text import first_label
-from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.operators.hot_keys import join_spread
+from tariffmill.operators.lookups import join_groups
 from tariffmill.operators.ranks import nearest_rank, number_band, values_at
 from tariffmill.storage.scratch import materialise
 
@@ -20,7 +21,7 @@ def outlying_readings(records: DataFrame, spreads: float = 3.0, min_peers: int =
     value, reach = F.col("consumo"), spreads * (F.col("q3") - F.col("q1"))
     side = first_label({"high": value > F.col("q3") + reach, "low": value < F.col("q1") - reach})
     return (
-        join_groups(readings, as_lookup(quartiles), PEER_GROUP)
+        join_spread(readings, materialise(quartiles), PEER_GROUP, salt=["file_no", "line_no"])
         .select("file_no", "line_no", "id", *PEER_GROUP, "consumo", "q1", "q3", side.alias("side"))
         .where(F.col("side").isNotNull())
     )

@@ -9,7 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tariffmill.functions.delimited import split_fields, unquote
-from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.operators.hot_keys import join_spread
+from tariffmill.operators.lookups import as_lookup
+from tariffmill.storage.scratch import materialise
 
 # Each record column and its name in a header.
 HEADER_NAMES = {"id": "id", "anio": "año", "destino": "destino", "estrato": "estrato", "consumo": "consumo"}
@@ -85,4 +87,4 @@ def file_headers(lines: DataFrame) -> DataFrame:
 
 def with_headers(lines: DataFrame) -> DataFrame:
     """Give each row of a table of ``file_no``, ``line_no`` and ``line_text`` its file's header."""
-    return join_groups(lines, as_lookup(file_layouts(lines)), ["file_no"])
+    return join_spread(lines, materialise(file_layouts(lines)), ["file_no"], salt=["line_no"])

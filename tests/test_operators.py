@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tariffmill.loading.batches import Batching
 from tariffmill.operators.components import component_roots
 from tariffmill.operators.first_come import refused_requests
-from tariffmill.operators.hot_keys import drop_single_keys, split_hot_keys, with_lowest, with_standing
+from tariffmill.operators.hot_keys import drop_single_keys, join_spread, split_hot_keys, with_lowest, with_standing
 from tariffmill.operators.lookups import BROADCAST_SETTING, fits_broadcast, join_groups, narrow_down
 from tariffmill.operators.ranks import nearest_rank, number_band, text_band, values_at
 from tariffmill.operators.running import with_running
@@ -126,6 +126,17 @@ def test_components_of_a_long_chain_a_star_and_random_links(large_scale):
     assert rows_of(roots) == sorted((node, min(group)) for node, group in groups.items() if node != min(group))
 
 
+@pytest.mark.parametrize("hot", ["hot", None])
+def test_a_table_too_large_to_broadcast_meets_a_hot_key_in_all_tasks(large_scale, hot):
+    keys = [hot] * 400 + ["twice", "unknown"]
+    entries = [(hot, 1), ("twice", 2), ("twice", 3), ("unused", 4)]
+    rows, table = frame(large_scale, enumerate(keys), "place long, key string"), "key string, amount long"
+    joined = join_spread(rows, materialise(frame(large_scale, entries, table)), ["key"], ["place"], "left")
+    others = [(400, "twice", 2), (400, "twice", 3), (401, "unknown", None)]
+    assert rows_of(joined) == [(place, hot, 1) for place in range(400)] + others
+    assert largest_task_share(joined) < 0.8
+
+
 @pytest.mark.parametrize("claims_per_block", [70, 10_000])
 def test_requests_are_served_in_order_and_refused_ones_block_nothing(spark, claims_per_block):
     chance = random.Random(7)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tariffmill.llm.columns import repeat_rows, row_key, whole_text, words
-from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.operators.hot_keys import join_spread
 from tariffmill.operators.running import with_running
 from tariffmill.storage.scratch import materialise
 
@@ -97,7 +97,7 @@ def _draw(documents: DataFrame, recipe: Recipe) -> DataFrame:
     seed = F.lit(recipe.seed)
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)).cast(_COPIES)
     laid_out = with_running(
-        join_groups(sized, as_lookup(targets), ["source"]).withColumn("expected", expected),
+        join_spread(sized, materialise(targets), ["source"], salt=["key"]).withColumn("expected", expected),
         {"through": "expected"},
         order_by=["size", F.xxhash64("key", seed), "key"],
         partition_by=["source"],

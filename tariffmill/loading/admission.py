@@ -8,7 +8,7 @@ from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.functions.text import first_label
 from tariffmill.loading.incremental import append_facts
-from tariffmill.operators.lookups import broadcast_if_small, join_groups
+from tariffmill.operators.hot_keys import join_spread
 from tariffmill.quality.files import DEFAULT_TOLERATED_PERCENT, find_resends, gate_files
 from tariffmill.storage.scratch import scratch_scope
 from tariffmill.warehouse.constraints import is_accepted
@@ -30,8 +30,9 @@ def admit_files(
         warehouse.file_decisions.replace(checked.withColumn("decision", decision))
 
     decisions = warehouse.file_decisions.read()
-    to_load = broadcast_if_small(decisions.where(F.col("decision") == "load").select("file_no"))
-    screened = append_facts(charge(join_groups(records, to_load, ["file_no"], "left_semi"), rules, sectors), warehouse)
+    to_load = decisions.where(F.col("decision") == "load").select("file_no")
+    admitted = join_spread(records, to_load, ["file_no"], salt=["line_no"])
+    screened = append_facts(charge(admitted, rules, sectors), warehouse)
     stored = screened.where(is_accepted()).groupBy("file_no")
     totals = stored.agg(F.count("*").alias("rows_stored"), sum_or_zero("calculated_rate").alias("stored_sum"))
     return decisions.join(totals, "file_no", "left").fillna(0)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tariffmill.operators.lookups import as_lookup
+from tariffmill.operators.hot_keys import join_spread
 from tariffmill.operators.running import SLICE, ordered_slices
 from tariffmill.storage.scratch import Passes, materialise, new_folder
 
@@ -69,5 +69,5 @@ def _settle_blocks(state: DataFrame, request: list[str]) -> DataFrame:
         .groupBy("key")
         .agg(F.min("block").alias("first_block"), F.bool_or(F.col("verdict") == "granted").alias("held"))
     )
-    undecided = state.where(F.col("verdict") == "open").join(as_lookup(key_states), "key")
+    undecided = join_spread(state.where(F.col("verdict") == "open"), materialise(key_states), ["key"], salt=request)
     return undecided.groupBy("block").applyInPandas(settle, state.schema)

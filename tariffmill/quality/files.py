@@ -7,8 +7,8 @@ from tariffmill.charging.charges import describe, lowest_billed, raw_charge, wit
 from tariffmill.charging.rules import Rules
 from tariffmill.functions.money import sum_or_zero
 from tariffmill.operators.components import component_roots
-from tariffmill.operators.hot_keys import with_lowest
-from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.operators.hot_keys import join_spread, with_lowest
+from tariffmill.operators.lookups import as_lookup
 from tariffmill.schemas import POSITION, READING, RECORD
 from tariffmill.storage.scratch import materialise
 from tariffmill.warehouse.constraints import is_invalid
@@ -110,10 +110,10 @@ def _group_by_fingerprint(records: DataFrame, seed: int) -> DataFrame:
 
 def _groups_are_alike(records: DataFrame, files: DataFrame) -> bool:
     """Whether every record of a group occurs in all the group's files, and equally often in each."""
-    suspects = as_lookup(files.where(F.col("copies") > 1).select("file_no", "original_file_no", "copies"))
+    suspects = materialise(files.where(F.col("copies") > 1).select("file_no", "original_file_no", "copies"))
     record_of_group = ["original_file_no", "copies", *RECORD.names]
     return (
-        join_groups(records, suspects, ["file_no"])
+        join_spread(records, suspects, ["file_no"], salt=["line_no"])
         .groupBy(*record_of_group, "file_no")
         .count()
         .groupBy(*record_of_group)

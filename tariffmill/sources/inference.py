@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tariffmill.functions.delimited import field_value, split_fields, unquote
 from tariffmill.functions.numbers import to_integer, to_number
-from tariffmill.operators.lookups import broadcast_if_small, join_groups
+from tariffmill.operators.hot_keys import join_spread
 from tariffmill.schemas import RECORD
 from tariffmill.sources.headers import HEADER_NAMES, file_headers, with_content
 from tariffmill.storage.scratch import materialise
@@ -24,7 +24,7 @@ def infer_column_types(lines: DataFrame) -> DataFrame:
 
     counts = (F.col("content") != F.col("header")) & (F.array_size("fields") == F.col("width"))
     observed = (
-        join_groups(with_content(lines), broadcast_if_small(headers), ["file_no"])
+        join_spread(with_content(lines), headers, ["file_no"], salt=["line_no"])
         .withColumn("fields", split_fields(F.col("content")))
         .select("file_no", F.posexplode_outer(F.when(counts, F.col("fields"))).alias("at", "field"))
         .withColumn("value", field_value(F.col("field")))

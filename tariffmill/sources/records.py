@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from tariffmill.functions.delimited import field_value, split_fields
 from tariffmill.functions.numbers import to_integer, to_number, to_spanish_number
 from tariffmill.functions.text import first_label
-from tariffmill.operators.lookups import as_lookup, join_groups
+from tariffmill.operators.hot_keys import join_spread
 from tariffmill.schemas import LINE, POSITION, QUARANTINE, RECORD
 from tariffmill.sources.headers import HEADER_NAMES, file_layouts, place_of, with_content
+from tariffmill.storage.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -97,8 +98,8 @@ def parse_spreadsheet_exports(lines: DataFrame) -> ParsedLines:
 
     An amount is read the Spanish way if it can be, so ``1.234`` is over a thousand; else with a decimal point.
     """
-    exports = as_lookup(file_layouts(lines, ";").dropna(subset="layout"))
-    headed = join_groups(lines, exports, ["file_no"])
+    exports = materialise(file_layouts(lines, ";").dropna(subset="layout"))
+    headed = join_spread(lines, exports, ["file_no"], salt=["line_no"])
     return parse_lines(headed, ";", lambda text: F.coalesce(to_spanish_number(text), to_number(text)))
 
 

@@ -2,14 +2,15 @@
 
 1. A shared rare line pairs a document with the first one that holds it, which finds the origin of a copy, and with
    the last one before it, which finds the previous version. That is two pairs per line at most, and never all pairs of
-   its holders. Frequent lines are weaker evidence: they lead to their first holder only, and only if those that lead
-   to the same document are long enough for a block. So groups of copies are found whatever their size.
+   its holders. Each shortest run of lines that is long enough for a block also leads to its first holder, however
+   many documents have it. So every common block is found, also one of frequent lines, in groups of any size.
 2. Each pair is aligned by patience diff, on nothing but the hashes and positions of the lines that it shares.
 3. Runs of lines that are aligned and consecutive on both sides go from the later document, and so do the runs that it
    has moved or repeated.
 """
 
 from collections.abc import Iterator
+from struct import pack
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,7 @@ from xxhash import xxh3_64_intdigest
 from tariffmill.llm.batches import costly_udf, piecewise_udf
 from tariffmill.llm.columns import document_key, free_name, whole_text, with_findings
 from tariffmill.llm.groups import group_lanes, lane_of, shuffle_partitions
-from tariffmill.llm.patience import copied_positions
+from tariffmill.llm.patience import copied_positions, shortest_blocks
 from tariffmill.operators.lookups import as_lookup, join_groups
 from tariffmill.storage.scratch import materialise
 
@@ -32,8 +33,8 @@ def remove_common_blocks(documents: DataFrame, min_block_chars: int = 50, rare_h
 
     Lines end at line feeds and are compared without the white space around them. Blank lines neither make nor break
     a block. A block goes if its lines have ``min_block_chars`` characters, so short lines that agree by chance stay.
-    A line is rare if no more than ``rare_holders`` documents have it. A line always stays in the first document that
-    has it, and one that is long enough for a block stays in no other, wherever and however often it stands there.
+    A line goes exactly if it lies in such a block that any earlier document has too, wherever and however often it
+    stands there. It is rare if no more than ``rare_holders`` documents have it, which does not change the result.
 
     Documents are ordered by ``doc_id``, null last, and different texts with one id by their hash. Rows that repeat
     both id and text are one document and get the same result. Null and empty texts stay as they are, with no lines.
@@ -83,20 +84,39 @@ def _shared_lines(documents: DataFrame) -> DataFrame:
     return materialise(held.join(holders.where(F.col("members") > 1), ["line", "lane"]).distinct().drop("lane"))
 
 
+def _shared_runs(shared: DataFrame, min_block_chars: int) -> DataFrame:
+    """One row for each document and shortest block of several ``shared`` lines, with its first holder as leader."""
+
+    def hashed(documents: pa.Array) -> pa.Array:
+        return pa.array([_run_hashes(lines.as_py(), min_block_chars) for lines in documents], pa.list_(pa.int64()))
+
+    runs = costly_udf(hashed, "array<long>")("lines")
+    listed = (
+        shared.groupBy("key", "length")
+        .agg(F.collect_list(F.struct("line", "chars", "places")).alias("lines"))
+        .where(F.array_min("lines.chars") < min_block_chars)
+    )
+    held = materialise(listed.select("key", "length", runs.alias("runs")))
+    held = held.select("key", "length", lane_of(shared, "key").alias("lane"), F.explode("runs").alias("run"))
+    holders = group_lanes(held.withColumn("holder", F.struct("key", "length")), "run", "holder")
+    return held.join(holders.where(F.col("members") > 1), ["run", "lane"]).select("key", "length", "leader")
+
+
 def _overlapping_pairs(shared: DataFrame, min_block_chars: int, rare_holders: int) -> DataFrame:
     is_rare = F.col("members") <= rare_holders
     previous = F.lag(F.struct("key", "length")).over(Window.partitionBy("line").orderBy("key.id", "key.tag"))
     return (
-        shared.union(shared.where(is_rare).withColumn("leader", previous))
+        shared.where(is_rare | (F.col("chars") >= min_block_chars))
+        .union(shared.where(is_rare).withColumn("leader", previous))
+        .select("key", "length", "leader")
+        .union(_shared_runs(shared, min_block_chars))
         .where(F.col("key") != F.col("leader.key"))
-        .groupBy(
+        .select(
             F.col("key").alias("later"),
             F.col("leader.key").alias("earlier"),
             F.struct(F.col("length").alias("later"), F.col("leader.length").alias("earlier")).alias("lengths"),
         )
-        .agg((F.bool_or(is_rare) | (F.sum(F.col("chars") * F.size("places")) >= min_block_chars)).alias("overlaps"))
-        .where("overlaps")
-        .drop("overlaps")
+        .distinct()
     )
 
 
@@ -158,6 +178,14 @@ def _distinct_lines(pieces: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.array(listed, _LINES)
 
 
+def _run_hashes(lines: list[dict], min_block_chars: int) -> list[int]:
+    """The different hashes of the shortest blocks that ``lines`` form. A block of one line has that line's already."""
+    at = {place: line for line in lines for place in line["places"]}
+    blocks = shortest_blocks({place: line["chars"] for place, line in at.items()}, min_block_chars)
+    runs = ([at[place]["line"] for place in range(start, stop)] for start, stop in blocks if stop - start > 1)
+    return list({xxh3_64_intdigest(pack(f"<{len(run)}q", *run)) - 2**63 for run in runs})
+
+
 def _copied_places(pair: Column, min_block_chars: int) -> Column:
     def copied(pairs: pa.Array) -> pa.Array:
         return pa.array([_align_pair(pair.as_py(), min_block_chars) for pair in pairs], pa.list_(pa.int32()))

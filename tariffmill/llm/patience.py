@@ -1,8 +1,8 @@
 """Patience diff: align two sequences on the items that occur just once in each."""
 
 from bisect import bisect_left
-from collections.abc import Hashable, Iterator, Sequence
-from itertools import groupby
+from collections.abc import Hashable, Iterator, Mapping, Sequence
+from itertools import groupby, product
 
 Match = tuple[int, int]
 Positions = dict[Hashable, list[int]]
@@ -14,31 +14,43 @@ def copied_positions(
     """The positions of ``one`` that lie in a block which ``other`` has too, and whose ``sizes`` reach ``min_block``.
 
     The blocks of the alignment come first. It keeps order and matches an item just once, so it misses blocks that were
-    moved or repeated. Each item that it leaves, the rarest first, therefore anchors a block at its first place in
-    ``other``, which grows over the equal neighbours that are left too.
+    moved or repeated. If it leaves a common item, the :func:`shortest_blocks` of both sides are compared, which finds
+    all the rest. Equal items must have equal sizes.
     """
     copied: set[int] = set()
     for block in _aligned_blocks(one, other):
         if sum(sizes[at] for at in block) >= min_block:
             copied.update(block)
 
-    def agrees(at: int, shift: int) -> bool:
-        return 0 <= at < len(one) and 0 <= at + shift < len(other) and at not in copied and one[at] == other[at + shift]
-
-    there = _positions(other, 0, len(other))
-    for _, anchor in sorted((len(there[item]), at) for at, item in enumerate(one) if item in there):
-        if anchor in copied:
-            continue
-        start, stop, shift = anchor, anchor + 1, there[one[anchor]][0] - anchor
-        while agrees(start - 1, shift):
-            start -= 1
-        while agrees(stop, shift):
-            stop += 1
-        if sum(sizes[start:stop]) >= min_block:
-            copied.update(range(start, stop))
+    common = set(one).intersection(other)
+    here = {at: sizes[at] for at, item in enumerate(one) if item in common}
+    if len(copied) < len(here):
+        size_of = dict(zip(one, sizes))
+        there = {at: size_of[item] for at, item in enumerate(other) if item in common}
+        held = {tuple(other[start:stop]) for start, stop in shortest_blocks(there, min_block)}
+        for start, stop in shortest_blocks(here, min_block):
+            if tuple(one[start:stop]) in held:
+                copied.update(range(start, stop))
     return sorted(copied)
 
 
+def shortest_blocks(sizes: Mapping[int, int], min_block: int) -> set[tuple[int, int]]:
+    """Start and stop of the shortest run that reaches ``min_block`` from each position of ``sizes``, in each direction.
+
+    A run has consecutive positions. Any block of that size is covered by the runs that lie inside it: the forward ones
+    leave only a tail that is too small, and the backward one from its end covers that.
+    """
+    blocks = set()
+    for origin, step in product(sizes, (1, -1)):
+        end, total = origin, sizes[origin]
+        while total < min_block and end + step in sizes:
+            end += step
+            total += sizes[end]
+        if total >= min_block:
+            blocks.add((min(origin, end), max(origin, end) + 1))
+    return blocks
+
+
 def align(one: Sequence[Hashable], other: Sequence[Hashable]) -> list[Match]:
     """The matched positions in ``one`` and ``other``, rising in both.
 

@@ -4,6 +4,7 @@ from itertools import pairwise
 from random import Random
 from unittest.mock import patch
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -46,9 +47,7 @@ def test_only_large_common_blocks_count_as_copied_and_every_large_item_does(one,
     }
     large = {at for at, item in enumerate(one) if item >= min_block and item in other}
     copied = set(copied_positions(one, other, sizes=one, min_block=min_block))
-    assert large <= copied <= in_common_block
-    if len(set(other)) == len(other):
-        assert copied == in_common_block
+    assert large <= copied == in_common_block
 
 
 def test_long_reversed_and_repeated_sequences_are_found_whole():
@@ -94,35 +93,13 @@ def test_copied_blocks_go_from_the_later_document_only(spark):
     assert rows_of(cleaned, "doc_id", "text", "n_lines", "n_removed_lines") == in_order(c[:1] + c[2:] for c in cases)
 
 
-def slowly_copied(lines: list[str], origin: list[str], min_chars: int) -> set[int]:
-    """The places of the long aligned blocks, and then of the widest stretch around each other line of ``origin``."""
-    blocks = {}
-    for index, (here, there) in enumerate(align(lines, origin)):
-        blocks.setdefault((here - index, there - index), []).append(here)
-    gone = {place for block in blocks.values() if sum(len(lines[p]) for p in block) >= min_chars for place in block}
-    for _, place in sorted((origin.count(line), place) for place, line in enumerate(lines) if line in origin):
-        shift = origin.index(lines[place]) - place
-        equal = {at for at, line in enumerate(lines) if (at + shift, line) in enumerate(origin)} - gone
-        around = (range(start, stop + 1) for start in range(place + 1) for stop in range(place, len(lines)))
-        widest = max(filter(equal.issuperset, around), key=len, default=())
-        if sum(len(lines[at]) for at in widest) >= min_chars:
-            gone.update(widest)
-    return gone
-
-
-def slowly_cleaned(texts: list[str], min_chars: int, rare: int) -> list[str]:
-    """Pair and align whole documents one by one."""
-    split = [text.split("\n") for text in texts]
-    holders = {line: [at for at, others in enumerate(split) if line in others] for lines in split for line in lines}
-    cleaned = []
-    for at, lines in enumerate(split):
-        gone = set()
-        before = [holders[line][: holders[line].index(at)] for line in lines if len(holders[line]) <= rare]
-        partners = {others[end] for others in before if others for end in (0, -1)}
-        for earlier in range(at):
-            if earlier not in partners and sum(len(line) for line in lines if holders[line][0] == earlier) < min_chars:
-                continue
-            gone |= slowly_copied(lines, split[earlier], min_chars)
+def without_earlier_blocks(texts: list[str], min_chars: int) -> list[str]:
+    """Look every stretch of lines up among all stretches of all earlier documents."""
+    seen, cleaned = set(), []
+    for lines in (tuple(text.split("\n")) for text in texts):
+        stretches = [(start, stop) for stop in range(len(lines) + 1) for start in range(stop)]
+        gone = {place for start, stop in stretches if lines[start:stop] in seen for place in range(start, stop)}
+        seen |= {lines[start:stop] for start, stop in stretches if sum(map(len, lines[start:stop])) >= min_chars}
         cleaned.append("\n".join(line for place, line in enumerate(lines) if place not in gone))
     return cleaned
 
@@ -138,7 +115,7 @@ def test_aligning_only_the_common_lines_equals_aligning_whole_documents(large_sc
             lines += origin[start : start + random.randint(1, 6)] or fresh
         split.append(lines)
     texts = ["\n".join(lines) for lines in split]
-    expected = slowly_cleaned(texts, min_chars=20, rare=4)
+    expected = without_earlier_blocks(texts, min_chars=20)
     assert 30 < sum(map(str.__ne__, texts, expected)) < 150
     cleaned = remove_common_blocks(numbered(large_scale, texts), min_block_chars=20, rare_holders=4)
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate(expected))
@@ -166,3 +143,22 @@ def test_groups_far_larger_than_a_rare_line_and_very_long_documents_are_cleaned(
     kept = drop_common_blocks(numbered(spark, texts))
     expected = [(0, passage), *((300 + n, f"Ending {n}.") for n in range(300)), (600, texts[600]), (601, "New.")]
     assert rows_of(kept, "doc_id", "text") == expected
+
+
+@pytest.mark.parametrize("copies", [2, 300])
+def test_copies_of_short_lines_with_different_first_holders_go_in_groups_of_any_size(spark, copies):
+    # The lines are made up for the test. None is long enough for a block.
+    lines = ["Sign up for the weekly tide tables", "The ferry is late again, we hear", "All rights reserved."]
+    texts = [lines[0], lines[2], *["\n".join(lines)] * copies]
+    assert rows_of(drop_common_blocks(numbered(spark, texts)), "doc_id", "text") == list(enumerate(texts[:3]))
+
+
+def test_a_moved_block_is_found_although_its_items_first_stand_apart():
+    assert copied_positions("abxyz", "b-a-xyz-ab", [1] * 5, min_block=2) == [0, 1, 2, 3, 4]
+
+
+def test_every_common_block_goes_when_all_lines_are_frequent(large_scale):
+    random, lines = Random(3), [letter * size for letter, size in zip("abcdefgh", (1, 4, 9, 17, 25, 33, 49, 60))]
+    texts = ["\n".join(random.choices(lines, k=random.randint(1, 14))) for _ in range(300)]
+    cleaned = remove_common_blocks(numbered(large_scale, texts))
+    assert rows_of(cleaned, "doc_id", "text") == list(enumerate(without_earlier_blocks(texts, 50)))

@@ -28,6 +28,7 @@ _CELL = ["scope", "dimensions", "cell"]
 _TILE = [*_CELL, "resident_block", "guest_block"]
 _LINKED = "node struct<id:long,tag:long>, root struct<id:long,tag:long>, links long"
 _RESIDENTS_AT_ONCE = 256
+_FEW_CELLS = 64
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,8 @@ class CellIndex:
     There are as many cells as the square root of the most vectors that can be compared with each other, up to
     ``max_cells``. They are fitted on ``sample_per_cell`` vectors each, but on no more than ``sample_values`` numbers
     in all. Every vector joins its ``probes`` nearest cells, except those too far off to hold a partner; more probes
-    miss fewer links. A tile has up to about ``tile_rows`` vectors on each side, and a wave of tiles shuffles about
+    miss fewer links. Smaller cells part more pairs, so beyond 64 cells the probes grow with the fourth root of their
+    number. A tile has up to about ``tile_rows`` vectors on each side, and a wave of tiles shuffles about
     ``wave_copies`` times as many vectors as there are. Neither changes the result.
     """
 
@@ -48,6 +50,9 @@ class CellIndex:
     tile_rows: int = 4096
     wave_copies: int = 2
 
+    def probes_among(self, cells: int) -> int:
+        return ceil(self.probes * max(cells / _FEW_CELLS, 1) ** 0.25)
+
 
 def embedding_groups(
     embeddings: DataFrame, threshold: float = 0.93, within: str | None = None, index: CellIndex = CellIndex()
@@ -114,10 +119,11 @@ def _fit_cells(distinct: DataFrame, most: int, dimensions: int, threshold: float
     eligible = distinct.where(F.col("dimensions") == dimensions)
     sample = lowest_draws(eligible, draw("tag"), sample_rows, eligible.count()).select("vector").toArrow()
     centroids = fit_centroids(as_matrix(sample["vector"]), cells).astype(np.float64)
+    probes = index.probes_among(len(centroids))
 
     @F.arrow_udf("array<int>")
     def assign(vectors: pa.Array) -> pa.Array:
-        nearest = cells_in_reach(unit_rows(as_matrix(vectors, dimensions)), centroids, index.probes, threshold)
+        nearest = cells_in_reach(unit_rows(as_matrix(vectors, dimensions)), centroids, probes, threshold)
         return pa.FixedSizeListArray.from_arrays(nearest.ravel(), nearest.shape[1]).cast(pa.list_(pa.int32()))
 
     return assign("vector")

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from tariffmill.llm.embedding_dedup import CellIndex, embedding_groups
+from tariffmill.llm.embedding_dedup import CellIndex, _fit_cells, embedding_groups
 from tariffmill.llm.kmeans import fit_centroids, nearest_cells, unit_rows
 from tests.llm.corpus import EMBEDDING, lowest_reachable
 from tests.support import frame, in_order, rows_of
@@ -45,6 +45,21 @@ def test_pairs_at_the_threshold_are_recalled_and_none_below_it_is_linked(spark,
     assert found.sum() >= recall * linked.sum() > 2000
 
 
+def test_pairs_at_the_threshold_still_meet_in_the_cells_of_ten_million_vectors(spark):
+    def stored(vectors: np.ndarray):
+        rows = [(tag, vector, 64) for tag, vector in enumerate(vectors.tolist())]
+        return frame(spark, rows, "tag long, vector array<float>, dimensions int")
+
+    random = np.random.default_rng(9)
+    cells = _fit_cells(stored(random.normal(size=(20_000, 64))), 10**7, 64, 0.93, CellIndex())
+    origins = unit_rows(random.normal(size=(3000, 64)))
+    one, other = (
+        np.array([visited for _, visited in sorted(stored(side).select("tag", cells).collect())])
+        for side in (origins, at_cosine(origins, np.full(3000, 0.93), random))
+    )
+    assert ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean() >= 0.99
+
+
 def test_odd_vectors_link_with_nothing_and_copies_with_each_other(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]] * 2
     rows = [(at, vector, 1) for at, vector in enumerate(unusable)]
